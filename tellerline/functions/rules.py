@@ -62,6 +62,11 @@ def relabel(value: Column, labels: Mapping[Any, Any], otherwise: Any = None) ->
     return first_match(((value == old, new) for old, new in labels.items()), otherwise)
 
 
+def clamp(value: Column, lowest: float, highest: float) -> Column:
+    """`value` moved into the range. Null stays null."""
+    return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """The conditions joined by OR."""
     return reduce(lambda left, right: left | right, conditions)

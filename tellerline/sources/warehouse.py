@@ -77,7 +77,6 @@ class Warehouse:
         self.check_results = table("monitoring/check_results")
         self.reconciliations = table("monitoring/reconciliations", partition_by=["check_date"])
         self.step_reports = table("monitoring/step_reports")
-        self.model_quality = table("monitoring/model_quality")
         self.hourly_quality = table("monitoring/customer_quality", schemas.HOURLY_QUALITY, partition_by=["month"])
         self.hourly_query_health = table("monitoring/query_health", schemas.HOURLY_QUERY_HEALTH, partition_by=["month"])
 
@@ -89,6 +88,14 @@ class Warehouse:
         """The lines of a CSV feed that could not be loaded."""
         return self.table(f"quarantine/{feed}_files", schemas.UNREADABLE_RECORDS)
 
+    def model(self, name: str) -> StoredTable:
+        """The weights of a trained model."""
+        return self.table(f"models/{name}/weights")
+
+    def model_quality(self, name: str) -> StoredTable:
+        """How a model did on cases that it was not trained on."""
+        return self.table(f"models/{name}/quality")
+
     def published(self, audience: str, name: str) -> StoredTable:
         """A copy for one role or reader. Each audience has a folder, so that storage permissions can guard it."""
         return self.table(f"published/{audience.lower()}/{name}")
