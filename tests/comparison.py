@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_type
 
 
 def data_folder(name: str) -> str:
@@ -44,7 +45,7 @@ def assert_same_tables(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(f.name, f"{f.type.value_type}[]" if pa.types.is_list(f.type) else str(f.type)) for f in table.schema]
+    return [(field.name, from_arrow_type(field.type, prefer_timestamp_ntz=True).simpleString()) for field in table.schema]
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
