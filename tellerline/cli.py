@@ -76,7 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, job, *required_folders: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         added.set_defaults(job=job)
-        added.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(), help="the clock (default: now)")
+        added.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
         for flag in required_folders:
             added.add_argument(flag, required=True, help=folders[flag])
         return added

@@ -33,6 +33,11 @@ def timestamp(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def interval(span: timedelta) -> Column:
+    """An interval literal."""
+    return F.make_dt_interval(secs=F.lit(span.total_seconds()))
+
+
 def during(column: str, start: datetime, end: datetime) -> Column:
     """Whether a timestamp lies from `start` to `end`, both included."""
     return F.col(column).between(timestamp(start), timestamp(end))

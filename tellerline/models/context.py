@@ -20,21 +20,22 @@ def log_size(amount: str) -> Column:
     return F.log1p(F.abs(amount))
 
 
-def with_customer_context(facts: DataFrame, since: datetime | None = None) -> DataFrame:
-    """The facts from `since` on, each described only by what came before it. `facts` is read several times.
+def with_customer_context(facts: DataFrame, wanted: Column, since: datetime | None = None) -> DataFrame:
+    """The `wanted` facts, each described only by what came before it. `facts` is read several times.
+
+    If no wanted fact is older than `since`, saying so saves counting the earlier ones. The added columns are:
 
     - `size_surprise`: its log size less the mean of earlier days, shrunk towards 0 where history is short;
     - `last_hour`, `last_day`: the customer's transactions in that time, itself included;
     - `daily_pace`: the customer's transactions per day over the previous two weeks.
     """
     counts = [Trailing("last_hour", F.lit(1), HOUR), Trailing("last_day", F.lit(1), DAY)]
-    moment = F.col("transaction_timestamp")
 
     def count_recent(rows: DataFrame, busy: bool) -> DataFrame:
         return with_trailing(rows, ["customer_id"], "transaction_timestamp", counts, busy=busy)
 
-    counted = by_key_size(facts.where(moment >= timestamp(since - DAY)) if since else facts, "customer_id", count_recent)
-    wanted = counted.where(moment >= timestamp(since)) if since else counted
+    in_reach = facts.where(F.col("transaction_timestamp") >= timestamp(since - DAY)) if since else facts
+    counted = by_key_size(in_reach, "customer_id", count_recent).where(wanted)
 
     days = Window.partitionBy("customer_id").orderBy(F.unix_date("transaction_date"))
     earlier = days.rangeBetween(Window.unboundedPreceding, -1)
@@ -46,5 +47,5 @@ def with_customer_context(facts: DataFrame, since: datetime | None = None) -> Da
     )
     count = F.col("earlier_count")
     surprise = (steps * count - F.col("earlier_steps")) / ((count + 1) * LOG_STEPS)
-    compared = lookup(wanted, habits, ["customer_id", "transaction_date"], "inner")
+    compared = lookup(counted, habits, ["customer_id", "transaction_date"], "inner")
     return compared.withColumn("size_surprise", surprise).drop("earlier_count", "earlier_steps")

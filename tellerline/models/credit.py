@@ -31,8 +31,13 @@ FOLDS = 5
 PENALTY = 1.0
 
 
-def conduct(staged: DataFrame, events: DataFrame, transactions: DataFrame, first: date, last: date) -> DataFrame:
-    """One row per valid customer, with missed payments and visits to high-risk merchants from `first` to `last`."""
+def valid_profiles(staged: DataFrame) -> DataFrame:
+    """The customers that both models cover, with the dates that they use."""
+    return staged.where(is_valid()).select("customer_id", "date_of_birth", "customer_since")
+
+
+def with_conduct(profiles: DataFrame, events: DataFrame, transactions: DataFrame, first: date, last: date) -> DataFrame:
+    """Add each customer's missed payments, transactions and visits to high-risk merchants from `first` to `last`."""
     spending = (
         transactions.where(on_days("transaction_date", first, last))
         .groupBy("customer_id")
@@ -41,17 +46,12 @@ def conduct(staged: DataFrame, events: DataFrame, transactions: DataFrame, first
             F.count_if(F.col("merchant_category").isin(*HIGH_RISK_CATEGORIES)).alias("risky_transactions"),
         )
     )
-    return (
-        staged.where(is_valid())
-        .select("customer_id", "date_of_birth", "customer_since")
-        .join(_missed_payments(events, first, last), "customer_id", "left")
-        .join(spending, "customer_id", "left")
-        .fillna(0)
-    )
+    missed = _missed_payments(events, first, last)
+    return profiles.join(missed, "customer_id", "left").join(spending, "customer_id", "left").fillna(0)
 
 
 def conduct_features(day: date) -> dict[str, Column]:
-    """Model inputs of similar magnitude from `conduct`, with age and tenure as of `day`."""
+    """Model inputs of similar magnitude from `with_conduct`, with age and tenure as of `day`."""
     age = F.coalesce(years_since("date_of_birth", day), F.lit(TYPICAL_AGE))
     tenure = F.coalesce(years_since("customer_since", day), F.lit(TYPICAL_TENURE))
     risky = F.col("risky_transactions") + TYPICAL_RISKY_SHARE * PRIOR_TRANSACTIONS
@@ -71,38 +71,41 @@ def forecast_missed_payments(
     The model learns from the six months before, and nothing dated from `start` on enters the forecast. The model and
     its quality on the forecast period are stored.
     """
-
-    def period(first_day: date) -> tuple[DataFrame, list[str]]:
-        known = add_months(first_day, -LOOK_BACK_MONTHS), first_day - DAY
-        bureau = (
-            on_scale(scores)
-            .where(F.col("score_date").between(*known))
-            .groupBy("customer_id")
-            .agg(F.avg("credit_score").alias("mean_score"))
-        )
-        missed = _missed_payments(events, first_day, add_months(first_day, HORIZON_MONTHS) - DAY)
-        features = conduct_features(first_day)
-        features["score_above_typical"] = F.zeroifnull((F.col("mean_score") - TYPICAL_SCORE) / 100)
-        # Scores rise with age for reasons other than reliability, so age matters only beside a score.
-        features["decades_of_age"] = F.when(F.isnull("mean_score"), 0.0).otherwise(features["decades_of_age"])
-        rows = (
-            conduct(customers, events, transactions, *known)
-            .join(bureau, "customer_id", "left")
-            .join(missed.withColumnRenamed("missed_payments", "later_misses"), "customer_id", "left")
-            .withColumns({**features, "missed_payment": F.col("later_misses").isNotNull()})
-        )
-        return rows, list(features)
-
-    customers = materialize(staged.select("customer_id", "date_of_birth", "customer_since", "data_quality_flag"), "staged")
-    model = LinearModel.fit(*period(add_months(start, -HORIZON_MONTHS)), "missed_payment", PENALTY, PRIOR_MISS_SHARE)
+    profiles = materialize(valid_profiles(staged), "profiles")
+    examples, features = _cases_from(add_months(start, -HORIZON_MONTHS), profiles, scores, events, transactions)
+    model = LinearModel.fit(examples, features, "missed_payment", PENALTY, PRIOR_MISS_SHARE)
     model.save(warehouse.model(MISSED_PAYMENT_MODEL))
-    later, _ = period(start)
-    forecasts = later.select("customer_id", "missed_payment", model.probability().alias("miss_probability"))
+
+    cases, _ = _cases_from(start, profiles, scores, events, transactions)
+    forecasts = cases.select("customer_id", "missed_payment", model.probability().alias("miss_probability"))
     forecasts = materialize(forecasts, "forecasts")
-    warehouse.model_quality(MISSED_PAYMENT_MODEL).replace(forecast_quality(forecasts, "miss_probability", "missed_payment"))
+    quality = forecast_quality(forecasts, "miss_probability", "missed_payment")
+    warehouse.model_quality(MISSED_PAYMENT_MODEL).replace(quality)
     return forecasts
 
 
+def _cases_from(
+    start: date, profiles: DataFrame, scores: DataFrame, events: DataFrame, transactions: DataFrame
+) -> tuple[DataFrame, list[str]]:
+    """Features from before `start` and the outcome of the six months from it, with the names of the features."""
+    look_back = add_months(start, -LOOK_BACK_MONTHS), start - DAY
+    recent_scores = on_scale(scores).where(F.col("score_date").between(*look_back))
+    bureau = recent_scores.groupBy("customer_id").agg(F.avg("credit_score").alias("mean_score"))
+    outcomes = _missed_payments(events, start, add_months(start, HORIZON_MONTHS) - DAY)
+
+    features = conduct_features(start)
+    features["score_above_typical"] = F.zeroifnull((F.col("mean_score") - TYPICAL_SCORE) / 100)
+    # Scores rise with age for reasons other than reliability, so age matters only beside a score.
+    features["decades_of_age"] = F.when(F.isnull("mean_score"), 0.0).otherwise(features["decades_of_age"])
+    cases = (
+        with_conduct(profiles, events, transactions, *look_back)
+        .join(bureau, "customer_id", "left")
+        .join(outcomes.withColumnRenamed("missed_payments", "later_misses"), "customer_id", "left")
+        .withColumns({**features, "missed_payment": F.col("later_misses").isNotNull()})
+    )
+    return cases, list(features)
+
+
 def estimate_credit_scores(
     staged: DataFrame, scores: DataFrame, events: DataFrame, transactions: DataFrame, as_of: datetime
 ) -> DataFrame:
@@ -111,10 +114,10 @@ def estimate_credit_scores(
     Customers are split into folds by id, and each fold is estimated by a model of the other folds, so nobody's own
     score has a say in their estimate.
     """
-    features = conduct_features(as_of)
+    features, on_file = conduct_features(as_of), (add_months(as_of, -BUREAU_MEMORY_MONTHS), as_of.date())
     known = on_scale(current_scores(scores)).select("customer_id", F.col("credit_score").alias("bureau_score"))
     customers = (
-        conduct(staged, events, transactions, add_months(as_of, -BUREAU_MEMORY_MONTHS), as_of.date())
+        with_conduct(valid_profiles(staged), events, transactions, *on_file)
         .join(known, "customer_id", "left")
         .withColumns({**features, "fold": F.pmod(F.xxhash64("customer_id"), F.lit(FOLDS))})
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerline.functions.clock import during, timestamp
-from tellerline.functions.rules import clamp
+from tellerline.functions.rules import any_of, clamp
 from tellerline.models.context import log_size, with_customer_context
 from tellerline.models.regression import LinearModel, forecast_quality
 from tellerline.operators.fixed_dimensions import HIGH_RISK_CATEGORIES, MAIN_CHANNELS
@@ -54,13 +54,12 @@ def train_and_score(
     features = fraud_features()
     needed = ("transaction_timestamp", "transaction_date", "is_credit", "merchant_category", "channel")
     shown = ("transaction_id", "customer_id", "transaction_amount")
-    described = with_customer_context(materialize(facts.select(*shown, *needed), "facts")).withColumns(features)
     uses = {
         "is_example": F.col("reviewed_at") < timestamp(since),
         "is_scored": during("transaction_timestamp", since, as_of),
     }
-    rows = described.join(reviews, "transaction_id", "left").withColumns(uses).where("is_example OR is_scored")
-    rows = materialize(rows.select(*shown, *features, *uses, "is_fraud"), "fraud-features")
+    labelled = materialize(facts.select(*shown, *needed).join(reviews, "transaction_id", "left"), "facts")
+    rows = materialize(with_customer_context(labelled, any_of(uses.values())), "context").withColumns(features | uses)
 
     saved = warehouse.model(MODEL_NAME)
     LinearModel.fit(rows.where("is_example"), list(features), "is_fraud", PENALTY, PRIOR_FRAUD_SHARE).save(saved)

@@ -42,15 +42,17 @@ def rank_outliers(facts: DataFrame, since: datetime, as_of: datetime, outlier_pe
         name: F.struct(peers.cast("int").alias("peers"), value.cast("int").alias("value"))
         for name, (peers, value) in traits().items()
     }
-    described = with_customer_context(past, since).withColumns(cells).select(*shown, *cells)
+    is_recent = F.col("transaction_timestamp") >= timestamp(since)
+    described = with_customer_context(past, is_recent, since).withColumns(cells).select(*shown, *cells)
     described, count = materialize_counted(described, "traits")
 
     among_peers = F.sum("count").over(Window.partitionBy("trait", "cell.peers"))
     histograms = described.unpivot([], list(cells), "trait", "cell").groupBy("trait", "cell").count()
-    rarity = materialize(histograms.withColumn("rarity", F.log(among_peers / F.col("count"))), "histograms")
+    rarity = F.log(among_peers / F.col("count")).alias("rarity")
+    learned = materialize(histograms.select("trait", "cell", rarity), "histograms")
     scored = described
     for name in cells:
-        bars = rarity.where(F.col("trait") == name).select(F.col("cell").alias(name), F.col("rarity").alias(f"{name}_rarity"))
+        bars = learned.where(F.col("trait") == name).drop("trait").toDF(name, f"{name}_rarity")
         scored = scored.join(F.broadcast(bars), name)
     scored = scored.select(*shown, sum(F.col(f"{name}_rarity") for name in cells).alias("anomaly_score"))
 

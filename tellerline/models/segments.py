@@ -63,7 +63,8 @@ def _clustered(points: DataFrame, features: list[str], clusters: int, count: int
     vectors = arranged.withColumn("features", array_to_vector(F.array(*features))).persist()
     try:
         starts = (KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-2, predictionCol="cluster") for seed in SEEDS)
-        best = min((start.fit(vectors) for start in starts), key=lambda fit: round(fit.summary.trainingCost / count, DIGITS))
+        fits = [start.fit(vectors) for start in starts]
+        best = min(fits, key=lambda fit: round(fit.summary.trainingCost / count, DIGITS))
         return materialize(best.transform(vectors).drop("features"), "clusters")
     finally:
         vectors.unpersist()

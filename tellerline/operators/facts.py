@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 
 from tellerline import schemas
 from tellerline.functions.clock import date_key, quarter_hour, timestamp
-from tellerline.functions.rules import any_of, first_label
+from tellerline.functions.rules import first_label
 from tellerline.operators.conform import conform
 from tellerline.operators.customer_dimension import UNKNOWN_KEY, current_keys
 from tellerline.operators.fixed_dimensions import channel_dimension, merchant_dimension
 from tellerline.operators.fraud import is_suspicious
-from tellerline.operators.numbering import with_unique_keys
 from tellerline.operators.reshaping import filled
 from tellerline.operators.risk import LARGE_AMOUNT
-from tellerline.operators.skew import least_row, lookup
+from tellerline.operators.skew import least_row, lookup, salted_lookup
 from tellerline.sources.scratch import materialize
 
 # The raw columns that a fact cannot do without, and the reason given when one is null.
@@ -40,7 +39,7 @@ FACT_DEFAULTS = {
     "location_city": "Calgary",
     "location_country": "Canada",
 }
-NOT_NULL = ("transaction_id", "transaction_key", "customer_key", "customer_id", "date_key", "transaction_amount")
+NOT_NULL = ("transaction_id", "customer_key", "customer_id", "date_key", "transaction_amount")
 
 
 @dataclass(frozen=True)
@@ -77,29 +76,30 @@ def accepted_transactions(raw: DataFrame, columns: Collection[str] = PRECEDENCE)
     return least_row(filled(raw, *REQUIRED), ["transaction_id"], deciding).select("transaction_id", *columns)
 
 
-def rejected_transactions(raw: DataFrame) -> DataFrame:
-    """Every raw row that `accepted_transactions` leaves out, with its `reject_reason`.
+def triage_transactions(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the raw rows into those of `accepted_transactions` and all others, which get a `reject_reason`.
 
-    A losing delivery is a REPEAT if it says the same as the winner and a CONFLICT if it does not.
+    A losing delivery is a REPEAT if it says the same as the winner and a CONFLICT if it does not. Counting digests of
+    the ids first singles out the few doubtful rows, and only those are compared. A digest that two ids happen to share
+    merely makes both doubtful.
     """
-    missing = {reason: F.isnull(name) for name, reason in REQUIRED.items()}
-    incomplete = raw.where(any_of(missing.values())).withColumn("reject_reason", first_label(missing))
-
-    complete = filled(raw, *REQUIRED)
-    repeated_ids = complete.groupBy("transaction_id").count().where(F.col("count") > 1)
-    contested = lookup(complete, repeated_ids, ["transaction_id"], "left_semi")
-    # Identical copies differ only in this number, and storing it keeps it the same for both uses below.
-    contested = materialize(contested.withColumn("copy", F.monotonically_increasing_id()), "repeated-ids")
-    winners = least_row(contested, ["transaction_id"], [*PRECEDENCE, "copy"]).select(
-        "transaction_id", F.col("copy").alias("winning_copy"), F.struct(*DETAILS).alias("winner")
-    )
-    losers = (
-        lookup(contested, winners, ["transaction_id"], "inner")
-        .where(F.col("copy") != F.col("winning_copy"))
-        .withColumn("reject_reason", F.when(F.struct(*DETAILS) == F.col("winner"), "REPEAT").otherwise("CONFLICT"))
-    )
-    names = schemas.REJECTED_TRANSACTIONS.names
-    return incomplete.select(*names).unionByName(losers.select(*names))
+    names = schemas.RAW_TRANSACTIONS.names
+    missing = first_label({reason: F.isnull(name) for name, reason in REQUIRED.items()})
+    hashed = raw.withColumn("digest", F.xxhash64("transaction_id"))
+    counted = salted_lookup(hashed, hashed.groupBy("digest").count().where(F.col("count") > 1), ["digest"], "count")
+    is_doubtful = missing.isNotNull() | F.col("count").isNotNull()
+
+    # Identical copies differ only in this number, and storing it keeps it the same for all uses below.
+    numbered = counted.where(is_doubtful).select(*names, F.monotonically_increasing_id().alias("copy"))
+    doubtful = materialize(numbered, "doubtful-rows")
+    winner = F.min(F.when(missing.isNull(), F.struct("loaded_at", F.struct(*DETAILS).alias("details"), "copy")))
+    winners = doubtful.groupBy("transaction_id").agg(winner.alias("winner"), F.count("*").alias("count"))
+    judged = salted_lookup(doubtful, winners, ["transaction_id"], "count")
+    has_won = F.col("copy").eqNullSafe(F.col("winner.copy"))
+    reason = F.coalesce(missing, F.when(F.struct(*DETAILS) == F.col("winner.details"), "REPEAT").otherwise("CONFLICT"))
+
+    accepted = counted.where(~is_doubtful).select(*names).unionByName(judged.where(has_won).select(*names))
+    return accepted, judged.where(~has_won).select(*names, reason.alias("reject_reason"))
 
 
 def transaction_measures(transactions: DataFrame) -> DataFrame:
@@ -131,7 +131,7 @@ def with_customer_key(facts: DataFrame, versions: DataFrame, risk_profile: DataF
     customers, defaults = current_keys(versions), {"customer_key": UNKNOWN_KEY}
     if risk_profile is not None:
         risk = risk_profile.select("customer_id", F.col("composite_risk_score").alias("risk_score"))
-        customers = customers.join(risk, "customer_id", "full")
+        customers = materialize(customers.join(risk, "customer_id", "full"), "customer-scores")
         defaults["risk_score"] = 0
     return lookup(facts, customers, ["customer_id"]).fillna(defaults)
 
@@ -165,15 +165,15 @@ def with_fraud_scores(facts: DataFrame, anomalies: DataFrame) -> DataFrame:
             F.bool_or(is_suspicious()).alias("is_flagged_transaction"),
         )
     )
-    return facts.join(verdicts, delivery, "left").fillna({"fraud_score": 0, "is_flagged_transaction": False})
+    scored = facts.join(materialize(verdicts, "fraud-scores"), delivery, "left")
+    return scored.fillna({"fraud_score": 0, "is_flagged_transaction": False})
 
 
 def transaction_facts(
-    accepted: DataFrame, dimensions: Dimensions, as_of: datetime, scores: Scores | None = None, highest_key: int = 0
+    accepted: DataFrame, dimensions: Dimensions, as_of: datetime, scores: Scores | None = None
 ) -> DataFrame:
-    """Rows for the fact table, keyed above `highest_key`. Without `scores`, risk and fraud scores are null."""
-    facts = transaction_measures(with_unique_keys(accepted, "transaction_key", "transaction_id", after=highest_key))
-    facts = with_dimension_keys(facts, dimensions, scores)
+    """Rows for the fact table, which fills in their `transaction_key`. Without `scores`, both scores are null."""
+    facts = with_dimension_keys(transaction_measures(accepted), dimensions, scores)
     now = timestamp(as_of)
     stamped = facts.withColumns({"merchant_name": F.col("description"), "created_at": now, "updated_at": now})
     return conform(stamped, schemas.TRANSACTION_FACTS, FACT_DEFAULTS, NOT_NULL)

@@ -139,4 +139,4 @@ def channel_dimension(spark: SparkSession) -> DataFrame:
 
 def _keyed(spark: SparkSession, key: str, members: Sequence[Merchant | Channel]) -> DataFrame:
     rows = [{key: position, **member._asdict()} for position, member in enumerate(members, 1)]
-    return spark.createDataFrame(pa.Table.from_pylist(rows))
+    return spark.createDataFrame(pa.Table.from_pylist(rows)).coalesce(1)

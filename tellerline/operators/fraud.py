@@ -7,14 +7,26 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerline.functions.clock import DAY, HOUR, WEEK, day_of_week, during, hour_start, is_weekend, midnight, timestamp
+from tellerline.functions.clock import (
+    DAY,
+    HOUR,
+    WEEK,
+    day_of_week,
+    during,
+    hour_start,
+    interval,
+    is_weekend,
+    midnight,
+    timestamp,
+)
 from tellerline.functions.rules import Ladder, above, all_labels, at_least, default_ladder
 from tellerline.functions.statistics import money_sum
 from tellerline.operators.baselines import BASELINE_SPAN, baseline_transactions, scoring_baselines
-from tellerline.operators.reshaping import filled
+from tellerline.operators.reshaping import filled, with_columns_once
 from tellerline.operators.skew import BUSY_ABOVE, by_key_size, lookup
 from tellerline.operators.trailing import Trailing, with_trailing
 from tellerline.schemas import MONEY_TOTAL
+from tellerline.sources.scratch import materialize
 
 HIGH_RISK, MEDIUM_RISK, LOW_RISK = "HIGH_RISK", "MEDIUM_RISK", "LOW_RISK"
 HIGHEST_ANOMALY_SCORE = 11
@@ -139,38 +151,47 @@ def weekly_anomalies(
     """The anomalies of all history. Each week is scored against the 90 days that end with its Sunday."""
     columns = ["transaction_id", "customer_id", "transaction_date", "amount"]
     past = filled(transactions, "customer_id").where(F.col("transaction_date") <= timestamp(as_of)).select(*columns)
-    monday = F.trunc("transaction_date", "week")
-    later_weeks = F.floor((BASELINE_SPAN.days - 7 + F.weekday("transaction_date")) / 7).cast("int")
-    keys = ["customer_id", "week_start"]
 
     def score(rows: DataFrame, busy: bool) -> DataFrame:
-        # An ordinary customer's rows are shuffled once and only then copied to the 13 weeks that they count for.
-        rows = rows if busy else rows.repartition("customer_id")
-        scored = rows.withColumn("week_start", monday)
-        copies = rows.withColumn("weeks_on", F.explode(F.sequence(F.lit(0), later_weeks)))
-        history = copies.withColumn("week_start", F.date_add(monday, F.col("weeks_on") * 7))
-        return _anomalies(scored, history.where(F.col("week_start") <= F.lit(as_of.date())), keys, busy, rules)
+        weeks = rows.withColumn("week_start", F.trunc("transaction_date", "week"))
+        return _anomalies(weeks, _in_each_baseline(weeks, as_of, busy), ["customer_id", "week_start"], busy, rules)
 
     return by_key_size(past, "customer_id", score, busy_above).select(*columns, "week_start", *VERDICT_COLUMNS)
 
 
+def _in_each_baseline(weeks: DataFrame, as_of: datetime, busy: bool) -> DataFrame:
+    """A copy of each row under the `week_start` of every week, up to 13, whose baseline it belongs to."""
+    last_monday = F.least(F.date_add("transaction_date", (BASELINE_SPAN - WEEK).days), F.lit(as_of.date()))
+    mondays = F.sequence(F.unix_date("week_start"), F.unix_date(last_monday), F.lit(WEEK.days))
+    if not busy:
+        # Most customers are idle in most weeks. This also shuffles their rows before they are copied, not after.
+        active_weeks = F.collect_set(F.unix_date("week_start")).over(Window.partitionBy("customer_id"))
+        mondays = F.array_intersect(active_weeks, mondays)
+    copies = weeks.withColumn("monday", mondays).withColumn("monday", F.explode("monday"))
+    return copies.withColumn("week_start", F.date_from_unix_date("monday"))
+
+
 def _anomalies(scored: DataFrame, history: DataFrame, keys: list[str], busy: bool, rules: FraudRules) -> DataFrame:
     velocity, baselines = with_velocity(scored, keys, busy), scoring_baselines(history, keys, busy)
-    # For ordinary customers both sides are already partitioned by the keys, so a plain join needs no shuffle.
-    compared = lookup(velocity, baselines, keys, "inner") if busy else velocity.join(baselines, keys)
+    if busy:
+        compared = lookup(velocity, materialize(baselines, "busy-baselines"), keys, "inner")
+    else:
+        # Both sides are already partitioned by the keys, which a plain join makes use of.
+        compared = velocity.join(baselines, keys)
     return _with_anomaly_scores(compared, rules).where(F.col("composite_anomaly_score") > 0)
 
 
 def _with_anomaly_scores(compared: DataFrame, rules: FraudRules) -> DataFrame:
     amount, hour = F.col("amount").cast("double"), F.hour("transaction_date")
     mean, deviation = F.col("avg_amount"), F.col("stddev_amount")
+    in_small_hours = hour.between(*rules.small_hours)
     unusual_hour = above(F.abs(hour - F.col("typical_hour")), rules.hours_from_typical_above, 0)
     busy_day = at_least(F.col("transactions_last_24h"), rules.last_day_count_from, 0)
     is_large = F.abs(amount) > rules.large_multiple * F.col("pct_95_amount")
     is_weekend_splurge = is_weekend("transaction_date") & (F.abs(amount) > rules.large_multiple * mean)
     signs = {
         "z_score": F.when(deviation > 0, F.abs(amount - mean) / deviation).otherwise(0.0),
-        "time_anomaly_score": F.when(hour.between(*rules.small_hours), rules.small_hours_points).otherwise(unusual_hour),
+        "time_anomaly_score": F.when(in_small_hours, rules.small_hours_points).otherwise(unusual_hour),
         "velocity_anomaly_score": at_least(F.col("transactions_last_hour"), rules.last_hour_count_from, busy_day),
         "large_transaction_flag": F.when(is_large, 1).otherwise(0),
         "weekend_anomaly_flag": F.when(is_weekend_splurge, 1).otherwise(0),
@@ -185,7 +206,7 @@ def _with_anomaly_scores(compared: DataFrame, rules: FraudRules) -> DataFrame:
     }
     composite = above(z_score, rules.z_score_above, 0) + timing + velocity + large + weekend
     return (
-        compared.withColumns(signs)
+        with_columns_once(compared, signs)
         .withColumns({"composite_anomaly_score": composite, "alert_flags": all_labels(flags)})
         .withColumn("fraud_risk_level", at_least(F.col("composite_anomaly_score"), rules.level_from, LOW_RISK))
     )
@@ -221,10 +242,19 @@ def fraud_alerts(anomalies: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def current_fraud_alerts(transactions: DataFrame, as_of: datetime, rules: FraudRules = FraudRules()) -> DataFrame:
-    """`fraud_alerts` straight from the transactions, scoring only customers who were active in the last hour."""
-    active = transactions.where(during("transaction_date", as_of - HOUR, as_of)).select("customer_id").distinct()
-    history = lookup(transactions, active, ["customer_id"], "left_semi")
-    return fraud_alerts(transaction_anomalies(history, as_of, rules), as_of)
+    """`fraud_alerts` straight from the transactions, with no more work than the last hour needs.
+
+    Only customers who were active in that hour are looked at, and only the rows that its velocity windows reach.
+    """
+    last_hour = transactions.where(during("transaction_date", as_of - HOUR, as_of))
+    active = materialize(last_hour.select("customer_id").distinct(), "active-customers")
+    history = lookup(baseline_transactions(transactions, as_of), active, ["customer_id"], "left_semi")
+
+    def score(rows: DataFrame, busy: bool) -> DataFrame:
+        in_reach = rows.where(F.col("transaction_date") >= timestamp(as_of - HOUR - DAY))
+        return _anomalies(in_reach, rows, ["customer_id"], busy, rules)
+
+    return fraud_alerts(by_key_size(history, "customer_id", score), as_of)
 
 
 def flatten_alerts(alerts: DataFrame) -> DataFrame:
@@ -250,7 +280,7 @@ def fraud_cases(anomalies: DataFrame) -> DataFrame:
         )
     )
     timeline = Window.partitionBy("customer_id").orderBy("first")
-    continues = F.col("first") <= F.lag("last").over(timeline) + F.make_dt_interval(hours=F.lit(1))
+    continues = F.col("first") <= F.lag("last").over(timeline) + interval(HOUR)
     chained = hours.withColumn("case", F.sum(F.when(continues, 0).otherwise(1)).over(timeline))
     cases = chained.groupBy("customer_id", "case").agg(
         F.min("first").alias("case_start"),
@@ -280,7 +310,9 @@ def backtest_rules(transactions: DataFrame, anomalies: DataFrame, reviews: DataF
         for threshold in range(1, HIGHEST_ANOMALY_SCORE + 1)
     ]
     counts = cases.agg(
-        F.array(*thresholds).alias("flagged"), F.count_if(is_fraud).alias("frauds"), F.count_if(~is_fraud).alias("honest")
+        F.array(*thresholds).alias("flagged"),
+        F.count_if(is_fraud).alias("frauds"),
+        F.count_if(~is_fraud).alias("honest"),
     )
     caught, false_alarms = F.col("true_positives"), F.col("false_positives")
     return counts.select(F.inline("flagged"), "frauds", "honest").select(

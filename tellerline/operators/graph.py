@@ -23,17 +23,8 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     edges, remaining = _distinct_edges(lookup(memberships, anchors, ["group"], "inner"))
     merges = []
     while remaining:
-        node, other = F.col("node"), F.col("other")
-        ranked = (F.struct(F.xxhash64(F.lit(len(merges)), end).alias("rank"), end.alias("id")) for end in (node, other))
-        merge = (
-            edges.select(F.explode(F.array(node, other)).alias("node"), F.least(*ranked).alias("choice"))
-            .groupBy("node")
-            .agg(F.min("choice")["id"].alias("component"))
-        )
-        merges.append(merge)
-        one_end_merged = lookup(edges, merge, ["node"], "inner").select(other.alias("node"), F.col("component").alias("other"))
-        both_merged = lookup(one_end_merged, merge, ["node"], "inner").select(F.col("component").alias("node"), other)
-        edges, remaining = _distinct_edges(both_merged)
+        merges.append(_lowest_neighbours(edges, seed=len(merges)))
+        edges, remaining = _distinct_edges(_with_ends_merged(edges, merges[-1]))
 
     labels = merges.pop() if merges else edges.withColumnRenamed("other", "component")
     for merge in reversed(merges):
@@ -65,6 +56,21 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     return stack(*(level.select("node", F.lit(hops).alias("hops"), "source") for hops, level in enumerate(levels)))
 
 
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, as `component`, whichever of itself and its neighbours has the lowest hash."""
+    ends = [F.col("node"), F.col("other")]
+    ranked = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), end.alias("id")) for end in ends)
+    choices = edges.select(F.explode(F.array(*ends)).alias("node"), F.least(*ranked).alias("choice"))
+    return choices.groupBy("node").agg(F.min("choice")["id"].alias("component"))
+
+
+def _with_ends_merged(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    # Replace `node` and reverse the edge, twice.
+    for _ in range(2):
+        edges = lookup(edges, merge, ["node"], "inner").select("other", "component").toDF("node", "other")
+    return edges
+
+
 def _distinct_edges(pairs: DataFrame) -> tuple[DataFrame, int]:
     """The undirected edges between `node` and `other`, without loops, and their number."""
     edges = pairs.where(F.col("node") != F.col("other")).select(

@@ -2,11 +2,11 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerline.functions.clock import DAY, HOUR, WEEK, during, hour_start, timestamp
-from tellerline.functions.rules import first_label
+from tellerline.functions.rules import at_least, first_label
 from tellerline.functions.statistics import percentage, rounded_ratio
 from tellerline.operators.fraud import is_suspicious
 from tellerline.operators.numbering import number_rows
@@ -24,6 +24,9 @@ MAX_DATA_AGE = timedelta(hours=2)
 # Runs of the customer load are recognised in the query log by this text.
 CUSTOMER_LOAD_MARKER = "PROCESS_CUSTOMER_DATA"
 UNATTRIBUTED = "UNATTRIBUTED"
+# The credits per month that all warehouses share, and what is due from each percentage of them on.
+MONTHLY_CREDIT_QUOTA = 100
+QUOTA_ACTIONS = {100: "SUSPEND_IMMEDIATE", 90: "SUSPEND", 75: "NOTIFY"}
 LATENCY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 # An estimated quantile's rank is off by at most 1 in this many.
 LATENCY_ACCURACY = 2_000
@@ -102,6 +105,21 @@ def cost_by_user(query_log: DataFrame, metering: DataFrame) -> DataFrame:
     )
 
 
+def credit_quota_usage(query_log: DataFrame, metering: DataFrame, quota: int = MONTHLY_CREDIT_QUOTA) -> DataFrame:
+    """Each day's warehouse queries and credits, the month's credits so far, and the action due at that level."""
+    day = F.col("usage_date")
+    queries = filled(query_log, "warehouse_name").select("start_time", "query_id")
+    days = (
+        stack(queries, metering)
+        .groupBy(F.to_date("start_time").alias("usage_date"))
+        .agg(F.count("query_id").alias("query_count"), F.zeroifnull(F.sum("credits_used")).alias("credits"))
+    )
+    month_so_far = Window.partitionBy(F.trunc(day, "month")).orderBy(day)
+    running = days.withColumn("month_to_date_credits", F.sum("credits").over(month_so_far))
+    percent_used = F.col("month_to_date_credits") * 100 / quota
+    return running.withColumn("quota_action", at_least(percent_used, QUOTA_ACTIONS, "NONE"))
+
+
 def operational_dashboard(
     staged: DataFrame,
     query_log: DataFrame,
@@ -113,7 +131,7 @@ def operational_dashboard(
     """Six operating indicators, one row each. Despite its name, the fraud row counts all of the week's alerts."""
     rows, latest_start, now = F.count("*"), F.max("start_time"), timestamp(as_of)
 
-    def indicator(source: DataFrame, labels: tuple[str, str, str], value: Column, total: Column, updated: Column):
+    def indicator(source: DataFrame, labels: tuple, value: Column, total: Column, updated: Column) -> DataFrame:
         category, name, unit = labels
         return source.agg(
             F.lit(category).alias("metric_category"),

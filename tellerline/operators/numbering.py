@@ -24,11 +24,3 @@ def number_rows(rows: DataFrame, name: str, order: Sequence[Column | str], after
     shifts = sizes.select("_range", (after + rows_so_far - F.col("last_position")).alias("_shift"))
     numbered = placed.join(F.broadcast(shifts), "_range")
     return numbered.select(*rows.columns, (F.col("_position") + F.col("_shift")).alias(name))
-
-
-def with_unique_keys(rows: DataFrame, name: str, identified_by: str, after: int = 0) -> DataFrame:
-    """Add the column `name` with distinct numbers above `after`. Unlike `number_rows` it needs no shuffle.
-
-    Each task sorts by the unique column `identified_by` first, so a retried task hands out the same keys.
-    """
-    return rows.sortWithinPartitions(identified_by).withColumn(name, F.monotonically_increasing_id() + (after + 1))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerline.operators.skew import lookup
+from tellerline.sources.scratch import materialize
 
 # Buckets grow by 1/32 each, so even the whole range of a money column needs fewer than 2,000 of them.
 BUCKETS_PER_LOG_UNIT = 32
@@ -35,6 +36,8 @@ def exact_percentile(rows: DataFrame, keys: Sequence[str], column: str, percent:
         .where(_holds(F.col("_rank")) | _holds(F.col("_rank") + 1))
         .drop("count")
     )
+    # Once stored, its size is known, and if it is small the values are filtered where they lie, without a shuffle.
+    wanted = materialize(wanted, "wanted-buckets")
 
     candidates = lookup(values, wanted, [*keys, "_bucket"], "inner").groupBy(*wanted.columns, column).count()
     within_bucket = _rows_before(Window.partitionBy(*keys, "_bucket"), column)

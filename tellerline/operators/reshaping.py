@@ -1,8 +1,9 @@
 """Small changes of shape that several operators need."""
 
+from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerline.functions.rules import all_of
@@ -13,6 +14,15 @@ def filled(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(all_of(F.col(name).isNotNull() for name in columns))
 
 
+def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns so that they are computed once per row.
+
+    After `withColumns`, the optimizer copies a column's whole expression into every later filter that uses it, which
+    can make the generated code too large for the JVM to compile. It does not look inside a generator.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+
+
 def stack(*parts: DataFrame) -> DataFrame:
     """The rows of all parts, matched by column name, with nulls for the columns that a part lacks."""
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)

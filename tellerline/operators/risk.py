@@ -283,8 +283,8 @@ def score_live_risk(
         "HIGH_VOLATILITY": volatility > 1000,
         "HIGH_FREQUENCY": count > 15,
     }
-    scored = customers.join(recent_activity(transactions, as_of), "customer_id", "left").withColumn("risk_score", points)
-    return scored.select(
+    features = customers.join(recent_activity(transactions, as_of), "customer_id", "left")
+    return features.withColumn("risk_score", points).select(
         "customer_id",
         total,
         at_least(total, rules.category_from, "LOW").alias("risk_category"),

@@ -10,6 +10,8 @@ from tellerline.sources.scratch import materialize_counted
 
 # The most rows of one key that a single task sorts or gathers in an array.
 BUSY_ABOVE = 50_000
+# Up to this many busy keys are sent to every executor. More are joined through a shuffle.
+MAX_BROADCAST_KEYS = 200_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -25,6 +27,24 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], size: str, how: str = "left", busy_above: int = BUSY_ABOVE
+) -> DataFrame:
+    """`lookup` in a table whose column `size` says how many of the rows have each key. The table is computed at once.
+
+    Adaptive execution judges skew by compressed bytes, so it overlooks a flood of identical rows. Here a busy key's
+    rows are spread over several salts, by the task that they come from, and its table row is copied to each salt.
+    """
+    table, busy_count = materialize_counted(table.withColumn("_busy", F.col(size) > busy_above), "lookup", flag="_busy")
+    if not busy_count:
+        return lookup(rows, table.drop("_busy"), keys, how)
+    salts = F.ceil(F.col(size) / busy_above)
+    busy_keys = _broadcast_if_few(table.where("_busy").select(*keys, salts.alias("_salt")), busy_count)
+    salted = lookup(rows, busy_keys, keys).withColumn("_salt", F.zeroifnull(F.spark_partition_id() % F.col("_salt")))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(salted, copies, [*keys, "_salt"], how).drop("_busy", "_salt")
+
+
 def least_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The `keys` and `order` columns of each key's least row, with nulls lowest and text by code point.
 
@@ -51,9 +71,14 @@ def by_key_size(
     busy_keys, count = materialize_counted(sizes.where(F.col("count") > busy_above).select(key), "busy-keys")
     if not count:
         return work(rows, False)
+    busy_keys = _broadcast_if_few(busy_keys, count)
     ordinary, busy = (lookup(rows, busy_keys, [key], how) for how in ("left_anti", "left_semi"))
     return work(ordinary, False).unionByName(work(busy, True))
 
 
+def _broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
+
+
 def _pick_row(rows: DataFrame, keys: Sequence[str], choice: Column) -> DataFrame:
     return rows.groupBy(*keys).agg(choice.alias("_row")).select(*keys, "_row.*")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tellerline.functions.clock import MICROSECOND, epoch_micros
 from tellerline.operators.reshaping import stack
-from tellerline.operators.skew import lookup
+from tellerline.operators.skew import salted_lookup
 
 # A busy key's time is cut into slices of this length, and each slice can go to a different task.
 SLICE = timedelta(minutes=1)
@@ -92,22 +92,23 @@ def _in_slices(
     in_slice = Window.partitionBy(*keys, "_slice").orderBy("_at")
     totals = (
         changes.withColumns({name: F.sum(name).over(in_slice) for name in names})
-        .where("_has_rows")
+        .where(F.col("_rows") > 0)
         .join(carried, [*keys, "_slice"])
-        .select(*keys, "_at", *((F.zeroifnull(n) + F.zeroifnull(f"_carried_{n}")).alias(n) for n in names))
+        .withColumns({name: F.zeroifnull(name) + F.zeroifnull(f"_carried_{name}") for name in names})
     )
-    return lookup(rows, totals, [*keys, "_at"], "inner")
+    return salted_lookup(rows, totals.select(*keys, "_at", "_rows", *names), [*keys, "_at"], "_rows", "inner")
 
 
 def _sum_changes(rows: DataFrame, keys: Sequence[str], sums: Sequence[Trailing]) -> DataFrame:
     """Each instant's subtotals: added at that instant, and taken away again when their lifetime is over."""
-    instants = rows.groupBy(*keys, "_at").agg(*(F.sum(measure.value).alias(measure.name) for measure in sums))
+    subtotals = (F.sum(measure.value).alias(measure.name) for measure in sums)
+    instants = rows.groupBy(*keys, "_at").agg(F.count("*").alias("_rows"), *subtotals)
     delay = F.col("_delay")
     delays = sorted({0, *(measure.lifetime for measure in sums)})
     return instants.withColumn("_delay", F.explode(F.lit(delays))).select(
         *keys,
         (F.col("_at") + delay).alias("_at"),
-        (delay == 0).alias("_has_rows"),
+        F.when(delay == 0, F.col("_rows")).alias("_rows"),
         *(F.when(delay == 0, F.col(m.name)).when(delay == m.lifetime, -F.col(m.name)).alias(m.name) for m in sums),
     )
 

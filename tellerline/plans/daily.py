@@ -57,18 +57,16 @@ class DailyLoad:
 
     def merge_customers(self) -> Outcome:
         """Bring the customer dimension up to date."""
-        sources = self.sources
-        actions = marts.merge_customer_dimension(self.warehouse, sources.staged_customers, sources.credit_scores, self.as_of)
+        staged, scores = self.sources.staged_customers, self.sources.credit_scores
+        actions = marts.merge_customer_dimension(self.warehouse, staged, scores, self.as_of)
         log.info("Customer versions by action: %s", dict(actions))
         return Outcome()
 
     def load_facts(self) -> Outcome:
         """Append the day's scored facts, and report how many the day has in all."""
-        dimensions = Dimensions.around(self.warehouse.customer_dimension.read(), self.sources.accounts)
-        scores = self.sources.scores(self.as_of)
-        marts.load_transaction_facts(
-            self.warehouse, self.sources.transactions, dimensions, self.as_of, self.day, self.day, scores
-        )
+        warehouse, sources, day = self.warehouse, self.sources, self.day
+        dimensions = Dimensions.around(warehouse.customer_dimension.read(), sources.accounts)
+        marts.load_transaction_facts(warehouse, sources.transactions, dimensions, self.as_of, day, day, sources.scores)
         return Outcome(self._facts().count())
 
     def summarize(self) -> Outcome:

@@ -1,6 +1,7 @@
 """Loading the star schema: dimensions, transaction facts and daily summaries."""
 
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -13,19 +14,20 @@ from tellerline.operators import fixed_dimensions
 from tellerline.operators.conform import conform
 from tellerline.operators.customer_dimension import enrich_customers, merge_versions
 from tellerline.operators.facts import (
+    REQUIRED,
     Dimensions,
     Scores,
-    accepted_transactions,
-    rejected_transactions,
     transaction_facts,
+    triage_transactions,
     without_loaded_ids,
 )
 from tellerline.operators.fraud import transaction_anomalies
 from tellerline.operators.quality import marts_summary
+from tellerline.operators.reshaping import filled
 from tellerline.operators.risk import customer_risk_profile
 from tellerline.operators.skew import lookup
 from tellerline.operators.summaries import HIGH_RISK_ABOVE, daily_customer_summary
-from tellerline.sources.scratch import materialize
+from tellerline.sources.scratch import materialize, scratch_scope
 from tellerline.sources.warehouse import Warehouse
 
 
@@ -70,13 +72,14 @@ def merge_customer_dimension(warehouse: Warehouse, staged: DataFrame, scores: Da
     """Merge today's customers into the stored dimension. Returns the number of versions by `merge_action`."""
     dimension = warehouse.customer_dimension
     customers = enrich_customers(staged, scores, as_of)
-    dimension.replace(merge_versions(dimension.read(), customers, as_of, dimension.highest_key()))
+    with scratch_scope(warehouse.spark):
+        dimension.replace(merge_versions(dimension.read(), customers, as_of, dimension.highest_key()))
     return Counter(dict(dimension.read().groupBy("merge_action").count().collect()))
 
 
-def quarantine_transactions(warehouse: Warehouse, raw: DataFrame) -> int:
-    """Set aside the rows that cannot become facts, unless an earlier run did. Returns the number of rows added."""
-    quarantine, rejects = warehouse.rejected_transactions, rejected_transactions(raw)
+def quarantine_transactions(warehouse: Warehouse, rejects: DataFrame) -> int:
+    """Set rejected rows aside, unless an earlier run did. Returns the number of rows added."""
+    quarantine = warehouse.rejected_transactions
     if not quarantine.is_empty():
         delivery = schemas.RAW_TRANSACTIONS.names
         rejects = lookup(rejects, quarantine.read().select(*delivery).distinct(), delivery, "left_anti")
@@ -90,20 +93,25 @@ def load_transaction_facts(
     as_of: datetime,
     start: date | None = None,
     end: date | None = None,
-    scores: Scores | None = None,
+    scores: Callable[[datetime], Scores] | None = None,
 ) -> int:
     """Append a fact for every transaction dated `start` to `end` (by default, any) whose id is not stored yet.
 
     Stored facts never change, so a rerun over old days adds only what arrived late. Returns the number added.
+    `scores`, such as `MartSources.scores`, is called only if there is something to add.
     """
     facts = warehouse.facts
     if start or end:
         raw = raw.where(on_days("transaction_date", start or date.min, end or date.max))
-    if not facts.is_empty():
-        raw = materialize(without_loaded_ids(raw, facts.read()), "new-transactions")
-    # Rejects go first: once an id's fact is stored, a rerun no longer looks at its other deliveries.
-    quarantine_transactions(warehouse, raw)
-    return facts.append(transaction_facts(accepted_transactions(raw), dimensions, as_of, scores, facts.highest_key()))
+    with scratch_scope(warehouse.spark):
+        if not facts.is_empty():
+            raw = materialize(without_loaded_ids(raw, facts.read()), "new-transactions")
+        accepted, rejected = triage_transactions(raw)
+        # Rejects go first: once an id's fact is stored, a rerun no longer looks at its other deliveries.
+        quarantine_transactions(warehouse, rejected)
+        if filled(raw, *REQUIRED).isEmpty():
+            return 0
+        return facts.append(transaction_facts(accepted, dimensions, as_of, scores(as_of) if scores else None))
 
 
 def facts_of_day(warehouse: Warehouse, day: date) -> DataFrame:
@@ -126,7 +134,7 @@ def bootstrap_marts(
     populate_dimensions(warehouse, as_of)
     merge_customer_dimension(warehouse, sources.staged_customers, sources.credit_scores, as_of)
     dimensions = stored_dimensions(warehouse, sources.accounts)
-    load_transaction_facts(warehouse, sources.transactions, dimensions, as_of, scores=sources.scores(as_of))
+    load_transaction_facts(warehouse, sources.transactions, dimensions, as_of, scores=sources.scores)
     facts = warehouse.facts.read()
     warehouse.daily_summaries.replace(daily_customer_summary(facts, as_of, high_risk_above))
     return marts_summary(dimensions.customers, facts, warehouse.daily_summaries.read(), warehouse.dates.read())

@@ -9,6 +9,7 @@ from tellerline import schemas
 from tellerline.functions.clock import add_months, on_days, timestamp
 from tellerline.operators.skew import lookup
 from tellerline.operators.trends import archive_rows
+from tellerline.sources.scratch import materialize
 from tellerline.sources.stored_table import Batch
 from tellerline.sources.warehouse import Warehouse
 
@@ -55,6 +56,6 @@ def archive_transactions(
     if not archive.is_empty():
         month = F.make_date("archive_year", "archive_month", F.lit(1))
         delivery = schemas.RAW_TRANSACTIONS.names
-        archived = archive.read().where(month.between(start.replace(day=1), end) & in_range)
-        due = lookup(due, archived.select(*delivery).distinct(), delivery, "left_anti")
+        archived = archive.read().where(month.between(start.replace(day=1), end) & in_range).select(*delivery)
+        due = lookup(due, materialize(archived.distinct(), "already-archived"), delivery, "left_anti")
     return archive.append(archive_rows(due, customers, as_of))

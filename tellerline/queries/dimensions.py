@@ -40,5 +40,5 @@ def channel_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_counts(table: StoredTable, key: str, transactions: DataFrame, value: Column) -> DataFrame:
     dimension = table.read()
-    counts = transactions.groupBy(value.alias(key)).count()
-    return dimension.join(counts, key, "left").select(*dimension.columns, F.zeroifnull("count").alias("transaction_count"))
+    counted = dimension.join(transactions.groupBy(value.alias(key)).count(), key, "left")
+    return counted.select(*dimension.columns, F.zeroifnull("count").alias("transaction_count"))

@@ -1,5 +1,6 @@
 """Protecting personal data and accounting for its use."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from tellerline.operators.reshaping import stack
 from tellerline.plans import publishing
 from tellerline.queries.snapshot import SNAPSHOT_TIME, Snapshot
 from tellerline.sources.scratch import materialize
+from tellerline.sources.warehouse import Warehouse
 
 
 def masked_customer_views(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -34,16 +36,16 @@ def row_level_access(spark: SparkSession, data_dir: str, as_of: datetime = SNAPS
     bank = Snapshot(spark, data_dir, as_of)
     publishing.publish_entitled_rows(bank.warehouse, bank.staged, bank.transactions)
 
-    def all_copies(name: str) -> DataFrame:
+    def all_readers(visible: Callable[[Warehouse, str], DataFrame]) -> DataFrame:
         readers = (entitlement.reader for entitlement in governance.DEFAULT_ENTITLEMENTS)
-        return stack(*(bank.warehouse.published(each, name).read().withColumn("reader", F.lit(each)) for each in readers))
+        return stack(*(visible(bank.warehouse, reader).withColumn("reader", F.lit(reader)) for reader in readers))
 
     key = ["reader", "customer_id"]
-    profiles = all_copies(publishing.CUSTOMERS).select(
+    profiles = all_readers(publishing.visible_customers).select(
         *key, F.lit(True).alias("has_profile"), "province", "account_status", *governance.RAW_POLICIES
     )
     activity = (
-        all_copies(publishing.TRANSACTIONS)
+        all_readers(publishing.visible_transactions)
         .groupBy(*key)
         .agg(F.count("*").alias("transaction_count"), money_sum("amount").alias("net_amount"))
     )

@@ -26,7 +26,8 @@ grants AS (
     UNION ALL SELECT 'analyst_' || lower({REGION}), 'DATA_ANALYST', * FROM staged
     WHERE account_status = 'Active' AND ({REGION} <> 'Northern' OR province IN ('YT', 'NT', 'NU'))
 ), activity AS (
-    SELECT customer_id, count(*) AS n, coalesce(sum(amount), 0)::DECIMAL(25, 2) AS net FROM bank_transactions GROUP BY ALL
+    SELECT customer_id, count(*) AS n, coalesce(sum(amount), 0)::DECIMAL(25, 2) AS net
+    FROM bank_transactions GROUP BY ALL
 )
 SELECT reader, customer_id, true AS has_profile, province, account_status, {_MASKED},
        coalesce(n, 0) AS transaction_count, coalesce(net, 0) AS net_amount

@@ -39,3 +39,9 @@ def warehouse_cost_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each warehouse's metered credits, shared among the users whose queries ran on it."""
     bank = Snapshot(spark, data_dir)
     return monitoring.cost_by_user(bank.query_history, bank.metering)
+
+
+def credit_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running use of the monthly credit quota, the days on which to warn or suspend, and their queries."""
+    bank = Snapshot(spark, data_dir)
+    return monitoring.credit_quota_usage(bank.query_history, bank.metering)

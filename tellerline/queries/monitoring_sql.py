@@ -36,7 +36,8 @@ WITH indicators(metric_category, metric_name, metric_value, unit, total_records,
     WHERE {_started_within("1 DAY")}
     UNION ALL
     FROM ({CUSTOMER_RISK_PROFILE})
-    SELECT 'Business Metrics', 'High Risk Customers', count(*) FILTER (composite_risk_score > 15), 'count', count(*), {NOW}
+    SELECT 'Business Metrics', 'High Risk Customers', count(*) FILTER (composite_risk_score > 15), 'count',
+           count(*), {NOW}
     UNION ALL
     FROM ({TRANSACTION_ANOMALIES})
     SELECT 'Security', 'Fraud Alerts (24h)', count(*), 'alerts', count(DISTINCT customer_id), {NOW}
@@ -86,3 +87,15 @@ SELECT warehouse_name, coalesce(user_name, 'UNATTRIBUTED') AS user_name, count(e
        coalesce(sum(execution_time), 0)::BIGINT AS execution_time, sum(share) AS credits
 FROM shares GROUP BY 1, 2
 """
+
+CREDIT_QUOTA_USAGE = """
+WITH metered AS (SELECT start_time::DATE AS usage_date, sum(credits_used) AS used FROM warehouse_metering GROUP BY 1),
+asked AS (
+    SELECT start_time::DATE AS usage_date, count(*) AS n FROM query_history WHERE warehouse_name IS NOT NULL GROUP BY 1
+)
+SELECT usage_date, coalesce(n, 0) AS query_count, coalesce(used, 0)::DECIMAL(28, 6) AS credits,
+       sum(credits) OVER (PARTITION BY last_day(usage_date) ORDER BY usage_date) AS month_to_date_credits,
+       ['NONE', 'NOTIFY', 'SUSPEND', 'SUSPEND_IMMEDIATE']
+           [1 + len([level FOR level IN [75, 90, 100] IF month_to_date_credits >= level])] AS quota_action
+FROM metered FULL JOIN asked USING (usage_date)
+"""

@@ -17,9 +17,12 @@ def data_quality_report(spark: SparkSession, data_dir: str, as_of: datetime = SN
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks and distinct values of every column of the three raw tables."""
     bank = Snapshot(spark, data_dir)
-    return quality.column_completeness(
-        {"bank_transactions": bank.transactions, "customer_profiles": bank.customers, "credit_scores": bank.credit_scores}
-    )
+    raw_tables = {
+        "bank_transactions": bank.transactions,
+        "customer_profiles": bank.customers,
+        "credit_scores": bank.credit_scores,
+    }
+    return quality.column_completeness(raw_tables)
 
 
 def marts_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,8 @@ WITH versions AS (
     SELECT customer_id, unnest(range(min(effective_date), max(effective_date), INTERVAL 1 DAY))::DATE AS day
     FROM versions GROUP BY customer_id
 ), uncovered AS (
-    FROM days d ANTI JOIN versions v ON d.customer_id = v.customer_id AND effective_date <= day AND day < expiration_date
+    FROM days d ANTI JOIN versions v
+        ON d.customer_id = v.customer_id AND effective_date <= day AND day < expiration_date
 ), pairs AS (
     SELECT customer_id FROM versions a JOIN versions b USING (customer_id)
     WHERE a.customer_key < b.customer_key

@@ -7,10 +7,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerline import schemas
+from tellerline.operators.file_checks import count_records_by_file, unreadable_lines
 from tellerline.operators.trends import archive_attributes
 from tellerline.plans.storage import archive_transactions, cluster_transactions
 from tellerline.queries.snapshot import SNAPSHOT_TIME, Snapshot
-from tellerline.sources.csv_files import count_records_by_file, export_csv, read_export
+from tellerline.sources.csv_files import export_csv, read_export
 from tellerline.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -24,6 +25,11 @@ def landed_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_records_by_file(Snapshot(spark, data_dir).landed_lines)
 
 
+def unreadable_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed record that cannot be loaded, with its file, its line number and its first flaw."""
+    return unreadable_lines(Snapshot(spark, data_dir).landed_lines)
+
+
 def transaction_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the transactions as CSV files, and return them as another system would read them."""
     bank = Snapshot(spark, data_dir)
@@ -40,7 +46,10 @@ def transaction_clustering(spark: SparkSession, data_dir: str, as_of: datetime =
 
 
 def transaction_archive(
-    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, runs: Sequence[tuple[date, date]] = ARCHIVE_RUNS
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = SNAPSHOT_TIME,
+    runs: Sequence[tuple[date, date]] = ARCHIVE_RUNS,
 ) -> DataFrame:
     """Migrate ranges of days into the archive by year and month, adding the customer's city and risk score."""
     bank = Snapshot(spark, data_dir, as_of)

@@ -16,8 +16,8 @@ _FIELD_TYPES = {
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'
 
 
-def records_of(feed: str) -> str:
-    """The feed's landed records: `file_name`, the typed fields and whether the record is `accepted`."""
+def _parsed(feed: str) -> str:
+    """The feed's landed records with their typed fields and their `reject_reason`."""
     types = {field.name: _FIELD_TYPES[field.dataType.simpleString()] for field in FEEDS[feed]}
     record = f"^{','.join([_FIELD] * len(types))}$"
     texts = ", ".join(
@@ -28,29 +28,38 @@ def records_of(feed: str) -> str:
         f"if(regexp_full_match({name}_text, '{form}'), try_cast({name}_text AS {sql_type}), NULL) AS {name}"
         for name, (sql_type, form) in types.items()
     )
-    all_fit = " AND ".join(f"({name}_text IS NULL OR {name} IS NOT NULL)" for name in types)
+    unfit = " ".join(f"WHEN {name} IS NULL AND {name}_text IS NOT NULL THEN 'UNFIT_{name.upper()}'" for name in types)
     return f"""
-    SELECT file_name, {values}, regexp_matches(line_text, '{record}') AND {all_fit} AS accepted
+    SELECT file_name, line_number, feed, line_text, {values},
+           CASE WHEN NOT regexp_full_match(line_text, '{_FIELD}(,{_FIELD})*') THEN 'STRAY_QUOTE'
+                WHEN NOT regexp_matches(line_text, '{record}') THEN 'FIELD_COUNT' {unfit} END AS reject_reason
     FROM (
-        SELECT file_name, line_text, {texts}
+        SELECT *, {texts}
         FROM (SELECT *, regexp_extract(line_text, '{record}', {list(types)}) AS raw FROM landed_lines)
         WHERE feed = '{feed}' AND line_number > 1 AND line_text <> ''
     )
     """
 
 
-_VERDICTS = " UNION ALL ".join(
-    f"SELECT file_name, '{feed}' AS feed, accepted FROM ({records_of(feed)})" for feed in FEEDS
+def accepted_records(feed: str) -> str:
+    """The typed fields and the `file_name` of the feed's readable records."""
+    return f"SELECT {', '.join(FEEDS[feed].names)}, file_name FROM ({_parsed(feed)}) WHERE reject_reason IS NULL"
+
+
+_RECORDS = " UNION ALL ".join(
+    f"SELECT file_name, line_number, feed, reject_reason, line_text FROM ({_parsed(feed)})" for feed in FEEDS
 )
 
 LANDED_FILE_REPORT = f"""
-SELECT file_name, feed, count(accepted) AS records_read, count(*) FILTER (accepted) AS records_accepted,
-       count(*) FILTER (NOT accepted) AS records_rejected
+SELECT file_name, feed, count(line_number) AS records_read,
+       count(line_number) FILTER (reject_reason IS NULL) AS records_accepted, count(reject_reason) AS records_rejected
 FROM (SELECT DISTINCT file_name, feed FROM landed_lines WHERE feed IN {tuple(FEEDS)})
-LEFT JOIN ({_VERDICTS}) USING (file_name, feed)
+LEFT JOIN ({_RECORDS}) USING (file_name, feed)
 GROUP BY file_name, feed
 """
 
+UNREADABLE_RECORD_REPORT = f"FROM ({_RECORDS}) WHERE reject_reason IS NOT NULL"
+
 TRANSACTION_CSV_EXPORT = """
 SELECT nullif(transaction_id, '') AS transaction_id, nullif(customer_id, '') AS customer_id,
        nullif(account_id, '') AS account_id, transaction_date, nullif(transaction_type, '') AS transaction_type,

@@ -4,6 +4,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Options with which a file stream also looks into subfolders and does not ignore files older than a week.
+EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 
 class Folder:
     """A folder reached through the session's Hadoop configuration. It need not exist yet."""
@@ -40,14 +43,18 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a small file that appears complete or not at all. Fails if the name is taken."""
-        draft, final = self._path(f"{name}.{uuid4().hex}.draft"), self._path(name)
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid4().hex}.draft"
+        stream = self._files.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise FileExistsError(f"{final.toString()} was written by another job")
+        self.publish(draft, name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished file or folder the name under which others look for it. Fails if the name is taken."""
+        if self.contains(name) or not self._files.rename(self._path(draft), self._path(name)):
+            raise FileExistsError(f"{self._path(name).toString()} was written by another job")
 
     def _path(self, name: str):
         return self._hadoop.Path(self._root, name)

@@ -1,6 +1,9 @@
 """Scratch space in the cluster's shared checkpoint folder, where results outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -8,6 +11,8 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_written_in_scope: ContextVar[list[str] | None] = ContextVar("written_in_scope", default=None)
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other call returns."""
@@ -15,12 +20,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write `rows` to scratch space and read them back.
+    """Write `rows` to a new folder in scratch space and read them back.
 
-    This computes them once for several uses, cuts their lineage and tells the optimizer their true size.
+    This computes them once for several uses and cuts their lineage. It also tells the optimizer their true size, so
+    that a small result is broadcast before the other side of a join has been shuffled in vain.
     """
     path = scratch_path(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
+    if (written := _written_in_scope.get()) is not None:
+        written.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -32,6 +40,19 @@ def materialize_counted(rows: DataFrame, purpose: str, flag: str | None = None)
     return stored, written.get["rows"]
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the folders that `materialize` created within it, and nothing else."""
+    written: list[str] = []
+    outer = _written_in_scope.set(written)
+    try:
+        yield
+    finally:
+        _written_in_scope.reset(outer)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, written):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

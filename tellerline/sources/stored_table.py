@@ -50,9 +50,9 @@ class _Listing:
 class StoredTable:
     """A table's location and layout. Every write returns the number of rows that it stored.
 
-    `partition_by` names date or integer columns that get a folder per value. `sort_by` orders rows across and
-    within files, so that scans skip by their statistics. The highest value ever written to `key` is
-    remembered. A table with a declared `schema` reads as empty until it is first written.
+    `partition_by` names columns of dates, integers or plain words that get a folder per value. `sort_by` orders rows
+    across and within files, so that scans skip by their statistics. Where `key` is null, it is filled with distinct
+    numbers above all that were ever stored. A table with a declared `schema` reads as empty until it is first written.
     """
 
     spark: SparkSession
@@ -91,6 +91,11 @@ class StoredTable:
         dropped = set(self._folders_of(partitions, listing))
         return self._write(rows, listing, [name for name in listing.folders if name not in dropped], batch, notes)
 
+    def compact(self, partitions: Collection | None = None) -> int:
+        """Rewrite some partitions, or the whole table, to restore the layout after many small appends."""
+        rows = self.read(partitions)
+        return self.replace(rows) if partitions is None else self.replace_partitions(rows, partitions)
+
     def partitions(self) -> set[str | None]:
         """The stored values of the first partition column, as text, known without a scan."""
         values = {folder.split("/")[1].partition("=")[2] for folder in self._listing().folders}
@@ -105,10 +110,6 @@ class StoredTable:
         """Whether the table has no rows, known without a scan."""
         return not self._listing().folders
 
-    def has(self, batch: Batch) -> bool:
-        """Whether the batch is already stored."""
-        return self._listing().has(batch)
-
     def notes(self) -> dict[str, Any]:
         """The latest value of each note."""
         return self._listing().notes
@@ -129,11 +130,14 @@ class StoredTable:
             return 0
         if self.schema is not None:
             rows = rows.select(*self.schema.names).to(self.schema)
-        name = f"write=w{uuid4().hex}"
-        written = Observation()
-        measures = [F.count("*").alias("rows"), F.max(self.key or F.lit(0)).alias(HIGHEST_KEY)]
-        writer = self._laid_out(rows).observe(written, *measures).write.partitionBy(*self.partition_by)
-        writer.parquet(f"{self.path}/{name}")
+        rows = self._laid_out(rows)
+        if self.key:
+            # Assigned by the writing task, whose retry replaces all its rows, so no number is used twice.
+            unused = F.monotonically_increasing_id() + (before.notes.get(HIGHEST_KEY, 0) + 1)
+            rows = rows.withColumn(self.key, F.coalesce(self.key, unused))
+        name, written = f"write=w{uuid4().hex}", Observation()
+        measured = rows.observe(written, F.count("*").alias("rows"), F.max(self.key or F.lit(0)).alias(HIGHEST_KEY))
+        measured.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{name}")
 
         count = written.get["rows"]
         added = self._folder().find(name + "/*=*" * len(self.partition_by)) if count else []
@@ -146,9 +150,9 @@ class StoredTable:
         return count
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        order = [*self.partition_by, *self.sort_by]
         if not self.sort_by:
-            return rows.hint("rebalance", *order) if order else rows
+            return rows
+        order = [*self.partition_by, *self.sort_by]
         # The task that a row comes from breaks ties, so even a flood of equal rows is cut into several ranges.
         ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
         return ranges.drop("_origin").sortWithinPartitions(*order)

@@ -71,9 +71,14 @@ class Warehouse:
         self.segment_centres = table("analytics/segment_centres")
 
         self.archive = table(
-            "archive/transactions", schemas.ARCHIVED_TRANSACTIONS, partition_by=["archive_year", "archive_month"]
+            "archive/transactions",
+            schemas.ARCHIVED_TRANSACTIONS,
+            partition_by=["archive_year", "archive_month"],
+            sort_by=["transaction_date"],
         )
 
+        self.entitled_transactions = table("published/transactions", partition_by=["audience"])
+
         self.check_results = table("monitoring/check_results")
         self.reconciliations = table("monitoring/reconciliations", partition_by=["check_date"])
         self.step_reports = table("monitoring/step_reports")

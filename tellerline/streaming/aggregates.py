@@ -18,11 +18,15 @@ from tellerline.operators.reshaping import filled
 from tellerline.operators.skew import lookup
 from tellerline.operators.staging import inserted_rows
 from tellerline.operators.summaries import daily_totals
+from tellerline.session import temporary_settings
 from tellerline.sources.scratch import materialize
 from tellerline.sources.stored_table import Batch, StoredTable
 from tellerline.sources.warehouse import Warehouse
 from tellerline.streaming.runner import start_stream, upsert
 
+# Rows are added up before the shuffle, and a year has only 8,760 hours, so few state stores are needed.
+HOURLY_STATE_PARTITIONS = 2
+
 
 def stream_daily_totals(transactions: DataFrame, warehouse: Warehouse, trigger: str = "5 minutes") -> StreamingQuery:
     """Add each transaction, on its first usable delivery, to its customer's totals for its own day."""
@@ -97,4 +101,6 @@ def _maintain_hours(
         upsert(table, changed_hours, keys, batch)
 
     filed = hours.withColumn("month", F.trunc("hour_start", "month"))
-    return start_stream(filed, store, warehouse, name, trigger, output_mode="update")
+    # A stream keeps the settings that it starts with, and commits a state store per partition in every batch.
+    with temporary_settings(hours.sparkSession, {"spark.sql.shuffle.partitions": str(HOURLY_STATE_PARTITIONS)}):
+        return start_stream(filed, store, warehouse, name, trigger, output_mode="update")

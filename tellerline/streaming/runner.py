@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tellerline.sources.files import Folder
+from tellerline.sources.files import EVERY_FILE, Folder
+from tellerline.sources.scratch import scratch_scope
 from tellerline.sources.stored_table import Batch, StoredTable
 from tellerline.sources.warehouse import Warehouse
 
@@ -26,9 +27,12 @@ def wall_clock(rows: DataFrame) -> datetime:
     return datetime.now()
 
 
-def latest_arrival(rows: DataFrame) -> datetime:
-    """The batch's greatest `loaded_at`, which makes a replay of history give the results of its time."""
-    return rows.agg(F.max("loaded_at")).first()[0]
+def latest_arrival(not_after: Clock = wall_clock) -> Clock:
+    """A clock that shows the batch's greatest `loaded_at`, so that a replay of history gives the results of its time.
+
+    It is capped, because one row with an arrival time far in the future would otherwise age out everything else.
+    """
+    return lambda rows: min(rows.agg(F.max("loaded_at")).first()[0], not_after(rows))
 
 
 def stopped_at(moment: datetime) -> Clock:
@@ -43,7 +47,7 @@ def never_backwards(now: datetime, table: StoredTable) -> datetime:
 
 def watch_feed(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The Parquet files that appear in a folder, as a stream. The jobs accept any other streaming source as well."""
-    return spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(folder)
+    return spark.readStream.schema(schema).options(**EVERY_FILE).parquet(folder)
 
 
 def start_stream(
@@ -67,7 +71,8 @@ def start_stream(
         try:
             # A full count, because stateful operators commit only the partitions that have been read to the end.
             if rows.count():
-                handle(rows, Batch(f"{name}-{stream_id}", number))
+                with scratch_scope(warehouse.spark):
+                    handle(rows, Batch(f"{name}-{stream_id}", number))
         finally:
             rows.unpersist()
 

@@ -12,6 +12,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from tellerline import schemas
+from tellerline.functions.clock import HOUR, MICROSECOND
 from tellerline.sources.csv_files import FEEDS
 from tests.builders import NOW, OPEN, TODAY, arrow_table, at, money
 
@@ -33,13 +34,16 @@ SCHEMAS = {
 CUSTOMERS = [f"CUST_{number:07d}" for number in range(40)] + ["", "cust_0000001", "Ünïcode", "😀", "Ａ"]
 # The limits of the jobs' periods, and hours that daylight saving skips or repeats.
 EDGES = [
-    *map(at, ("06-30 15:00", "06-30 14:00", "06-30", "06-29 15:00", "06-29", "06-24", "06-23", "06-01", "05-31", "04-01")),
-    *map(at, ("05-02", "03-09 02:30", "01-10", "01-21", "01-01")),
+    *map(at, ("06-30 15:00", "06-30 14:00", "06-30", "06-29 15:00", "06-29", "06-24", "06-23", "06-01", "05-31")),
+    *map(at, ("04-01", "05-02", "03-09 02:30", "01-10", "01-21", "01-01")),
     *(datetime(*parts) for parts in ((2024, 11, 3, 1, 30), (2024, 7, 1), (2024, 6, 30), (2020, 1, 1), (2019, 1, 1))),
     *(datetime(year, 1, 1) for year in (1969, 2030)),
 ]
 AMOUNTS = [0, 0.01, 20, 100, 200, 300, 5000, 5000.01, 9000, 10000, 10000.01, 1_000_000, 1_000_000.01]
-TEXTS = ["Shop", "", " ", " padded ", "NULL", 'say "hi", twice', "back\\slash\\", "two\nlines", "cr\rlf\r\n", "Café ☕", "#", '"']
+TEXTS = ["Shop", "", " ", " padded ", "NULL", 'say "hi", twice', "back\\slash\\"]
+TEXTS += ["two\nlines", "cr\rlf\r\n", "Café ☕", "#", '"']
+CATEGORIES = ["Grocery", "grocery", "Gas ", "Gaming", "Crypto", "Cash Advance", "ATM", ""]
+BIRTH_DATES = [date(2025 - age, 12, 31) for age in (0, 24, 25, 29, 30, 44, 45, 64, 65)]
 NAMES = ["Ada", " ada ", "\tAda", "Åsa ", "", "  ", "ヌヅマ", "Élan"]
 EMAILS = ["a@x.example", " Two@At@Mail.Example ", "no.at", "dot.before@at", "", "😀😀😀@x.example", "line\n@x.\nexample"]
 FIELDS = {
@@ -50,7 +54,8 @@ FIELDS = {
     "int": ["700", "-1", "007", "2147483647", "-2147483648", ""],
 }
 BROKEN_FIELDS = ['a"b', '"a"b', '"open', ' "x"', "2025-02-29", "2025-6-1", "2025-06-30 24:00:00", "2025-06-30T01:02:03"]
-BROKEN_FIELDS += ["2025-06-30 01:02:03.1234567", "1e3", "+1", "1.234", "1.", ".5", " 1", "2147483648", "10000000000000", "٣"]
+BROKEN_FIELDS += ["2025-06-30 01:02:03.1234567", "1e3", "+1", "1.234", "1.", ".5", " 1"]
+BROKEN_FIELDS += ["2147483648", "10000000000000", "٣"]
 
 
 class AwkwardBank(random.Random):
@@ -67,7 +72,8 @@ class AwkwardBank(random.Random):
         return TODAY - timedelta(days=self.choice([0, 0, 1, 29, 30]) + 30 * self.randrange(-1, 20) * self.randrange(2))
 
     def moment(self):
-        near = self.choice(EDGES) if self.random() < 0.3 else NOW - timedelta(minutes=30 * int(self.expovariate(1 / 250)))
+        half_hour = timedelta(minutes=30)
+        near = self.choice(EDGES) if self.random() < 0.3 else NOW - half_hour * int(self.expovariate(1 / 250))
         return near + timedelta(microseconds=self.choice([0, 0, 1, -1, -600_000_000]))
 
     def arrival(self):
@@ -82,7 +88,7 @@ class AwkwardBank(random.Random):
             "transaction_date": self.maybe(self.moment()),
             "transaction_type": self.any_of("Debit", "Credit", ""),
             "amount": self.maybe(money(size) * self.choice([1, -1])),
-            "merchant_category": self.any_of("Grocery", "grocery", "Gas ", "Gaming", "Crypto", "Cash Advance", "ATM", ""),
+            "merchant_category": self.any_of(*CATEGORIES),
             "description": self.any_of(*TEXTS),
             "channel": self.any_of("ATM", "atm", "Online", "Mobile", "Branch", "Call Center"),
             "loaded_at": self.arrival(),
@@ -97,7 +103,7 @@ class AwkwardBank(random.Random):
             "last_name": self.any_of(*NAMES),
             "email": self.any_of(*EMAILS, *[f"u{own}@mail.example"] * 20),
             "phone": self.any_of("000-000", "n/a", "12", f"({own % 30}) 1", f"{own % 30}-1", *[str(own)] * 3),
-            "date_of_birth": self.any_of(*(date(2025 - age, 12, 31) for age in (0, 24, 25, 29, 30, 44, 45, 64, 65)), TODAY),
+            "date_of_birth": self.any_of(*BIRTH_DATES, TODAY),
             "address": self.any_of(*TEXTS),
             "city": self.any_of(*TEXTS),
             "province": self.any_of("ON", "on", "BC", "NS", "YT", "ZZ"),
@@ -161,7 +167,7 @@ class AwkwardBank(random.Random):
             "user_name": self.any_of("ANA", "ana", "BO", "UNATTRIBUTED"),
             "warehouse_name": self.any_of("LOAD", "load", "SCORE"),
             "execution_time": self.any_of(0, -1, 5, 30_000, 30_001, 45_005),
-            "start_time": NOW - timedelta(hours=self.choice([0, 1, 2, 24, 168, 2724]), microseconds=self.choice([0, 1, -1])),
+            "start_time": NOW - HOUR * self.choice([0, 1, 2, 24, 168, 2724]) - MICROSECOND * self.choice([0, 1, -1]),
         }
 
     def metering(self):
@@ -192,7 +198,8 @@ class AwkwardBank(random.Random):
         return rows + later + self.sample(rows, count // 20) + [rows[0]] * (count // 20)
 
     def tables(self):
-        files = [(f"{feed} {name}.csv", feed, size) for feed in FEEDS for name, size in (("a+1%", 150), ("é", 50), ("z", 0))]
+        sizes = {"a+1%": 150, "é": 50, "z": 0}
+        files = [(f"{feed} {name}.csv", feed, size) for feed in FEEDS for name, size in sizes.items()]
         return {
             "bank_transactions": self.with_copies(self.transaction, 1500),
             "transaction_changes": self.with_copies(self.transaction, 600),

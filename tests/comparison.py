@@ -7,7 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema
 
 
 def data_folder(name: str) -> str:
@@ -45,7 +45,8 @@ def assert_same_tables(actual: pa.Table, expected: pa.Table) -> None:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, from_arrow_type(field.type, prefer_timestamp_ntz=True).simpleString()) for field in table.schema]
+    schema = from_arrow_schema(table.schema, prefer_timestamp_ntz=True)
+    return [(field.name, field.dataType.simpleString()) for field in schema]
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:

@@ -12,11 +12,12 @@ from tellerline import schemas
 from tellerline.functions.clock import DAY, HOUR
 from tellerline.operators.conform import conform
 from tellerline.operators.graph import connected_components, nearest_sources
-from tellerline.operators.numbering import number_rows, with_unique_keys
+from tellerline.operators.numbering import number_rows
 from tellerline.operators.percentiles import exact_percentile, percentile_of_sorted
-from tellerline.operators.skew import by_key_size, greatest_row, least_row, lookup
+from tellerline.operators.skew import by_key_size, greatest_row, least_row, lookup, salted_lookup
 from tellerline.operators.trailing import Trailing, with_trailing
-from tests.builders import money, settings, table, values
+from tellerline.session import temporary_settings
+from tests.builders import money, table, values
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -33,6 +34,14 @@ def test_lookup_matches_null_only_to_null(spark):
     assert values(lookup(rows, names, ["key"]), "key", "name") == [(None, "null"), ("", "empty"), ("x", None)]
 
 
+def test_a_salted_lookup_spreads_identical_rows_and_matches_each_once(spark):
+    rows = spark.range(900, numPartitions=9).select(F.when(F.col("id") % 3 == 0, F.col("id")).alias("key"))
+    with temporary_settings(spark, NO_COALESCING | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = salted_lookup(rows, rows.groupBy("key").count(), ["key"], "count", busy_above=50)
+        assert values(joined, "count") == [1] * 300 + [600] * 600
+        assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 300
+
+
 def test_keys_are_split_by_size(spark):
     rows = table(spark, "key string", [("a",)] * 3 + [("b",)] * 2 + [(None,)] * 4)
     marked = by_key_size(rows, "key", lambda part, busy: part.withColumn("busy", F.lit(busy)), busy_above=2)
@@ -43,17 +52,12 @@ def test_keys_are_split_by_size(spark):
 def test_numbers_have_no_gaps_whatever_the_partitioning(spark, partitions):
     pairs = [(random.Random(n).choice([None, 0, 0, 0, n]), n) for n in range(500)]
     rows = table(spark, "size int, id int", pairs).repartition(partitions)
-    with settings(spark, NO_COALESCING):
+    with temporary_settings(spark, NO_COALESCING):
         numbered = number_rows(rows, "number", [F.desc_nulls_last("size"), "id"], after=1000)
     in_order = sorted(pairs, key=lambda pair: (pair[0] is None, -(pair[0] or 0), pair[1]))
     assert values(numbered, "number", "size", "id") == [(number, *pair) for number, pair in enumerate(in_order, 1001)]
 
 
-def test_unique_keys_lie_above_the_highest_in_use(spark):
-    keys = values(with_unique_keys(spark.range(100, numPartitions=5), "key", "id", after=41), "key")
-    assert len(set(keys)) == 100 and min(keys) == 42
-
-
 @pytest.mark.parametrize("percent", [0, 50, 95, 100])
 def test_percentiles_are_exact(spark, percent):
     chance = random.Random(percent)
@@ -133,8 +137,8 @@ def test_nearest_sources(spark):
     reached = nearest_sources(
         table(spark, "node string, group string", memberships), table(spark, "node string", zip(sources))
     )
-    routes = sorted(((hops, s, node) for s in sources for node, hops in distances(memberships, s).items()), reverse=True)
-    best = {node: (hops, source) for hops, source, node in routes}
+    routes = [(hops, source, node) for source in sources for node, hops in distances(memberships, source).items()]
+    best = {node: (hops, source) for hops, source, node in sorted(routes, reverse=True)}
     assert best["n0004"] == (4, "n0000")
     assert values(reached, "node", "hops", "source") == sorted((node, *route) for node, route in best.items())
 

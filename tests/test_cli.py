@@ -9,8 +9,8 @@ from tests.builders import NOW, at, customer, transaction, values
 @pytest.fixture
 def inputs(tmp_path_factory):
     rows = [transaction("T1", at("06-28")), transaction("T2", at("06-29 16:00"))]
-    folder = write_tables(tmp_path_factory.mktemp("bank"), {"bank_transactions": rows, "customer_profiles": [customer()]})
-    return ["--data", folder, "--as-of", NOW.isoformat()]
+    tables = {"bank_transactions": rows, "customer_profiles": [customer()]}
+    return ["--data", write_tables(tmp_path_factory.mktemp("bank"), tables), "--as-of", NOW.isoformat()]
 
 
 def test_list_describes_every_query(capsys):

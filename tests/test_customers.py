@@ -83,10 +83,7 @@ def test_a_merge_updates_three_columns_inserts_whole_rows_and_removes_nobody(spa
 
 
 def test_merging_one_by_one_inserts_the_first_change(spark):
-    batch = changes(
-        spark,
-        [customer(first_name="a", city="First", loaded_at=at("06-20")), customer(first_name="b", loaded_at=at("06-21"))],
-    )
+    batch = changes(spark, [customer(first_name="a", city="First"), customer(first_name="b", loaded_at=NOW)])
     for one_by_one, city in ((False, "Lakeside"), (True, "First")):
         merged = merge_customer_changes(staged(spark), batch, NOW, one_by_one=one_by_one)
         assert values(merged, "first_name", "city") == [("B", city)]
@@ -142,8 +139,8 @@ def test_dimension_merge(spark, warehouse):
     actions = merge_customer_dimension(warehouse, today, bureau, NOW)
     assert actions == {"UNTOUCHED": 4, "EXPIRED": 2, "OVERWRITTEN": 1, "INSERTED": 2}
     merged = warehouse.customer_dimension.read()
-    shown = ("customer_key", "customer_id", "last_name", "effective_date", "expiration_date", "is_current", "updated_at")
-    assert values(merged, *shown) == [
+    validity = ("effective_date", "expiration_date", "is_current", "updated_at")
+    assert values(merged, "customer_key", "customer_id", "last_name", *validity) == [
         (1, "moved", "QUILL", since, OPEN, True, None),
         (2, "renamed", "QUILL", since, day("01-01"), False, None),
         (3, "renamed", "QUILL", day("01-01"), TODAY, False, NOW),

@@ -68,10 +68,12 @@ def test_a_negative_mean_flags_every_weekend_transaction(spark):
     assert flags == {"Fri": (0, 0.0), "Sat": (1, 0.0), "Sun": (1, 0.0), "Mon": (0, 0.0)}
 
 
-@pytest.mark.parametrize("other_amount, points, flags", [(109, 3, ["AMOUNT_OUTLIER"]), (110, 2, [])], ids=["3.003", "3"])
+@pytest.mark.parametrize("other_amount, points, flags", [(109, 3, ["AMOUNT_OUTLIER"]), (110, 2, [])])
 def test_rules_use_the_unrounded_z_score(spark, other_amount, points, flags):
+    """The z-score is 3.003 in the first case and exactly 3 in the second."""
     rows = quiet_history(100, count=9) + [transaction("H", at("05-20 12:00"), other_amount), transaction("T", NOW, 200)]
-    assert scored(spark, rows, "amount_z_score", "composite_anomaly_score", "alert_flags") == {"T": (3.0, points, flags)}
+    found = scored(spark, rows, "amount_z_score", "composite_anomaly_score", "alert_flags")
+    assert found == {"T": (3.0, points, flags)}
 
 
 def test_alerts_cover_the_last_hour_once_with_nested_details(spark):

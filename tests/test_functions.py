@@ -24,7 +24,8 @@ def evaluate(spark):
 @pytest.mark.parametrize(
     "function, expected",
     [
-        (customers.age_group, {24: "18-24", 25: "25-34", 44: "35-44", 45: "45-54", 64: "55-64", 65: "65+", None: "65+"}),
+        (customers.age_group, {24: "18-24", 25: "25-34", 44: "35-44", 45: "45-54"}),
+        (customers.age_group, {64: "55-64", 65: "65+", None: "65+"}),
         (customers.segment, {29: "Young Professional", 30: "Prime Banking", 45: "Established Banking"}),
         (customers.segment, {64: "Established Banking", 65: "Senior Banking", None: "Young Professional"}),
         (customers.tenure_category, {1: "New (0-1 years)", 2: "Developing (2-4 years)", None: "New (0-1 years)"}),
@@ -39,7 +40,7 @@ def test_classifications_at_their_thresholds(evaluate, function, expected):
 
 
 def test_region_needs_the_exact_code(evaluate):
-    expected = {"QC": "Central", "MB": "Western", "PE": "Atlantic", "YT": "Northern", "qc": "Northern", None: "Northern"}
+    expected = {"QC": "Central", "MB": "Western", "PE": "Atlantic"} | dict.fromkeys(["YT", "qc", None], "Northern")
     assert evaluate(customers.region, "string", expected) == list(expected.values())
 
 
@@ -62,10 +63,13 @@ def test_labels_keep_their_order_and_skip_unknown_conditions(evaluate):
     ],
 )
 def test_masks_by_role(evaluate, role, sin, email, phone, null_phone):
+    def seen(policy, text):
+        return evaluate(lambda value: policy(value, role), "string", [text, None])
+
     # The personal details are made up for this test.
-    assert evaluate(lambda value: masking.mask_sin(value, role), "string", ["000-111-222", None]) == [sin, None]
-    assert evaluate(lambda value: masking.mask_email(value, role), "string", ["adaq@mail.example", None]) == [email, None]
-    assert evaluate(lambda value: masking.mask_phone(value, role), "string", ["403-555-0100", None]) == [phone, null_phone]
+    assert seen(masking.mask_sin, "000-111-222") == [sin, None]
+    assert seen(masking.mask_email, "adaq@mail.example") == [email, None]
+    assert seen(masking.mask_phone, "403-555-0100") == [phone, null_phone]
 
 
 def test_short_addresses_are_hidden_only_when_strict(evaluate):
@@ -76,9 +80,11 @@ def test_short_addresses_are_hidden_only_when_strict(evaluate):
 
 
 def test_times_ignore_daylight_saving(evaluate):
-    moments = [datetime(2025, 3, 9, 2, 30), datetime(2024, 11, 3, 1, 59, 59, 999_999), datetime(1969, 12, 31, 23, 0, 0, 1)]
-    assert evaluate(clock.hour_start, "timestamp_ntz", moments) == [datetime(*m.timetuple()[:4]) for m in moments]
-    assert evaluate(clock.epoch_micros, "timestamp_ntz", moments) == [(m - clock.EPOCH) // clock.MICROSECOND for m in moments]
+    hours = [datetime(2025, 3, 9, 2), datetime(2024, 11, 3, 1), datetime(1969, 12, 31, 23)]
+    moments = [hour + clock.HOUR - clock.MICROSECOND for hour in hours]
+    micros = [(moment - clock.EPOCH) // clock.MICROSECOND for moment in moments]
+    assert evaluate(clock.hour_start, "timestamp_ntz", moments) == hours
+    assert evaluate(clock.epoch_micros, "timestamp_ntz", moments) == micros
 
 
 def test_years_count_new_years_days(evaluate):

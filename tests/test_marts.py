@@ -83,7 +83,8 @@ def test_keys_match_exactly_or_are_unknown(spark, dimensions):
     strange = {"customer_id": "c1", "account_id": None, "merchant_category": "grocery", "channel": "ATM "}
     rows = [transaction("known", at("06-30 14:59"), channel="Branch"), transaction("strange", at("01-02"), **strange)]
     keys = ("customer_key", "account_key", "date_key", "time_key", "merchant_key", "channel_key")
-    assert values(facts_of(spark, rows, dimensions), *keys) == [(-1, -1, 20250102, 0, -1, -1), (2, 11, 20250630, 59, 1, 4)]
+    facts = facts_of(spark, rows, dimensions)
+    assert values(facts, *keys) == [(-1, -1, 20250102, 0, -1, -1), (2, 11, 20250630, 59, 1, 4)]
 
 
 def test_every_raw_row_becomes_a_fact_or_a_reject_once(spark, warehouse, dimensions):
@@ -132,7 +133,8 @@ def test_summaries_keep_unknown_customers_apart_and_skip_unknown_channels(spark,
 def test_reprocessing_replaces_one_day_even_with_nothing(spark, warehouse, dimensions):
     rows = [transaction(f"T{n}", at(f"06-0{n}")) for n in (1, 2, 3)]
     warehouse.daily_summaries.replace(daily_customer_summary(facts_of(spark, rows, dimensions), NOW))
-    later = facts_of(spark, [*rows[1:], transaction("late", at("06-02")), transaction("stale", at("06-03"))], dimensions)
+    arrivals = [transaction("late", at("06-02")), transaction("stale", at("06-03"))]
+    later = facts_of(spark, rows[1:] + arrivals, dimensions)
     written = [marts.reprocess_daily_summary(warehouse, later, day(text), NOW) for text in ("06-01", "06-02", "06-02")]
     assert written == [0, 1, 1]
     stored = values(warehouse.daily_summaries.read(), "summary_date", "transaction_count")

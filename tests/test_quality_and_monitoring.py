@@ -63,8 +63,10 @@ def test_the_audit_names_only_damaged_histories(spark):
 
 
 def test_reconciling_an_empty_day_still_gives_both_layers(spark):
-    result = quality.reconcile_transactions(transactions(spark), table(spark, schemas.TRANSACTION_FACTS, []), day("06-01"))
-    assert values(result, *result.columns) == [(day("06-01"), layer, 0, None, 0, None) for layer in ("MARTS_LAYER", "RAW_LAYER")]
+    facts = table(spark, schemas.TRANSACTION_FACTS, [])
+    result = quality.reconcile_transactions(transactions(spark), facts, day("06-01"))
+    expected = [(day("06-01"), layer, 0, None, 0, None) for layer in ("MARTS_LAYER", "RAW_LAYER")]
+    assert values(result, *result.columns) == expected
 
 
 @pytest.mark.parametrize(
@@ -86,7 +88,15 @@ def test_platform_health(spark, invalid, last_load, queries, verdicts):
 
 def test_all_metered_credits_are_attributed(spark):
     hours = [("LOAD", Decimal(4), at("06-30 10:00"))] * 2 + [("LOAD", Decimal(5), at("06-30 11:00"))]
-    busy_hour = at("06-30 10:59")
-    log = [query(300, busy_hour), query(100, busy_hour, user=None), query(0, at("06-30 11:00")), query(9, at("06-30 12:00"))]
-    costs = monitoring.cost_by_user(table(spark, schemas.QUERY_HISTORY, log), table(spark, schemas.WAREHOUSE_METERING, hours))
+    sharing = [query(300, at("06-30 10:00")), query(100, at("06-30 10:59"), user=None)]
+    log = table(spark, schemas.QUERY_HISTORY, [*sharing, query(0, at("06-30 11:00")), query(9, at("06-30 12:00"))])
+    costs = monitoring.cost_by_user(log, table(spark, schemas.WAREHOUSE_METERING, hours))
     assert values(costs, *costs.columns) == [("LOAD", "ANA", 1, 300, 6.0), ("LOAD", "UNATTRIBUTED", 1, 100, 7.0)]
+
+
+def test_the_quota_is_shared_by_all_warehouses_and_starts_anew_each_month(spark):
+    used = [("A", 74, "05-28"), ("B", 1, "05-29"), ("A", 15, "05-30"), ("B", 10, "05-31"), ("A", 1, "06-01")]
+    metering = table(spark, schemas.WAREHOUSE_METERING, [(name, Decimal(n), at(text)) for name, n, text in used])
+    usage = monitoring.credit_quota_usage(table(spark, schemas.QUERY_HISTORY, []), metering)
+    actions = [action for _, action in values(usage, "usage_date", "quota_action")]
+    assert actions == ["NONE", "NOTIFY", "SUSPEND", "SUSPEND_IMMEDIATE", "NONE"]

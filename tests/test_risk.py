@@ -22,7 +22,8 @@ def test_the_best_and_the_worst_profile(spark):
 def test_volatility_right_on_a_threshold_takes_the_better_tier(spark):
     amounts = {"exact": (0.1, 100.1, 200.1), "just above": (0.1, 100.1, 200.11), "single": (5,)}
     rows = [transaction(amount=a, customer_id=name, channel="Phone") for name, some in amounts.items() for a in some]
-    profile = risk.customer_risk_profile(staged(spark, map(customer, amounts)), scores(spark), transactions(spark, rows), NOW)
+    people = staged(spark, map(customer, amounts))
+    profile = risk.customer_risk_profile(people, scores(spark), transactions(spark, rows), NOW)
     tiers = values(profile, "customer_id", "behavior_risk_tier", "channel_risk_tier")
     assert tiers == [("exact", 1, 3), ("just above", 2, 3), ("single", 5, 3)]
 

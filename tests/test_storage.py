@@ -6,8 +6,8 @@ from tests.builders import NOW, at, day, table, transaction, transactions, value
 
 
 def test_reading_a_day_touches_only_its_month(spark, warehouse):
-    rows = [transaction(text, at(text)) for text in ("04-30 23:59", "05-01", "05-02", "06-01")] + [transaction(when=None)]
-    assert cluster_transactions(warehouse, transactions(spark, rows), NOW) == 5
+    rows = [transaction(text, at(text)) for text in ("04-30 23:59", "05-01", "05-02", "06-01")]
+    assert cluster_transactions(warehouse, transactions(spark, [*rows, transaction(when=None)]), NOW) == 5
     one_day = clustered_days(warehouse, day("05-01"), day("05-01"))
     assert values(one_day, "transaction_id") == ["05-01"]
     assert all("transaction_month=2025-05-01" in name for name in one_day.inputFiles())
@@ -20,7 +20,8 @@ def test_reclustering_rewrites_touched_months_in_order_and_only_once(spark, ware
     cluster_transactions(warehouse, transactions(spark, stored), NOW)
     may_files = clustered.read([day("05-01")]).inputFiles()
 
-    late = [transaction("T4", at("06-02 09:00"), customer_id="A"), transaction("T5", at("06-01")), transaction("T6", None)]
+    late = [transaction("T4", at("06-02 09:00"), customer_id="A"), transaction("T5", at("06-01"))]
+    late.append(transaction("T6", None))
     assert [recluster_with(warehouse, transactions(spark, late), Batch("late", 0), NOW) for _ in range(2)] == [5, 0]
     assert values(clustered.read(), "transaction_id") == ["T1", "T2", "T3", "T4", "T5", "T6"]
     assert clustered.read([day("05-01")]).inputFiles() == may_files
@@ -29,7 +30,8 @@ def test_reclustering_rewrites_touched_months_in_order_and_only_once(spark, ware
 
 def test_overlapping_archive_runs_keep_copies_and_add_only_late_rows(spark, warehouse):
     customers = table(spark, "customer_id string, location_city string, risk_score int", [("C1", "Lakeside", 12)])
-    rows = [transaction(None, at("01-15"), loaded_at=at("01-15"))] * 2 + [transaction("T2", at("02-01"), customer_id=None)]
+    rows = [transaction(None, at("01-15"), loaded_at=at("01-15"))] * 2
+    rows.append(transaction("T2", at("02-01"), customer_id=None))
 
     def run(first, last):
         return archive_transactions(warehouse, transactions(spark, rows), customers, day(first), day(last), NOW)

@@ -1,5 +1,6 @@
 from datetime import date
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -7,10 +8,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tellerline import schemas
+from tellerline.session import temporary_settings
 from tellerline.sources.files import Folder
-from tellerline.sources.scratch import materialize_counted, scratch_path
+from tellerline.sources.scratch import materialize, materialize_counted, scratch_path, scratch_scope
 from tellerline.sources.stored_table import Batch
-from tests.builders import day, settings, table, values
+from tests.builders import day, table, values
 
 SCHEMA = schemas.columns(id=schemas.LONG, day=schemas.DAY, note=schemas.TEXT)
 
@@ -60,13 +62,29 @@ def test_partitions_are_replaced_emptied_or_left_alone(spark, days):
     assert days.highest_key() == 9
 
 
+def test_compacting_merges_appends_and_still_knows_their_batches(spark, days):
+    for number in range(3):
+        days.append(table(spark, SCHEMA, [(9 - number, day("06-01"))]), Batch("feed", number))
+    assert days.compact([day("06-01")]) == 3
+    assert len(days.read().inputFiles()) == 1 and [row.id for row in days.read().collect()] == [7, 8, 9]
+    assert days.append(days.read(), Batch("feed", 2)) == 0
+
+
+def test_missing_keys_are_filled_above_the_highest_ever_stored(spark, days):
+    days.append(table(spark, SCHEMA, [(41, None)]))
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        days.replace(table(spark, SCHEMA, [(None, day(f"06-0{n % 5 + 1}")) for n in range(100)]))
+    keys = values(days.read(), "id")
+    assert len(set(keys)) == 100 and min(keys) == 42 and max(keys) == days.highest_key()
+
+
 def test_files_are_sorted_and_a_flood_of_equal_rows_is_split(spark, days):
     rows = spark.range(4000, numPartitions=8).select(
         F.when(F.col("id") % 2 == 0, 7).otherwise(4000 - F.col("id")).alias("id"),
         F.lit(day("06-01")).alias("day"),
         F.lit("").alias("note"),
     )
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         days.append(rows)
     files = [pq.ParquetFile(path).read()["id"].to_pylist() for path in Path(days.path).rglob("*.parquet")]
     assert all(ids == sorted(ids) for ids in files)
@@ -86,3 +104,10 @@ def test_scratch_space_is_in_the_sessions_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert count == 3 and values(stored, "id") == [0, 1, 2]
     assert scratch_path(spark, "x").startswith(shared) and scratch_path(spark, "x") != scratch_path(spark, "x")
+
+
+def test_a_scope_removes_only_the_scratch_folders_made_within_it(spark):
+    outside = materialize(spark.range(1), "outside")
+    with scratch_scope(spark):
+        inside = materialize(outside, "inside")
+    assert [Path(urlparse(rows.inputFiles()[0]).path).exists() for rows in (outside, inside)] == [True, False]

@@ -13,8 +13,20 @@ from tellerline.plans.staging import build_staging
 from tellerline.plans.storage import cluster_transactions
 from tellerline.sources.stored_table import StoredTable
 from tellerline.streaming import aggregates, changes, scoring
-from tellerline.streaming.runner import UNTIL_DRAINED, start_stream, stopped_at, watch_feed
-from tests.builders import NOW, at, customer, customers, day, table, transaction, transactions, values, version, versions
+from tellerline.streaming.runner import UNTIL_DRAINED, latest_arrival, start_stream, stopped_at, watch_feed
+from tests.builders import (
+    NOW,
+    at,
+    customer,
+    customers,
+    day,
+    table,
+    transaction,
+    transactions,
+    values,
+    version,
+    versions,
+)
 from tests.comparison import assert_same_rows
 
 
@@ -22,18 +34,21 @@ from tests.comparison import assert_same_rows
 def feed(spark, warehouse, tmp_path):
     """Returns a function that delivers one batch to a stream and waits for it."""
 
-    def open_feed(schema, start):
+    def open_feed(schema, job, **options):
         folder = str(tmp_path / "feed")
 
+        def drain():
+            query = job(watch_feed(spark, folder, schema), warehouse=warehouse, trigger=UNTIL_DRAINED, **options)
+            query.awaitTermination()
+            return query.lastProgress["numInputRows"]
+
         def deliver(rows, replay=False):
             if rows:
                 table(spark, schema, rows).coalesce(1).write.mode("append").parquet(folder)
-            start(watch_feed(spark, folder, schema)).awaitTermination()
+            drain()
             if replay:
                 forget_last_commit(warehouse)
-                replayed = start(watch_feed(spark, folder, schema))
-                replayed.awaitTermination()
-                assert replayed.lastProgress["numInputRows"] > 0
+                assert drain() > 0
 
         return deliver
 
@@ -52,7 +67,7 @@ def test_a_running_stream_hands_over_only_batches_with_rows(spark, warehouse, tm
     folder, sizes = str(tmp_path / "feed"), []
     spark.range(0).write.parquet(folder)
     stream = watch_feed(spark, folder, spark.range(0).schema)
-    running = start_stream(stream, lambda rows, batch: sizes.append(rows.count()), warehouse, "sizes", "100 milliseconds")
+    running = start_stream(stream, lambda rows, batch: sizes.append(rows.count()), warehouse, "sizes", "0 seconds")
     try:
         running.processAllAvailable()
         spark.range(3, numPartitions=1).write.mode("append").parquet(folder)
@@ -64,8 +79,8 @@ def test_a_running_stream_hands_over_only_batches_with_rows(spark, warehouse, tm
 
 def test_customer_changes(spark, warehouse, feed):
     build_staging(warehouse, customers(spark, [customer("known")]), NOW)
-    deliver = feed(schemas.CUSTOMER_CHANGES, lambda rows: changes.stream_customer_changes(rows, warehouse, UNTIL_DRAINED))
-    deliver([customer("new", city="First", loaded_at=at("06-20")), customer("new", city="Second", loaded_at=at("06-21"))])
+    deliver = feed(schemas.CUSTOMER_CHANGES, changes.stream_customer_changes)
+    deliver([customer("new", city="First"), customer("new", city="Second", loaded_at=at("06-21"))])
     deliver([customer(name, last_name="Reed", city="Third", loaded_at=NOW) for name in ("new", "known")], replay=True)
     merged = values(warehouse.staged_customers.read(), "customer_id", "last_name", "city")
     assert merged == [("known", "REED", "Lakeside"), ("new", "REED", "First")]
@@ -74,13 +89,10 @@ def test_customer_changes(spark, warehouse, feed):
 def test_facts_are_appended_once_with_the_keys_of_their_time(spark, warehouse, feed):
     stored = [version(1)]
 
-    def start(rows):
-        def dimensions():
-            return Dimensions.around(versions(spark, stored))
-
-        return changes.stream_transaction_facts(rows, warehouse, dimensions, UNTIL_DRAINED, stopped_at(NOW))
+    def dimensions():
+        return Dimensions.around(versions(spark, stored))
 
-    deliver = feed(schemas.TRANSACTION_CHANGES, start)
+    deliver = feed(schemas.TRANSACTION_CHANGES, changes.stream_transaction_facts, dimensions=dimensions)
     deliver([transaction("T1", amount=1), transaction("T2", amount=None)])
     stored.append(version(2))
     update = [transaction("T1", amount=1, action="DELETE"), transaction("T1", amount=9)]
@@ -96,8 +108,9 @@ def test_the_replica_does_not_depend_on_arrival_order(warehouse, feed):
     def change(transaction_id, action, loaded, amount=1):
         return transaction(transaction_id, amount=amount, action=action, loaded_at=at(loaded))
 
-    deliver = feed(schemas.TRANSACTION_CHANGES, lambda rows: changes.stream_transaction_replica(rows, warehouse, UNTIL_DRAINED))
-    deliver([change("deleted", "DELETE", "06-29"), change("updated", "INSERT", "06-28"), change("quiet", "INSERT", "06-01")])
+    deliver = feed(schemas.TRANSACTION_CHANGES, changes.stream_transaction_replica)
+    quiet = change("quiet", "INSERT", "06-01")
+    deliver([change("deleted", "DELETE", "06-29"), change("updated", "INSERT", "06-28"), quiet])
     quiet_files = warehouse.transaction_replica.read([day("06-01")]).inputFiles()
     deliver([change("deleted", "INSERT", "06-28"), change("updated", "INSERT", "06-30", 2)])
     deliver([change("updated", "DELETE", "06-30"), change(None, "INSERT", "06-30")], replay=True)
@@ -107,13 +120,15 @@ def test_the_replica_does_not_depend_on_arrival_order(warehouse, feed):
 
 def test_live_risk_follows_the_clock_and_ages_activity_out(spark, warehouse, feed):
     people = table(spark, "customer_id string, credit_score int", [("C1", 700), ("C2", 500)])
-    deliver = feed(schemas.RAW_TRANSACTIONS, lambda rows: scoring.stream_live_risk(rows, people, warehouse, UNTIL_DRAINED))
+    clock = latest_arrival(not_after=stopped_at(NOW))
+    deliver = feed(schemas.RAW_TRANSACTIONS, scoring.stream_live_risk, customers=people, clock=clock)
     old = [transaction(when=at("06-27"), amount=6000, loaded_at=at("06-27 01:00"))] * 2
     postdated = [transaction(when=at("06-30 09:00"), customer_id="C2", loaded_at=at("06-27"))]
     deliver(old + postdated)
-    assert values(warehouse.live_risk.read(), "risk_score", "scored_at") == [(15, at("06-27 01:00")), (40, at("06-27 01:00"))]
+    first_scores = values(warehouse.live_risk.read(), "risk_score", "scored_at")
+    assert first_scores == [(15, at("06-27 01:00")), (40, at("06-27 01:00"))]
 
-    fresh = [transaction(when=at("06-30 10:00"), amount=6000, customer_id="C2")]
+    fresh = [transaction(when=at("06-30 10:00"), amount=6000, customer_id="C2", loaded_at=at("12-31"))]
     held_up = [transaction(when=at("06-30 08:00"), customer_id="C2", loaded_at=at("06-30 08:05"))]
     deliver(fresh)
     deliver(held_up, replay=True)
@@ -127,7 +142,7 @@ def test_live_risk_follows_the_clock_and_ages_activity_out(spark, warehouse, fee
 def test_alerts_are_rescored_by_late_rows_and_age_out(spark, warehouse, feed):
     history = [transaction(f"H{n}", at(f"05-0{n + 1} 12:00"), 10) for n in range(9)]
     cluster_transactions(warehouse, transactions(spark, history), NOW)
-    deliver = feed(schemas.RAW_TRANSACTIONS, lambda rows: scoring.stream_fraud_alerts(rows, warehouse, UNTIL_DRAINED))
+    deliver = feed(schemas.RAW_TRANSACTIONS, scoring.stream_fraud_alerts)
     burst = [transaction(f"T{n}", at(f"06-30 14:1{n}"), 10, loaded_at=at("06-30 14:20")) for n in range(4)]
     deliver(burst, replay=True)
     assert warehouse.fraud_alerts.read().count() == 0
@@ -135,7 +150,8 @@ def test_alerts_are_rescored_by_late_rows_and_age_out(spark, warehouse, feed):
     late = [transaction("late", at("06-30 13:30"), 10)]
     deliver(late)
     assert values(warehouse.fraud_alerts.read(), "transaction_id") == ["T3"]
-    assert_same_rows(warehouse.fraud_alerts.read(), current_fraud_alerts(transactions(spark, history + burst + late), NOW))
+    everything = transactions(spark, history + burst + late)
+    assert_same_rows(warehouse.fraud_alerts.read(), current_fraud_alerts(everything, NOW))
     assert scoring.refresh_fraud_alerts(warehouse, at("06-30 15:14")) == 0
 
 
@@ -143,7 +159,7 @@ def test_daily_totals_take_late_rows_and_survive_a_crash_between_their_two_write
     def crash(*arguments):
         raise OSError("lost before the ids were stored")
 
-    deliver = feed(schemas.RAW_TRANSACTIONS, lambda rows: aggregates.stream_daily_totals(rows, warehouse, UNTIL_DRAINED))
+    deliver = feed(schemas.RAW_TRANSACTIONS, aggregates.stream_daily_totals)
     deliver([transaction("T1", at("05-01"), 5), transaction("T2", at("06-01"), -7)])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost before"):
         patch.setattr(StoredTable, "append", crash)
@@ -155,7 +171,7 @@ def test_daily_totals_take_late_rows_and_survive_a_crash_between_their_two_write
 
 
 def test_velocity_windows_span_batches_and_midnight(warehouse, feed):
-    deliver = feed(schemas.TRANSACTION_CHANGES, lambda rows: aggregates.stream_velocity_alerts(rows, warehouse, UNTIL_DRAINED))
+    deliver = feed(schemas.TRANSACTION_CHANGES, aggregates.stream_velocity_alerts)
     first = [transaction("T2", at("06-30 00:10")), transaction("T3", at("06-30 00:15"))]
     deliver(first * 2)
     assert warehouse.velocity_alerts.is_empty()
@@ -165,11 +181,12 @@ def test_velocity_windows_span_batches_and_midnight(warehouse, feed):
 
 
 def test_held_up_customer_records_correct_their_own_hour(warehouse, feed):
-    deliver = feed(schemas.CUSTOMER_CHANGES, lambda rows: aggregates.stream_customer_quality(rows, warehouse, UNTIL_DRAINED))
+    deliver = feed(schemas.CUSTOMER_CHANGES, aggregates.stream_customer_quality)
     deliver([customer(email="broken", loaded_at=at("05-31 23:59")), customer(loaded_at=NOW)])
     assert values(warehouse.hourly_quality.read(), "quality_status") == ["DEGRADED", "HEALTHY"]
     deliver([customer(loaded_at=at("05-31 23:00"))] * 19, replay=True)
-    hours = values(warehouse.hourly_quality.read(), "hour_start", "record_count", "invalid_email_count", "quality_status")
+    shown = ("hour_start", "record_count", "invalid_email_count", "quality_status")
+    hours = values(warehouse.hourly_quality.read(), *shown)
     assert hours == [(at("05-31 23:00"), 20, 1, "HEALTHY"), (NOW, 1, 0, "HEALTHY")]
 
 
@@ -177,7 +194,7 @@ def test_late_queries_correct_their_own_hour(warehouse, feed):
     def query(milliseconds, when):
         return {"warehouse_name": "LOAD", "execution_time": milliseconds, "start_time": at(when)}
 
-    deliver = feed(schemas.QUERY_HISTORY, lambda rows: aggregates.stream_query_health(rows, warehouse, UNTIL_DRAINED))
+    deliver = feed(schemas.QUERY_HISTORY, aggregates.stream_query_health)
     deliver([query(50_000, "06-30 09:10"), query(None, "06-30 10:00")])
     deliver([query(10_000, "06-30 09:59")], replay=True)
     hours = warehouse.hourly_query_health.read().drop("warehouse_name", "month")
