@@ -1,16 +1,17 @@
 """The command line: `python -m tellerline --help`. On a cluster, run `tellerline/__main__.py` with spark-submit."""
 
-import argparse
 import logging
-from collections.abc import Sequence
+import re
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from inspect import signature
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tellerline.operators.trends import archive_attributes
-from tellerline.plans import daily, marts, storage
-from tellerline.queries.catalog import QUERIES
+from tellerline.plans import daily, marts
+from tellerline.plans.storage import archive_transactions
+from tellerline.queries.catalog import QUERIES, register_views, run_query
 from tellerline.queries.snapshot import Snapshot
 from tellerline.session import build_session
 from tellerline.sources.csv_files import FEEDS
@@ -18,81 +19,95 @@ from tellerline.sources.warehouse import Warehouse
 from tellerline.streaming.landed_files import load_landed_files
 
 
-def run_query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a ready-made query, and show or store its result."""
-    query = QUERIES[options.name]
-    clock = {"as_of": options.as_of} if "as_of" in signature(query).parameters else {}
-    result = query(spark, options.data, **clock)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=40)
+def query(spark: SparkSession, options: Namespace) -> None:
+    """Run a ready-made query."""
+    _deliver(run_query(options.name, spark, options.data, options.as_of), options)
 
 
-def load_files(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load a feed's new CSV files into its raw table."""
+def sql(spark: SparkSession, options: Namespace) -> None:
+    """Run a Spark SQL statement in which the ready-made queries are views."""
+    named = QUERIES.keys() & set(re.findall(r"\w+", options.statement.lower()))
+    register_views(spark, options.data, options.as_of, named)
+    _deliver(spark.sql(options.statement), options)
+
+
+def load_files(spark: SparkSession, options: Namespace) -> None:
+    """Load a feed's new CSV files into the raw layer."""
     load_landed_files(Warehouse(spark, options.warehouse), options.feed, options.folder, options.as_of)
 
 
-def bootstrap(spark: SparkSession, options: argparse.Namespace) -> None:
+def bootstrap(spark: SparkSession, options: Namespace) -> None:
     """Build the star schema over all history."""
-    warehouse, bank = _open(spark, options)
-    marts.bootstrap_marts(warehouse, bank.mart_sources, bank.as_of).show()
+    marts.bootstrap_marts(*_open(spark, options), options.as_of).show()
 
 
-def run_day(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load and validate one day, by default yesterday. Exits with an error if a step failed."""
-    warehouse, bank = _open(spark, options)
-    report = daily.run_daily_etl(warehouse, bank.mart_sources, options.day or bank.yesterday, bank.as_of)
+def run_day(spark: SparkSession, options: Namespace) -> None:
+    """Load and validate one day. Exits with an error if a step failed."""
+    report = daily.run_daily_etl(*_open(spark, options), options.day, options.as_of)
     report.show(truncate=80)
     if not report.where(report["status"] == daily.FAILED).isEmpty():
         raise SystemExit("At least one step failed")
 
 
-def nightly(spark: SparkSession, options: argparse.Namespace) -> None:
+def nightly(spark: SparkSession, options: Namespace) -> None:
     """Load yesterday, resuming after the last finished task."""
-    warehouse, bank = _open(spark, options)
-    print("Tasks run:", ", ".join(daily.run_nightly_chain(warehouse, bank.mart_sources, bank.as_of)) or "none")
+    print("Tasks run:", ", ".join(daily.run_nightly_chain(*_open(spark, options), options.as_of)) or "none")
+
+
+def catch_up(spark: SparkSession, options: Namespace) -> None:
+    """Load the late transactions that arrived from a given time on, and redo their days' summaries."""
+    print("Days redone:", len(marts.catch_up(*_open(spark, options), options.since, options.as_of)))
 
 
-def archive(spark: SparkSession, options: argparse.Namespace) -> None:
+def archive(spark: SparkSession, options: Namespace) -> None:
     """Migrate a range of days into the archive."""
-    warehouse, bank = _open(spark, options)
-    customers = archive_attributes(bank.staged, bank.risk_profile)
-    rows = storage.archive_transactions(warehouse, bank.transactions, customers, options.start, options.end, bank.as_of)
+    warehouse, sources = _open(spark, options)
+    customers = archive_attributes(sources.staged_customers, sources.risk_profile(options.as_of))
+    rows = archive_transactions(warehouse, sources.transactions, customers, options.start, options.end, options.as_of)
     print("Rows migrated:", rows)
 
 
-def _open(spark: SparkSession, options: argparse.Namespace) -> tuple[Warehouse, Snapshot]:
-    return Warehouse(spark, options.warehouse), Snapshot(spark, options.data, options.as_of)
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=40)
+
+
+def _open(spark: SparkSession, options: Namespace) -> tuple[Warehouse, marts.MartSources]:
+    warehouse = Warehouse(spark, options.warehouse)
+    if options.data:
+        return warehouse, Snapshot(spark, options.data, options.as_of).mart_sources
+    return warehouse, marts.MartSources.from_raw_layer(warehouse, options.as_of)
+
 
+def _parser() -> ArgumentParser:
+    reading, storing, loading = (ArgumentParser(add_help=False) for _ in range(3))
+    reading.add_argument("--data", required=True, help="folder of input tables")
+    reading.add_argument("--output", help="new folder for the whole result as Parquet (default: show the first rows)")
+    storing.add_argument("--warehouse", required=True, help="root folder of the stored tables")
+    loading.add_argument("--data", help="folder of input tables (default: the warehouse's raw layer)")
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tellerline")
+    parser = ArgumentParser(prog="tellerline")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the ready-made queries.")
-    folders = {"--data": "folder of input tables", "--warehouse": "root folder of the stored tables"}
 
-    def command(name: str, job, *required_folders: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+    def command(name: str, job: Callable, flags: list[ArgumentParser], /, **positional: dict) -> None:
+        added = commands.add_parser(name, parents=flags, help=job.__doc__, description=job.__doc__)
         added.set_defaults(job=job)
         added.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
-        for flag in required_folders:
-            added.add_argument(flag, required=True, help=folders[flag])
-        return added
-
-    query = command("query", run_query, "--data")
-    query.add_argument("name", choices=QUERIES, metavar="NAME")
-    query.add_argument("--output", help="new folder for the whole result as Parquet")
-    files = command("load-files", load_files, "--warehouse")
-    files.add_argument("feed", choices=FEEDS)
-    files.add_argument("folder", help="landing folder")
-    command("bootstrap", bootstrap, *folders)
-    command("daily", run_day, *folders).add_argument("--day", type=date.fromisoformat)
-    command("nightly", nightly, *folders)
-    days = command("archive", archive, *folders)
-    days.add_argument("start", type=date.fromisoformat)
-    days.add_argument("end", type=date.fromisoformat)
+        for argument, settings in positional.items():
+            added.add_argument(argument, **settings)
+
+    a_day = {"type": date.fromisoformat}
+    command("query", query, [reading], name={"choices": QUERIES, "metavar": "name"})
+    command("sql", sql, [reading], statement={})
+    command("load-files", load_files, [storing], feed={"choices": FEEDS}, folder={"help": "landing folder"})
+    command("bootstrap", bootstrap, [storing, loading])
+    command("daily", run_day, [storing, loading], day=a_day)
+    command("nightly", nightly, [storing, loading])
+    command("catch-up", catch_up, [storing, loading], since={"type": datetime.fromisoformat})
+    command("archive", archive, [storing, loading], start=a_day, end=a_day)
     return parser
 
 
@@ -100,8 +115,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, in the active session if there is one."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for name, query in QUERIES.items():
-            print(f"{name:30}{query.__doc__.splitlines()[0]}")
+        for name, function in QUERIES.items():
+            print(f"{name:30}{function.__doc__.splitlines()[0]}")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tellerline").setLevel(logging.INFO)

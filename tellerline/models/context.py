@@ -47,5 +47,5 @@ def with_customer_context(facts: DataFrame, wanted: Column, since: datetime | No
     )
     count = F.col("earlier_count")
     surprise = (steps * count - F.col("earlier_steps")) / ((count + 1) * LOG_STEPS)
-    compared = lookup(counted, habits, ["customer_id", "transaction_date"], "inner")
+    compared = lookup(counted, habits, ["customer_id", "transaction_date"])
     return compared.withColumn("size_surprise", surprise).drop("earlier_count", "earlier_steps")

@@ -86,7 +86,8 @@ def triage_transactions(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     names = schemas.RAW_TRANSACTIONS.names
     missing = first_label({reason: F.isnull(name) for name, reason in REQUIRED.items()})
     hashed = raw.withColumn("digest", F.xxhash64("transaction_id"))
-    counted = salted_lookup(hashed, hashed.groupBy("digest").count().where(F.col("count") > 1), ["digest"], "count")
+    repeated = hashed.groupBy("digest").count().where(F.col("count") > 1)
+    counted = salted_lookup(hashed, repeated, ["digest"], size="count")
     is_doubtful = missing.isNotNull() | F.col("count").isNotNull()
 
     # Identical copies differ only in this number, and storing it keeps it the same for all uses below.
@@ -94,7 +95,7 @@ def triage_transactions(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     doubtful = materialize(numbered, "doubtful-rows")
     winner = F.min(F.when(missing.isNull(), F.struct("loaded_at", F.struct(*DETAILS).alias("details"), "copy")))
     winners = doubtful.groupBy("transaction_id").agg(winner.alias("winner"), F.count("*").alias("count"))
-    judged = salted_lookup(doubtful, winners, ["transaction_id"], "count")
+    judged = salted_lookup(doubtful, winners, ["transaction_id"], size="count")
     has_won = F.col("copy").eqNullSafe(F.col("winner.copy"))
     reason = F.coalesce(missing, F.when(F.struct(*DETAILS) == F.col("winner.details"), "REPEAT").otherwise("CONFLICT"))
 
@@ -179,13 +180,12 @@ def transaction_facts(
     return conform(stamped, schemas.TRANSACTION_FACTS, FACT_DEFAULTS, NOT_NULL)
 
 
-def without_loaded_ids(raw: DataFrame, loaded: DataFrame) -> DataFrame:
-    """The rows whose `transaction_id` is not in `loaded`, under any date.
+def delivered_again(stored: DataFrame, raw: DataFrame) -> DataFrame:
+    """The `stored` rows whose `transaction_id` also occurs in `raw`, under any date.
 
-    `loaded` is usually far larger. It is cut to the range of the incoming ids, which file statistics can serve, and
-    then to those very ids, so only the few that have come again take part in the final join.
+    `stored` is usually far larger, so it is first cut to the range of those ids, which file statistics can serve.
     """
     ids = filled(raw, "transaction_id").select("transaction_id")
     lowest, highest = ids.agg(F.min("transaction_id"), F.max("transaction_id")).first()
-    nearby = loaded.select("transaction_id").where(F.col("transaction_id").between(lowest, highest))
-    return lookup(raw, nearby.join(ids.distinct(), "transaction_id", "left_semi"), ["transaction_id"], "left_anti")
+    nearby = stored.where(F.col("transaction_id").between(lowest, highest))
+    return nearby.join(ids.distinct(), "transaction_id", "left_semi")

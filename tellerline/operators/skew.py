@@ -28,7 +28,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], size: str, how: str = "left", busy_above: int = BUSY_ABOVE
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], size: str, busy_above: int = BUSY_ABOVE
 ) -> DataFrame:
     """`lookup` in a table whose column `size` says how many of the rows have each key. The table is computed at once.
 
@@ -37,12 +37,12 @@ def salted_lookup(
     """
     table, busy_count = materialize_counted(table.withColumn("_busy", F.col(size) > busy_above), "lookup", flag="_busy")
     if not busy_count:
-        return lookup(rows, table.drop("_busy"), keys, how)
+        return lookup(rows, table.drop("_busy"), keys)
     salts = F.ceil(F.col(size) / busy_above)
     busy_keys = _broadcast_if_few(table.where("_busy").select(*keys, salts.alias("_salt")), busy_count)
     salted = lookup(rows, busy_keys, keys).withColumn("_salt", F.zeroifnull(F.spark_partition_id() % F.col("_salt")))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(salted, copies, [*keys, "_salt"], how).drop("_busy", "_salt")
+    return lookup(salted, copies, [*keys, "_salt"]).drop("_busy", "_salt")
 
 
 def least_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

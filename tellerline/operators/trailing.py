@@ -96,7 +96,7 @@ def _in_slices(
         .join(carried, [*keys, "_slice"])
         .withColumns({name: F.zeroifnull(name) + F.zeroifnull(f"_carried_{name}") for name in names})
     )
-    return salted_lookup(rows, totals.select(*keys, "_at", "_rows", *names), [*keys, "_at"], "_rows", "inner")
+    return salted_lookup(rows, totals.select(*keys, "_at", "_rows", *names), [*keys, "_at"], size="_rows")
 
 
 def _sum_changes(rows: DataFrame, keys: Sequence[str], sums: Sequence[Trailing]) -> DataFrame:

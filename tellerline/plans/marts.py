@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerline import schemas
-from tellerline.functions.clock import on_days, timestamp
+from tellerline.functions.clock import DAY, on_days, timestamp
 from tellerline.operators import fixed_dimensions
 from tellerline.operators.conform import conform
 from tellerline.operators.customer_dimension import enrich_customers, merge_versions
@@ -17,17 +17,19 @@ from tellerline.operators.facts import (
     REQUIRED,
     Dimensions,
     Scores,
+    delivered_again,
     transaction_facts,
     triage_transactions,
-    without_loaded_ids,
 )
 from tellerline.operators.fraud import transaction_anomalies
 from tellerline.operators.quality import marts_summary
-from tellerline.operators.reshaping import filled
+from tellerline.operators.reshaping import filled, stack
 from tellerline.operators.risk import customer_risk_profile
 from tellerline.operators.skew import lookup
+from tellerline.operators.staging import stage_customers
 from tellerline.operators.summaries import HIGH_RISK_ABOVE, daily_customer_summary
 from tellerline.sources.scratch import materialize, scratch_scope
+from tellerline.sources.stored_table import StoredTable
 from tellerline.sources.warehouse import Warehouse
 
 
@@ -40,10 +42,19 @@ class MartSources:
     credit_scores: DataFrame
     accounts: DataFrame | None = None
 
+    @classmethod
+    def from_raw_layer(cls, warehouse: Warehouse, as_of: datetime) -> "MartSources":
+        """What the file loads have brought into the warehouse."""
+        staged = stage_customers(warehouse.raw_customers.read(), as_of)
+        return cls(warehouse.raw_transactions.read(), staged, warehouse.raw_scores.read())
+
+    def risk_profile(self, as_of: datetime) -> DataFrame:
+        """The customers' risk profile."""
+        return customer_risk_profile(self.staged_customers, self.credit_scores, self.transactions, as_of)
+
     def scores(self, as_of: datetime) -> Scores:
         """Risk and fraud scores from all history, whichever days are being loaded."""
-        profile = customer_risk_profile(self.staged_customers, self.credit_scores, self.transactions, as_of)
-        return Scores(profile, transaction_anomalies(self.transactions, as_of))
+        return Scores(self.risk_profile(as_of), transaction_anomalies(self.transactions, as_of))
 
 
 def populate_dimensions(warehouse: Warehouse, as_of: datetime) -> None:
@@ -104,16 +115,26 @@ def load_transaction_facts(
     if start or end:
         raw = raw.where(on_days("transaction_date", start or date.min, end or date.max))
     with scratch_scope(warehouse.spark):
-        if not facts.is_empty():
-            raw = materialize(without_loaded_ids(raw, facts.read()), "new-transactions")
+        raw, redelivered = _split_by_stored_ids(raw, facts)
         accepted, rejected = triage_transactions(raw)
-        # Rejects go first: once an id's fact is stored, a rerun no longer looks at its other deliveries.
-        quarantine_transactions(warehouse, rejected)
+        # Rejects go first: once an id's fact is stored, a rerun no longer judges its other deliveries.
+        quarantine_transactions(warehouse, stack(rejected, redelivered))
         if filled(raw, *REQUIRED).isEmpty():
             return 0
         return facts.append(transaction_facts(accepted, dimensions, as_of, scores(as_of) if scores else None))
 
 
+def _split_by_stored_ids(raw: DataFrame, facts: StoredTable) -> tuple[DataFrame, DataFrame]:
+    """The rows with a new id and, as rejects, the rows with a stored id other than the one that became its fact."""
+    if facts.is_empty():
+        return raw, raw.limit(0)
+    became_fact = F.struct("loaded_at", "transaction_timestamp", "transaction_amount").alias("fact")
+    matched = lookup(raw, delivered_again(facts.read(), raw).select("transaction_id", became_fact), ["transaction_id"])
+    others = matched.where(~F.struct("loaded_at", "transaction_date", "amount").eqNullSafe(F.col("fact")))
+    others, is_new = materialize(others, "unloaded-rows"), F.isnull("fact")
+    return others.where(is_new), others.where(~is_new).withColumn("reject_reason", F.lit("ALREADY_LOADED"))
+
+
 def facts_of_day(warehouse: Warehouse, day: date) -> DataFrame:
     """One day's stored facts, read from that month's files only."""
     return warehouse.facts.read([day.replace(day=1)]).where(F.col("transaction_date") == F.lit(day))
@@ -127,6 +148,25 @@ def reprocess_daily_summary(
     return warehouse.daily_summaries.replace_partitions(summaries, [day])
 
 
+def catch_up(
+    warehouse: Warehouse, sources: MartSources, since: datetime, as_of: datetime, high_risk_above: int = HIGH_RISK_ABOVE
+) -> list[date]:
+    """Load the past days' transactions that arrived from `since` on, and redo those days' summaries. Returns the days.
+
+    The nightly load takes only yesterday, so without this a late transaction would never reach the marts.
+    """
+    arrived = F.col("loaded_at") >= timestamp(since)
+    dimensions = Dimensions.around(warehouse.customer_dimension.read(), sources.accounts)
+    late, yesterday = sources.transactions.where(arrived), as_of.date() - DAY
+    load_transaction_facts(warehouse, late, dimensions, as_of, end=yesterday, scores=sources.scores)
+
+    touched = warehouse.facts.read().where(arrived).select("transaction_date").distinct()
+    days = sorted(day for (day,) in touched.collect())
+    facts = warehouse.facts.read({day.replace(day=1) for day in days}).where(F.col("transaction_date").isin(days))
+    warehouse.daily_summaries.replace_partitions(daily_customer_summary(facts, as_of, high_risk_above), days)
+    return days
+
+
 def bootstrap_marts(
     warehouse: Warehouse, sources: MartSources, as_of: datetime, high_risk_above: int = HIGH_RISK_ABOVE
 ) -> DataFrame:

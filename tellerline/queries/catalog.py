@@ -1,9 +1,10 @@
 """Finding the ready-made queries by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tellerline.queries import (
     credit,
@@ -28,3 +29,16 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def run_query(name: str, spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
+    """The named query's result, at the given clock if it depends on one."""
+    query = QUERIES[name]
+    clock = {"as_of": as_of} if "as_of" in inspect.signature(query).parameters else {}
+    return query(spark, data_dir, **clock)
+
+
+def register_views(spark: SparkSession, data_dir: str, as_of: datetime, names: Iterable[str]) -> None:
+    """Make the named queries available to Spark SQL as temporary views."""
+    for name in names:
+        run_query(name, spark, data_dir, as_of).createOrReplaceTempView(name)

@@ -188,6 +188,7 @@ TRANSACTION_FACTS = columns(
     is_international=FLAG,
     location_city=TEXT,
     location_country=TEXT,
+    loaded_at=TIME,
     created_at=TIME,
     updated_at=TIME,
     transaction_month=DAY,

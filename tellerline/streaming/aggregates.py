@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tellerline import schemas
-from tellerline.operators.facts import accepted_transactions, transaction_measures, without_loaded_ids
+from tellerline.operators.facts import accepted_transactions, delivered_again, transaction_measures
 from tellerline.operators.fraud import BURST_IDENTITY, burst_window, transaction_bursts
 from tellerline.operators.monitoring import hourly_customer_quality, hourly_query_health
 from tellerline.operators.reshaping import filled
@@ -38,8 +38,9 @@ def stream_daily_totals(transactions: DataFrame, warehouse: Warehouse, trigger:
     additive = ["transaction_count", "total_credit_amount", "total_debit_amount", "net_transaction_amount"]
 
     def add(rows: DataFrame, batch: Batch) -> None:
-        unseen = rows if counted.is_empty() else without_loaded_ids(rows, counted.read())
-        accepted = materialize(accepted_transactions(unseen, ["customer_id", "transaction_date", "amount"]), "new-rows")
+        if not counted.is_empty():
+            rows = lookup(rows, delivered_again(counted.read(), rows), ["transaction_id"], "left_anti")
+        accepted = materialize(accepted_transactions(rows, ["customer_id", "transaction_date", "amount"]), "new-rows")
         facts = transaction_measures(accepted).withColumnsRenamed(
             {"transaction_date": "summary_date", "transaction_month": "summary_month"}
         )

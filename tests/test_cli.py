@@ -5,12 +5,14 @@ from tellerline.queries.catalog import QUERIES
 from tests.awkward_bank import write_tables
 from tests.builders import NOW, at, customer, transaction, values
 
+CLOCK = ["--as-of", NOW.isoformat()]
+
 
 @pytest.fixture
 def inputs(tmp_path_factory):
     rows = [transaction("T1", at("06-28")), transaction("T2", at("06-29 16:00"))]
     tables = {"bank_transactions": rows, "customer_profiles": [customer()]}
-    return ["--data", write_tables(tmp_path_factory.mktemp("bank"), tables), "--as-of", NOW.isoformat()]
+    return ["--data", write_tables(tmp_path_factory.mktemp("bank"), tables)]
 
 
 def test_list_describes_every_query(capsys):
@@ -24,9 +26,33 @@ def test_a_query_runs_at_the_given_clock(spark, inputs, tmp_path):
     assert values(spark.read.parquet(output), "last_transaction_date") == [at("06-28")]
 
 
+def test_sql_sees_the_queries_as_views(spark, inputs, tmp_path):
+    output = str(tmp_path / "result")
+    statement = "SELECT * FROM CUSTOMER_INSIGHTS JOIN recent_activity USING (customer_id)"
+    main(["sql", statement, *inputs, *CLOCK, "--output", output])
+    assert values(spark.read.parquet(output), "customer_name", "transaction_count_24h") == [("ADA QUILL", 1)]
+
+
 def test_jobs_maintain_the_given_warehouse(warehouse, inputs, capsys):
-    for command in (["nightly"], ["nightly"], ["archive", "2025-06-01", "2025-06-28"]):
-        main([*command, *inputs, "--warehouse", warehouse.root])
-    printed = ["Tasks run: dimension, facts, summaries", "Tasks run: none", "Rows migrated: 1"]
+    for command in (["nightly"], ["nightly"], ["catch-up", "2025-06-30"], ["archive", "2025-06-01", "2025-06-28"]):
+        main([*command, *inputs, *CLOCK, "--warehouse", warehouse.root])
+    printed = ["Tasks run: dimension, facts, summaries", "Tasks run: none", "Days redone: 2", "Rows migrated: 1"]
     assert capsys.readouterr().out.splitlines() == printed
-    assert values(warehouse.facts.read(), "transaction_id") == ["T2"]
+    assert values(warehouse.facts.read(), "transaction_id") == ["T1", "T2"]
+
+
+def test_landed_files_reach_the_marts(warehouse, tmp_path_factory):
+    # The records are made up for this test.
+    records = {
+        "customers": "C1,Ada,Quill,ada@mail.example,,1980-05-05,,Lakeside,ON,,,2015-01-01,Active",
+        "scores": "C1,Equifax,810,2025-06-01,VERY_LOW,Current,,,",
+        "transactions": "T1,C1,A1,2025-06-29 10:00:00,Debit,-12.50,Gas,Pump,ATM",
+    }
+    for feed, record in records.items():
+        landing = tmp_path_factory.mktemp(feed)
+        (landing / "first.csv").write_text(f"header\n{record}\n")
+        main(["load-files", feed, str(landing), *CLOCK, "--warehouse", warehouse.root])
+    for command in (["bootstrap"], ["daily", "2025-06-29"]):
+        main([*command, *CLOCK, "--warehouse", warehouse.root])
+    assert values(warehouse.facts.read(), "customer_key", "merchant_key", "risk_score") == [(1, 2, 14)]
+    assert values(warehouse.check_results.read(), "check_result") == ["PASS"] * 4

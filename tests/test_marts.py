@@ -175,6 +175,16 @@ def test_a_bootstrap_equals_loading_day_by_day_and_can_be_rerun(spark, warehouse
     assert values(stepwise.reconciliations.read(), "variance_count") == [0, 0, 1, 1]
 
 
+def test_catching_up_redoes_only_the_past_days_that_got_late_rows(spark, warehouse, sources):
+    punctual = [transaction(text, at(f"{text} 12:00"), loaded_at=at("06-28 13:00")) for text in ("05-05", "06-28")]
+    marts.bootstrap_marts(warehouse, replace(sources, transactions=transactions(spark, punctual)), at("06-29 02:00"))
+    arrivals = [transaction("late", at("05-05")), transaction("today", NOW), punctual[1] | {"loaded_at": NOW}]
+    later = replace(sources, transactions=transactions(spark, punctual + arrivals))
+    assert [marts.catch_up(warehouse, later, at("06-29 02:00"), NOW) for _ in range(2)] == [[day("05-05")]] * 2
+    summaries = values(warehouse.daily_summaries.read(), "summary_date", "transaction_count", "created_at")
+    assert summaries == [(day("05-05"), 2, NOW), (day("06-28"), 1, at("06-29 02:00"))]
+
+
 def test_a_failed_step_is_reported_and_later_steps_still_run(warehouse, sources):
     broken = replace(sources, staged_customers=sources.staged_customers.drop("province"))
     report = {row.step_name: row for row in run_daily_etl(warehouse, broken, day("06-29"), NOW).collect()}

@@ -101,7 +101,8 @@ def test_facts_are_appended_once_with_the_keys_of_their_time(spark, warehouse, f
     facts = warehouse.facts.read()
     assert values(facts, "transaction_id", "transaction_amount", "customer_key") == [("T1", 1, 1), ("T2", 2, 2)]
     assert len(set(values(facts, "transaction_key"))) == 2
-    assert values(warehouse.rejected_transactions.read(), "reject_reason") == ["NULL_AMOUNT", "NULL_TRANSACTION_ID"]
+    reasons = values(warehouse.rejected_transactions.read(), "reject_reason")
+    assert reasons == ["ALREADY_LOADED", "NULL_AMOUNT", "NULL_TRANSACTION_ID"]
 
 
 def test_the_replica_does_not_depend_on_arrival_order(warehouse, feed):
