@@ -12,7 +12,7 @@ from tellerline.sources.warehouse import Warehouse
 MIN_TRANSACTIONS = 5
 # k-means can settle in a poor local optimum, so the best of several seeded starts is kept.
 SEEDS = (1, 2, 3)
-CUSTOMERS_PER_TASK = 250_000
+MIN_TASKS, CUSTOMERS_PER_TASK = 8, 250_000
 # Means differ in their last bits with the order in which partitions finish. Rounding removes that.
 DIGITS = 9
 
@@ -59,7 +59,8 @@ def _standardized(rows: DataFrame, features: list[str]) -> DataFrame:
 
 def _clustered(points: DataFrame, features: list[str], clusters: int, count: int) -> DataFrame:
     """Add each point's `cluster`. The seeded starts sample by position, so the rows are first put in a fixed order."""
-    arranged = points.repartition(count // CUSTOMERS_PER_TASK + 1, "customer_id").sortWithinPartitions("customer_id")
+    tasks = MIN_TASKS + count // CUSTOMERS_PER_TASK
+    arranged = points.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
     vectors = arranged.withColumn("features", array_to_vector(F.array(*features))).persist()
     try:
         starts = (KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-2, predictionCol="cluster") for seed in SEEDS)

@@ -28,7 +28,7 @@ from tellerline.streaming.runner import start_stream, upsert
 HOURLY_STATE_PARTITIONS = 2
 
 
-def stream_daily_totals(transactions: DataFrame, warehouse: Warehouse, trigger: str = "5 minutes") -> StreamingQuery:
+def stream_daily_totals(transactions: DataFrame, warehouse: Warehouse, trigger: str = "1 hour") -> StreamingQuery:
     """Add each transaction, on its first usable delivery, to its customer's totals for its own day."""
     totals = warehouse.live_daily_totals
     counted = warehouse.table(
