@@ -55,7 +55,8 @@ def spending_baselines(transactions: DataFrame, as_of: datetime, busy_above: int
         counts = history.groupBy("customer_id").agg(*(F.count_distinct(c).alias(name) for name, c in variety.items()))
         return scoring_baselines(history, ["customer_id"], busy, *mean_sizes).join(counts, "customer_id")
 
-    return by_key_size(baseline_transactions(transactions, as_of), "customer_id", measure, busy_above).select(
+    needed = transactions.select("customer_id", "transaction_date", "amount", *variety.values())
+    return by_key_size(baseline_transactions(needed, as_of), "customer_id", measure, busy_above).select(
         "customer_id",
         "avg_amount",
         "stddev_amount",

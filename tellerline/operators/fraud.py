@@ -1,4 +1,7 @@
-"""Rule-based fraud detection: velocity, anomaly scores against each customer's baseline, alerts and cases."""
+"""Rule-based fraud scoring: how each transaction compares with its customer's recent pace and 90-day baseline.
+
+Functions with a `busy` argument are run through `by_key_size`, and use it to choose between two equivalent methods.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,31 +10,17 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerline.functions.clock import (
-    DAY,
-    HOUR,
-    WEEK,
-    day_of_week,
-    during,
-    hour_start,
-    interval,
-    is_weekend,
-    midnight,
-    timestamp,
-)
+from tellerline.functions.clock import DAY, HOUR, WEEK, day_of_week, during, is_weekend, midnight, timestamp
 from tellerline.functions.rules import Ladder, above, all_labels, at_least, default_ladder
-from tellerline.functions.statistics import money_sum
 from tellerline.operators.baselines import BASELINE_SPAN, baseline_transactions, scoring_baselines
 from tellerline.operators.reshaping import filled, with_columns_once
-from tellerline.operators.skew import BUSY_ABOVE, by_key_size, lookup
+from tellerline.operators.skew import BUSY_ABOVE, broadcast_if_few, by_key_size, lookup
 from tellerline.operators.trailing import Trailing, with_trailing
 from tellerline.schemas import MONEY_TOTAL
-from tellerline.sources.scratch import materialize
+from tellerline.sources.scratch import materialize_counted
 
 HIGH_RISK, MEDIUM_RISK, LOW_RISK = "HIGH_RISK", "MEDIUM_RISK", "LOW_RISK"
 HIGHEST_ANOMALY_SCORE = 11
-# An alert's or a case's severity from each anomaly score on.
-SEVERITIES = {8: "CRITICAL", 5: "HIGH"}
 
 TRANSACTION_COLUMNS = (
     "transaction_id",
@@ -44,8 +33,6 @@ TRANSACTION_COLUMNS = (
 )
 VELOCITY_COLUMNS = ("transactions_last_hour", "transactions_last_24h", "amount_last_24h")
 VERDICT_COLUMNS = ("composite_anomaly_score", "fraud_risk_level", "alert_flags")
-# Rows that agree in these columns are one transaction of a burst.
-BURST_IDENTITY = ("transaction_id", "customer_id", "transaction_date")
 
 
 @dataclass(frozen=True)
@@ -94,7 +81,8 @@ def velocity_features(transactions: DataFrame, as_of: datetime, busy_above: int
     def measure(rows: DataFrame, busy: bool) -> DataFrame:
         return with_velocity(rows, ["customer_id"], busy, diversity)
 
-    return by_key_size(last_week(transactions, as_of), "customer_id", measure, busy_above).select(
+    week = last_week(transactions, as_of).select(*TRANSACTION_COLUMNS)
+    return by_key_size(week, "customer_id", measure, busy_above).select(
         *TRANSACTION_COLUMNS,
         F.hour("transaction_date").alias("transaction_hour"),
         day_of_week("transaction_date").alias("day_of_week"),
@@ -103,24 +91,6 @@ def velocity_features(transactions: DataFrame, as_of: datetime, busy_above: int
     )
 
 
-def burst_window() -> Column:
-    """The four one-hour windows, starting on a quarter hour, in which a transaction lies."""
-    return F.window("transaction_date", "1 hour", "15 minutes")
-
-
-def transaction_bursts(transactions: DataFrame, rules: FraudRules = FraudRules()) -> DataFrame:
-    """The windows in which a customer has enough distinct transactions to earn velocity points."""
-    windows = transactions.select(*BURST_IDENTITY).distinct().groupBy("customer_id", burst_window())
-    counted = windows.agg(
-        F.col("window.start").alias("window_start"),
-        F.count("*").alias("transaction_count"),
-        at_least(F.count("*"), rules.last_hour_count_from).alias("velocity_score"),
-        F.min("transaction_date").alias("first_transaction"),
-        F.max("transaction_date").alias("last_transaction"),
-    )
-    return filled(counted, "velocity_score").drop("window")
-
-
 def transaction_anomalies(
     transactions: DataFrame, as_of: datetime, rules: FraudRules = FraudRules(), busy_above: int = BUSY_ABOVE
 ) -> DataFrame:
@@ -132,7 +102,8 @@ def transaction_anomalies(
     def score(history: DataFrame, busy: bool) -> DataFrame:
         return _anomalies(last_week(history, as_of), history, ["customer_id"], busy, rules)
 
-    return by_key_size(baseline_transactions(transactions, as_of), "customer_id", score, busy_above).select(
+    recent = baseline_transactions(transactions, as_of).select(*TRANSACTION_COLUMNS)
+    return by_key_size(recent, "customer_id", score, busy_above).select(
         *TRANSACTION_COLUMNS,
         F.hour("transaction_date").alias("transaction_hour"),
         F.round("z_score", 2).alias("amount_z_score"),
@@ -145,6 +116,24 @@ def transaction_anomalies(
     )
 
 
+def last_hour_anomalies(transactions: DataFrame, as_of: datetime, rules: FraudRules = FraudRules()) -> DataFrame:
+    """The verdicts of `transaction_anomalies` on the last hour, with no more work than that hour needs.
+
+    Only customers who were active in it are looked at, and velocity is measured only as far back as it can reach.
+    """
+    columns = ["transaction_id", "customer_id", "transaction_date", "amount", "description"]
+    in_last_hour = during("transaction_date", as_of - HOUR, as_of)
+    active = materialize_counted(transactions.where(in_last_hour).select("customer_id").distinct(), "active-customers")
+    recent = baseline_transactions(transactions, as_of).select(*columns)
+    history = lookup(recent, broadcast_if_few(*active), ["customer_id"], "left_semi")
+
+    def score(rows: DataFrame, busy: bool) -> DataFrame:
+        in_reach = rows.where(F.col("transaction_date") >= timestamp(as_of - HOUR - DAY))
+        return _anomalies(in_reach, rows, ["customer_id"], busy, rules)
+
+    return by_key_size(history, "customer_id", score).where(in_last_hour).select(*columns, *VERDICT_COLUMNS)
+
+
 def weekly_anomalies(
     transactions: DataFrame, as_of: datetime, rules: FraudRules = FraudRules(), busy_above: int = BUSY_ABOVE
 ) -> DataFrame:
@@ -174,7 +163,7 @@ def _in_each_baseline(weeks: DataFrame, as_of: datetime, busy: bool) -> DataFram
 def _anomalies(scored: DataFrame, history: DataFrame, keys: list[str], busy: bool, rules: FraudRules) -> DataFrame:
     velocity, baselines = with_velocity(scored, keys, busy), scoring_baselines(history, keys, busy)
     if busy:
-        compared = lookup(velocity, materialize(baselines, "busy-baselines"), keys, "inner")
+        compared = lookup(velocity, broadcast_if_few(*materialize_counted(baselines, "baselines")), keys, "inner")
     else:
         # Both sides are already partitioned by the keys, which a plain join makes use of.
         compared = velocity.join(baselines, keys)
@@ -210,126 +199,3 @@ def _with_anomaly_scores(compared: DataFrame, rules: FraudRules) -> DataFrame:
         .withColumns({"composite_anomaly_score": composite, "alert_flags": all_labels(flags)})
         .withColumn("fraud_risk_level", at_least(F.col("composite_anomaly_score"), rules.level_from, LOW_RISK))
     )
-
-
-def fraud_alerts(anomalies: DataFrame, as_of: datetime) -> DataFrame:
-    """One alert for each distinct suspicious transaction of the last hour.
-
-    `alert_id` is a digest of what the alert says, so it stays the same from one refresh to the next.
-    """
-    details = F.struct(
-        F.col("amount").alias("transaction_amount"),
-        F.col("composite_anomaly_score").alias("anomaly_score"),
-        F.col("alert_flags").alias("risk_factors"),
-        F.col("transaction_date").alias("transaction_time"),
-        F.col("description").alias("merchant"),
-    )
-    alerts = (
-        anomalies.where(is_suspicious() & during("transaction_date", as_of - HOUR, as_of))
-        .select("customer_id", "transaction_id", details.alias("alert_details"))
-        .distinct()
-    )
-    content = F.to_json(F.struct(*alerts.columns), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
-    return alerts.select(
-        F.sha2(content, 256).alias("alert_id"),
-        "customer_id",
-        "transaction_id",
-        F.lit("FRAUD_SUSPICION").alias("alert_type"),
-        _severity(F.col("alert_details.anomaly_score")).alias("severity"),
-        "alert_details",
-        timestamp(as_of).alias("created_at"),
-    )
-
-
-def current_fraud_alerts(transactions: DataFrame, as_of: datetime, rules: FraudRules = FraudRules()) -> DataFrame:
-    """`fraud_alerts` straight from the transactions, with no more work than the last hour needs.
-
-    Only customers who were active in that hour are looked at, and only the rows that its velocity windows reach.
-    """
-    last_hour = transactions.where(during("transaction_date", as_of - HOUR, as_of))
-    active = materialize(last_hour.select("customer_id").distinct(), "active-customers")
-    history = lookup(baseline_transactions(transactions, as_of), active, ["customer_id"], "left_semi")
-
-    def score(rows: DataFrame, busy: bool) -> DataFrame:
-        in_reach = rows.where(F.col("transaction_date") >= timestamp(as_of - HOUR - DAY))
-        return _anomalies(in_reach, rows, ["customer_id"], busy, rules)
-
-    return fraud_alerts(by_key_size(history, "customer_id", score), as_of)
-
-
-def flatten_alerts(alerts: DataFrame) -> DataFrame:
-    """The alerts with their nested details as plain columns."""
-    return alerts.select(*(f"{name}.*" if name == "alert_details" else name for name in alerts.columns))
-
-
-def fraud_cases(anomalies: DataFrame) -> DataFrame:
-    """One case for each run of a customer's suspicious transactions with at most an hour between neighbours.
-
-    Rows within one clock hour always share a case, so they are added up first and only the hours are chained.
-    """
-    hours = (
-        anomalies.where(is_suspicious())
-        .groupBy("customer_id", hour_start("transaction_date"))
-        .agg(
-            F.min("transaction_date").alias("first"),
-            F.max("transaction_date").alias("last"),
-            F.count("*").alias("rows"),
-            F.sum(F.abs("amount")).alias("turnover"),
-            F.max("composite_anomaly_score").alias("score"),
-            _distinct_flags().alias("alert_flags"),
-        )
-    )
-    timeline = Window.partitionBy("customer_id").orderBy("first")
-    continues = F.col("first") <= F.lag("last").over(timeline) + interval(HOUR)
-    chained = hours.withColumn("case", F.sum(F.when(continues, 0).otherwise(1)).over(timeline))
-    cases = chained.groupBy("customer_id", "case").agg(
-        F.min("first").alias("case_start"),
-        F.max("last").alias("case_end"),
-        F.sum("rows").alias("transaction_count"),
-        money_sum("turnover").alias("amount_at_risk"),
-        F.max("score").alias("max_score"),
-        _severity(F.max("score")).alias("severity"),
-        _distinct_flags().alias("alert_flags"),
-    )
-    return cases.drop("case")
-
-
-def backtest_rules(transactions: DataFrame, anomalies: DataFrame, reviews: DataFrame, as_of: datetime) -> DataFrame:
-    """For each score threshold, how the rules' verdicts on last week's reviewed transactions match the reviews."""
-    scores = anomalies.groupBy("transaction_id").agg(F.max("composite_anomaly_score").alias("score"))
-    recent_ids = last_week(transactions, as_of).select("transaction_id").distinct()
-    cases = reviews.join(recent_ids, "transaction_id", "left_semi").join(scores, "transaction_id", "left")
-
-    is_fraud = F.col("is_fraud")
-    thresholds = [
-        F.struct(
-            F.lit(threshold).alias("threshold"),
-            F.count_if((F.col("score") >= threshold) & is_fraud).alias("true_positives"),
-            F.count_if((F.col("score") >= threshold) & ~is_fraud).alias("false_positives"),
-        )
-        for threshold in range(1, HIGHEST_ANOMALY_SCORE + 1)
-    ]
-    counts = cases.agg(
-        F.array(*thresholds).alias("flagged"),
-        F.count_if(is_fraud).alias("frauds"),
-        F.count_if(~is_fraud).alias("honest"),
-    )
-    caught, false_alarms = F.col("true_positives"), F.col("false_positives")
-    return counts.select(F.inline("flagged"), "frauds", "honest").select(
-        "threshold",
-        caught,
-        false_alarms,
-        (F.col("frauds") - caught).alias("false_negatives"),
-        (F.col("honest") - false_alarms).alias("true_negatives"),
-        F.try_divide(caught, caught + false_alarms).alias("precision_rate"),
-        F.try_divide(caught, F.col("frauds")).alias("recall_rate"),
-    )
-
-
-def _severity(score: Column) -> Column:
-    return at_least(score, SEVERITIES, "MEDIUM")
-
-
-def _distinct_flags() -> Column:
-    """A group's flags in alphabetical order. Five flags have 32 combinations, which bounds the set."""
-    return F.sort_array(F.array_distinct(F.flatten(F.collect_set("alert_flags"))))

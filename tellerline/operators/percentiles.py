@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tellerline.operators.skew import lookup
-from tellerline.sources.scratch import materialize
+from tellerline.operators.skew import broadcast_if_few, lookup
+from tellerline.sources.scratch import materialize_counted
 
 # Buckets grow by 1/32 each, so even the whole range of a money column needs fewer than 2,000 of them.
 BUCKETS_PER_LOG_UNIT = 32
@@ -36,8 +36,8 @@ def exact_percentile(rows: DataFrame, keys: Sequence[str], column: str, percent:
         .where(_holds(F.col("_rank")) | _holds(F.col("_rank") + 1))
         .drop("count")
     )
-    # Once stored, its size is known, and if it is small the values are filtered where they lie, without a shuffle.
-    wanted = materialize(wanted, "wanted-buckets")
+    # At most two rows per group. With few groups, the values are then filtered where they lie, without a shuffle.
+    wanted = broadcast_if_few(*materialize_counted(wanted, "wanted-buckets"))
 
     candidates = lookup(values, wanted, [*keys, "_bucket"], "inner").groupBy(*wanted.columns, column).count()
     within_bucket = _rows_before(Window.partitionBy(*keys, "_bucket"), column)
@@ -56,7 +56,7 @@ def _interpolate(lower: Column, upper: Column, weight: Column) -> Column:
     return ((lower * (100 - weight) + F.coalesce(upper, lower) * weight) / 100).cast("double")
 
 
-def _rows_before(group: Window, order: str) -> Column:
+def _rows_before(group: WindowSpec, order: str) -> Column:
     return F.sum("count").over(group.orderBy(order)) - F.col("count")
 
 

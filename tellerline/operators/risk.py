@@ -1,15 +1,14 @@
-"""Customer risk: a profile from a year of behaviour, its replay over past months, and a live 24-hour score."""
+"""Customer risk: a profile from the bureau score, tenure and a year of behaviour, and its replay over past months."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerline.functions.clock import DAY, add_months, during, midnight, timestamp
-from tellerline.functions.rules import Ladder, above, all_labels, at_least, at_most, below, default_ladder
+from tellerline.functions.clock import add_months, during, midnight, timestamp
+from tellerline.functions.rules import Ladder, all_labels, at_least, at_most, default_ladder
 from tellerline.functions.statistics import Moments, money_sum
 from tellerline.operators.credit import current_scores, score_history
 from tellerline.operators.customer_dimension import with_age_and_tenure
@@ -19,12 +18,19 @@ from tellerline.operators.staging import is_active, is_valid
 
 BEHAVIOR_MONTHS = 12
 RECENT = timedelta(days=30)
-# An amount counts as large above this size in the profile and the facts, and above the second in the live score.
+# An amount counts as large above this size in the profile and in the facts.
 LARGE_AMOUNT = 10_000
-LIVE_LARGE_AMOUNT = 5_000
 # The first and last hour of the day that are not after hours.
 DAYTIME = (6, 21)
 USAGE_COLUMNS = {f"{channel.lower()}_usage": channel for channel in MAIN_CHANNELS}
+# The reasons that a profile lists, each with the tier from which it applies.
+RISK_FACTORS = {
+    "LOW_CREDIT_SCORE": ("credit_risk_tier", 5),
+    "NEW_CUSTOMER": ("tenure_risk_tier", 4),
+    "VOLATILE_TRANSACTIONS": ("behavior_risk_tier", 4),
+    "LOW_ACTIVITY": ("activity_risk_tier", 4),
+    "LIMITED_CHANNEL_USAGE": ("channel_risk_tier", 4),
+}
 
 
 @dataclass(frozen=True)
@@ -40,28 +46,6 @@ class RiskRules:
     category_up_to: Ladder = default_ladder({8: "LOW", 15: "MEDIUM", 22: "HIGH"})
 
 
-@dataclass(frozen=True)
-class LiveRiskRules:
-    """The live score's points. A value on no step, or no value, adds none."""
-
-    credit_score_below: Ladder = default_ladder({600: 40, 700: 20})
-    large_transactions_above: Ladder = default_ladder({3: 30, 1: 15})
-    volatility_above: Ladder = default_ladder({2000: 20, 1000: 10})
-    transactions_above: Ladder = default_ladder({20: 10})
-    idle_points: int = 0
-    category_from: Ladder = default_ladder({70: "CRITICAL", 50: "HIGH", 30: "MEDIUM"})
-
-
-# The reasons that a profile lists, each with the tier from which it applies.
-RISK_FACTORS = {
-    "LOW_CREDIT_SCORE": ("credit_risk_tier", 5),
-    "NEW_CUSTOMER": ("tenure_risk_tier", 4),
-    "VOLATILE_TRANSACTIONS": ("behavior_risk_tier", 4),
-    "LOW_ACTIVITY": ("activity_risk_tier", 4),
-    "LIMITED_CHANNEL_USAGE": ("channel_risk_tier", 4),
-}
-
-
 def risk_customer_base(staged: DataFrame, scores: DataFrame, as_of: datetime) -> DataFrame:
     """The customers that the profile covers, the valid and active ones, with one bureau score each."""
     covered = with_age_and_tenure(staged.where(is_valid() & is_active()), as_of)
@@ -109,19 +93,18 @@ def transaction_behavior(transactions: DataFrame, as_of: datetime) -> DataFrame:
 def with_risk_tiers(features: DataFrame, rules: RiskRules = RiskRules()) -> DataFrame:
     """Add the five tiers, their sum, its category and the reasons. A missing feature gets the worst tier."""
 
-    def worst(ladder: Ladder) -> int:
-        return max(ladder.values()) + 1
+    def tier(climb: Callable, feature: str, ladder: Ladder) -> Column:
+        return climb(F.col(feature), ladder, otherwise=max(ladder.values()) + 1)
 
-    channels_used = reduce(add, ((F.col(name) > 0).cast("int") for name in USAGE_COLUMNS))
-    steps = {
-        "credit_risk_tier": (at_least, "credit_score", rules.credit_score_from),
-        "tenure_risk_tier": (at_least, "customer_tenure_years", rules.tenure_years_from),
-        "behavior_risk_tier": (at_most, "transaction_volatility", rules.volatility_up_to),
-        "activity_risk_tier": (at_least, "recent_transactions", rules.recent_transactions_from),
+    channels_used = sum((F.col(name) > 0).cast("int") for name in USAGE_COLUMNS)
+    tiers = {
+        "credit_risk_tier": tier(at_least, "credit_score", rules.credit_score_from),
+        "tenure_risk_tier": tier(at_least, "customer_tenure_years", rules.tenure_years_from),
+        "behavior_risk_tier": tier(at_most, "transaction_volatility", rules.volatility_up_to),
+        "activity_risk_tier": tier(at_least, "recent_transactions", rules.recent_transactions_from),
+        "channel_risk_tier": at_least(channels_used, rules.main_channels_from, rules.idle_channel_tier),
     }
-    tiers = {tier: climb(F.col(name), ladder, worst(ladder)) for tier, (climb, name, ladder) in steps.items()}
-    tiers["channel_risk_tier"] = at_least(channels_used, rules.main_channels_from, rules.idle_channel_tier)
-    composite = reduce(add, map(F.col, tiers))
+    composite = sum(map(F.col, tiers))
     return features.withColumns(tiers).withColumns(
         {
             "composite_risk_score": composite,
@@ -234,67 +217,5 @@ def _monthly_behavior(transactions: DataFrame, first_month: date, last_month: da
     )
 
 
-def recent_activity(transactions: DataFrame, as_of: datetime) -> DataFrame:
-    """Each customer's activity over the last 24 hours."""
-    amount = F.col("amount")
-    last_day = filled(transactions, "customer_id").where(during("transaction_date", as_of - DAY, as_of))
-    return last_day.groupBy("customer_id").agg(
-        F.count("*").alias("transaction_count_24h"),
-        F.count_if(F.abs(amount) > LIVE_LARGE_AMOUNT).alias("large_transactions"),
-        F.max("transaction_date").alias("last_transaction_date"),
-        F.count_distinct("merchant_category").alias("merchant_diversity"),
-        Moments.of(amount).stddev.alias("amount_volatility"),
-    )
-
-
-def customer_risk_live(
-    staged: DataFrame,
-    scores: DataFrame,
-    transactions: DataFrame,
-    as_of: datetime,
-    rules: LiveRiskRules = LiveRiskRules(),
-) -> DataFrame:
-    """Score every active customer, whatever its quality flag, from 0 to 100."""
-    return score_live_risk(live_risk_customers(staged, scores), transactions, as_of, rules)
-
-
-def live_risk_customers(staged: DataFrame, scores: DataFrame) -> DataFrame:
-    """The active customers and their bureau scores: the part of the live score that rarely changes."""
-    active = staged.where(is_active()).select("customer_id")
-    return active.join(current_scores(scores), "customer_id", "left").select("customer_id", "credit_score")
-
-
-def score_live_risk(
-    customers: DataFrame, transactions: DataFrame, as_of: datetime, rules: LiveRiskRules = LiveRiskRules()
-) -> DataFrame:
-    """The live score of `live_risk_customers`, from their bureau score and their last 24 hours."""
-    credit_score, count = F.col("credit_score"), F.col("transaction_count_24h")
-    large, volatility = F.col("large_transactions"), F.col("amount_volatility")
-    points = (
-        below(credit_score, rules.credit_score_below, 0)
-        + above(large, rules.large_transactions_above, 0)
-        + above(volatility, rules.volatility_above, 0)
-        + F.when(count.isNull(), rules.idle_points).otherwise(above(count, rules.transactions_above, 0))
-    )
-    total = F.col("risk_score")
-    reasons = {
-        "LOW_CREDIT_SCORE": total >= 40,
-        "LARGE_TRANSACTIONS": large > 1,
-        "HIGH_VOLATILITY": volatility > 1000,
-        "HIGH_FREQUENCY": count > 15,
-    }
-    features = customers.join(recent_activity(transactions, as_of), "customer_id", "left")
-    return features.withColumn("risk_score", points).select(
-        "customer_id",
-        total,
-        at_least(total, rules.category_from, "LOW").alias("risk_category"),
-        "last_transaction_date",
-        large.alias("suspicious_activity_count"),
-        F.when(credit_score > 0, F.round(volatility / credit_score * 100, 2)).alias("credit_utilization"),
-        all_labels(reasons).alias("risk_factors"),
-        timestamp(as_of).alias("scored_at"),
-    )
-
-
 def _channel_usage() -> list[Column]:
     return [F.count_if(F.col("channel") == channel).alias(name) for name, channel in USAGE_COLUMNS.items()]

@@ -6,12 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerline.functions.rules import all_of
-from tellerline.sources.scratch import materialize_counted
+from tellerline.sources.scratch import materialize, materialize_counted
 
 # The most rows of one key that a single task sorts or gathers in an array.
 BUSY_ABOVE = 50_000
-# Up to this many busy keys are sent to every executor. More are joined through a shuffle.
-MAX_BROADCAST_KEYS = 200_000
+# A narrow table of up to this many rows is sent to every executor. A longer one is joined through a shuffle.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_few(table: DataFrame, row_count: int) -> DataFrame:
+    """Mark a table of keys and a few numbers for broadcast, provided that its counted rows allow it."""
+    return F.broadcast(table) if row_count <= MAX_BROADCAST_ROWS else table
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -39,7 +44,7 @@ def salted_lookup(
     if not busy_count:
         return lookup(rows, table.drop("_busy"), keys)
     salts = F.ceil(F.col(size) / busy_above)
-    busy_keys = _broadcast_if_few(table.where("_busy").select(*keys, salts.alias("_salt")), busy_count)
+    busy_keys = broadcast_if_few(table.where("_busy").select(*keys, salts.alias("_salt")), busy_count)
     salted = lookup(rows, busy_keys, keys).withColumn("_salt", F.zeroifnull(F.spark_partition_id() % F.col("_salt")))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return lookup(salted, copies, [*keys, "_salt"]).drop("_busy", "_salt")
@@ -63,21 +68,17 @@ def by_key_size(
 ) -> DataFrame:
     """Run `work(rows, busy)` once for ordinary keys and once for busy ones, and return both results.
 
-    An ordinary key has at most `busy_above` rows, so `work` may bring them together in one task. For busy keys
-    it has to use a method that spreads each key over many tasks, which takes more shuffles. The keys are
-    counted at once, and the second run is left out if none is busy.
+    An ordinary key has at most `busy_above` rows, so `work` may bring them together in one task. For busy keys it has
+    to use a method that spreads each key over many tasks. That takes several passes, so their rows are set apart in
+    scratch space first. The keys are counted at once, and the second run is left out if none is busy.
     """
     sizes = rows.groupBy(key).count()
     busy_keys, count = materialize_counted(sizes.where(F.col("count") > busy_above).select(key), "busy-keys")
     if not count:
         return work(rows, False)
-    busy_keys = _broadcast_if_few(busy_keys, count)
+    busy_keys = broadcast_if_few(busy_keys, count)
     ordinary, busy = (lookup(rows, busy_keys, [key], how) for how in ("left_anti", "left_semi"))
-    return work(ordinary, False).unionByName(work(busy, True))
-
-
-def _broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
-    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
+    return work(ordinary, False).unionByName(work(materialize(busy, "busy-rows"), True))
 
 
 def _pick_row(rows: DataFrame, keys: Sequence[str], choice: Column) -> DataFrame:

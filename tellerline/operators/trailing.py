@@ -86,14 +86,15 @@ def _in_slices(
     ).withColumn("_slice", _periods(SLICE // MICROSECOND))
 
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = changes.groupBy(*keys, "_slice").agg(
-        *(F.sum(F.sum(name)).over(earlier_slices).alias(f"_carried_{name}") for name in names)
+    slices = changes.groupBy(*keys, "_slice").agg(
+        F.sum("_rows").alias("_slice_rows"),
+        *(F.sum(F.sum(name)).over(earlier_slices).alias(f"_carried_{name}") for name in names),
     )
     in_slice = Window.partitionBy(*keys, "_slice").orderBy("_at")
     totals = (
         changes.withColumns({name: F.sum(name).over(in_slice) for name in names})
         .where(F.col("_rows") > 0)
-        .join(carried, [*keys, "_slice"])
+        .join(slices.where(F.col("_slice_rows") > 0), [*keys, "_slice"])
         .withColumns({name: F.zeroifnull(name) + F.zeroifnull(f"_carried_{name}") for name in names})
     )
     return salted_lookup(rows, totals.select(*keys, "_at", "_rows", *names), [*keys, "_at"], size="_rows")

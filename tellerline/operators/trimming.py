@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tellerline.functions.statistics import Moments
 from tellerline.operators.baselines import MIN_TRANSACTIONS, baseline_transactions
 from tellerline.operators.reshaping import filled
-from tellerline.operators.skew import by_key_size, lookup
+from tellerline.operators.skew import broadcast_if_few, by_key_size, lookup
 from tellerline.sources.scratch import materialize, materialize_counted
 
 # The most distinct amounts of one customer that are clipped inside one task; they take 16 bytes each.
@@ -81,7 +81,6 @@ def _clip_within_tasks(histogram: DataFrame, deviations: float) -> DataFrame:
 
 def _clip_across_tasks(histogram: DataFrame, deviations: float) -> DataFrame:
     """One aggregation per pass. What a customer keeps is always a range of amounts, so its state is a single row."""
-    histogram = materialize(histogram, "busy-histogram")
     amount, count = F.col("amount"), F.col("count")
     moments = Moments(F.sum(count), F.sum(amount * count), F.sum(amount * amount * count))
     statistics = [
@@ -106,7 +105,7 @@ def _clip_across_tasks(histogram: DataFrame, deviations: float) -> DataFrame:
         if not shrinking:
             return state
         narrowed = (
-            lookup(histogram, state.where("shrinking"), ["customer_id"], "inner")
+            lookup(histogram, broadcast_if_few(state.where("shrinking"), shrinking), ["customer_id"], "inner")
             .where(survives)
             .groupBy("customer_id", "all_count", "rounds", F.col("kept_count").alias("kept_before"))
             .agg(*statistics)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerline.functions.clock import WEEK, midnight
-from tellerline.operators import baselines, fraud, networks
+from tellerline.operators import alerts, baselines, fraud, networks
 from tellerline.operators.trimming import trimmed_baselines
 from tellerline.queries.snapshot import SNAPSHOT_TIME, Snapshot
 
@@ -39,13 +39,13 @@ def transaction_anomalies(spark: SparkSession, data_dir: str, as_of: datetime =
 def fraud_alerts(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Write the alerts for the last hour's suspicious transactions, and show them with their details."""
     bank = Snapshot(spark, data_dir, as_of)
-    bank.warehouse.fraud_alerts.replace(fraud.current_fraud_alerts(bank.transactions, as_of))
-    return fraud.flatten_alerts(bank.warehouse.fraud_alerts.read())
+    bank.warehouse.fraud_alerts.replace(alerts.current_fraud_alerts(bank.transactions, as_of))
+    return alerts.flatten_alerts(bank.warehouse.fraud_alerts.read())
 
 
 def fraud_case_grouping(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """One case per run of a customer's suspicious transactions that follow each other closely."""
-    return fraud.fraud_cases(Snapshot(spark, data_dir, as_of).anomalies)
+    return alerts.fraud_cases(Snapshot(spark, data_dir, as_of).anomalies)
 
 
 def anomaly_history_backfill(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -59,7 +59,7 @@ def anomaly_history_backfill(spark: SparkSession, data_dir: str, as_of: datetime
 def fraud_rule_backtest(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Precision and recall of the rules against investigators' verdicts, at every score threshold."""
     bank = Snapshot(spark, data_dir, as_of)
-    return fraud.backtest_rules(bank.transactions, bank.anomalies, bank.fraud_reviews, as_of)
+    return alerts.backtest_rules(bank.transactions, bank.anomalies, bank.fraud_reviews, as_of)
 
 
 def shared_account_exposure(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:

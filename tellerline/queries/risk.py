@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerline.functions.clock import add_months
-from tellerline.operators import risk
+from tellerline.operators import live_risk, risk
 from tellerline.queries.snapshot import SNAPSHOT_TIME, Snapshot
 
 
@@ -36,12 +36,12 @@ def monthly_risk_migration(spark: SparkSession, data_dir: str, as_of: datetime =
 
 def recent_activity(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Each customer's activity features over the last 24 hours."""
-    return risk.recent_activity(Snapshot(spark, data_dir).transactions, as_of)
+    return live_risk.recent_activity(Snapshot(spark, data_dir).transactions, as_of)
 
 
 def customer_risk_live(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Write every active customer's score from 0 to 100, from the bureau score and the last 24 hours."""
     bank = Snapshot(spark, data_dir, as_of)
-    live_risk = bank.warehouse.live_risk
-    live_risk.replace(risk.customer_risk_live(bank.staged, bank.credit_scores, bank.transactions, as_of))
-    return live_risk.read()
+    stored = bank.warehouse.live_risk
+    stored.replace(live_risk.customer_risk_live(bank.staged, bank.credit_scores, bank.transactions, as_of))
+    return stored.read()

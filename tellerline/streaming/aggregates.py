@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tellerline import schemas
+from tellerline.operators.alerts import BURST_IDENTITY, burst_window, transaction_bursts
 from tellerline.operators.facts import accepted_transactions, delivered_again, transaction_measures
-from tellerline.operators.fraud import BURST_IDENTITY, burst_window, transaction_bursts
 from tellerline.operators.monitoring import hourly_customer_quality, hourly_query_health
 from tellerline.operators.reshaping import filled
 from tellerline.operators.skew import lookup

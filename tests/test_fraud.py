@@ -2,7 +2,7 @@
 
 import pytest
 
-from tellerline.operators import fraud
+from tellerline.operators import alerts, fraud
 from tellerline.operators.baselines import spending_baselines
 from tellerline.operators.trimming import trimmed_baselines
 from tellerline.queries import fraud_sql
@@ -78,7 +78,7 @@ def test_rules_use_the_unrounded_z_score(spark, other_amount, points, flags):
 
 def test_alerts_cover_the_last_hour_once_with_nested_details(spark):
     burst = [transaction("early", at("06-30 13:59:59.999999"), 10)] * 3 + [transaction(None, at("06-30 14:00"), 10)] * 2
-    alert = only(fraud.current_fraud_alerts(transactions(spark, quiet_history() + burst), NOW))
+    alert = only(alerts.current_fraud_alerts(transactions(spark, quiet_history() + burst), NOW))
     assert (alert["transaction_id"], alert["severity"], alert["created_at"]) == (None, "MEDIUM", NOW)
     assert tuple(alert["alert_details"]) == (10, 3, ["VELOCITY_ALERT"], at("06-30 14:00"), "Corner Shop")
 
@@ -86,7 +86,7 @@ def test_alerts_cover_the_last_hour_once_with_nested_details(spark):
 def test_a_case_ends_after_more_than_an_hour_of_calm(spark):
     times = ["02:10", "02:10", "03:10", "04:10:00.000001"]
     rows = transactions(spark, quiet_history() + [transaction(when=at(f"06-24 {text}"), amount=10) for text in times])
-    cases = fraud.fraud_cases(fraud.transaction_anomalies(rows, NOW))
+    cases = alerts.fraud_cases(fraud.transaction_anomalies(rows, NOW))
     assert values(cases, "case_start", "transaction_count", "amount_at_risk", "severity", "alert_flags") == [
         (at("06-24 02:10"), 3, 30, "HIGH", ["TIME_ANOMALY", "VELOCITY_ALERT"]),
         (at("06-24 04:10:00.000001"), 1, 10, "MEDIUM", ["TIME_ANOMALY"]),

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 from tellerline.operators import risk
+from tellerline.operators.live_risk import LiveRiskRules, customer_risk_live
 from tests.builders import NOW, at, customer, day, only, score, scores, staged, transaction, transactions, values
 
 TIERS = ("credit_risk_tier", "tenure_risk_tier", "behavior_risk_tier", "activity_risk_tier", "channel_risk_tier")
@@ -41,12 +42,12 @@ def test_live_score(spark):
     people = staged(spark, [customer("frantic"), customer("idle", email="flagged but still scored")])
     rows = transactions(spark, [transaction(amount=6000 * (-1) ** n, customer_id="frantic") for n in range(21)])
     bureau = scores(spark, [score("frantic", 750)])
-    live = risk.customer_risk_live(people, bureau, rows, NOW)
+    live = customer_risk_live(people, bureau, rows, NOW)
     assert values(live, "customer_id", "risk_score", "risk_category", "suspicious_activity_count", "risk_factors") == [
         ("frantic", 60, "HIGH", 21, ["LOW_CREDIT_SCORE", "LARGE_TRANSACTIONS", "HIGH_VOLATILITY", "HIGH_FREQUENCY"]),
         ("idle", 0, "LOW", None, []),
     ]
-    penalizing_idleness = risk.customer_risk_live(people, bureau, rows, NOW, risk.LiveRiskRules(idle_points=15))
+    penalizing_idleness = customer_risk_live(people, bureau, rows, NOW, LiveRiskRules(idle_points=15))
     assert values(penalizing_idleness, "risk_score") == [15, 60]
 
 

@@ -6,9 +6,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tellerline import schemas
+from tellerline.operators.alerts import current_fraud_alerts
 from tellerline.operators.facts import Dimensions
-from tellerline.operators.fraud import current_fraud_alerts
-from tellerline.operators.risk import score_live_risk
+from tellerline.operators.live_risk import score_live_risk
 from tellerline.plans.staging import build_staging
 from tellerline.plans.storage import cluster_transactions
 from tellerline.sources.stored_table import StoredTable
