@@ -5,10 +5,12 @@ equal times included. A sliding window frame would add up the whole span again f
 for a busy key. Both methods here keep running totals instead: of what has entered the span and what has left.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +18,8 @@ from tellerline.functions.clock import MICROSECOND, epoch_micros
 from tellerline.operators.reshaping import stack
 from tellerline.operators.skew import salted_lookup
 
-# A busy key's time is cut into slices of this length, and each slice can go to a different task.
-SLICE = timedelta(minutes=1)
+# Slices differ in size, so there are several for each shuffle partition to even out the tasks.
+SLICES_PER_PARTITION = 4
 
 
 class Trailing(NamedTuple):
@@ -43,7 +45,8 @@ def with_trailing(
 ) -> DataFrame:
     """Add the trailing measures. Null values are skipped, a span without values gives 0, and `time` is never null.
 
-    Ordinary keys take one shuffle. With `busy`, no task sees more of a key than one slice of distinct instants.
+    Ordinary keys take one shuffle. With `busy`, rows are added up per instant and time is cut into slices; each slice
+    keeps its own running totals, and adds those carried over from the slices before it.
     """
     timed = rows.withColumn("_at", epoch_micros(F.col(time)))
     measured = (_in_slices if busy else _in_one_window)(timed, keys, sums, distinct_counts)
@@ -83,7 +86,8 @@ def _in_slices(
     names = [measure.name for measure in (*sums, *distinct_counts)]
     changes = stack(
         _sum_changes(rows, keys, sums), *(_distinct_changes(rows, keys, measure) for measure in distinct_counts)
-    ).withColumn("_slice", _periods(SLICE // MICROSECOND))
+    )
+    changes = _time_slices(rows, _delays([*sums, *distinct_counts])).transform(changes)
 
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = changes.groupBy(*keys, "_slice").agg(
@@ -100,13 +104,29 @@ def _in_slices(
     return salted_lookup(rows, totals.select(*keys, "_at", "_rows", *names), [*keys, "_at"], size="_rows")
 
 
+def _time_slices(rows: DataFrame, delays: Sequence[int]) -> Bucketizer:
+    """Cuts time at the instants of randomly drawn rows, so that slices are short where rows are dense.
+
+    Rows leave a span as densely as they entered it, so each cut is repeated at every delay. Where the cuts fall
+    affects only how the work is shared, never the result.
+    """
+    wanted = SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    drawn = rows.select("_at").sample(wanted / max(rows.count(), wanted), seed=0).collect()
+    cuts = {float(instant + delay) for (instant,) in drawn for delay in delays} or {0.0}
+    return Bucketizer(splits=[-math.inf, *sorted(cuts), math.inf], inputCol="_at", outputCol="_slice")
+
+
+def _delays(measures: Sequence[Trailing]) -> list[int]:
+    """How long after its own time a row changes a total: on entering, and on leaving each span."""
+    return sorted({0, *(measure.lifetime for measure in measures)})
+
+
 def _sum_changes(rows: DataFrame, keys: Sequence[str], sums: Sequence[Trailing]) -> DataFrame:
     """Each instant's subtotals: added at that instant, and taken away again when their lifetime is over."""
     subtotals = (F.sum(measure.value).alias(measure.name) for measure in sums)
     instants = rows.groupBy(*keys, "_at").agg(F.count("*").alias("_rows"), *subtotals)
     delay = F.col("_delay")
-    delays = sorted({0, *(measure.lifetime for measure in sums)})
-    return instants.withColumn("_delay", F.explode(F.lit(delays))).select(
+    return instants.withColumn("_delay", F.explode(F.lit(_delays(sums)))).select(
         *keys,
         (F.col("_at") + delay).alias("_at"),
         F.when(delay == 0, F.col("_rows")).alias("_rows"),
@@ -119,15 +139,11 @@ def _distinct_changes(rows: DataFrame, keys: Sequence[str], measure: Trailing) -
 
     Within a period as long as the span a value cannot lapse, so its first and last time there say it all.
     """
-    periods = rows.groupBy(*keys, measure.value.alias("_value"), _periods(measure.lifetime)).agg(
+    period_start = F.col("_at") - F.pmod("_at", F.lit(measure.lifetime))
+    periods = rows.groupBy(*keys, measure.value.alias("_value"), period_start).agg(
         F.min("_at").alias("_first"), (F.max("_at") + measure.lifetime).alias("_end")
     )
     previous_end = F.lag("_end").over(Window.partitionBy(*keys, "_value").orderBy("_first"))
     stretches = periods.where(F.col("_value").isNotNull()).withColumn("_start", F.greatest("_first", previous_end))
     steps = F.stack(F.lit(2), "_start", F.lit(1), "_end", F.lit(-1)).alias("_at", "_step")
     return stretches.select(*keys, steps).groupBy(*keys, "_at").agg(F.sum("_step").alias(measure.name))
-
-
-def _periods(micros: int) -> Column:
-    """The start of the fixed period of that length in which a row falls."""
-    return F.col("_at") - F.pmod("_at", F.lit(micros))

@@ -90,10 +90,12 @@ def merge_customer_dimension(warehouse: Warehouse, staged: DataFrame, scores: Da
 
 def quarantine_transactions(warehouse: Warehouse, rejects: DataFrame) -> int:
     """Set rejected rows aside, unless an earlier run did. Returns the number of rows added."""
-    quarantine = warehouse.rejected_transactions
+    quarantine, rejects = warehouse.rejected_transactions, rejects.withColumn("loaded_day", F.to_date("loaded_at"))
     if not quarantine.is_empty():
         delivery = schemas.RAW_TRANSACTIONS.names
-        rejects = lookup(rejects, quarantine.read().select(*delivery).distinct(), delivery, "left_anti")
+        earliest = rejects.agg(F.min("loaded_day").cast("string")).first()[0]
+        known = quarantine.read().where(F.col("loaded_day") >= earliest).select(*delivery).distinct()
+        rejects = lookup(rejects, known, delivery, "left_anti")
     return quarantine.append(rejects)
 
 

@@ -61,7 +61,7 @@ TRANSACTION_RECORD = columns(
 )
 RAW_TRANSACTIONS = columns(*TRANSACTION_RECORD, loaded_at=TIME)
 TRANSACTION_CHANGES = columns(*RAW_TRANSACTIONS, action=TEXT)
-REJECTED_TRANSACTIONS = columns(*RAW_TRANSACTIONS, reject_reason=TEXT)
+REJECTED_TRANSACTIONS = columns(*RAW_TRANSACTIONS, reject_reason=TEXT, loaded_day=DAY)
 CLUSTERED_TRANSACTIONS = columns(
     *TRANSACTION_RECORD, transaction_day=DAY, transaction_month=DAY, created_at=TIME
 )
@@ -242,7 +242,7 @@ LIVE_DAILY_TOTALS = columns(
     total_debit_amount=MONEY_TOTAL,
     net_transaction_amount=MONEY_TOTAL,
     max_transaction_amount=MONEY,
-    summary_month=DAY,
+    week=DAY,
 )
 
 VELOCITY_ALERTS = columns(

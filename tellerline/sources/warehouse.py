@@ -64,7 +64,7 @@ class Warehouse:
         self.fraud_alerts = table("analytics/fraud_alerts")
         self.velocity_alerts = table("analytics/velocity_alerts", schemas.VELOCITY_ALERTS, partition_by=["day"])
         self.live_daily_totals = table(
-            "analytics/live_daily_totals", schemas.LIVE_DAILY_TOTALS, partition_by=["summary_month"]
+            "analytics/live_daily_totals", schemas.LIVE_DAILY_TOTALS, partition_by=["week"], sort_by=["summary_date"]
         )
         self.anomaly_history = table("analytics/anomaly_history", partition_by=["score_month"])
         self.activity_sketches = table("analytics/activity_sketches")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tellerline import schemas
+from tellerline.functions.clock import hour_start
 from tellerline.operators.alerts import BURST_IDENTITY, burst_window, transaction_bursts
 from tellerline.operators.facts import accepted_transactions, delivered_again, transaction_measures
 from tellerline.operators.monitoring import hourly_customer_quality, hourly_query_health
@@ -29,33 +30,31 @@ HOURLY_STATE_PARTITIONS = 2
 
 
 def stream_daily_totals(transactions: DataFrame, warehouse: Warehouse, trigger: str = "1 hour") -> StreamingQuery:
-    """Add each transaction, on its first usable delivery, to its customer's totals for its own day."""
+    """Add each transaction, on its first usable delivery, to its customer's totals for its own day.
+
+    A batch rewrites only the weeks in which a customer's day changes.
+    """
     totals = warehouse.live_daily_totals
     counted = warehouse.table(
         "progress/counted_transactions", schemas.columns(transaction_id=schemas.TEXT), sort_by=["transaction_id"]
     )
-    key = ["customer_id", "summary_date", "summary_month"]
+    key = ["customer_id", "summary_date", "week"]
     additive = ["transaction_count", "total_credit_amount", "total_debit_amount", "net_transaction_amount"]
 
     def add(rows: DataFrame, batch: Batch) -> None:
         if not counted.is_empty():
             rows = lookup(rows, delivered_again(counted.read(), rows), ["transaction_id"], "left_anti")
         accepted = materialize(accepted_transactions(rows, ["customer_id", "transaction_date", "amount"]), "new-rows")
-        facts = transaction_measures(accepted).withColumnsRenamed(
-            {"transaction_date": "summary_date", "transaction_month": "summary_month"}
-        )
-        months = totals.partitions_of(facts)
-        updated = (
-            totals.read(months)
-            .unionByName(facts.groupBy(*key).agg(*daily_totals()))
-            .groupBy(*key)
-            .agg(
-                *(F.sum(name).alias(name) for name in additive),
-                F.max("max_transaction_amount").alias("max_transaction_amount"),
-            )
+        day = F.col("transaction_date")
+        facts = transaction_measures(accepted).withColumns({"summary_date": day, "week": F.trunc(day, "week")})
+        weeks = totals.partitions_of(facts)
+        subtotals = totals.read(weeks).unionByName(facts.groupBy(*key).agg(*daily_totals()))
+        updated = subtotals.groupBy(*key).agg(
+            *(F.sum(name).alias(name) for name in additive),
+            F.max("max_transaction_amount").alias("max_transaction_amount"),
         )
         # In this order, a batch that is replayed after a stop in between still finds its transactions uncounted.
-        totals.replace_partitions(updated, months, batch)
+        totals.replace_partitions(updated, weeks, batch)
         counted.append(accepted, batch)
 
     deciding = transactions.drop("merchant_category", "description", "channel")
@@ -66,15 +65,20 @@ def stream_velocity_alerts(changes: DataFrame, warehouse: Warehouse, trigger: st
     """Keep `transaction_bursts` current by recounting the windows that each batch falls in."""
     schema = schemas.columns(*(schemas.RAW_TRANSACTIONS[name] for name in BURST_IDENTITY), day=schemas.DAY)
     seen = warehouse.table("progress/velocity_transactions", schema, partition_by=["day"])
+    key = ["customer_id", "window_start"]
 
     def recount(rows: DataFrame, batch: Batch) -> None:
         seen.append(rows.withColumn("day", F.to_date("transaction_date")), batch)
-        windows = rows.select("customer_id", burst_window()).select("customer_id", "window.*").distinct()
-        days = seen.partitions_of(windows.select(F.explode(F.array(F.to_date("start"), F.to_date("end"))).alias("day")))
-        nearby = lookup(seen.read(days), rows.select("customer_id").distinct(), ["customer_id"], "left_semi")
-        key = ["customer_id", "window_start"]
-        bursts = transaction_bursts(nearby).join(windows.withColumnRenamed("start", "window_start"), key, "left_semi")
-        alerts = materialize(bursts.withColumn("day", F.to_date("window_start")), "bursts")
+        windows = rows.select("customer_id", burst_window()).withColumn("window_start", F.col("window.start"))
+        spanned_hours = F.explode(F.array(hour_start("window.start"), hour_start("window.end")))
+        hours = windows.select("customer_id", spanned_hours.alias("hour"))
+
+        days = seen.partitions_of(hours.withColumn("day", F.to_date("hour")))
+        stored = seen.read(days).withColumn("hour", hour_start("transaction_date"))
+        bursts = transaction_bursts(lookup(stored, hours.distinct(), hours.columns, "left_semi"))
+        # Other windows reach beyond the hours that were read, so their counts may be incomplete.
+        changed = bursts.join(windows.select(*key).distinct(), key, "left_semi")
+        alerts = materialize(changed.withColumn("day", F.to_date("window_start")), "bursts")
         upsert(warehouse.velocity_alerts, alerts, key, batch)
 
     usable = filled(inserted_rows(changes), *BURST_IDENTITY).select(*BURST_IDENTITY)

@@ -1,8 +1,13 @@
 """The clustered table and the archive."""
 
+from datetime import date, datetime
+
+from tellerline.operators.trends import transaction_trends
 from tellerline.plans.storage import archive_transactions, cluster_transactions, clustered_days, recluster_with
 from tellerline.sources.stored_table import Batch
-from tests.builders import NOW, at, day, table, transaction, transactions, values
+from tests.builders import NOW, at, day, money, table, transaction, transactions, values
+
+ATTRIBUTES = "customer_id string, location_city string, risk_score int"
 
 
 def test_reading_a_day_touches_only_its_month(spark, warehouse):
@@ -29,7 +34,7 @@ def test_reclustering_rewrites_touched_months_in_order_and_only_once(spark, ware
 
 
 def test_overlapping_archive_runs_keep_copies_and_add_only_late_rows(spark, warehouse):
-    customers = table(spark, "customer_id string, location_city string, risk_score int", [("C1", "Lakeside", 12)])
+    customers = table(spark, ATTRIBUTES, [("C1", "Lakeside", 12)])
     rows = [transaction(None, at("01-15"), loaded_at=at("01-15"))] * 2
     rows.append(transaction("T2", at("02-01"), customer_id=None))
 
@@ -41,3 +46,12 @@ def test_overlapping_archive_runs_keep_copies_and_add_only_late_rows(spark, ware
     assert run("01-15", "01-15") == 1
     archived = values(warehouse.archive.read(), "archive_month", "location_city", "risk_score")
     assert archived == [(1, "Lakeside", 12)] * 3 + [(2, None, 0)]
+
+
+def test_trends_cover_six_calendar_years_of_the_archive(spark, warehouse):
+    amounts = (1, 2.01, 9, 10, None)
+    rows = [transaction(when=datetime(2020, 1, 1), amount=amount, customer_id=None) for amount in amounts]
+    raw = transactions(spark, [*rows, transaction(when=datetime(2019, 12, 31))])
+    archive_transactions(warehouse, raw, table(spark, ATTRIBUTES, []), date(2019, 1, 1), day("06-29"), NOW)
+    (trend,) = transaction_trends(warehouse.archive.read(), NOW).collect()
+    assert tuple(trend) == (2020, 1, "Debit", "Grocery", 5, money(22.01), 5.5025, 5.505, 0)

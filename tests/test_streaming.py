@@ -167,7 +167,7 @@ def test_daily_totals_take_late_rows_and_survive_a_crash_between_their_two_write
         deliver([transaction("T1", at("06-01"), 99), transaction("T3", at("05-01"), -6)])
     deliver([])
     deliver([transaction("T3", at("05-01"), -6)], replay=True)
-    totals = warehouse.live_daily_totals.read().drop("customer_id", "summary_month")
+    totals = warehouse.live_daily_totals.read().drop("customer_id", "week")
     assert values(totals, *totals.columns) == [(day("05-01"), 2, 5, 6, -1, 6), (day("06-01"), 1, 0, 7, -7, 7)]
 
 
