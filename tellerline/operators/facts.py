@@ -124,7 +124,7 @@ def transaction_measures(transactions: DataFrame) -> DataFrame:
     return transactions.withColumns(derived).drop("amount")
 
 
-def with_customer_key(facts: DataFrame, versions: DataFrame, risk_profile: DataFrame | None = None) -> DataFrame:
+def with_customer_key(rows: DataFrame, versions: DataFrame, risk_profile: DataFrame | None = None) -> DataFrame:
     """Add the key of the customer's current version, -1 if there is none.
 
     With a `risk_profile`, the same join fetches the customer's `risk_score`, 0 if unprofiled.
@@ -134,39 +134,39 @@ def with_customer_key(facts: DataFrame, versions: DataFrame, risk_profile: DataF
         risk = risk_profile.select("customer_id", F.col("composite_risk_score").alias("risk_score"))
         customers = materialize(customers.join(risk, "customer_id", "full"), "customer-scores")
         defaults["risk_score"] = 0
-    return lookup(facts, customers, ["customer_id"]).fillna(defaults)
+    return lookup(rows, customers, ["customer_id"]).fillna(defaults)
 
 
-def with_dimension_keys(facts: DataFrame, dimensions: Dimensions, scores: Scores | None = None) -> DataFrame:
-    """Add the customer, account, merchant and channel keys, -1 where nothing matches exactly, and any scores."""
-    keyed = with_customer_key(facts, dimensions.customers, scores.risk_profile if scores else None)
+def keyed_facts(accepted: DataFrame, dimensions: Dimensions, scores: Scores | None = None) -> DataFrame:
+    """The transactions with all six dimension keys (-1 where nothing matches exactly), measures and any scores."""
+    keyed = with_customer_key(accepted, dimensions.customers, scores.risk_profile if scores else None)
     if dimensions.accounts is None:
         keyed = keyed.withColumn("account_key", F.lit(None).cast("long"))
     else:
         keyed = lookup(keyed, dimensions.accounts.select("account_id", "account_key"), ["account_id"])
-    # Merchant categories and channels are short fixed lists. Customers and accounts grow, so they get no hint.
+    if scores:
+        keyed = _with_fraud_scores(keyed, scores.anomalies)
+
+    # Customers and accounts grow, so the joins above may shuffle; rows are widened only after them.
+    # Merchant categories and channels are short fixed lists.
     merchants = dimensions.merchants.select("merchant_category", "merchant_key")
     channels = dimensions.channels.select(F.col("channel_name").alias("channel"), "channel_key")
-    keyed = (
-        keyed.join(F.broadcast(merchants), "merchant_category", "left")
+    return (
+        transaction_measures(keyed)
+        .join(F.broadcast(merchants), "merchant_category", "left")
         .join(F.broadcast(channels), "channel", "left")
         .fillna(UNKNOWN_KEY, ["account_key", "merchant_key", "channel_key"])
     )
-    return with_fraud_scores(keyed, scores.anomalies) if scores else keyed
-
-
-def with_fraud_scores(facts: DataFrame, anomalies: DataFrame) -> DataFrame:
-    """Add the `fraud_score` (0 if none) and flag of the very delivery that became each fact."""
-    delivery = ["transaction_id", "customer_id", "transaction_timestamp", "transaction_amount"]
-    verdicts = (
-        anomalies.withColumnsRenamed({"transaction_date": "transaction_timestamp", "amount": "transaction_amount"})
-        .groupBy(*delivery)
-        .agg(
-            F.max("composite_anomaly_score").alias("fraud_score"),
-            F.bool_or(is_suspicious()).alias("is_flagged_transaction"),
-        )
+
+
+def _with_fraud_scores(accepted: DataFrame, anomalies: DataFrame) -> DataFrame:
+    """Add the `fraud_score` (0 if none) and the flag of each very delivery, not just of its id."""
+    delivery = ["transaction_id", "customer_id", "transaction_date", "amount"]
+    verdicts = anomalies.groupBy(*delivery).agg(
+        F.max("composite_anomaly_score").alias("fraud_score"),
+        F.bool_or(is_suspicious()).alias("is_flagged_transaction"),
     )
-    scored = facts.join(materialize(verdicts, "fraud-scores"), delivery, "left")
+    scored = accepted.join(materialize(verdicts, "fraud-scores"), delivery, "left")
     return scored.fillna({"fraud_score": 0, "is_flagged_transaction": False})
 
 
@@ -174,7 +174,7 @@ def transaction_facts(
     accepted: DataFrame, dimensions: Dimensions, as_of: datetime, scores: Scores | None = None
 ) -> DataFrame:
     """Rows for the fact table, which fills in their `transaction_key`. Without `scores`, both scores are null."""
-    facts = with_dimension_keys(transaction_measures(accepted), dimensions, scores)
+    facts = keyed_facts(accepted, dimensions, scores)
     now = timestamp(as_of)
     stamped = facts.withColumns({"merchant_name": F.col("description"), "created_at": now, "updated_at": now})
     return conform(stamped, schemas.TRANSACTION_FACTS, FACT_DEFAULTS, NOT_NULL)

@@ -187,7 +187,8 @@ def risk_migration(monthly_profiles: DataFrame) -> DataFrame:
 def _monthly_behavior(transactions: DataFrame, first_month: date, last_month: date) -> DataFrame:
     """The behaviour features at the start of each month, from one scan.
 
-    Transactions that count for the same months are added up first; only these subtotals are copied to each month.
+    Transactions that count for the same months are added up first. These subtotals are brought together by customer
+    and only then copied to each month, so the copies are never shuffled.
     """
     moment = F.col("transaction_date")
     own_month = F.trunc(moment, "month")
@@ -207,7 +208,8 @@ def _monthly_behavior(transactions: DataFrame, first_month: date, last_month: da
     months = F.sequence("counts_from", "counts_until", F.make_ym_interval(months=F.lit(1)))
     recent_rows = F.when(F.col("score_month") <= F.col("recent_until"), F.col("rows"))
     return (
-        subtotals.withColumn("score_month", F.explode(months))
+        subtotals.repartition("customer_id")
+        .withColumn("score_month", F.explode(months))
         .groupBy("customer_id", "score_month")
         .agg(
             Moments.of_subtotals().stddev.alias("transaction_volatility"),

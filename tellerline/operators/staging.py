@@ -98,28 +98,29 @@ def merge_customer_changes(
     customer is inserted from its latest change. With `one_by_one`, the result is that of merging each load time's
     changes in turn: a new customer is inserted from its first change and updated by the later ones.
     """
-    record = F.struct(*ATTRIBUTES).alias("record")
-    latest = F.max(F.struct("loaded_at", record))["record"]
-    earliest = F.max(F.struct(timestamp(EPOCH) - F.col("loaded_at"), record))["record"]
-    first = earliest if one_by_one else latest
-    per_customer = (
-        filled(inserted_rows(changes), "customer_id")
-        .groupBy("customer_id")
-        .agg(first.alias("first"), latest.alias("latest"))
-    )
+    stored_columns = [name for name in schemas.STAGED_CUSTOMERS.names if name != "customer_id"]
+    updated_columns = [*merged_columns, "processed_at"]
+    known = staged.select("customer_id", F.struct(*stored_columns).alias("old"))
 
-    stored_columns = [*ATTRIBUTES, "processed_at", "data_quality_flag"]
-    first_records = stage_records(per_customer.select("customer_id", "first.*", "latest"), as_of, MERGE_RULES)
-    latest_records = first_records.select("customer_id", F.struct(*stored_columns).alias("new"), "latest.*")
-    incoming = standardize_customers(latest_records, as_of).select(
-        "customer_id", "new", F.struct(*merged_columns, "processed_at").alias("update")
+    # Each changed customer gets the row to insert should it be new, and the values to update either way.
+    deciding = _deciding_changes(changes, one_by_one)
+    inserts = stage_records(deciding.select("customer_id", "first.*", "latest"), as_of, MERGE_RULES)
+    latest = inserts.select("customer_id", F.struct(*stored_columns).alias("new"), "latest.*")
+    incoming = standardize_customers(latest, as_of).select(
+        "customer_id", "new", F.struct(*updated_columns).alias("update")
     )
-    known = staged.select("customer_id", F.struct(*stored_columns).alias("old"))
 
     old, update = F.col("old"), F.col("update")
-    base = F.coalesce(old, F.col("new"))
-    merged = {name: base[name] for name in stored_columns}
-    for name in (*merged_columns, "processed_at"):
-        merged[name] = F.when(update.isNotNull(), update[name]).otherwise(base[name])
+    merged = {name: F.coalesce(old, "new")[name] for name in stored_columns}
+    merged |= {name: F.when(update.isNull(), merged[name]).otherwise(update[name]) for name in updated_columns}
     merged["merge_action"] = first_label({UNTOUCHED: update.isNull(), INSERTED: old.isNull()}, UPDATED)
     return known.join(incoming, "customer_id", "full").withColumns(merged).select("customer_id", *merged)
+
+
+def _deciding_changes(changes: DataFrame, one_by_one: bool) -> DataFrame:
+    """Each customer's `latest` record and the one that is applied `first`. Ties go to the greatest record."""
+    record = F.struct(*ATTRIBUTES).alias("record")
+    latest = F.max(F.struct("loaded_at", record))["record"]
+    earliest = F.max(F.struct(timestamp(EPOCH) - F.col("loaded_at"), record))["record"]
+    customers = filled(inserted_rows(changes), "customer_id").groupBy("customer_id")
+    return customers.agg((earliest if one_by_one else latest).alias("first"), latest.alias("latest"))

@@ -1,4 +1,4 @@
-"""Loading the star schema: dimensions, transaction facts and daily summaries."""
+"""Loading the star schema: dimensions, transaction facts, daily summaries and account balances."""
 
 from collections import Counter
 from collections.abc import Callable
@@ -27,7 +27,7 @@ from tellerline.operators.reshaping import filled, stack
 from tellerline.operators.risk import customer_risk_profile
 from tellerline.operators.skew import lookup
 from tellerline.operators.staging import stage_customers
-from tellerline.operators.summaries import HIGH_RISK_ABOVE, daily_customer_summary
+from tellerline.operators.summaries import HIGH_RISK_ABOVE, account_daily_balances, daily_customer_summary
 from tellerline.sources.scratch import materialize, scratch_scope
 from tellerline.sources.stored_table import StoredTable
 from tellerline.sources.warehouse import Warehouse
@@ -150,6 +150,14 @@ def reprocess_daily_summary(
     return warehouse.daily_summaries.replace_partitions(summaries, [day])
 
 
+def snapshot_account_balances(
+    warehouse: Warehouse, accounts: DataFrame, facts: DataFrame, first: date, last: date
+) -> int:
+    """Replace the stored balances of the days `first` to `last`. Returns the number of rows written."""
+    days = [first + DAY * offset for offset in range((last - first).days + 1)]
+    return warehouse.account_balances.replace_partitions(account_daily_balances(accounts, facts, first, last), days)
+
+
 def catch_up(
     warehouse: Warehouse, sources: MartSources, since: datetime, as_of: datetime, high_risk_above: int = HIGH_RISK_ABOVE
 ) -> list[date]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tellerline.functions.clock import on_days
 from tellerline.operators import reports, trends
-from tellerline.operators.facts import Dimensions, with_dimension_keys
+from tellerline.operators.facts import Dimensions, accepted_transactions, keyed_facts
 from tellerline.operators.fixed_dimensions import date_dimension
 from tellerline.queries.snapshot import SNAPSHOT_TIME, Snapshot
 
@@ -31,7 +31,7 @@ def fiscal_star_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volumes by fiscal period, region, merchant group and channel type, with subtotals."""
     bank = Snapshot(spark, data_dir)
     dimensions = Dimensions.around(bank.customer_versions)
-    facts = with_dimension_keys(bank.facts("merchant_category", "channel"), dimensions)
+    facts = keyed_facts(accepted_transactions(bank.transactions), dimensions)
     return reports.fiscal_rollup(facts, dimensions, date_dimension(spark))
 
 
