@@ -8,6 +8,8 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tellerline import schemas
+from tellerline.operators.live_risk import live_risk_customers
 from tellerline.operators.trends import archive_attributes
 from tellerline.plans import daily, marts
 from tellerline.plans.storage import archive_transactions
@@ -15,8 +17,24 @@ from tellerline.queries.catalog import QUERIES, register_views, run_query
 from tellerline.queries.snapshot import Snapshot
 from tellerline.session import build_session
 from tellerline.sources.csv_files import FEEDS
+from tellerline.sources.scratch import materialize
 from tellerline.sources.warehouse import Warehouse
+from tellerline.streaming import aggregates, changes, scoring
 from tellerline.streaming.landed_files import load_landed_files
+from tellerline.streaming.runner import UNTIL_DRAINED, watch_feed
+
+# Each stream's input schema and job.
+STREAMS = {
+    "customer-changes": (schemas.CUSTOMER_CHANGES, changes.stream_customer_changes),
+    "facts": (schemas.TRANSACTION_CHANGES, changes.stream_transaction_facts),
+    "replica": (schemas.TRANSACTION_CHANGES, changes.stream_transaction_replica),
+    "live-risk": (schemas.RAW_TRANSACTIONS, scoring.stream_live_risk),
+    "fraud-alerts": (schemas.RAW_TRANSACTIONS, scoring.stream_fraud_alerts),
+    "velocity-alerts": (schemas.TRANSACTION_CHANGES, aggregates.stream_velocity_alerts),
+    "daily-totals": (schemas.RAW_TRANSACTIONS, aggregates.stream_daily_totals),
+    "customer-quality": (schemas.CUSTOMER_CHANGES, aggregates.stream_customer_quality),
+    "query-health": (schemas.QUERY_HISTORY, aggregates.stream_query_health),
+}
 
 
 def query(spark: SparkSession, options: Namespace) -> None:
@@ -36,6 +54,19 @@ def load_files(spark: SparkSession, options: Namespace) -> None:
     load_landed_files(Warehouse(spark, options.warehouse), options.feed, options.folder, options.as_of)
 
 
+def stream(spark: SparkSession, options: Namespace) -> None:
+    """Keep a table up to date from the Parquet files that appear in a folder."""
+    warehouse, sources = _open(spark, options)
+    schema, job = STREAMS[options.name]
+    arguments = {"trigger": options.trigger} if options.trigger else {}
+    if job is changes.stream_transaction_facts:
+        arguments["dimensions"] = lambda: marts.current_dimensions(warehouse, sources.accounts)
+    if job is scoring.stream_live_risk:
+        customers = live_risk_customers(sources.staged_customers, sources.credit_scores)
+        arguments["customers"] = materialize(customers, "live-risk-customers")
+    job(watch_feed(spark, options.folder, schema), warehouse=warehouse, **arguments).awaitTermination()
+
+
 def bootstrap(spark: SparkSession, options: Namespace) -> None:
     """Build the star schema over all history."""
     marts.bootstrap_marts(*_open(spark, options), options.as_of).show()
@@ -82,11 +113,12 @@ def _open(spark: SparkSession, options: Namespace) -> tuple[Warehouse, marts.Mar
 
 
 def _parser() -> ArgumentParser:
-    reading, storing, loading = (ArgumentParser(add_help=False) for _ in range(3))
+    reading, storing, loading, timing = (ArgumentParser(add_help=False) for _ in range(4))
     reading.add_argument("--data", required=True, help="folder of input tables")
     reading.add_argument("--output", help="new folder for the whole result as Parquet (default: show the first rows)")
     storing.add_argument("--warehouse", required=True, help="root folder of the stored tables")
     loading.add_argument("--data", help="folder of input tables (default: the warehouse's raw layer)")
+    timing.add_argument("--trigger", help=f"an interval such as '5 minutes', or '{UNTIL_DRAINED}'")
 
     parser = ArgumentParser(prog="tellerline")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -103,6 +135,7 @@ def _parser() -> ArgumentParser:
     command("query", query, [reading], name={"choices": QUERIES, "metavar": "name"})
     command("sql", sql, [reading], statement={})
     command("load-files", load_files, [storing], feed={"choices": FEEDS}, folder={"help": "landing folder"})
+    command("stream", stream, [storing, loading, timing], name={"choices": STREAMS}, folder={"help": "watched folder"})
     command("bootstrap", bootstrap, [storing, loading])
     command("daily", run_day, [storing, loading], day=a_day)
     command("nightly", nightly, [storing, loading])

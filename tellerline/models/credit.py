@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tellerline.functions.clock import DAY, add_months, on_days, years_since
 from tellerline.functions.customers import HIGHEST_SCORE, LOWEST_SCORE
 from tellerline.functions.rules import clamp, relabel
-from tellerline.models.regression import LinearModel, forecast_quality
+from tellerline.models.regression import LinearModel, report_quality
 from tellerline.operators.credit import current_scores, on_scale
 from tellerline.operators.fixed_dimensions import HIGH_RISK_CATEGORIES
 from tellerline.operators.staging import is_valid
@@ -79,8 +79,7 @@ def forecast_missed_payments(
     cases, _ = _cases_from(start, profiles, scores, events, transactions)
     forecasts = cases.select("customer_id", "missed_payment", model.probability().alias("miss_probability"))
     forecasts = materialize(forecasts, "forecasts")
-    quality = forecast_quality(forecasts, "miss_probability", "missed_payment")
-    warehouse.model_quality(MISSED_PAYMENT_MODEL).replace(quality)
+    report_quality(warehouse.model_quality(MISSED_PAYMENT_MODEL), forecasts, "miss_probability", "missed_payment")
     return forecasts
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tellerline.functions.clock import during, timestamp
 from tellerline.functions.rules import any_of, clamp
 from tellerline.models.context import log_size, with_customer_context
-from tellerline.models.regression import LinearModel, forecast_quality
+from tellerline.models.regression import LinearModel, report_quality
 from tellerline.operators.fixed_dimensions import HIGH_RISK_CATEGORIES, MAIN_CHANNELS
 from tellerline.sources.scratch import materialize
 from tellerline.sources.warehouse import Warehouse
@@ -64,6 +64,6 @@ def train_and_score(
     saved = warehouse.model(MODEL_NAME)
     LinearModel.fit(rows.where("is_example"), list(features), "is_fraud", PENALTY, PRIOR_FRAUD_SHARE).save(saved)
     scored = rows.where("is_scored").withColumn("fraud_probability", LinearModel.load(saved).probability())
-    quality = forecast_quality(scored.where(~F.col("is_example")), "fraud_probability", "is_fraud")
-    warehouse.model_quality(MODEL_NAME).replace(quality)
+    later_cases = scored.where(~F.col("is_example"))
+    report_quality(warehouse.model_quality(MODEL_NAME), later_cases, "fraud_probability", "is_fraud")
     return scored.select(*shown, "fraud_probability")

@@ -1,5 +1,6 @@
 """Linear and logistic models that are fitted with MLlib and applied as plain column expressions."""
 
+import logging
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tellerline.sources.stored_table import StoredTable
 
+log = logging.getLogger(__name__)
+
 INTERCEPT = "(intercept)"
 # Sums over partitions differ in their last bits from run to run. Rounding the weights removes that.
 WEIGHT_DIGITS = 6
@@ -83,3 +86,9 @@ def forecast_quality(cases: DataFrame, probability: str, outcome: str) -> DataFr
             "area_under_roc"
         ),
     )
+
+
+def report_quality(table: StoredTable, cases: DataFrame, probability: str, outcome: str) -> None:
+    """Store and log the `forecast_quality` of held-out cases."""
+    table.replace(forecast_quality(cases, probability, outcome))
+    log.info("Quality of %s on held-out cases: %s", probability, table.read().first().asDict())

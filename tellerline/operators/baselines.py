@@ -31,10 +31,11 @@ def scoring_baselines(history: DataFrame, keys: Sequence[str], busy: bool, *extr
     """
     typical_hour = F.mode(F.hour("transaction_date"), deterministic=True).alias("typical_hour")
     measures = [*_count_mean_and_deviation(), typical_hour, *extra]
-    groups = history.groupBy(*keys)
     if busy:
         percentiles = exact_percentile(history, keys, "amount", 95, "pct_95_amount")
-        return _established(groups.agg(*measures).join(percentiles, list(keys), "left"))
+        return _established(history.groupBy(*keys).agg(*measures).join(percentiles, list(keys), "left"))
+    # An ordinary customer's few amounts must all meet anyway, and as rows they travel cheaper than as partial lists.
+    groups = history.repartition("customer_id").groupBy(*keys)
     gathered = _established(groups.agg(*measures, F.sort_array(F.collect_list("amount")).alias("amounts")))
     return gathered.withColumn("pct_95_amount", percentile_of_sorted(F.col("amounts"), 95)).drop("amounts")
 

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerline.functions.clock import DAY, timestamp
-from tellerline.operators.facts import Dimensions
 from tellerline.operators.quality import FAIL, reconcile_transactions, validate_marts
 from tellerline.operators.summaries import HIGH_RISK_ABOVE
 from tellerline.plans import marts
@@ -65,7 +64,7 @@ class DailyLoad:
     def load_facts(self) -> Outcome:
         """Append the day's scored facts, and report how many the day has in all."""
         warehouse, sources, day = self.warehouse, self.sources, self.day
-        dimensions = Dimensions.around(warehouse.customer_dimension.read(), sources.accounts)
+        dimensions = marts.current_dimensions(warehouse, sources.accounts)
         marts.load_transaction_facts(warehouse, sources.transactions, dimensions, self.as_of, day, day, sources.scores)
         return Outcome(self._facts().count())
 

@@ -66,10 +66,9 @@ def populate_dimensions(warehouse: Warehouse, as_of: datetime) -> None:
     warehouse.channels.replace(fixed_dimensions.channel_dimension(spark).withColumns(created))
 
 
-def stored_dimensions(warehouse: Warehouse, accounts: DataFrame | None = None) -> Dimensions:
-    """The dimensions as they stand now."""
-    customers = warehouse.customer_dimension.read()
-    return Dimensions(customers, accounts, warehouse.merchants.read(), warehouse.channels.read())
+def current_dimensions(warehouse: Warehouse, accounts: DataFrame | None = None) -> Dimensions:
+    """The dimensions with the customer versions as they are stored now."""
+    return Dimensions.around(warehouse.customer_dimension.read(), accounts)
 
 
 def import_customer_versions(warehouse: Warehouse, versions: DataFrame) -> int:
@@ -166,7 +165,7 @@ def catch_up(
     The nightly load takes only yesterday, so without this a late transaction would never reach the marts.
     """
     arrived = F.col("loaded_at") >= timestamp(since)
-    dimensions = Dimensions.around(warehouse.customer_dimension.read(), sources.accounts)
+    dimensions = current_dimensions(warehouse, sources.accounts)
     late, yesterday = sources.transactions.where(arrived), as_of.date() - DAY
     load_transaction_facts(warehouse, late, dimensions, as_of, end=yesterday, scores=sources.scores)
 
@@ -183,7 +182,7 @@ def bootstrap_marts(
     """Build the whole star schema over all history, and report what its main tables hold."""
     populate_dimensions(warehouse, as_of)
     merge_customer_dimension(warehouse, sources.staged_customers, sources.credit_scores, as_of)
-    dimensions = stored_dimensions(warehouse, sources.accounts)
+    dimensions = current_dimensions(warehouse, sources.accounts)
     load_transaction_facts(warehouse, sources.transactions, dimensions, as_of, scores=sources.scores)
     facts = warehouse.facts.read()
     warehouse.daily_summaries.replace(daily_customer_summary(facts, as_of, high_risk_above))

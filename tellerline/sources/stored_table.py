@@ -137,7 +137,7 @@ class StoredTable:
             rows = rows.withColumn(self.key, F.coalesce(self.key, unused))
         name, written = f"write=w{uuid4().hex}", Observation()
         measured = rows.observe(written, F.count("*").alias("rows"), F.max(self.key or F.lit(0)).alias(HIGHEST_KEY))
-        measured.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{name}")
+        measured.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{name}", compression="zstd")
 
         count = written.get["rows"]
         added = self._folder().find(name + "/*=*" * len(self.partition_by)) if count else []

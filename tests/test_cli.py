@@ -1,9 +1,10 @@
 import pytest
 
+from tellerline import schemas
 from tellerline.cli import main
 from tellerline.queries.catalog import QUERIES
 from tests.awkward_bank import write_tables
-from tests.builders import NOW, at, customer, transaction, values
+from tests.builders import NOW, at, customer, table, transaction, values
 
 CLOCK = ["--as-of", NOW.isoformat()]
 
@@ -41,6 +42,14 @@ def test_jobs_maintain_the_given_warehouse(warehouse, inputs, capsys):
     assert values(warehouse.facts.read(), "transaction_id") == ["T1", "T2"]
 
 
+@pytest.mark.parametrize("name, target", [("facts", "facts"), ("live-risk", "live_risk")])
+def test_a_stream_drains_its_folder(spark, warehouse, inputs, tmp_path, name, target):
+    feed = str(tmp_path / "feed")
+    table(spark, schemas.TRANSACTION_CHANGES, [transaction()]).write.parquet(feed)
+    main(["stream", name, feed, *inputs, *CLOCK, "--warehouse", warehouse.root, "--trigger", "until drained"])
+    assert values(getattr(warehouse, target).read(), "customer_id") == ["C1"]
+
+
 def test_landed_files_reach_the_marts(warehouse, tmp_path_factory):
     # The records are made up for this test.
     records = {
