@@ -16,8 +16,8 @@ from tellerline.operators.fixed_dimensions import channel_dimension, merchant_di
 from tellerline.operators.fraud import is_suspicious
 from tellerline.operators.reshaping import filled
 from tellerline.operators.risk import LARGE_AMOUNT
-from tellerline.operators.skew import least_row, lookup, salted_lookup
-from tellerline.sources.scratch import materialize
+from tellerline.operators.skew import broadcast_if_few, least_row, lookup, salted_lookup
+from tellerline.sources.scratch import materialize, materialize_counted
 
 # The raw columns that a fact cannot do without, and the reason given when one is null.
 REQUIRED = {
@@ -134,7 +134,7 @@ def with_customer_key(rows: DataFrame, versions: DataFrame, risk_profile: DataFr
         risk = risk_profile.select("customer_id", F.col("composite_risk_score").alias("risk_score"))
         customers = materialize(customers.join(risk, "customer_id", "full"), "customer-scores")
         defaults["risk_score"] = 0
-    return lookup(rows, customers, ["customer_id"]).fillna(defaults)
+    return lookup(rows, broadcast_if_few(customers), ["customer_id"]).fillna(defaults)
 
 
 def keyed_facts(accepted: DataFrame, dimensions: Dimensions, scores: Scores | None = None) -> DataFrame:
@@ -143,7 +143,7 @@ def keyed_facts(accepted: DataFrame, dimensions: Dimensions, scores: Scores | No
     if dimensions.accounts is None:
         keyed = keyed.withColumn("account_key", F.lit(None).cast("long"))
     else:
-        keyed = lookup(keyed, dimensions.accounts.select("account_id", "account_key"), ["account_id"])
+        keyed = lookup(keyed, broadcast_if_few(dimensions.accounts.select("account_id", "account_key")), ["account_id"])
     if scores:
         keyed = _with_fraud_scores(keyed, scores.anomalies)
 
@@ -166,7 +166,7 @@ def _with_fraud_scores(accepted: DataFrame, anomalies: DataFrame) -> DataFrame:
         F.max("composite_anomaly_score").alias("fraud_score"),
         F.bool_or(is_suspicious()).alias("is_flagged_transaction"),
     )
-    scored = accepted.join(materialize(verdicts, "fraud-scores"), delivery, "left")
+    scored = accepted.join(broadcast_if_few(*materialize_counted(verdicts, "fraud-scores")), delivery, "left")
     return scored.fillna({"fraud_score": 0, "is_flagged_transaction": False})
 
 

@@ -11,21 +11,21 @@ from tellerline.sources.scratch import materialize, materialize_counted
 # The most rows of one key that a single task sorts or gathers in an array.
 BUSY_ABOVE = 50_000
 # A narrow table of up to this many rows is sent to every executor. A longer one is joined through a shuffle.
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_ROWS = 500_000
 
 
-def broadcast_if_few(table: DataFrame, row_count: int) -> DataFrame:
-    """Mark a table of keys and a few numbers for broadcast, provided that its counted rows allow it."""
+def broadcast_if_few(table: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Mark a table of keys and a few short values for broadcast if it has few rows. Counts them unless told."""
+    row_count = table.count() if row_count is None else row_count
     return F.broadcast(table) if row_count <= MAX_BROADCAST_ROWS else table
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to `table` on `keys` so that adaptive execution can split a hot key. Null matches null.
 
-    Spark broadcasts `table` if it measures it to be small. Otherwise it splits a skewed partition only if both
-    sides come straight from a shuffle and nothing later relies on the join's partitioning, which rules out a
-    plain join to an aggregate over the same key. Null-safe equality has shuffle keys of its own, so it always
-    qualifies.
+    Unless `table` is broadcast, Spark splits a skewed partition only if both sides come straight from a shuffle and
+    nothing later relies on the join's partitioning. That rules out a plain join to an aggregate over the same key.
+    Null-safe equality has shuffle keys of its own, so it qualifies.
     """
     renamed = {key: f"_matched_{key}" for key in keys}
     matches = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())

@@ -16,7 +16,7 @@ _FIELD_TYPES = {
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'
 
 
-def _parsed(feed: str) -> str:
+def parsed_records(feed: str) -> str:
     """The feed's landed records with their typed fields and their `reject_reason`."""
     types = {field.name: _FIELD_TYPES[field.dataType.simpleString()] for field in FEEDS[feed]}
     record = f"^{','.join([_FIELD] * len(types))}$"
@@ -41,13 +41,8 @@ def _parsed(feed: str) -> str:
     """
 
 
-def accepted_records(feed: str) -> str:
-    """The typed fields and the `file_name` of the feed's readable records."""
-    return f"SELECT {', '.join(FEEDS[feed].names)}, file_name FROM ({_parsed(feed)}) WHERE reject_reason IS NULL"
-
-
 _RECORDS = " UNION ALL ".join(
-    f"SELECT file_name, line_number, feed, reject_reason, line_text FROM ({_parsed(feed)})" for feed in FEEDS
+    f"SELECT file_name, line_number, feed, reject_reason, line_text FROM ({parsed_records(feed)})" for feed in FEEDS
 )
 
 LANDED_FILE_REPORT = f"""

@@ -70,7 +70,8 @@ class StoredTable:
             raise FileNotFoundError(f"No table has been written at {self.path}")
         folders = listing.folders if partitions is None else self._folders_of(partitions, listing)
         if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+            return self.spark.range(0).select(*nulls).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*schema.names)
 
@@ -118,10 +119,11 @@ class StoredTable:
         """The highest `key` ever stored, 0 if none."""
         return self.notes().get(HIGHEST_KEY, 0)
 
-    def unused_folders(self) -> list[str]:
-        """Paths of replaced or unfinished writes, for a retention job to remove while the table is idle."""
-        in_use = {folder.split("/")[0] for folder in self._listing().folders}
-        return [f"{self.path}/{name}" for name in self._folder().find("write=*") if name not in in_use]
+    def unused_paths(self) -> list[str]:
+        """Replaced or unfinished writes and old lists, for a retention job to remove while the table is idle."""
+        folder, in_use = self._folder(), {name.split("/")[0] for name in self._listing().folders}
+        unused = [name for name in folder.find("write=*") if name not in in_use] + folder.find("_current/*.json")[:-1]
+        return [f"{self.path}/{name}" for name in unused]
 
     def _write(
         self, rows: DataFrame, before: _Listing, kept: list[str], batch: Batch | None, notes: Mapping | None = None

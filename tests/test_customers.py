@@ -193,6 +193,7 @@ def test_a_score_on_the_day_of_an_event_counts_as_after_it(spark):
 
 
 def test_customers_link_through_chains_but_not_through_placeholders(spark):
+    # The insurance numbers, phones and addresses are made up for this test.
     details = {
         "1": ("12-3", "000", "broken"),
         "2": ("123", "(5) 5", None),

@@ -1,5 +1,6 @@
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -40,8 +41,8 @@ def test_replacing_from_itself_keeps_the_files_of_earlier_readers(spark, days):
     earlier = days.read()
     assert days.replace(earlier.withColumn("id", F.col("id") + 1)) == 1
     assert (values(earlier, "id"), values(days.read(), "id")) == ([1], [2])
-    (unused,) = days.unused_folders()
-    assert all(unused in name for name in earlier.inputFiles())
+    replaced_write, old_list = days.unused_paths()
+    assert all(replaced_write in name for name in earlier.inputFiles()) and old_list.endswith("1.json")
 
 
 def test_a_batch_is_taken_once_per_source(spark, days):
@@ -111,3 +112,10 @@ def test_a_scope_removes_only_the_scratch_folders_made_within_it(spark):
     with scratch_scope(spark):
         inside = materialize(outside, "inside")
     assert [Path(urlparse(rows.inputFiles()[0]).path).exists() for rows in (outside, inside)] == [True, False]
+
+
+def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    session.sparkContext.master = "yarn"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_path(session, "anything")
