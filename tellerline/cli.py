@@ -109,7 +109,7 @@ def _open(spark: SparkSession, options: Namespace) -> tuple[Warehouse, marts.Mar
     warehouse = Warehouse(spark, options.warehouse)
     if options.data:
         return warehouse, Snapshot(spark, options.data, options.as_of).mart_sources
-    return warehouse, marts.MartSources.from_raw_layer(warehouse, options.as_of)
+    return warehouse, marts.MartSources.from_warehouse(warehouse, options.as_of)
 
 
 def _parser() -> ArgumentParser:
@@ -117,7 +117,7 @@ def _parser() -> ArgumentParser:
     reading.add_argument("--data", required=True, help="folder of input tables")
     reading.add_argument("--output", help="new folder for the whole result as Parquet (default: show the first rows)")
     storing.add_argument("--warehouse", required=True, help="root folder of the stored tables")
-    loading.add_argument("--data", help="folder of input tables (default: the warehouse's raw layer)")
+    loading.add_argument("--data", help="folder of input tables (default: the warehouse's own)")
     timing.add_argument("--trigger", help=f"an interval such as '5 minutes', or '{UNTIL_DRAINED}'")
 
     parser = ArgumentParser(prog="tellerline")

@@ -43,9 +43,11 @@ class MartSources:
     accounts: DataFrame | None = None
 
     @classmethod
-    def from_raw_layer(cls, warehouse: Warehouse, as_of: datetime) -> "MartSources":
-        """What the file loads have brought into the warehouse."""
-        staged = stage_customers(warehouse.raw_customers.read(), as_of)
+    def from_warehouse(cls, warehouse: Warehouse, as_of: datetime) -> "MartSources":
+        """What the file loads have brought in. Customers in the staging table, which takes changes, come from it."""
+        maintained = warehouse.staged_customers.read().drop("merge_action")
+        loaded = stage_customers(warehouse.raw_customers.read(), as_of)
+        staged = maintained.unionByName(loaded.join(maintained, "customer_id", "left_anti"))
         return cls(warehouse.raw_transactions.read(), staged, warehouse.raw_scores.read())
 
     def risk_profile(self, as_of: datetime) -> DataFrame:

@@ -9,7 +9,7 @@ from tellerline import schemas
 from tellerline.functions.clock import add_months, on_days, timestamp
 from tellerline.operators.skew import lookup
 from tellerline.operators.trends import archive_rows
-from tellerline.sources.scratch import materialize
+from tellerline.sources.scratch import materialize, scratch_scope
 from tellerline.sources.stored_table import Batch
 from tellerline.sources.warehouse import Warehouse
 
@@ -52,10 +52,10 @@ def archive_transactions(
     so identical copies are archived together and a row that arrives late is picked up by the next run over its day.
     """
     archive, in_range = warehouse.archive, on_days("transaction_date", start, end)
-    due = raw.where(in_range)
-    if not archive.is_empty():
-        month = F.make_date("archive_year", "archive_month", F.lit(1))
-        delivery = schemas.RAW_TRANSACTIONS.names
-        archived = archive.read().where(month.between(start.replace(day=1), end) & in_range).select(*delivery)
-        due = lookup(due, materialize(archived.distinct(), "already-archived"), delivery, "left_anti")
-    return archive.append(archive_rows(due, customers, as_of))
+    in_months = F.make_date("archive_year", "archive_month", F.lit(1)).between(start.replace(day=1), end)
+    due, delivery = raw.where(in_range), schemas.RAW_TRANSACTIONS.names
+    with scratch_scope(warehouse.spark):
+        if not archive.is_empty():
+            archived = archive.read().where(in_months & in_range).select(*delivery).distinct()
+            due = lookup(due, materialize(archived, "already-archived"), delivery, "left_anti")
+        return archive.append(archive_rows(due, customers, as_of))

@@ -174,11 +174,13 @@ def test_history_starts_a_version_only_when_the_state_changes(spark):
 
 def test_an_older_version_applies_again_once_an_overlapping_one_ends(spark):
     stored = [version(1, "C1", day("02-01"), None), *(version(key, "C1", day("03-01"), day("04-01")) for key in (2, 3))]
-    days = [("C1", day(text), 1) for text in ("01-31", "02-01", "03-31", "04-01")]
+    stored.append(version(4, "C1", day("02-01"), day("02-02")))
+    days = [("C1", day(text), 1) for text in ("01-31", "02-01", "02-02", "03-31", "04-01")]
     facts = table(spark, "customer_id string, transaction_date date, customer_key long", days)
     dated = with_version_of_the_day(facts, versions(spark, stored), ["credit_score"])
     assert [row[1:] for row in values(dated, "transaction_date", "customer_key", "differs_from_current")] == [
         (-1, True),
+        (4, True),
         (1, False),
         (3, True),
         (1, False),

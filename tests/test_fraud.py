@@ -83,6 +83,12 @@ def test_alerts_cover_the_last_hour_once_with_nested_details(spark):
     assert tuple(alert["alert_details"]) == (10, 3, ["VELOCITY_ALERT"], at("06-30 14:00"), "Corner Shop")
 
 
+def test_the_last_hours_velocity_reaches_a_full_day_further_back(spark):
+    rows = [transaction("before", at("06-29 14:00"), 10)] * 19 + [transaction("now", at("06-30 14:00"), 10)]
+    anomalies = fraud.last_hour_anomalies(transactions(spark, rows), NOW)
+    assert values(anomalies, "transaction_id", "composite_anomaly_score") == [("now", 2)]
+
+
 def test_a_case_ends_after_more_than_an_hour_of_calm(spark):
     times = ["02:10", "02:10", "03:10", "04:10:00.000001"]
     rows = transactions(spark, quiet_history() + [transaction(when=at(f"06-24 {text}"), amount=10) for text in times])

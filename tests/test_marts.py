@@ -11,6 +11,7 @@ from tellerline.operators.fixed_dimensions import date_dimension, time_of_day_di
 from tellerline.operators.summaries import account_daily_balances, daily_customer_summary, late_arrivals
 from tellerline.plans import marts
 from tellerline.plans.daily import run_daily_etl, run_nightly_chain
+from tellerline.plans.staging import merge_into_staging
 from tellerline.sources.warehouse import Warehouse
 from tests.builders import (
     NOW,
@@ -185,6 +186,13 @@ def test_catching_up_redoes_only_the_past_days_that_got_late_rows(spark, warehou
     assert summaries == [(day("05-05"), 2, NOW), (day("06-28"), 1, at("06-29 02:00"))]
 
 
+def test_captured_changes_reach_the_marts_sources(spark, warehouse):
+    warehouse.raw_customers.append(table(spark, warehouse.raw_customers.schema, [customer("C1"), customer("C2")]))
+    merge_into_staging(warehouse, table(spark, schemas.CUSTOMER_CHANGES, [customer("C2", last_name="Reed")]), NOW)
+    known = marts.MartSources.from_warehouse(warehouse, NOW).staged_customers
+    assert values(known, "customer_id", "last_name") == [("C1", "QUILL"), ("C2", "REED")]
+
+
 def test_a_failed_step_is_reported_and_later_steps_still_run(warehouse, sources):
     broken = replace(sources, staged_customers=sources.staged_customers.drop("province"))
     report = {row.step_name: row for row in run_daily_etl(warehouse, broken, day("06-29"), NOW).collect()}

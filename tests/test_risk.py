@@ -51,6 +51,18 @@ def test_live_score(spark):
     assert values(penalizing_idleness, "risk_score") == [15, 60]
 
 
+def test_frequency_is_a_reason_before_it_earns_points(spark):
+    counts = (15, 16, 20, 21)
+    rows = transactions(spark, [transaction(customer_id=str(count)) for count in counts for _ in range(count)])
+    live = customer_risk_live(staged(spark, [customer(str(count)) for count in counts]), scores(spark), rows, NOW)
+    assert values(live, "customer_id", "risk_score", "risk_factors") == [
+        ("15", 0, []),
+        ("16", 0, ["HIGH_FREQUENCY"]),
+        ("20", 0, ["HIGH_FREQUENCY"]),
+        ("21", 10, ["HIGH_FREQUENCY"]),
+    ]
+
+
 def test_monthly_profiles_see_only_what_was_known_at_each_months_start(spark):
     people = staged(spark, [customer(customer_since=day("02-01"))])
     history = scores(spark, [score("C1", 800, day("03-01")), score("C1", 500, day("03-02"))])

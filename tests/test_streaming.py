@@ -124,7 +124,7 @@ def test_live_risk_follows_the_clock_and_ages_activity_out(spark, warehouse, fee
     clock = latest_arrival(not_after=stopped_at(NOW))
     deliver = feed(schemas.RAW_TRANSACTIONS, scoring.stream_live_risk, customers=people, clock=clock)
     old = [transaction(when=at("06-27"), amount=6000, loaded_at=at("06-27 01:00"))] * 2
-    postdated = [transaction(when=at("06-30 09:00"), customer_id="C2", loaded_at=at("06-27"))]
+    postdated = [transaction(when=at("06-29 15:00"), customer_id="C2", loaded_at=at("06-27"))]
     deliver(old + postdated)
     first_scores = values(warehouse.live_risk.read(), "risk_score", "scored_at")
     assert first_scores == [(15, at("06-27 01:00")), (40, at("06-27 01:00"))]
@@ -156,6 +156,12 @@ def test_alerts_are_rescored_by_late_rows_and_age_out(spark, warehouse, feed):
     assert scoring.refresh_fraud_alerts(warehouse, at("06-30 15:14")) == 0
 
 
+def test_refreshed_alerts_use_the_first_day_of_the_baseline(spark, warehouse):
+    rows = [transaction("oldest", at("04-01 00:00"))] * 4 + [transaction("night", at("06-30 03:00"))]
+    cluster_transactions(warehouse, transactions(spark, rows), NOW)
+    assert scoring.refresh_fraud_alerts(warehouse, at("06-30 03:30")) == 1
+
+
 def test_daily_totals_take_late_rows_and_survive_a_crash_between_their_two_writes(warehouse, feed, monkeypatch):
     def crash(*arguments):
         raise OSError("lost before the ids were stored")
@@ -176,9 +182,10 @@ def test_velocity_windows_span_batches_and_midnight(warehouse, feed):
     first = [transaction("T2", at("06-30 00:10")), transaction("T3", at("06-30 00:15"))]
     deliver(first * 2)
     assert warehouse.velocity_alerts.is_empty()
-    deliver([*first, transaction("T1", at("06-29 23:45"))], replay=True)
-    alerts = values(warehouse.velocity_alerts.read(), "window_start", "transaction_count", "velocity_score")
-    assert alerts == [(at("06-29 23:30"), 3, 2), (at("06-29 23:45"), 3, 2)]
+    for rows in ([transaction("T1", at("06-29 23:45"))], first):
+        deliver(rows, replay=True)
+        alerts = values(warehouse.velocity_alerts.read(), "window_start", "transaction_count", "velocity_score")
+        assert alerts == [(at("06-29 23:30"), 3, 2), (at("06-29 23:45"), 3, 2)]
 
 
 def test_held_up_customer_records_correct_their_own_hour(warehouse, feed):
