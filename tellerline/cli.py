@@ -94,6 +94,7 @@ def archive(spark: SparkSession, options: Namespace) -> None:
     """Migrate a range of days into the archive."""
     warehouse, sources = _open(spark, options)
     customers = archive_attributes(sources.staged_customers, sources.risk_profile(options.as_of))
+    customers = materialize(customers, "archive-attributes")
     rows = archive_transactions(warehouse, sources.transactions, customers, options.start, options.end, options.as_of)
     print("Rows migrated:", rows)
 

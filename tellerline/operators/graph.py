@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerline.operators.reshaping import stack
-from tellerline.operators.skew import lookup
+from tellerline.operators.skew import broadcast_if_few, lookup, salted_lookup
 from tellerline.sources.scratch import materialize, materialize_counted
 
 
@@ -16,15 +16,18 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     """A `component` label for every node that has a neighbour; connected nodes get the same one.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
-    Every node merges into whichever of itself and its neighbours has the lowest hash, and the hash changes with
-    each step. A constant share of the nodes disappears each time, so even a long chain takes few steps.
+    Each member is tied to its group's least one. Then every node merges into whichever of itself and its neighbours has
+    the lowest hash, which changes with each step. A constant share of the nodes disappears each time, so even a long
+    chain takes few steps.
     """
-    anchors = memberships.groupBy("group").agg(F.min("node").alias("other"))
-    edges, remaining = _distinct_edges(lookup(memberships, anchors, ["group"], "inner"))
+    anchors = memberships.groupBy("group").agg(F.min("node").alias("other"), F.count("*").alias("members"))
+    anchored = salted_lookup(memberships, anchors.where(F.col("members") > 1), ["group"], size="members")
+    edges, remaining = _distinct_edges(anchored)
     merges = []
     while remaining:
         merges.append(_lowest_neighbours(edges, seed=len(merges)))
-        edges, remaining = _distinct_edges(_with_ends_merged(edges, merges[-1]))
+        # There are at most two nodes per edge.
+        edges, remaining = _distinct_edges(_with_ends_merged(edges, broadcast_if_few(merges[-1], 2 * remaining)))
 
     labels = merges.pop() if merges else edges.withColumnRenamed("other", "component")
     for merge in reversed(merges):
