@@ -173,7 +173,9 @@ def catch_up(
 
     touched = warehouse.facts.read().where(arrived).select("transaction_date").distinct()
     days = sorted(day for (day,) in touched.collect())
-    facts = warehouse.facts.read({day.replace(day=1) for day in days}).where(F.col("transaction_date").isin(days))
+    # As text, because PySpark cannot make a literal of a stray date before the year 1000.
+    on_those_days = F.col("transaction_date").isin([F.lit(str(day)).cast("date") for day in days])
+    facts = warehouse.facts.read({day.replace(day=1) for day in days}).where(on_those_days)
     warehouse.daily_summaries.replace_partitions(daily_customer_summary(facts, as_of, high_risk_above), days)
     return days
 

@@ -1,7 +1,7 @@
 """Fixed dimensions, fact loads, summaries and the jobs that combine them, on cases worked out by hand."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -186,6 +186,12 @@ def test_catching_up_redoes_only_the_past_days_that_got_late_rows(spark, warehou
     assert summaries == [(day("05-05"), 2, NOW), (day("06-28"), 1, at("06-29 02:00"))]
 
 
+def test_catching_up_takes_a_stray_ancient_date(spark, warehouse, sources):
+    stray = replace(sources, transactions=transactions(spark, [transaction(when=datetime(25, 6, 29))]))
+    assert marts.catch_up(warehouse, stray, NOW, NOW) == [date(25, 6, 29)]
+    assert values(warehouse.daily_summaries.read(), "summary_date") == [date(25, 6, 29)]
+
+
 def test_captured_changes_reach_the_marts_sources(spark, warehouse):
     warehouse.raw_customers.append(table(spark, warehouse.raw_customers.schema, [customer("C1"), customer("C2")]))
     merge_into_staging(warehouse, table(spark, schemas.CUSTOMER_CHANGES, [customer("C2", last_name="Reed")]), NOW)
