@@ -171,10 +171,10 @@ def catch_up(
     late, yesterday = sources.transactions.where(arrived), as_of.date() - DAY
     load_transaction_facts(warehouse, late, dimensions, as_of, end=yesterday, scores=sources.scores)
 
-    touched = warehouse.facts.read().where(arrived).select("transaction_date").distinct()
-    days = sorted(day for (day,) in touched.collect())
-    # As text, because PySpark cannot make a literal of a stray date before the year 1000.
-    on_those_days = F.col("transaction_date").isin([F.lit(str(day)).cast("date") for day in days])
+    touched = warehouse.facts.read().where(arrived).select("transaction_date", "date_key").distinct().collect()
+    days = sorted(day for day, _ in touched)
+    # Matched by key, because Spark's date literals are unreliable for stray dates centuries back.
+    on_those_days = F.col("date_key").isin([key for _, key in touched])
     facts = warehouse.facts.read({day.replace(day=1) for day in days}).where(on_those_days)
     warehouse.daily_summaries.replace_partitions(daily_customer_summary(facts, as_of, high_risk_above), days)
     return days

@@ -1,11 +1,12 @@
 """Fixed dimensions, fact loads, summaries and the jobs that combine them, on cases worked out by hand."""
 
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date
 
 import pytest
 
 from tellerline import schemas
+from tellerline.functions.clock import midnight
 from tellerline.operators.facts import Dimensions, accepted_transactions, transaction_facts, transaction_measures
 from tellerline.operators.fixed_dimensions import date_dimension, time_of_day_dimension
 from tellerline.operators.summaries import account_daily_balances, daily_customer_summary, late_arrivals
@@ -186,10 +187,11 @@ def test_catching_up_redoes_only_the_past_days_that_got_late_rows(spark, warehou
     assert summaries == [(day("05-05"), 2, NOW), (day("06-28"), 1, at("06-29 02:00"))]
 
 
-def test_catching_up_takes_a_stray_ancient_date(spark, warehouse, sources):
-    stray = replace(sources, transactions=transactions(spark, [transaction(when=datetime(25, 6, 29))]))
-    assert marts.catch_up(warehouse, stray, NOW, NOW) == [date(25, 6, 29)]
-    assert values(warehouse.daily_summaries.read(), "summary_date") == [date(25, 6, 29)]
+def test_catching_up_takes_stray_ancient_dates(spark, warehouse, sources):
+    days = [date(25, 6, 29), date(1582, 10, 10)]
+    stray = replace(sources, transactions=transactions(spark, [transaction(str(d), midnight(d)) for d in days]))
+    assert marts.catch_up(warehouse, stray, NOW, NOW) == days
+    assert values(warehouse.daily_summaries.read(), "summary_date") == days
 
 
 def test_captured_changes_reach_the_marts_sources(spark, warehouse):
