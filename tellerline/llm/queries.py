@@ -1,12 +1,28 @@
 """Ready-made reports: each applies one operator to a whole table of a folder and sums its output up in digests."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tellerline.llm.bpe import decode_documents, encode_documents
+from tellerline.llm.identifiers import IDENTIFIERS
 from tellerline.llm.language_model import score_documents
+from tellerline.llm.packing import cut_into_pieces, pack_pieces
+from tellerline.llm.permutation_index import build_index
+from tellerline.llm.quality import judge_quality, learn_quality_rules
+from tellerline.llm.sanitisation import sanitise
+from tellerline.llm.simhash import SimHashSettings, near_duplicate_classes
 from tellerline.llm.substring_dedup import remove_repeated_passages
 from tellerline.llm.suffix_dedup import remove_repeated_bytes
+from tellerline.llm.token_files import read_token_files, write_token_files
+from tellerline.llm.tokens import ID_TYPE, tokenizer_file
 from tellerline.llm.words import WHITE_SPACE
+from tellerline.sources.scratch import scratch_path
+
+BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
+END_ID = 2
+SEQUENCE_LENGTH = 1024
+PASSAGE_WORDS = 13
+NEAR_DUPLICATES = SimHashSettings(shingle_words=3, max_distance=2)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,13 +30,34 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product, for every embedding whose id is divisible by 20."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return build_index(embeddings).search(embeddings.where(F.col("vec_id") % 20 == 0), neighbours=20)
+
+
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 13-word windows that an earlier document has."""
-    shortened = remove_repeated_passages(read_table(spark, folder, "documents"), window=13)
+    shortened = remove_repeated_passages(read_table(spark, folder, "documents"), PASSAGE_WORDS)
     kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), WHITE_SPACE, " "))
     return shortened.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1024 tokens."""
+    docs = read_table(spark, folder, "documents")
+    pieces = cut_into_pieces(docs, tokenizer_file(BYTE_TOKENIZER), END_ID, SEQUENCE_LENGTH)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), SEQUENCE_LENGTH)
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents pass the base rules and the rules learned from the labels, and which learned rule objects."""
+    docs = read_table(spark, folder, "documents")
+    judged = judge_quality(docs, learn_quality_rules(docs, read_table(spark, folder, "labels")))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+
+
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is under a trigram model learned from nine tenths of the corpus."""
     training = F.crc32(F.col("doc_id").cast("string")) % 10 != 0
@@ -32,3 +69,46 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     shortened = remove_repeated_bytes(read_table(spark, folder, "documents"), window=200)
     digests = [F.size("removed_spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")]
     return shortened.select("doc_id", "n_bytes", "n_removed", *digests)
+
+
+def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place and checksum, as read back from range-coded token files."""
+    path = scratch_path(spark, "token-files")
+    write_token_files(read_table(spark, folder, "documents"), path, tokenizer_file(BYTE_TOKENIZER), END_ID)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds identifiers, and terms that would give them away."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base_kinds = [identifier.kind for identifier in IDENTIFIERS]
+    return sanitise(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def simhash_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint, and the least id that chains of at most two differing bits lead to."""
+    classes = near_duplicate_classes(read_table(spark, folder, "documents"), NEAR_DUPLICATES)
+    return classes.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's token ids and of the text that they decode to."""
+    tokenizer = tokenizer_file(WORD_TOKENIZER)
+    decoded = decode_documents(encode_documents(read_table(spark, folder, "documents"), tokenizer), tokenizer)
+    return decoded.select(
+        "doc_id",
+        (F.length("token_ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
