@@ -41,20 +41,21 @@ def first_matching_rule(rules: Sequence[Rule], statistics: Mapping[str, Column])
 def learn_rules(statistics: Mapping[str, np.ndarray], positive: np.ndarray, min_support: float = 0.001) -> list[Rule]:
     """Rules that pick out the `positive` examples, which must come in random order.
 
-    Each rule is grown on two thirds of the examples that no earlier rule covers, and pruned on the other third. Learning
-    ends with the first rule that is wrong more often than right on that third, or gains too little: its positives must
-    exceed its negatives by at least two, and by the share `min_support` of all examples.
+    Each rule is grown on two thirds of the examples that no earlier rule covers, and cut back to the shortest start that
+    errs least on the other third. Learning ends with the first rule that is wrong more often than right on that third, or
+    gains too little: its positives must exceed its negatives by two, and by the share `min_support` of all examples.
     """
     rules, uncovered = [], np.ones(len(positive), bool)
     for_pruning = np.arange(len(positive)) % 3 == 2
     while rule := _grow(statistics, positive, uncovered & ~for_pruning):
         covers = np.logical_and.accumulate([test.holds(statistics) for test in rule]) & uncovered
         right, wrong = ((covers & for_pruning & side).sum(axis=1) for side in (positive, ~positive))
-        best = int(np.argmax((right + 1) / (right + wrong + 2)))
+        best = int(np.argmax(right - wrong))
         gain = (covers[best] & positive).sum() - (covers[best] & ~positive).sum()
         if wrong[best] > right[best] or gain < max(2, min_support * len(positive)):
             break
-        rules.append(rule[: best + 1])
+        # A later test of the same statistic in the same direction is stricter, and replaces the earlier one.
+        rules.append(tuple({(test.statistic, test.above): test for test in rule[: best + 1]}.values()))
         uncovered &= ~covers[best]
     return rules
 
