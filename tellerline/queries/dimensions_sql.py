@@ -1,15 +1,33 @@
 """The results of the fixed dimensions' queries, stated for DuckDB."""
 
-from tellerline.operators.fixed_dimensions import CHANNELS, MERCHANTS
-
-
-def _keyed_values(key: str, members: tuple) -> str:
-    rows = ", ".join(repr((position, *member)) for position, member in enumerate(members, 1))
-    return f"SELECT * REPLACE ({key}::BIGINT AS {key}) FROM (VALUES {rows}) t({key}, {', '.join(members[0]._fields)})"
-
-
-MERCHANT_LIST = _keyed_values("merchant_key", MERCHANTS)
-CHANNEL_LIST = _keyed_values("channel_key", CHANNELS)
+# The bank's merchant categories and channels with their keys.
+MERCHANT_LIST = """
+SELECT * REPLACE (merchant_key::BIGINT AS merchant_key) FROM (VALUES
+    (1, 'Grocery', 'Retail', 'Essential', false),
+    (2, 'Gas', 'Automotive', 'Essential', false),
+    (3, 'Restaurant', 'Food Service', 'Discretionary', false),
+    (4, 'Retail', 'Shopping', 'Discretionary', false),
+    (5, 'Healthcare', 'Medical', 'Essential', false),
+    (6, 'Entertainment', 'Leisure', 'Discretionary', false),
+    (7, 'ATM', 'Banking', 'Service', false),
+    (8, 'Online', 'E-commerce', 'Mixed', false),
+    (9, 'Transfer', 'Banking', 'Service', false),
+    (10, 'Payment', 'Financial', 'Service', false),
+    (11, 'Cash Advance', 'Financial', 'Credit', true),
+    (12, 'Gaming', 'Entertainment', 'High Risk', true),
+    (13, 'Crypto', 'Financial', 'High Risk', true)
+) merchants(merchant_key, merchant_category, category_group, category_type, is_high_risk)
+"""
+CHANNEL_LIST = """
+SELECT * REPLACE (channel_key::BIGINT AS channel_key) FROM (VALUES
+    (1, 'ATM', 'Physical', true, false, '24/7'),
+    (2, 'Online', 'Digital', true, false, '24/7'),
+    (3, 'Mobile', 'Digital', true, false, '24/7'),
+    (4, 'Branch', 'Physical', false, true, 'Business Hours'),
+    (5, 'Phone', 'Voice', false, true, 'Extended Hours'),
+    (6, 'Call Center', 'Voice', false, true, '24/7')
+) channels(channel_key, channel_name, channel_type, is_self_service, is_assisted, availability_hours)
+"""
 
 DATE_DIMENSION = """
 WITH holidays(month_day, holiday) AS (
@@ -27,8 +45,9 @@ SELECT strftime(d, '%Y%m%d')::INT AS date_key, d AS date_actual, day(d)::INT AS
        make_date(year(d), 1, 1) AS first_day_of_year, make_date(year(d), 12, 31) AS last_day_of_year,
        isodow(d) > 5 AS is_weekend, holiday IS NOT NULL AS is_holiday,
        NOT (is_weekend OR is_holiday) AS is_business_day, holiday AS holiday_name,
-       year_number + (quarter(d) > 1)::INT AS fiscal_year, (quarter_number + 2) % 4 + 1 AS fiscal_quarter,
-       (month_number + 8) % 12 + 1 AS fiscal_month,
+       if(month_number >= 4, year_number + 1, year_number) AS fiscal_year,
+       if(month_number >= 4, quarter_number - 1, 4) AS fiscal_quarter,
+       if(month_number >= 4, month_number - 3, month_number + 9) AS fiscal_month,
        (SELECT count(*) FROM bank_transactions WHERE transaction_date::DATE = d) AS transaction_count
 FROM (SELECT range::DATE AS d FROM range(DATE '2019-01-01', DATE '2030-01-01', INTERVAL 1 DAY))
 LEFT JOIN holidays ON month_day = strftime(d, '%m-%d')
@@ -37,7 +56,8 @@ LEFT JOIN holidays ON month_day = strftime(d, '%m-%d')
 TIME_OF_DAY_DIMENSION = """
 SELECT slot::INT AS time_key, hour(t)::INT AS hour_24, strftime(t, '%I')::INT AS hour_12,
        minute(t)::INT AS minute, strftime(t, '%p') AS am_pm,
-       if(hour_24 >= 22, 'Night', ['Night', 'Morning', 'Afternoon', 'Evening'][hour_24 // 6 + 1]) AS time_period,
+       CASE WHEN hour_24 BETWEEN 6 AND 11 THEN 'Morning' WHEN hour_24 BETWEEN 12 AND 17 THEN 'Afternoon'
+            WHEN hour_24 BETWEEN 18 AND 21 THEN 'Evening' ELSE 'Night' END AS time_period,
        if(hour_24 BETWEEN 9 AND 17, 'Business Hours', 'After Hours') AS business_hours,
        (SELECT count(*) FROM bank_transactions WHERE time_bucket(INTERVAL 15 MINUTE, transaction_date)::TIME = t::TIME)
            AS transaction_count
@@ -45,7 +65,7 @@ FROM (SELECT range AS slot, TIMESTAMP '2000-01-01' + range * INTERVAL 15 MINUTE
 """
 
 MERCHANT_DIMENSION = f"""
-SELECT * EXCLUDE (category_description, typical_transaction_range),
+SELECT *,
        (SELECT count(*) FROM bank_transactions t WHERE t.merchant_category = m.merchant_category) AS transaction_count
 FROM ({MERCHANT_LIST}) m
 """

@@ -25,7 +25,7 @@ def facts_of(raw_rows: str) -> str:
            t.customer_id, account_id, t.transaction_date::DATE AS transaction_date,
            t.transaction_date AS transaction_timestamp, transaction_type, amount AS transaction_amount,
            abs(amount) AS abs_transaction_amount, if(amount > 0, amount, 0) AS credit_amount,
-           if(amount < 0, -amount, 0) AS debit_amount, sign(amount) = 1 AS is_credit, sign(amount) = -1 AS is_debit,
+           if(amount < 0, -amount, 0) AS debit_amount, amount > 0 AS is_credit, amount < 0 AS is_debit,
            abs(amount) > 10000 AS is_large_transaction, description, loaded_at
     FROM (FROM ({raw_rows}) WHERE {_COMPLETE} QUALIFY row_number() OVER {_DELIVERIES} = 1) t
     LEFT JOIN bank_accounts USING (account_id)

@@ -36,12 +36,12 @@ WITH indicators(metric_category, metric_name, metric_value, unit, total_records,
     WHERE {_started_within("1 DAY")}
     UNION ALL
     FROM ({CUSTOMER_RISK_PROFILE})
-    SELECT 'Business Metrics', 'High Risk Customers', count(*) FILTER (composite_risk_score > 15), 'count',
-           count(*), {NOW}
+    SELECT 'Business Metrics', 'High Risk Customers', count(*) FILTER (final_risk_category IN ('HIGH', 'VERY_HIGH')),
+           'count', count(*), {NOW}
     UNION ALL
     FROM ({TRANSACTION_ANOMALIES})
     SELECT 'Security', 'Fraud Alerts (24h)', count(*), 'alerts', count(DISTINCT customer_id), {NOW}
-    WHERE composite_anomaly_score >= 3
+    WHERE fraud_risk_level IN ('HIGH_RISK', 'MEDIUM_RISK')
 )
 FROM indicators
 """
@@ -60,8 +60,9 @@ WITH loads AS (
 )
 SELECT if(last_data_load >= {NOW} - INTERVAL 2 HOUR, 'HEALTHY', 'STALE') AS data_freshness_status,
        if(clean, 'HEALTHY', 'DEGRADED') AS data_quality_status, if(fast, 'HEALTHY', 'SLOW') AS query_performance_status,
-       if(clean AND data_freshness_status = 'HEALTHY', if(fast, 'HEALTHY', 'WARNING'), 'DEGRADED')
-           AS overall_platform_health,
+       CASE WHEN data_freshness_status = 'HEALTHY' AND clean AND fast THEN 'HEALTHY'
+            WHEN data_freshness_status = 'STALE' OR data_quality_status = 'DEGRADED' THEN 'DEGRADED'
+            ELSE 'WARNING' END AS overall_platform_health,
        total_customer_records, last_data_load, avg_query_time_seconds, queries_last_hour, {NOW} AS health_check_time
 FROM loads POSITIONAL JOIN quality POSITIONAL JOIN speed
 """
@@ -95,7 +96,7 @@ asked AS (
 )
 SELECT usage_date, coalesce(n, 0) AS query_count, coalesce(used, 0)::DECIMAL(28, 6) AS credits,
        sum(credits) OVER (PARTITION BY last_day(usage_date) ORDER BY usage_date) AS month_to_date_credits,
-       ['NONE', 'NOTIFY', 'SUSPEND', 'SUSPEND_IMMEDIATE']
-           [1 + len([level FOR level IN [75, 90, 100] IF month_to_date_credits >= level])] AS quota_action
+       CASE WHEN month_to_date_credits >= 100 THEN 'SUSPEND_IMMEDIATE' WHEN month_to_date_credits >= 90 THEN 'SUSPEND'
+            WHEN month_to_date_credits >= 75 THEN 'NOTIFY' ELSE 'NONE' END AS quota_action
 FROM metered FULL JOIN asked USING (usage_date)
 """
