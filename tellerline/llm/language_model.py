@@ -28,6 +28,9 @@ _UNSEEN, _RETAINED, _DELETED = range(3)
 _START, _END = np.uint64(1), np.uint64(2)
 # A context's bucket is the number of bits of its count, so each order has this many buckets.
 _BUCKETS_PER_ORDER = 64
+# Most counts are tiny, so they travel as single bytes. The greatest byte says that the count is in a second list.
+_COUNTS = "struct<small binary, large binary>"
+_LARGE = 255
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -166,7 +169,7 @@ class _Block:
         counts = []
         for order in range(1, orders.max() + 1):
             rows = np.flatnonzero(orders == order)
-            values, _ = arrays.unpack(replies[column].take(rows[np.argsort(tallies[rows])]), np.int64)
+            values = _unpack_counts(replies[column].take(rows[np.argsort(tallies[rows])]))
             counts.append(values[self.ngrams(order)[1]])
         return counts
 
@@ -188,7 +191,7 @@ class _Block:
 
 def _count_ngrams(blocks: DataFrame, order: int, tallies: int) -> DataFrame:
     """For each block and tally, how often the block's n-grams occur in all training rows and in the retained ones."""
-    parcel = "block long, tally long, trained binary, retained binary"
+    parcel = f"block long, tally long, trained {_COUNTS}, retained {_COUNTS}"
     requests = blocks.mapInArrow(partial(_requests, order=order, tallies=tallies), f"{parcel}, ngrams binary")
     replies = requests.groupBy("tally").applyInArrow(_tally, f"{parcel}, trained_ngrams long")
     return store(replies.withColumn("order", F.lit(order)), "ngram-counts")
@@ -202,7 +205,7 @@ def _requests(batches: Iterator[pa.RecordBatch], order: int, tallies: int) -> It
         parcels = arrays.run_offsets(owners)
         columns = {"block": pa.repeat(row["block"][0], len(parcels) - 1), "tally": owners[parcels[:-1]]}
         for name, counted in (("trained", block.token_roles != _UNSEEN), ("retained", block.token_roles == _RETAINED)):
-            columns[name] = arrays.pack(np.bincount(indices[counted], minlength=len(ngrams)).astype(np.int32), parcels)
+            columns[name] = _pack_counts(np.bincount(indices[counted], minlength=len(ngrams)), parcels)
         yield pa.record_batch({**columns, "ngrams": arrays.pack(ngrams, parcels)})
 
 
@@ -210,15 +213,29 @@ def _tally(requests: pa.Table) -> pa.Table:
     ngrams, parcels = arrays.unpack(requests["ngrams"], np.uint64)
     indices = np.unique(ngrams, return_inverse=True)[1]
     totals = {
-        name: np.bincount(indices, arrays.unpack(requests[name], np.int32)[0]).astype(np.int64)
+        name: np.bincount(indices, _unpack_counts(requests[name])).astype(np.int64)
         for name in ("trained", "retained")
     }
     trained_ngrams = np.zeros(len(requests), np.int64)
     trained_ngrams[0] = np.count_nonzero(totals["trained"])
-    counts = {name: arrays.pack(values[indices], parcels) for name, values in totals.items()}
+    counts = {name: _pack_counts(values[indices], parcels) for name, values in totals.items()}
     return pa.table({"block": requests["block"], "tally": requests["tally"], **counts, "trained_ngrams": trained_ngrams})
 
 
+def _pack_counts(counts: np.ndarray, parcels: np.ndarray) -> pa.StructArray:
+    places = np.flatnonzero(counts >= _LARGE)
+    small = arrays.pack(np.minimum(counts, _LARGE).astype(np.uint8), parcels)
+    large = arrays.pack(counts[places], np.searchsorted(places, parcels))
+    return pa.StructArray.from_arrays([small, large], ["small", "large"])
+
+
+def _unpack_counts(column: pa.ChunkedArray) -> np.ndarray:
+    small, large = column.flatten()
+    counts = arrays.unpack(small)[0].astype(np.int64)
+    counts[counts == _LARGE] = arrays.unpack(large, np.int64)[0]
+    return counts
+
+
 def _deleted_events(block: _Block, replies: pa.Table, totals: _Totals) -> pa.Table:
     buckets, estimates = block.estimates(block.counts(replies, "retained"), totals)
     deleted = block.token_roles == _DELETED
