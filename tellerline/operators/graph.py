@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerline.operators.reshaping import stack
-from tellerline.operators.skew import broadcast_if_few, lookup, salted_lookup
+from tellerline.operators.skew import broadcast_if_few, is_few, lookup, salted_lookup
 from tellerline.sources.scratch import materialize, materialize_counted
 
 
@@ -40,18 +40,23 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """For every node that can be reached from the `node`s in `sources`: the fewest `hops` and the least such `source`.
 
     The search is breadth first, from all sources at once. Groups with a single member lead nowhere and are dropped
-    before it starts.
+    before it starts. Visited groups are dropped whenever a frontier is large enough to be worth the rewrite.
     """
     members = memberships.distinct()
     shared = members.groupBy("group").count().where(F.col("count") > 1)
-    links = materialize(lookup(members, shared, ["group"], "left_semi"), "shared-groups")
+    links, link_count = materialize_counted(lookup(members, shared, ["group"], "left_semi"), "shared-groups")
     least_source = F.min("source").alias("source")
 
     frontier, size = materialize_counted(sources.select("node", F.col("node").alias("source")).distinct(), "frontier")
     levels = [frontier]
     while size:
-        groups = lookup(links, frontier, ["node"], "inner").groupBy("group").agg(least_source)
+        entered = lookup(links, broadcast_if_few(frontier, size), ["node"], "inner")
+        groups = entered.groupBy("group").agg(least_source)
+        # Few nodes can be in many groups, so those are counted too, unless all links together are few.
+        groups = F.broadcast(groups) if is_few(link_count) else broadcast_if_few(groups)
         reached = lookup(links, groups, ["group"], "inner").groupBy("node").agg(least_source)
+        if size * 10 > link_count:
+            links, link_count = materialize_counted(lookup(links, groups, ["group"], "left_anti"), "unvisited-groups")
         # A neighbour that is not new was found at this level or the one before.
         new = reached.join(stack(*levels[-2:]), "node", "left_anti")
         frontier, size = materialize_counted(new, "frontier")

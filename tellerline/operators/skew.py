@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tellerline.functions.rules import all_of
@@ -12,12 +12,27 @@ from tellerline.sources.scratch import materialize, materialize_counted
 BUSY_ABOVE = 50_000
 # A narrow table of up to this many rows is sent to every executor. A longer one is joined through a shuffle.
 MAX_BROADCAST_ROWS = 500_000
+# A row with more text than this counts as several rows.
+NARROW_ROW_BYTES = 64
+
+
+def weighed(table: DataFrame) -> tuple[DataFrame, int]:
+    """The table, computed once, and its size as a number of narrow rows."""
+    text_bytes = sum((F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"), F.lit(0))
+    written = Observation()
+    stored = materialize(table.observe(written, F.count("*").alias("rows"), F.sum(text_bytes).alias("bytes")), "lookup")
+    return stored, max(written.get["rows"], (written.get["bytes"] or 0) // NARROW_ROW_BYTES)
+
+
+def is_few(row_count: int) -> bool:
+    """Whether that many narrow rows may be broadcast."""
+    return row_count <= MAX_BROADCAST_ROWS
 
 
 def broadcast_if_few(table: DataFrame, row_count: int | None = None) -> DataFrame:
-    """Mark a table of keys and a few short values for broadcast if it has few rows. Counts them unless told."""
-    row_count = table.count() if row_count is None else row_count
-    return F.broadcast(table) if row_count <= MAX_BROADCAST_ROWS else table
+    """Mark a table for broadcast if it is small. Unless its number of narrow rows is given, it is `weighed`."""
+    table, row_count = weighed(table) if row_count is None else (table, row_count)
+    return F.broadcast(table) if is_few(row_count) else table
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

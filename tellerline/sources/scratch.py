@@ -1,7 +1,7 @@
 """Scratch space in the cluster's shared checkpoint folder, where results outlive any executor."""
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -19,21 +19,23 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
-    """Write `rows` to a new folder in scratch space, with any Parquet `options`, and read them back.
+def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write `rows` to a new folder in scratch space and read them back.
 
     This computes them once for several uses and cuts their lineage. It also tells the optimizer their true size, so
     that a small result is broadcast before the other side of a join has been shuffled in vain.
     """
-    return materialize_result(rows.sparkSession, lambda: rows, purpose, **options)
+    return materialize_result(rows.sparkSession, lambda: rows, purpose, partition_by)
 
 
-def materialize_result(spark: SparkSession, steps: Callable[[], DataFrame], purpose: str, **options: str) -> DataFrame:
-    """`materialize` what `steps` returns, then remove whatever it materialized on the way."""
+def materialize_result(
+    spark: SparkSession, steps: Callable[[], DataFrame], purpose: str, partition_by: Sequence[str] = (), **options: str
+) -> DataFrame:
+    """`materialize` what `steps` returns, with any Parquet `options`, then remove whatever it materialized on the way."""
     path = scratch_path(spark, purpose)
     with scratch_scope(spark):
         rows = steps()
-        rows.write.mode("errorifexists").options(**options).parquet(path)
+        rows.write.mode("errorifexists").options(**options).partitionBy(*partition_by).parquet(path)
     if (written := _written_in_scope.get()) is not None:
         written.append(path)
     return spark.read.schema(rows.schema).parquet(path)
