@@ -1,20 +1,32 @@
-"""Spending baselines that fraud cannot inflate: outlying amounts are removed again and again (sigma clipping)."""
+"""Spending baselines that fraud cannot inflate: outlying amounts are removed again and again (sigma clipping).
 
+What a customer keeps is always a range of amounts. That range is found in whole cents with exact integers, so an amount
+right on the limit stays, however the work is divided.
+"""
+
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable
 from datetime import datetime
+from fractions import Fraction
+from itertools import accumulate
+from math import isqrt
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerline.functions.statistics import Moments
 from tellerline.operators.baselines import MIN_TRANSACTIONS, baseline_transactions
-from tellerline.operators.reshaping import filled
+from tellerline.operators.reshaping import filled, stack
 from tellerline.operators.skew import broadcast_if_few, by_key_size, lookup
 from tellerline.sources.scratch import materialize, materialize_counted
 
-# The most distinct amounts of one customer that are clipped inside one task; they take 16 bytes each.
+# The most distinct amounts of one customer that are clipped inside one task.
 MAX_AMOUNTS_IN_TASK = 250_000
+# Cents are split at this value before they are squared, so that no sum of squares overflows a decimal.
+_LIMB = 10**8
+
+# From a count, a sum and a sum of squares: the lowest and highest value that stays.
+Limits = Callable[[int, int, int], tuple[int, int]]
 
 
 def trimmed_baselines(
@@ -25,91 +37,104 @@ def trimmed_baselines(
     Each pass removes, all at once, the amounts more than `deviations` sample standard deviations from the mean of
     those left. Passes repeat until one removes nothing; `rounds` counts the others.
     """
+    if deviations < 1:
+        raise ValueError("Clipping at less than one deviation could remove every amount")
     amounts = filled(baseline_transactions(transactions, as_of), "amount")
     histogram = materialize(amounts.groupBy("customer_id", "amount").count(), "amount-histogram")
+    whole = histogram.groupBy("customer_id").agg(*_statistics()).where(F.col("kept_count") >= MIN_TRANSACTIONS)
+    whole = materialize(whole.withColumns({"all_count": F.col("kept_count"), "rounds": F.lit(0)}), "untrimmed")
 
-    def clip(rows: DataFrame, busy: bool) -> DataFrame:
-        clipped = (_clip_across_tasks if busy else _clip_within_tasks)(rows, deviations)
-        return clipped.select(
-            "customer_id",
-            "rounds",
-            "kept_count",
-            (F.col("all_count") - F.col("kept_count")).alias("removed_count"),
-            "avg_amount",
-            "stddev_amount",
-            "min_amount",
-            "max_amount",
-        )
-
-    return by_key_size(histogram, "customer_id", clip, busy_above)
-
+    # Floating point settles the customers whose extremes are well within the limit and whose sums fit a decimal.
+    mean, lowest, highest = F.col("avg_amount"), F.col("min_amount"), F.col("max_amount")
+    well_within = F.greatest(highest - mean, mean - lowest) + 0.01 < 0.999 * deviations * F.col("stddev_amount")
+    settled = well_within & (F.greatest(highest, -lowest) * F.col("all_count") < 1e16)
+    doubtful = whole.where(~settled).select("customer_id", "all_count")
+    bars = lookup(histogram, doubtful, ["customer_id"], "inner")
+    bars = materialize(bars.withColumn("cents", (F.col("amount") * 100).cast("long")), "doubtful-amounts")
 
-def _clip_within_tasks(histogram: DataFrame, deviations: float) -> DataFrame:
-    """All passes at once on each customer's sorted histogram, in cents so that equal amounts deviate by exactly 0."""
+    def clip(rows: DataFrame, busy: bool) -> DataFrame:
+        return (_clip_across_tasks if busy else _clip_within_tasks)(rows, _exact_limits(deviations))
 
-    def clip(cents: np.ndarray, counts: np.ndarray) -> tuple:
-        kept, passes = np.arange(len(cents)), 0
-        while True:
-            values, weights = cents[kept], counts[kept]
-            size = weights.sum()
-            mean = (values * weights).sum() / size
-            spread = np.sqrt(((values - mean) ** 2 * weights).sum() / (size - 1))
-            near = np.abs(values - mean) <= deviations * spread
-            if near.all():
-                return passes, size, mean / 100, spread / 100, kept[0], kept[-1]
-            kept, passes = kept[near], passes + 1
-
-    @F.pandas_udf("rounds int, kept_count long, avg_amount double, stddev_amount double, lowest int, highest int")
-    def clip_each(cents: pd.Series, counts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(clip, cents, counts))
-
-    bars = F.col("bars")
-    customers = (
-        histogram.groupBy("customer_id")
-        .agg(F.sort_array(F.collect_list(F.struct("amount", "count"))).alias("bars"), F.sum("count").alias("all_count"))
-        .where(F.col("all_count") >= MIN_TRANSACTIONS)
-    )
-    cents = F.transform(bars["amount"], lambda amount: (amount * 100).cast("double"))
-    return customers.withColumn("kept", clip_each(cents, bars["count"])).select(
+    ranges = by_key_size(bars.select("customer_id", "cents", "count"), "customer_id", clip, busy_above)
+    kept = lookup(bars, ranges, ["customer_id"], "inner").where("cents BETWEEN lowest AND highest")
+    trimmed = kept.groupBy("customer_id", "all_count", "rounds").agg(*_statistics())
+    return stack(whole.where(settled), trimmed).select(
         "customer_id",
-        "all_count",
-        "kept.*",
-        bars[F.col("kept.lowest")]["amount"].alias("min_amount"),
-        bars[F.col("kept.highest")]["amount"].alias("max_amount"),
+        "rounds",
+        "kept_count",
+        (F.col("all_count") - F.col("kept_count")).alias("removed_count"),
+        "avg_amount",
+        "stddev_amount",
+        "min_amount",
+        "max_amount",
     )
 
 
-def _clip_across_tasks(histogram: DataFrame, deviations: float) -> DataFrame:
-    """One aggregation per pass. What a customer keeps is always a range of amounts, so its state is a single row."""
+def _statistics() -> list[Column]:
     amount, count = F.col("amount"), F.col("count")
     moments = Moments(F.sum(count), F.sum(amount * count), F.sum(amount * amount * count))
-    statistics = [
+    return [
         moments.count.alias("kept_count"),
         moments.mean.alias("avg_amount"),
         moments.stddev.alias("stddev_amount"),
         F.min(amount).alias("min_amount"),
         F.max(amount).alias("max_amount"),
     ]
-    survives = amount.between(F.col("min_amount"), F.col("max_amount")) & (
-        F.abs(amount - F.col("avg_amount")) <= deviations * F.col("stddev_amount")
-    )
 
-    state = (
-        histogram.groupBy("customer_id")
-        .agg(*statistics)
-        .where(F.col("kept_count") >= MIN_TRANSACTIONS)
-        .withColumns({"all_count": F.col("kept_count"), "rounds": F.lit(0), "shrinking": F.lit(True)})
-    )
+
+def _exact_limits(deviations: float) -> Limits:
+    squared = Fraction(str(deviations)) ** 2
+
+    def limits(count: int, total: int, squares: int) -> tuple[int, int]:
+        # A value x stays if (count * x - total)^2 * (count - 1) <= deviations^2 * count * (count * squares - total^2).
+        reach = isqrt(squared * count * (count * squares - total * total) // max(count - 1, 1))
+        return -((reach - total) // count), (total + reach) // count
+
+    return limits
+
+
+def _clip_within_tasks(bars: DataFrame, limits: Limits) -> DataFrame:
+    """All passes at once, on the running sums of each customer's sorted histogram."""
+
+    @F.udf("rounds int, lowest long, highest long", useArrow=True)
+    def clip(cents: list[int], counts: list[int]) -> tuple[int, int, int]:
+        cents, counts = list(map(int, cents)), list(map(int, counts))
+        sums = [[0, *accumulate(count * value**power for value, count in zip(cents, counts))] for power in range(3)]
+        rounds, first, last = 0, 0, len(cents)
+        while True:
+            lowest, highest = limits(*(running[last] - running[first] for running in sums))
+            if lowest <= cents[first] and cents[last - 1] <= highest:
+                return rounds, cents[first], cents[last - 1]
+            first, last = bisect_left(cents, lowest, first, last), bisect_right(cents, highest, first, last)
+            rounds += 1
+
+    customers = bars.groupBy("customer_id").agg(F.sort_array(F.collect_list(F.struct("cents", "count"))).alias("bars"))
+    return customers.withColumn("kept", clip("bars.cents", "bars.count")).select("customer_id", "kept.*")
+
+
+def _clip_across_tasks(bars: DataFrame, limits: Limits) -> DataFrame:
+    """One aggregation per pass, with a single row of state per customer."""
+
+    @F.udf("lowest long, highest long", useArrow=True)
+    def next_range(count: int, total: int, highs: int, mixed: int, lows: int) -> tuple[int, int]:
+        return limits(int(count), int(total), int(highs) * _LIMB**2 + 2 * int(mixed) * _LIMB + int(lows))
+
+    high, low = F.expr(f"cents DIV {_LIMB}"), F.col("cents") % _LIMB
+    terms = (F.lit(1), F.col("cents"), high * high, high * low, low * low)
+    sums = [F.sum(term.cast("decimal(18,0)") * F.col("count")) for term in terms]
+    extremes = [F.min("cents").alias("lowest"), F.max("cents").alias("highest")]
+
+    settled, remaining = [], bars
     while True:
+        state = remaining.groupBy("customer_id").agg(*extremes, next_range(*sums).alias("next"))
+        state = state.withColumn("shrinking", F.expr("lowest < next.lowest OR next.highest < highest"))
         state, shrinking = materialize_counted(state, "clipping", flag="shrinking")
+        done = state.where(~F.col("shrinking"))
+        settled.append(done.select("customer_id", F.lit(len(settled)).alias("rounds"), "lowest", "highest"))
         if not shrinking:
-            return state
-        narrowed = (
-            lookup(histogram, broadcast_if_few(state.where("shrinking"), shrinking), ["customer_id"], "inner")
-            .where(survives)
-            .groupBy("customer_id", "all_count", "rounds", F.col("kept_count").alias("kept_before"))
-            .agg(*statistics)
-            .withColumn("shrinking", F.col("kept_count") < F.col("kept_before"))
-            .withColumn("rounds", F.col("rounds") + F.col("shrinking").cast("int"))
+            return stack(*settled)
+        remaining = (
+            lookup(bars, broadcast_if_few(state.where("shrinking"), shrinking), ["customer_id"], "inner")
+            .where("cents BETWEEN greatest(lowest, next.lowest) AND least(highest, next.highest)")
+            .select(*bars.columns)
         )
-        state = state.where(~F.col("shrinking")).unionByName(narrowed.drop("kept_before"))

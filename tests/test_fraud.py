@@ -1,5 +1,7 @@
 """The fraud rules on cases worked out by hand, and the methods for busy customers against the SQL."""
 
+from decimal import Decimal
+
 import pytest
 
 from tellerline.operators import alerts, fraud
@@ -104,3 +106,17 @@ def test_trimming_repeats_until_no_outlier_hides_behind_a_larger_one(spark, busy
     rows = quiet_history(0.1) + [transaction(amount=amount) for amount in (50, 5000, 500_000, None)]
     trimmed = only(trimmed_baselines(transactions(spark, rows), NOW, busy_above=busy_above))
     assert list(trimmed.values())[1:6] == [3, 20, 3, 0.1, 0.0]
+
+
+@pytest.mark.parametrize("busy_above", [0, 1000])
+def test_trimming_keeps_amounts_right_on_the_limit_and_no_others(spark, busy_above):
+    def history(name, centre, below, above):
+        amounts = [centre] * 17 + [centre - below, centre + above]
+        return [transaction(customer_id=name, amount=Decimal(cents) / 100) for cents in amounts]
+
+    cases = [(1000, step) for step in range(100, 130)] + [(999_999_999_999_000, 107), (0, 999_999_999_999_998)]
+    rows = [row for centre, step in cases for row in history(f"tie {centre} {step}", centre, step, step)]
+    rows += [row for centre, step in cases for row in history(f"out {centre} {step}", centre, step, step + 1)]
+    trimmed = trimmed_baselines(transactions(spark, rows), NOW, busy_above=busy_above)
+    outcomes = [(name[:3], *counts) for name, *counts in values(trimmed, "customer_id", "rounds", "removed_count")]
+    assert outcomes == [("out", 2, 2)] * len(cases) + [("tie", 0, 0)] * len(cases)
