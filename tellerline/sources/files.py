@@ -33,6 +33,10 @@ class Folder:
         depth = pattern.count("/") + 1
         return sorted("/".join(path.split("/")[-depth:]) for path in paths.split("\n"))
 
+    def size(self, name: str) -> int:
+        """The bytes of all files at or below the relative path."""
+        return self._files.getContentSummary(self._path(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._path(name))
@@ -53,6 +57,7 @@ class Folder:
 
     def publish(self, draft: str, name: str) -> None:
         """Give a finished file or folder the name under which others look for it. Fails if the name is taken."""
+        self._files.mkdirs(self._path(name).getParent())
         if self.contains(name) or not self._files.rename(self._path(draft), self._path(name)):
             raise FileExistsError(f"{self._path(name).toString()} was written by another job")
 

@@ -5,7 +5,7 @@ Here Spark writes each change to a folder of its own, and only then a small numb
 that are current:
 
     <table>/write=w3f2a.../transaction_month=2025-06-01/part-00000.parquet
-    <table>/_current/0000000007.json
+    <table>/_current/0000000/007.json
 
 Nothing is ever deleted, so a query that is already running keeps its files. A table has one writer at a time.
 """
@@ -25,6 +25,8 @@ from tellerline.sources.files import Folder
 # Spark's folder name for a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 HIGHEST_KEY = "highest_key"
+# A table that is appended to batch after batch is kept to this many writes.
+MAX_WRITES = 16
 
 
 class Batch(NamedTuple):
@@ -69,20 +71,16 @@ class StoredTable:
         if schema is None:
             raise FileNotFoundError(f"No table has been written at {self.path}")
         folders = listing.folders if partitions is None else self._folders_of(partitions, listing)
-        if not folders:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-            return self.spark.range(0).select(*nulls).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*schema.names)
+        return self._read_folders(folders, schema)
 
     def append(self, rows: DataFrame, batch: Batch | None = None, notes: Mapping | None = None) -> int:
         """Add rows. `notes` are small JSON values that become visible together with them."""
         listing = self._listing()
         return self._write(rows, listing, listing.folders, batch, notes)
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None) -> int:
+    def replace(self, rows: DataFrame, batch: Batch | None = None, notes: Mapping | None = None) -> int:
         """Replace all rows. They may be computed from the table itself."""
-        return self._write(rows, self._listing(), [], batch)
+        return self._write(rows, self._listing(), [], batch, notes)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection, batch: Batch | None = None, notes: Mapping | None = None
@@ -97,10 +95,33 @@ class StoredTable:
         rows = self.read(partitions)
         return self.replace(rows) if partitions is None else self.replace_partitions(rows, partitions)
 
+    def compact_recent(self) -> int:
+        """If there are too many writes, merge the latest ones, back to the first that is much larger than their sum.
+
+        A row is thus rewritten only a logarithmic number of times, and small batches never rewrite a large table.
+        """
+        listing, folder = self._listing(), self._folder()
+        writes = list(dict.fromkeys(name.split("/")[0] for name in listing.folders))
+        if len(writes) <= MAX_WRITES:
+            return 0
+        size = 0
+        while len(writes) >= MAX_WRITES or writes and folder.size(writes[-1]) <= 2 * size:
+            size += folder.size(writes.pop())
+        kept = [name for name in listing.folders if name.split("/")[0] in writes]
+        recent = self._read_folders(listing.folders[len(kept) :], StructType.fromJson(listing.schema))
+        return self._write(recent, listing, kept, None)
+
+    def version(self) -> int:
+        """A number that grows with every write."""
+        return self._listing().number
+
+    def partition_versions(self) -> dict[str, str]:
+        """For each stored value of the first partition column, a text that changes whenever its rows do."""
+        return {folder.split("/")[1].partition("=")[2]: folder.split("/")[0] for folder in self._listing().folders}
+
     def partitions(self) -> set[str | None]:
         """The stored values of the first partition column, as text, known without a scan."""
-        values = {folder.split("/")[1].partition("=")[2] for folder in self._listing().folders}
-        return {None if value == NULL_PARTITION else value for value in values}
+        return {None if value == NULL_PARTITION else value for value in self.partition_versions()}
 
     def partitions_of(self, rows: DataFrame) -> list[str | None]:
         """The values of the first partition column in `rows`: at most one for each day of the calendar."""
@@ -122,8 +143,15 @@ class StoredTable:
     def unused_paths(self) -> list[str]:
         """Replaced or unfinished writes and old lists, for a retention job to remove while the table is idle."""
         folder, in_use = self._folder(), {name.split("/")[0] for name in self._listing().folders}
-        unused = [name for name in folder.find("write=*") if name not in in_use] + folder.find("_current/*.json")[:-1]
-        return [f"{self.path}/{name}" for name in unused]
+        unused = [name for name in folder.find("write=*") if name not in in_use]
+        return [f"{self.path}/{name}" for name in unused + folder.find("_current/*/*.json")[:-1]]
+
+    def _read_folders(self, folders: list[str], schema: StructType) -> DataFrame:
+        if not folders:
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+            return self.spark.range(0).select(*nulls).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*schema.names)
 
     def _write(
         self, rows: DataFrame, before: _Listing, kept: list[str], batch: Batch | None, notes: Mapping | None = None
@@ -148,12 +176,14 @@ class StoredTable:
         if self.key and count:
             notes[HIGHEST_KEY] = max(notes.get(HIGHEST_KEY, 0), written.get[HIGHEST_KEY])
         after = _Listing(before.number + 1, rows.schema.jsonValue(), kept + added, batches, notes)
-        self._folder().publish_text(f"_current/{after.number:010d}.json", json.dumps(asdict(after)))
+        thousands, units = divmod(after.number, 1000)
+        self._folder().publish_text(f"_current/{thousands:07d}/{units:03d}.json", json.dumps(asdict(after)))
         return count
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         if not self.sort_by:
-            return rows
+            # Without this, every task would write a file into every partition. Large partitions are still split.
+            return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
         order = [*self.partition_by, *self.sort_by]
         # The task that a row comes from breaks ties, so even a flood of equal rows is cut into several ranges.
         ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
@@ -165,8 +195,10 @@ class StoredTable:
 
     def _listing(self) -> _Listing:
         folder = self._folder()
-        listings = folder.find("_current/*.json")
-        return _Listing(**json.loads(folder.read_text(listings[-1]))) if listings else _Listing()
+        for thousand in reversed(folder.find("_current/*")):
+            if listings := folder.find(f"{thousand}/*.json"):
+                return _Listing(**json.loads(folder.read_text(listings[-1])))
+        return _Listing()
 
     def _folder(self) -> Folder:
         return Folder(self.spark, self.path)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tellerline import schemas
 from tellerline.session import temporary_settings
+from tellerline.sources import stored_table
 from tellerline.sources.files import Folder
 from tellerline.sources.scratch import materialize, materialize_counted, scratch_path, scratch_scope
 from tellerline.sources.stored_table import Batch
@@ -71,6 +72,23 @@ def test_compacting_merges_appends_and_still_knows_their_batches(spark, days):
     assert days.append(days.read(), Batch("feed", 2)) == 0
 
 
+def test_many_small_batches_leave_few_folders_and_spare_the_large_write(spark, days, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_WRITES", 4)
+    days.append(spark.range(20_000).withColumns({"day": F.lit(day("06-01")), "note": F.md5(F.hex("id"))}))
+    large = set(days.read().inputFiles())
+    for number in range(12):
+        days.append(table(spark, SCHEMA, [(-1 - number, day("06-01"))]), Batch("feed", number))
+        days.compact_recent()
+        assert len(set(days.read().inputFiles()) - large) <= 3
+    assert large < set(days.read().inputFiles()) and values(days.read(), "id") == list(range(-12, 20_000))
+
+
+def test_an_unsorted_table_gets_one_file_per_small_partition(spark, warehouse):
+    unsorted = warehouse.table("unsorted", partition_by=["digit"])
+    unsorted.append(spark.range(300, numPartitions=8).withColumn("digit", F.col("id") % 3))
+    assert len(unsorted.read().inputFiles()) == 3
+
+
 def test_missing_keys_are_filled_above_the_highest_ever_stored(spark, days):
     days.append(table(spark, SCHEMA, [(41, None)]))
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
