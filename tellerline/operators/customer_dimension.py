@@ -16,9 +16,10 @@ from tellerline.functions.masking import DATA_ANALYST, mask_email, mask_phone
 from tellerline.functions.rules import first_label, relabel
 from tellerline.operators.conform import conform
 from tellerline.operators.credit import current_scores, score_history
+from tellerline.operators.day_blocks import blocks_of_day, blocks_of_period
 from tellerline.operators.numbering import number_rows
 from tellerline.operators.reshaping import filled
-from tellerline.operators.skew import greatest_row, lookup
+from tellerline.operators.skew import by_key_size, greatest_row, lookup
 from tellerline.operators.staging import ATTRIBUTES, inserted_rows, is_valid, standard_name
 from tellerline.sources.scratch import materialize
 
@@ -30,6 +31,8 @@ VERSION_COLUMNS = ("customer_key", "effective_date", "expiration_date", "is_curr
 DESCRIPTIVE_COLUMNS = [name for name in schemas.CUSTOMER_DIMENSION.names if name not in VERSION_COLUMNS]
 
 INSERTED, OVERWRITTEN, EXPIRED, UNTOUCHED = "INSERTED", "OVERWRITTEN", "EXPIRED", "UNTOUCHED"
+# Up to this many periods of a customer are simply tried in turn for each of its days.
+SHORT_HISTORY = 32
 
 
 def with_age_and_tenure(staged: DataFrame, as_of: datetime) -> DataFrame:
@@ -150,11 +153,13 @@ def rebuild_history(raw_customers: DataFrame, changes: DataFrame, scores: DataFr
     )
 
 
-def with_version_of_the_day(facts: DataFrame, versions: DataFrame, attributes: Sequence[str]) -> DataFrame:
+def with_version_of_the_day(
+    facts: DataFrame, versions: DataFrame, attributes: Sequence[str], short_history: int = SHORT_HISTORY
+) -> DataFrame:
     """Point each fact at the version that was valid on its day, and add that version's `attributes`.
 
     Where versions overlap, the latest to begin wins and then the highest key. The search runs over distinct
-    customer days and distinct periods, which the calendar bounds, and never over the facts themselves.
+    customer days, never over the facts themselves, and takes a bounded number of steps for each.
     """
     period = ["customer_id", "effective_date", "expiration_date"]
     ending_later = Window.partitionBy("customer_id", "effective_date").orderBy(F.desc_nulls_first("expiration_date"))
@@ -164,11 +169,21 @@ def with_version_of_the_day(facts: DataFrame, versions: DataFrame, attributes: S
         .where("can_win")
     )
     customer_day = ["customer_id", "transaction_date"]
-    day, end = F.col("transaction_date"), F.col("expiration_date")
-    valid = lookup(facts.select(*customer_day).distinct(), contenders, ["customer_id"], "inner").where(
-        (F.col("effective_date") <= day) & (end.isNull() | (day < end))
-    )
-    winners = greatest_row(valid, customer_day, ["effective_date", "customer_key", *attributes])
+    days, precedence = facts.select(*customer_day).distinct(), ["effective_date", "customer_key", *attributes]
+    day, start, end = F.col("transaction_date"), F.col("effective_date"), F.col("expiration_date")
+
+    def valid_on_each_day(periods: DataFrame, many: bool) -> DataFrame:
+        if many:
+            block = ["customer_id", "block"]
+            best = greatest_row(periods.withColumn("block", F.explode(blocks_of_period(start, end))), block, precedence)
+            own_days = lookup(days, periods.select("customer_id").distinct(), ["customer_id"], "left_semi")
+            valid = lookup(own_days.withColumn("block", F.explode(blocks_of_day(day))), best, block, "inner")
+        else:
+            valid = lookup(days, periods, ["customer_id"], "inner").where((start <= day) & (end.isNull() | (day < end)))
+        return valid.select(*customer_day, *precedence)
+
+    candidates = by_key_size(contenders, "customer_id", valid_on_each_day, short_history)
+    winners = greatest_row(candidates, customer_day, precedence)
 
     key = F.coalesce("customer_key", F.lit(UNKNOWN_KEY))
     dated = lookup(facts.withColumnRenamed("customer_key", "current_key"), winners, customer_day)
