@@ -5,21 +5,25 @@ import re
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerline import schemas
 from tellerline.operators.live_risk import live_risk_customers
-from tellerline.operators.trends import archive_attributes
-from tellerline.plans import daily, marts
-from tellerline.plans.storage import archive_transactions
-from tellerline.queries.catalog import QUERIES, register_views, run_query
+from tellerline.operators.monitoring import MONTHLY_CREDIT_QUOTA
+from tellerline.plans import daily, marts, publishing, repairs
+from tellerline.plans.staging import store_staging
+from tellerline.plans.storage import cluster_transactions, import_inputs
+from tellerline.plans.views import VIEWS
+from tellerline.queries.catalog import QUERIES, run_query
+from tellerline.queries.facts import HIGH_PROFILE_RISK
 from tellerline.queries.snapshot import Snapshot
 from tellerline.session import build_session
 from tellerline.sources.csv_files import FEEDS
-from tellerline.sources.scratch import materialize
+from tellerline.sources.inputs import BankInputs
 from tellerline.sources.warehouse import Warehouse
-from tellerline.streaming import aggregates, changes, scoring
+from tellerline.streaming import aggregates, changes, scoring, whole_run
 from tellerline.streaming.landed_files import load_landed_files
 from tellerline.streaming.runner import UNTIL_DRAINED, watch_feed
 
@@ -35,46 +39,96 @@ STREAMS = {
     "customer-quality": (schemas.CUSTOMER_CHANGES, aggregates.stream_customer_quality),
     "query-health": (schemas.QUERY_HISTORY, aggregates.stream_query_health),
 }
+# The subfolders in which a command with several feeds looks for their Parquet files.
+FEED_FOLDERS = {
+    "customer_changes": schemas.CUSTOMER_CHANGES,
+    "transaction_changes": schemas.TRANSACTION_CHANGES,
+    "transactions": schemas.RAW_TRANSACTIONS,
+    "scores": schemas.CREDIT_SCORES,
+}
 
 
 def query(spark: SparkSession, options: Namespace) -> None:
-    """Run a ready-made query."""
-    _deliver(run_query(options.name, spark, options.data, options.as_of), options)
+    """Run a ready-made query on input tables, or read a stored table or view of a warehouse."""
+    readable = _readable(spark, options)
+    if options.name not in readable:
+        raise SystemExit(f"Choose one of: {', '.join(readable)}")
+    _deliver(readable[options.name](), options)
 
 
 def sql(spark: SparkSession, options: Namespace) -> None:
-    """Run a Spark SQL statement in which the ready-made queries are views."""
-    named = QUERIES.keys() & set(re.findall(r"\w+", options.statement.lower()))
-    register_views(spark, options.data, options.as_of, named)
+    """Run a Spark SQL statement in which everything that `query` can read is a view."""
+    readable = _readable(spark, options)
+    for name in readable.keys() & set(re.findall(r"\w+", options.statement.lower())):
+        readable[name]().createOrReplaceTempView(name)
     _deliver(spark.sql(options.statement), options)
 
 
+def import_tables(spark: SparkSession, options: Namespace) -> None:
+    """Start the raw layer from a folder of input tables, and store its account master."""
+    import_inputs(Warehouse(spark, options.warehouse), BankInputs(spark, options.folder))
+
+
 def load_files(spark: SparkSession, options: Namespace) -> None:
     """Load a feed's new CSV files into the raw layer."""
     load_landed_files(Warehouse(spark, options.warehouse), options.feed, options.folder, options.as_of)
 
 
+def stage(spark: SparkSession, options: Namespace) -> None:
+    """Fill the staging table from the raw customers, keeping those that it has. Do this before streaming changes."""
+    warehouse, sources = _open(spark, options)
+    print("Customers staged:", store_staging(warehouse, sources.staged_customers))
+
+
+def cluster(spark: SparkSession, options: Namespace) -> None:
+    """Fill the clustered table from the raw transactions, replacing what it holds. Do this before streaming alerts."""
+    warehouse, sources = _open(spark, options)
+    print("Rows clustered:", cluster_transactions(warehouse, sources.transactions, options.as_of))
+
+
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a table up to date from the Parquet files that appear in a folder."""
-    warehouse, sources = _open(spark, options)
-    schema, job = STREAMS[options.name]
-    arguments = {"trigger": options.trigger} if options.trigger else {}
+    warehouse, (schema, job) = Warehouse(spark, options.warehouse), STREAMS[options.name]
+
+    def customers() -> DataFrame:
+        if not options.data:
+            return scoring.stored_live_risk_customers(warehouse, options.as_of)
+        _, sources = _open(spark, options)
+        return live_risk_customers(sources.staged_customers, sources.credit_scores)
+
+    arguments = _trigger(options)
     if job is changes.stream_transaction_facts:
-        arguments["dimensions"] = lambda: marts.current_dimensions(warehouse, sources.accounts)
+        arguments["dimensions"] = lambda: marts.current_dimensions(warehouse, _open(spark, options)[1].accounts)
     if job is scoring.stream_live_risk:
-        customers = live_risk_customers(sources.staged_customers, sources.credit_scores)
-        arguments["customers"] = materialize(customers, "live-risk-customers")
+        arguments["customers"] = customers
     job(watch_feed(spark, options.folder, schema), warehouse=warehouse, **arguments).awaitTermination()
 
 
+def sync_live_risk(spark: SparkSession, options: Namespace) -> None:
+    """Store the feeds in the subfolders customer_changes, scores and transactions, and keep live risk in step."""
+    names = ("customer_changes", "scores", "transactions")
+    feeds = (watch_feed(spark, f"{options.folder}/{name}", FEED_FOLDERS[name]) for name in names)
+    warehouse = Warehouse(spark, options.warehouse)
+    scoring.stream_live_risk_sources(*feeds, warehouse, **_trigger(options)).awaitTermination()
+
+
+def run_all(spark: SparkSession, options: Namespace) -> None:
+    """Load landed files, fill every layer, drain the feeds, archive and publish. Prints control totals."""
+    warehouse, names = Warehouse(spark, options.warehouse), ("customer_changes", "transaction_changes", "transactions")
+    feeds = (whole_run.folder_feed(spark, options.feeds, name, FEED_FOLDERS[name]) for name in names)
+    whole_run.load_landing_area(warehouse, options.landing, options.as_of)
+    whole_run.run_warehouse(warehouse, whole_run.Feeds(*feeds, datetime.max), options.as_of, options.high_risk_above)
+    whole_run.control_totals(warehouse, options.as_of).show(truncate=False)
+
+
 def bootstrap(spark: SparkSession, options: Namespace) -> None:
     """Build the star schema over all history."""
-    marts.bootstrap_marts(*_open(spark, options), options.as_of).show()
+    marts.bootstrap_marts(*_open(spark, options), options.as_of, options.high_risk_above).show()
 
 
 def run_day(spark: SparkSession, options: Namespace) -> None:
     """Load and validate one day. Exits with an error if a step failed."""
-    report = daily.run_daily_etl(*_open(spark, options), options.day, options.as_of)
+    report = daily.run_daily_etl(*_open(spark, options), options.day, options.as_of, options.high_risk_above)
     report.show(truncate=80)
     if not report.where(report["status"] == daily.FAILED).isEmpty():
         raise SystemExit("At least one step failed")
@@ -82,21 +136,49 @@ def run_day(spark: SparkSession, options: Namespace) -> None:
 
 def nightly(spark: SparkSession, options: Namespace) -> None:
     """Load yesterday, resuming after the last finished task."""
-    print("Tasks run:", ", ".join(daily.run_nightly_chain(*_open(spark, options), options.as_of)) or "none")
+    tasks = daily.run_nightly_chain(*_open(spark, options), options.as_of, options.high_risk_above)
+    print("Tasks run:", ", ".join(tasks) or "none")
 
 
 def catch_up(spark: SparkSession, options: Namespace) -> None:
     """Load the late transactions that arrived from a given time on, and redo their days' summaries."""
-    print("Days redone:", len(marts.catch_up(*_open(spark, options), options.since, options.as_of)))
+    days = marts.catch_up(*_open(spark, options), options.since, options.as_of, options.high_risk_above)
+    print("Days redone:", len(days))
 
 
 def archive(spark: SparkSession, options: Namespace) -> None:
     """Migrate a range of days into the archive."""
-    warehouse, sources = _open(spark, options)
-    customers = archive_attributes(sources.staged_customers, sources.risk_profile(options.as_of))
-    customers = materialize(customers, "archive-attributes")
-    rows = archive_transactions(warehouse, sources.transactions, customers, options.start, options.end, options.as_of)
-    print("Rows migrated:", rows)
+    print("Rows migrated:", marts.archive_days(*_open(spark, options), options.start, options.end, options.as_of))
+
+
+def publish(spark: SparkSession, options: Namespace) -> None:
+    """Publish the masked customer tables for each role and, given entitlements, each reader's own rows."""
+    warehouse = Warehouse(spark, options.warehouse)
+    sources = marts.MartSources.from_warehouse(warehouse, options.as_of)
+    publishing.publish_masked_customers(warehouse, warehouse.raw_customers.read(), sources.staged_customers)
+    if options.entitlements:
+        readers = spark.read.schema(schemas.READER_ENTITLEMENTS).parquet(options.entitlements)
+        publishing.publish_entitled_rows(warehouse, sources.staged_customers, sources.transactions, readers, options.as_of)
+
+
+def repair(spark: SparkSession, options: Namespace) -> None:
+    """Mend damaged customer histories, and give facts and summaries the keys that they should now have."""
+    warehouse = Warehouse(spark, options.warehouse)
+    repairs.repair_customer_dimension(warehouse, options.as_of).show(truncate=False)
+    print("Facts moved to a surviving version:", repairs.follow_replaced_versions(warehouse))
+    print("Facts rekeyed: {}, still unknown: {}".format(*repairs.rekey_late_customers(warehouse)))
+
+
+def _readable(spark: SparkSession, options: Namespace) -> dict[str, Callable[[], DataFrame]]:
+    if options.data:
+        return {name: partial(run_query, name, spark, options.data, options.as_of, quota=options.quota) for name in QUERIES}
+    warehouse = Warehouse(spark, options.warehouse)
+    views = {name: partial(view, warehouse, options.as_of) for name, view in VIEWS.items()}
+    return {name: table.read for name, table in warehouse.written_tables().items()} | views
+
+
+def _trigger(options: Namespace) -> dict:
+    return {"trigger": options.trigger} if options.trigger else {}
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:
@@ -114,12 +196,18 @@ def _open(spark: SparkSession, options: Namespace) -> tuple[Warehouse, marts.Mar
 
 
 def _parser() -> ArgumentParser:
-    reading, storing, loading, timing = (ArgumentParser(add_help=False) for _ in range(4))
-    reading.add_argument("--data", required=True, help="folder of input tables")
+    reading, storing, loading, timing, summing, sharing = (ArgumentParser(add_help=False) for _ in range(6))
+    source = reading.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="folder of input tables")
+    source.add_argument("--warehouse", help="root folder of the stored tables")
+    reading.add_argument("--quota", type=int, default=MONTHLY_CREDIT_QUOTA, help="monthly credits (default: %(default)s)")
     reading.add_argument("--output", help="new folder for the whole result as Parquet (default: show the first rows)")
     storing.add_argument("--warehouse", required=True, help="root folder of the stored tables")
     loading.add_argument("--data", help="folder of input tables (default: the warehouse's own)")
     timing.add_argument("--trigger", help=f"an interval such as '5 minutes', or '{UNTIL_DRAINED}'")
+    high_risk = "summaries count facts above this risk score, which runs from 5 to 27 (default: %(default)s)"
+    summing.add_argument("--high-risk-above", type=int, default=HIGH_PROFILE_RISK, help=high_risk)
+    sharing.add_argument("--entitlements", help="Parquet table of the readers' roles and regions")
 
     parser = ArgumentParser(prog="tellerline")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -133,15 +221,23 @@ def _parser() -> ArgumentParser:
             added.add_argument(argument, **settings)
 
     a_day = {"type": date.fromisoformat}
-    command("query", query, [reading], name={"choices": QUERIES, "metavar": "name"})
+    command("query", query, [reading], name={})
     command("sql", sql, [reading], statement={})
+    command("import", import_tables, [storing], folder={"help": "folder of input tables"})
     command("load-files", load_files, [storing], feed={"choices": FEEDS}, folder={"help": "landing folder"})
+    command("stage", stage, [storing, loading])
+    command("cluster", cluster, [storing, loading])
+    command("bootstrap", bootstrap, [storing, loading, summing])
     command("stream", stream, [storing, loading, timing], name={"choices": STREAMS}, folder={"help": "watched folder"})
-    command("bootstrap", bootstrap, [storing, loading])
-    command("daily", run_day, [storing, loading], day=a_day)
-    command("nightly", nightly, [storing, loading])
-    command("catch-up", catch_up, [storing, loading], since={"type": datetime.fromisoformat})
+    command("sync-live-risk", sync_live_risk, [storing, timing], folder={"help": "folder of watched folders"})
+    command("daily", run_day, [storing, loading, summing], day=a_day)
+    command("nightly", nightly, [storing, loading, summing])
+    command("catch-up", catch_up, [storing, loading, summing], since={"type": datetime.fromisoformat})
     command("archive", archive, [storing, loading], start=a_day, end=a_day)
+    command("publish", publish, [storing, sharing])
+    command("repair", repair, [storing])
+    landing, feeds = {"help": "folder with a subfolder per CSV feed"}, {"help": "folder with a subfolder per stream"}
+    command("run-all", run_all, [storing, summing], landing=landing, feeds=feeds)
     return parser
 
 

@@ -4,7 +4,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerline import schemas
@@ -14,10 +14,10 @@ from tellerline.operators.conform import conform
 from tellerline.operators.customer_dimension import UNKNOWN_KEY, current_keys
 from tellerline.operators.fixed_dimensions import channel_dimension, merchant_dimension
 from tellerline.operators.fraud import is_suspicious
-from tellerline.operators.reshaping import filled
+from tellerline.operators.reshaping import filled, stack
 from tellerline.operators.risk import LARGE_AMOUNT
-from tellerline.operators.skew import broadcast_if_few, least_row, lookup, salted_lookup
-from tellerline.sources.scratch import materialize, materialize_counted
+from tellerline.operators.skew import broadcast_if_few, is_few, least_row, lookup, salted_lookup, weighed
+from tellerline.sources.scratch import materialize
 
 # The raw columns that a fact cannot do without, and the reason given when one is null.
 REQUIRED = {
@@ -32,6 +32,7 @@ PRECEDENCE = ["loaded_at", *DETAILS]
 
 # What the fact table stores in the columns for which a load has no value.
 FACT_DEFAULTS = {
+    "account_key": UNKNOWN_KEY,
     "transaction_fee": 0,
     "transaction_count": 1,
     "is_international": False,
@@ -60,10 +61,21 @@ class Dimensions:
 
 @dataclass(frozen=True)
 class Scores:
-    """The customers' risk profile and the recent anomalies, for a load that scores its facts."""
+    """The customers' risk profile and the anomalies from `scored_from` on, for a load that scores its facts."""
 
     risk_profile: DataFrame
     anomalies: DataFrame
+    scored_from: datetime
+
+
+def missing_column() -> Column:
+    """The reason for the first required column that a raw row lacks, or null."""
+    return first_label({reason: F.isnull(name) for name, reason in REQUIRED.items()})
+
+
+def delivery_digest() -> Column:
+    """A hash of a whole raw row, which tells the delivery that became a fact from others of the same id."""
+    return F.xxhash64(*(part for name in PRECEDENCE for part in (F.isnull(name), F.col(name))))
 
 
 def accepted_transactions(raw: DataFrame, columns: Collection[str] = PRECEDENCE) -> DataFrame:
@@ -81,26 +93,25 @@ def triage_transactions(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     A losing delivery is a REPEAT if it says the same as the winner and a CONFLICT if it does not. Counting digests of
     the ids first singles out the few doubtful rows, and only those are compared. A digest that two ids happen to share
-    merely makes both doubtful.
+    merely makes both doubtful. One pass sets the two kinds apart, and both results read what it stored.
     """
-    names = schemas.RAW_TRANSACTIONS.names
-    missing = first_label({reason: F.isnull(name) for name, reason in REQUIRED.items()})
+    names, missing = schemas.RAW_TRANSACTIONS.names, missing_column()
     hashed = raw.withColumn("digest", F.xxhash64("transaction_id"))
     repeated = hashed.groupBy("digest").count().where(F.col("count") > 1)
     counted = salted_lookup(hashed, repeated, ["digest"], size="count")
     is_doubtful = missing.isNotNull() | F.col("count").isNotNull()
 
     # Identical copies differ only in this number, and storing it keeps it the same for all uses below.
-    numbered = counted.where(is_doubtful).select(*names, F.monotonically_increasing_id().alias("copy"))
-    doubtful = materialize(numbered, "doubtful-rows")
+    copy = F.when(is_doubtful, F.monotonically_increasing_id()).alias("copy")
+    sorted_out = materialize(counted.select(*names, copy, is_doubtful.alias("doubtful")), "deliveries", ["doubtful"])
+    doubtful = sorted_out.where("doubtful")
     winner = F.min(F.when(missing.isNull(), F.struct("loaded_at", F.struct(*DETAILS).alias("details"), "copy")))
     winners = doubtful.groupBy("transaction_id").agg(winner.alias("winner"), F.count("*").alias("count"))
-    judged = salted_lookup(doubtful, winners, ["transaction_id"], size="count")
-    has_won = F.col("copy").eqNullSafe(F.col("winner.copy"))
-    reason = F.coalesce(missing, F.when(F.struct(*DETAILS) == F.col("winner.details"), "REPEAT").otherwise("CONFLICT"))
-
-    accepted = counted.where(~is_doubtful).select(*names).unionByName(judged.where(has_won).select(*names))
-    return accepted, judged.where(~has_won).select(*names, reason.alias("reject_reason"))
+    reason = F.when(F.struct(*DETAILS) == F.col("winner.details"), "REPEAT").otherwise("CONFLICT")
+    reason = F.coalesce(missing, F.when(F.col("copy") != F.col("winner.copy"), reason)).alias("reject_reason")
+    compared = salted_lookup(doubtful, winners, ["transaction_id"], size="count")
+    judged, has_won = materialize(compared.select(*names, reason), "judged-rows"), F.isnull("reject_reason")
+    return stack(sorted_out.where(~F.col("doubtful")), judged.where(has_won)).select(*names), judged.where(~has_won)
 
 
 def transaction_measures(transactions: DataFrame) -> DataFrame:
@@ -124,68 +135,74 @@ def transaction_measures(transactions: DataFrame) -> DataFrame:
     return transactions.withColumns(derived).drop("amount")
 
 
-def with_customer_key(rows: DataFrame, versions: DataFrame, risk_profile: DataFrame | None = None) -> DataFrame:
-    """Add the key of the customer's current version, -1 if there is none.
+def with_customer_key(
+    rows: DataFrame, versions: DataFrame, risk_profile: DataFrame | None = None, accounts: DataFrame | None = None
+) -> DataFrame:
+    """Add the key of the customer's current version, -1 if there is none, shuffling the rows at most once.
 
-    With a `risk_profile`, the same join fetches the customer's `risk_score`, 0 if unprofiled.
+    A `risk_profile` also gives the customer's `risk_score`, 0 if unprofiled, and `accounts` give the `account_key`.
     """
     customers, defaults = current_keys(versions), {"customer_key": UNKNOWN_KEY}
     if risk_profile is not None:
         risk = risk_profile.select("customer_id", F.col("composite_risk_score").alias("risk_score"))
-        customers = materialize(customers.join(risk, "customer_id", "full"), "customer-scores")
-        defaults["risk_score"] = 0
-    return lookup(rows, broadcast_if_few(customers), ["customer_id"]).fillna(defaults)
+        customers, defaults["risk_score"] = customers.join(risk, "customer_id", "full"), 0
+    tables = {"customer_id": weighed(customers)}
+    if accounts is not None:
+        tables["account_id"] = weighed(accounts.select("account_id", "account_key"))
+        defaults["account_key"] = UNKNOWN_KEY
 
+    def resolved(target: DataFrame) -> DataFrame:
+        for key, table in tables.items():
+            target = lookup(target, broadcast_if_few(*table), [key])
+        return target.fillna(defaults)
+
+    if sum(not is_few(size) for _, size in tables.values()) < 2:
+        return resolved(rows)
+    # Both joins would shuffle, so they are made on the narrow distinct pairs, which the wide rows then meet once.
+    return lookup(rows, resolved(rows.select(*tables).distinct()), list(tables))
 
-def keyed_facts(accepted: DataFrame, dimensions: Dimensions, scores: Scores | None = None) -> DataFrame:
-    """The transactions with all six dimension keys (-1 where nothing matches exactly), measures and any scores."""
-    keyed = with_customer_key(accepted, dimensions.customers, scores.risk_profile if scores else None)
-    if dimensions.accounts is None:
-        keyed = keyed.withColumn("account_key", F.lit(None).cast("long"))
-    else:
-        keyed = lookup(keyed, broadcast_if_few(dimensions.accounts.select("account_id", "account_key")), ["account_id"])
-    if scores:
-        keyed = _with_fraud_scores(keyed, scores.anomalies)
 
-    # Customers and accounts grow, so the joins above may shuffle; rows are widened only after them.
-    # Merchant categories and channels are short fixed lists.
+def with_fixed_keys(rows: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Add the keys of the merchant category and the channel, which are short fixed lists. -1 if nothing matches."""
     merchants = dimensions.merchants.select("merchant_category", "merchant_key")
     channels = dimensions.channels.select(F.col("channel_name").alias("channel"), "channel_key")
     return (
-        transaction_measures(keyed)
-        .join(F.broadcast(merchants), "merchant_category", "left")
+        rows.join(F.broadcast(merchants), "merchant_category", "left")
         .join(F.broadcast(channels), "channel", "left")
-        .fillna(UNKNOWN_KEY, ["account_key", "merchant_key", "channel_key"])
+        .fillna(UNKNOWN_KEY, ["merchant_key", "channel_key"])
     )
 
 
-def _with_fraud_scores(accepted: DataFrame, anomalies: DataFrame) -> DataFrame:
+def with_fraud_scores(accepted: DataFrame, scores: Scores) -> DataFrame:
     """Add the `fraud_score` (0 if none) and the flag of each very delivery, not just of its id."""
     delivery = ["transaction_id", "customer_id", "transaction_date", "amount"]
-    verdicts = anomalies.groupBy(*delivery).agg(
+    verdict = [
         F.max("composite_anomaly_score").alias("fraud_score"),
         F.bool_or(is_suspicious()).alias("is_flagged_transaction"),
-    )
-    scored = accepted.join(broadcast_if_few(*materialize_counted(verdicts, "fraud-scores")), delivery, "left")
+    ]
+    verdicts, size = weighed(scores.anomalies.groupBy(*delivery).agg(*verdict))
+    if is_few(size):
+        scored = accepted.join(F.broadcast(verdicts), delivery, "left")
+    else:
+        # Older rows cannot have a verdict, so they stay out of the shuffle.
+        is_recent = F.col("transaction_date") >= timestamp(scores.scored_from)
+        scored = stack(accepted.where(is_recent).join(verdicts, delivery, "left"), accepted.where(~is_recent))
     return scored.fillna({"fraud_score": 0, "is_flagged_transaction": False})
 
 
+def keyed_facts(accepted: DataFrame, dimensions: Dimensions, scores: Scores | None = None) -> DataFrame:
+    """The transactions with their dimension keys (-1 where nothing matches exactly), measures and any scores."""
+    scored = with_fraud_scores(accepted, scores) if scores else accepted
+    keyed = with_customer_key(scored, dimensions.customers, scores and scores.risk_profile, dimensions.accounts)
+    # Rows are widened only after the joins that may shuffle.
+    return with_fixed_keys(transaction_measures(keyed), dimensions)
+
+
 def transaction_facts(
     accepted: DataFrame, dimensions: Dimensions, as_of: datetime, scores: Scores | None = None
 ) -> DataFrame:
     """Rows for the fact table, which fills in their `transaction_key`. Without `scores`, both scores are null."""
-    facts = keyed_facts(accepted, dimensions, scores)
+    facts = keyed_facts(accepted.withColumn("delivery_digest", delivery_digest()), dimensions, scores)
     now = timestamp(as_of)
     stamped = facts.withColumns({"merchant_name": F.col("description"), "created_at": now, "updated_at": now})
     return conform(stamped, schemas.TRANSACTION_FACTS, FACT_DEFAULTS, NOT_NULL)
-
-
-def delivered_again(stored: DataFrame, raw: DataFrame) -> DataFrame:
-    """The `stored` rows whose `transaction_id` also occurs in `raw`, under any date.
-
-    `stored` is usually far larger, so it is first cut to the range of those ids, which file statistics can serve.
-    """
-    ids = filled(raw, "transaction_id").select("transaction_id")
-    lowest, highest = ids.agg(F.min("transaction_id"), F.max("transaction_id")).first()
-    nearby = stored.where(F.col("transaction_id").between(lowest, highest))
-    return nearby.join(ids.distinct(), "transaction_id", "left_semi")

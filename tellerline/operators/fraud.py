@@ -31,6 +31,7 @@ TRANSACTION_COLUMNS = (
     "channel",
     "description",
 )
+ALERT_COLUMNS = ("transaction_id", "customer_id", "transaction_date", "amount", "description")
 VELOCITY_COLUMNS = ("transactions_last_hour", "transactions_last_24h", "amount_last_24h")
 VERDICT_COLUMNS = ("composite_anomaly_score", "fraud_risk_level", "alert_flags")
 
@@ -116,22 +117,30 @@ def transaction_anomalies(
     )
 
 
-def last_hour_anomalies(transactions: DataFrame, as_of: datetime, rules: FraudRules = FraudRules()) -> DataFrame:
-    """The verdicts of `transaction_anomalies` on the last hour, with no more work than that hour needs.
+def active_in_last_hour(transactions: DataFrame, as_of: datetime) -> DataFrame:
+    """The rows, as far back as the baseline reaches, of the customers with a transaction in the last hour."""
+    active = transactions.where(during("transaction_date", as_of - HOUR, as_of)).select("customer_id").distinct()
+    recent = baseline_transactions(transactions, as_of).select(*ALERT_COLUMNS)
+    return lookup(recent, broadcast_if_few(active), ["customer_id"], "left_semi")
 
-    Only customers who were active in it are looked at, and velocity is measured only as far back as it can reach.
+
+def last_hour_anomalies(
+    history: DataFrame, as_of: datetime, rules: FraudRules = FraudRules(), baselines: DataFrame | None = None
+) -> DataFrame:
+    """The verdicts of `transaction_anomalies` on the last hour, from the rows of those `active_in_last_hour`.
+
+    Velocity is measured only as far back as it can reach. With the customers' `baselines`, no older rows are needed.
     """
-    columns = ["transaction_id", "customer_id", "transaction_date", "amount", "description"]
-    in_last_hour = during("transaction_date", as_of - HOUR, as_of)
-    active = materialize_counted(transactions.where(in_last_hour).select("customer_id").distinct(), "active-customers")
-    recent = baseline_transactions(transactions, as_of).select(*columns)
-    history = lookup(recent, broadcast_if_few(*active), ["customer_id"], "left_semi")
 
     def score(rows: DataFrame, busy: bool) -> DataFrame:
         in_reach = rows.where(F.col("transaction_date") >= timestamp(as_of - HOUR - DAY))
-        return _anomalies(in_reach, rows, ["customer_id"], busy, rules)
+        if baselines is None:
+            return _anomalies(in_reach, rows, ["customer_id"], busy, rules)
+        velocity = with_velocity(in_reach, ["customer_id"], busy)
+        return _scoring_above_zero(lookup(velocity, baselines, ["customer_id"], "inner"), rules)
 
-    return by_key_size(history, "customer_id", score).where(in_last_hour).select(*columns, *VERDICT_COLUMNS)
+    scored = by_key_size(history, "customer_id", score)
+    return scored.where(during("transaction_date", as_of - HOUR, as_of)).select(*ALERT_COLUMNS, *VERDICT_COLUMNS)
 
 
 def weekly_anomalies(
@@ -167,10 +176,10 @@ def _anomalies(scored: DataFrame, history: DataFrame, keys: list[str], busy: boo
     else:
         # Both sides are already partitioned by the keys, which a plain join makes use of.
         compared = velocity.join(baselines, keys)
-    return _with_anomaly_scores(compared, rules).where(F.col("composite_anomaly_score") > 0)
+    return _scoring_above_zero(compared, rules)
 
 
-def _with_anomaly_scores(compared: DataFrame, rules: FraudRules) -> DataFrame:
+def _scoring_above_zero(compared: DataFrame, rules: FraudRules) -> DataFrame:
     amount, hour = F.col("amount").cast("double"), F.hour("transaction_date")
     mean, deviation = F.col("avg_amount"), F.col("stddev_amount")
     in_small_hours = hour.between(*rules.small_hours)
@@ -198,4 +207,5 @@ def _with_anomaly_scores(compared: DataFrame, rules: FraudRules) -> DataFrame:
         with_columns_once(compared, signs)
         .withColumns({"composite_anomaly_score": composite, "alert_flags": all_labels(flags)})
         .withColumn("fraud_risk_level", at_least(F.col("composite_anomaly_score"), rules.level_from, LOW_RISK))
+        .where(F.col("composite_anomaly_score") > 0)
     )

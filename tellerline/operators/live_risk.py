@@ -1,5 +1,6 @@
 """The live risk score: 0 to 100 points from the bureau score and the last 24 hours."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -60,9 +61,13 @@ def live_risk_customers(staged: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def score_live_risk(
-    customers: DataFrame, transactions: DataFrame, as_of: datetime, rules: LiveRiskRules = LiveRiskRules()
+    customers: DataFrame,
+    transactions: DataFrame,
+    as_of: datetime,
+    rules: LiveRiskRules = LiveRiskRules(),
+    shown: Sequence[str] = (),
 ) -> DataFrame:
-    """The live score of `live_risk_customers`, from their bureau score and their last 24 hours."""
+    """The live score of `live_risk_customers` from their bureau score and last 24 hours, after their `shown` columns."""
     credit_score, count = F.col("credit_score"), F.col("transaction_count_24h")
     large, volatility = F.col("large_transactions"), F.col("amount_volatility")
     points = (
@@ -82,6 +87,7 @@ def score_live_risk(
     features = customers.join(recent_activity(transactions, as_of), "customer_id", "left")
     return features.withColumn("risk_score", points).select(
         "customer_id",
+        *shown,
         total,
         at_least(total, rules.category_from, "LOW").alias("risk_category"),
         "last_transaction_date",

@@ -18,19 +18,23 @@ def percentile_of_sorted(values: Column, percent: int) -> Column:
     return _interpolate(F.get(values, rank.cast("int")), F.get(values, rank.cast("int") + 1), weight)
 
 
-def exact_percentile(rows: DataFrame, keys: Sequence[str], column: str, percent: int, name: str) -> DataFrame:
+def exact_percentile(
+    rows: DataFrame, keys: Sequence[str], column: str, percent: int, name: str, times: str | None = None
+) -> DataFrame:
     """One row of `keys` and the percentile, as `name`, for each group that has a non-null value.
 
     Spark's `percentile` gathers all of a group's distinct values in one task. Here a coarse histogram first shows
     which buckets hold the two ranks that matter, and only the distinct values in those buckets are ordered.
+    The column `times` may say how often each row counts.
     """
     value = F.col(column)
     bucket = F.floor(F.signum(value) * F.log1p(F.abs(value)) * BUCKETS_PER_LOG_UNIT)
-    values = rows.where(value.isNotNull()).select(*keys, column, bucket.alias("_bucket"))
+    values = rows.where(value.isNotNull()).withColumn("_bucket", bucket)
+    count = (F.sum(times) if times else F.count("*")).alias("count")
 
     group = Window.partitionBy(*keys)
     rank, weight = _position(F.sum("count").over(group), percent)
-    histogram = values.groupBy(*keys, "_bucket").count()
+    histogram = values.groupBy(*keys, "_bucket").agg(count)
     wanted = (
         histogram.withColumns({"_before": _rows_before(group, "_bucket"), "_rank": rank, "_weight": weight})
         .where(_holds(F.col("_rank")) | _holds(F.col("_rank") + 1))
@@ -39,7 +43,7 @@ def exact_percentile(rows: DataFrame, keys: Sequence[str], column: str, percent:
     # At most two rows per group. With few groups, the values are then filtered where they lie, without a shuffle.
     wanted = broadcast_if_few(*materialize_counted(wanted, "wanted-buckets"))
 
-    candidates = lookup(values, wanted, [*keys, "_bucket"], "inner").groupBy(*wanted.columns, column).count()
+    candidates = lookup(values, wanted, [*keys, "_bucket"], "inner").groupBy(*wanted.columns, column).agg(count)
     within_bucket = _rows_before(Window.partitionBy(*keys, "_bucket"), column)
     ranked = candidates.withColumn("_before", F.col("_before") + within_bucket)
     lower, upper = (F.max(F.when(_holds(F.col("_rank") + step), value)) for step in (0, 1))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerline.functions.clock import DAY, timestamp
-from tellerline.operators.quality import FAIL, reconcile_transactions, validate_marts
+from tellerline.operators.quality import FAIL, reconcile_transactions
 from tellerline.operators.summaries import HIGH_RISK_ABOVE
 from tellerline.plans import marts
 from tellerline.sources.files import Folder
@@ -77,7 +77,7 @@ class DailyLoad:
     def validate(self) -> Outcome:
         """Store the results of the mart checks and of the day's reconciliation, and name the checks that failed."""
         warehouse = self.warehouse
-        warehouse.check_results.replace(validate_marts(warehouse.customer_dimension.read(), warehouse.facts.read()))
+        warehouse.check_results.replace(marts.validate_stored_marts(warehouse))
         reconciled = reconcile_transactions(self.sources.transactions, self._facts(), self.day)
         warehouse.reconciliations.replace_partitions(reconciled, [self.day])
         failed = sorted(row.check_type for row in warehouse.check_results.read().collect() if row.check_result == FAIL)

@@ -9,29 +9,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerline import schemas
-from tellerline.functions.clock import DAY, on_days, timestamp
+from tellerline.functions.clock import DAY, WEEK, midnight, on_days, timestamp
 from tellerline.operators import fixed_dimensions
+from tellerline.operators.baselines import BASELINE_SPAN
 from tellerline.operators.conform import conform
 from tellerline.operators.customer_dimension import enrich_customers, merge_versions
 from tellerline.operators.facts import (
-    REQUIRED,
     Dimensions,
     Scores,
-    delivered_again,
+    delivery_digest,
+    missing_column,
     transaction_facts,
     triage_transactions,
 )
 from tellerline.operators.fraud import transaction_anomalies
-from tellerline.operators.quality import marts_summary
-from tellerline.operators.reshaping import filled, stack
-from tellerline.operators.risk import customer_risk_profile
+from tellerline.operators.probing import probe
+from tellerline.operators.quality import fact_subtotals, marts_summary, validate_subtotals
+from tellerline.operators.reshaping import stack
+from tellerline.operators.risk import behavior_period, customer_risk_profile
 from tellerline.operators.skew import lookup
 from tellerline.operators.staging import stage_customers
 from tellerline.operators.summaries import HIGH_RISK_ABOVE, account_daily_balances, daily_customer_summary
+from tellerline.operators.trends import archive_attributes
+from tellerline.plans.storage import archive_transactions, in_months_of
 from tellerline.sources.scratch import materialize, scratch_scope
-from tellerline.sources.stored_table import StoredTable
 from tellerline.sources.warehouse import Warehouse
 
+# Notes of the tables that are derived from the facts: the highest fact key, and the state of each month, they cover.
+COVERED_KEY, COVERED_MONTHS = "covered_key", "covered_months"
+
 
 @dataclass(frozen=True)
 class MartSources:
@@ -44,19 +50,21 @@ class MartSources:
 
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse, as_of: datetime) -> "MartSources":
-        """What the file loads have brought in. Customers in the staging table, which takes changes, come from it."""
+        """What the loads have brought in. Customers in the staging table, which takes changes, come from it."""
         maintained = warehouse.staged_customers.read().drop("merge_action")
         loaded = stage_customers(warehouse.raw_customers.read(), as_of)
         staged = maintained.unionByName(loaded.join(maintained, "customer_id", "left_anti"))
-        return cls(warehouse.raw_transactions.read(), staged, warehouse.raw_scores.read())
+        return cls(warehouse.raw_transactions.read(), staged, warehouse.raw_scores.read(), warehouse.accounts.read())
 
     def risk_profile(self, as_of: datetime) -> DataFrame:
         """The customers' risk profile."""
-        return customer_risk_profile(self.staged_customers, self.credit_scores, self.transactions, as_of)
+        year = in_months_of(self.transactions, behavior_period(as_of)[0], as_of.date())
+        return customer_risk_profile(self.staged_customers, self.credit_scores, year, as_of)
 
     def scores(self, as_of: datetime) -> Scores:
         """Risk and fraud scores from all history, whichever days are being loaded."""
-        return Scores(self.risk_profile(as_of), transaction_anomalies(self.transactions, as_of))
+        recent = in_months_of(self.transactions, as_of - BASELINE_SPAN, as_of.date())
+        return Scores(self.risk_profile(as_of), transaction_anomalies(recent, as_of), midnight(as_of) - WEEK)
 
 
 def populate_dimensions(warehouse: Warehouse, as_of: datetime) -> None:
@@ -111,31 +119,57 @@ def load_transaction_facts(
 ) -> int:
     """Append a fact for every transaction dated `start` to `end` (by default, any) whose id is not stored yet.
 
-    Stored facts never change, so a rerun over old days adds only what arrived late. Returns the number added.
-    `scores`, such as `MartSources.scores`, is called only if there is something to add.
+    Stored facts never change, so a rerun over old days adds only what arrived late. Returns the number added. Every other
+    row is quarantined, and one without a date belongs to the day of its arrival. `scores`, such as `MartSources.scores`,
+    is called only if there is something to add.
     """
     facts = warehouse.facts
     if start or end:
-        raw = raw.where(on_days("transaction_date", start or date.min, end or date.max))
+        days = (start or date.min, end or date.max)
+        undated = F.isnull("transaction_date") & on_days("loaded_at", *days)
+        raw = in_months_of(raw, *days).where(on_days("transaction_date", *days) | undated)
     with scratch_scope(warehouse.spark):
-        raw, redelivered = _split_by_stored_ids(raw, facts)
+        raw, redelivered = _split_by_stored_ids(raw, warehouse)
         accepted, rejected = triage_transactions(raw)
         # Rejects go first: once an id's fact is stored, a rerun no longer judges its other deliveries.
         quarantine_transactions(warehouse, stack(rejected, redelivered))
-        if filled(raw, *REQUIRED).isEmpty():
-            return 0
-        return facts.append(transaction_facts(accepted, dimensions, as_of, scores(as_of) if scores else None))
+        added = 0
+        if not accepted.isEmpty():
+            added = facts.append(transaction_facts(accepted, dimensions, as_of, scores(as_of) if scores else None))
+            ids = accepted.withColumn("delivery_digest", delivery_digest())
+            warehouse.fact_ids.append(ids, notes={COVERED_KEY: facts.highest_key()})
+    for table in (facts, warehouse.fact_ids, warehouse.rejected_transactions):
+        table.compact_recent()
+    return added
 
 
-def _split_by_stored_ids(raw: DataFrame, facts: StoredTable) -> tuple[DataFrame, DataFrame]:
+def _split_by_stored_ids(raw: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     """The rows with a new id and, as rejects, the rows with a stored id other than the one that became its fact."""
-    if facts.is_empty():
+    if warehouse.facts.is_empty():
         return raw, raw.limit(0)
-    became_fact = F.struct("loaded_at", "transaction_timestamp", "transaction_amount").alias("fact")
-    matched = lookup(raw, delivered_again(facts.read(), raw).select("transaction_id", became_fact), ["transaction_id"])
-    others = matched.where(~F.struct("loaded_at", "transaction_date", "amount").eqNullSafe(F.col("fact")))
-    others, is_new = materialize(others, "unloaded-rows"), F.isnull("fact")
-    return others.where(is_new), others.where(~is_new).withColumn("reject_reason", F.lit("ALREADY_LOADED"))
+    matched = lookup(raw, probe(_stored_ids(warehouse), raw, "transaction_id"), ["transaction_id"])
+    others = materialize(matched.where(~delivery_digest().eqNullSafe(F.col("delivery_digest"))), "unloaded-rows")
+    is_new, reason = F.isnull("delivery_digest"), F.coalesce(missing_column(), F.lit("ALREADY_LOADED"))
+    return others.where(is_new), others.where(~is_new).withColumn("reject_reason", reason)
+
+
+def _stored_ids(warehouse: Warehouse) -> DataFrame:
+    """The narrow, sorted list of the facts' ids. The facts are opened only if a load stopped before it listed them."""
+    facts, ids = warehouse.facts, warehouse.fact_ids
+    covered = ids.notes().get(COVERED_KEY, 0)
+    if covered < facts.highest_key():
+        ids.append(facts.read().where(F.col("transaction_key") > covered), notes={COVERED_KEY: facts.highest_key()})
+    return ids.read()
+
+
+def validate_stored_marts(warehouse: Warehouse) -> DataFrame:
+    """The four checks on all stored versions and facts. Only months that changed since the last call are scanned."""
+    subtotals, months = warehouse.fact_subtotals, warehouse.facts.partition_versions()
+    covered = subtotals.notes().get(COVERED_MONTHS, {})
+    if stale := [month for month in months.keys() | covered.keys() if months.get(month) != covered.get(month)]:
+        fresh = fact_subtotals(warehouse.facts.read(stale), "transaction_month")
+        subtotals.replace_partitions(fresh, stale, notes={COVERED_MONTHS: months})
+    return validate_subtotals(warehouse.customer_dimension.read(), subtotals.read())
 
 
 def facts_of_day(warehouse: Warehouse, day: date) -> DataFrame:
@@ -191,3 +225,10 @@ def bootstrap_marts(
     facts = warehouse.facts.read()
     warehouse.daily_summaries.replace(daily_customer_summary(facts, as_of, high_risk_above))
     return marts_summary(dimensions.customers, facts, warehouse.daily_summaries.read(), warehouse.dates.read())
+
+
+def archive_days(warehouse: Warehouse, sources: MartSources, start: date, end: date, as_of: datetime) -> int:
+    """Archive a range of days with the customers' present cities and risk scores. Returns the rows migrated."""
+    with scratch_scope(warehouse.spark):
+        customers = archive_attributes(sources.staged_customers, sources.risk_profile(as_of))
+        return archive_transactions(warehouse, sources.transactions, customers, start, end, as_of)

@@ -1,4 +1,4 @@
-"""Keeping transactions cheap to read: the clustered analytics table and the long-term archive."""
+"""Keeping transactions cheap to read: the raw table, the clustered analytics table and the long-term archive."""
 
 from datetime import date, datetime
 
@@ -7,13 +7,41 @@ from pyspark.sql import functions as F
 
 from tellerline import schemas
 from tellerline.functions.clock import add_months, on_days, timestamp
+from tellerline.operators.conform import conform
 from tellerline.operators.skew import lookup
 from tellerline.operators.trends import archive_rows
+from tellerline.sources.inputs import BankInputs
 from tellerline.sources.scratch import materialize, scratch_scope
 from tellerline.sources.stored_table import Batch
 from tellerline.sources.warehouse import Warehouse
 
 
+def append_raw_transactions(warehouse: Warehouse, raw: DataFrame, batch: Batch | None = None) -> int:
+    """Add deliveries to the raw table, in a folder per month and in order of date."""
+    table = warehouse.raw_transactions
+    filed = raw.withColumn("transaction_month", F.trunc("transaction_date", "month"))
+    added = table.append(conform(filed, table.schema), batch)
+    table.compact_recent()
+    return added
+
+
+def import_inputs(warehouse: Warehouse, bank: BankInputs) -> None:
+    """Start the raw tables from the source systems' tables, once. The account master is replaced on every call."""
+    once = Batch("initial import", 0)
+    warehouse.accounts.replace(bank.accounts)
+    warehouse.raw_customers.append(conform(bank.customers, warehouse.raw_customers.schema), once)
+    warehouse.raw_scores.append(conform(bank.credit_scores, warehouse.raw_scores.schema), once)
+    append_raw_transactions(warehouse, bank.transactions, once)
+
+
+def in_months_of(transactions: DataFrame, first: date, last: date) -> DataFrame:
+    """Leave out the folders of other months, if the rows are filed by month. Undated rows stay."""
+    if "transaction_month" not in transactions.columns:
+        return transactions
+    month = F.col("transaction_month")
+    return transactions.where(month.isNull() | month.between(date(first.year, first.month, 1), last))
+
+
 def clustered_rows(raw: DataFrame, as_of: datetime) -> DataFrame:
     """Raw transactions in the columns of the clustered table. `transaction_date` keeps its time of day."""
     day = F.to_date("transaction_date")
@@ -53,7 +81,7 @@ def archive_transactions(
     """
     archive, in_range = warehouse.archive, on_days("transaction_date", start, end)
     in_months = F.make_date("archive_year", "archive_month", F.lit(1)).between(start.replace(day=1), end)
-    due, delivery = raw.where(in_range), schemas.RAW_TRANSACTIONS.names
+    due, delivery = in_months_of(raw, start, end).where(in_range), schemas.RAW_TRANSACTIONS.names
     with scratch_scope(warehouse.spark):
         if not archive.is_empty():
             archived = archive.read().where(in_months & in_range).select(*delivery).distinct()

@@ -1,7 +1,7 @@
 """Finding the ready-made queries by name."""
 
 import inspect
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,14 +31,8 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def run_query(name: str, spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
-    """The named query's result, at the given clock if it depends on one."""
+def run_query(name: str, spark: SparkSession, data_dir: str, as_of: datetime, **settings: object) -> DataFrame:
+    """The named query's result. It is given the clock and those of the `settings` that it has a use for."""
     query = QUERIES[name]
-    clock = {"as_of": as_of} if "as_of" in inspect.signature(query).parameters else {}
-    return query(spark, data_dir, **clock)
-
-
-def register_views(spark: SparkSession, data_dir: str, as_of: datetime, names: Iterable[str]) -> None:
-    """Make the named queries available to Spark SQL as temporary views."""
-    for name in names:
-        run_query(name, spark, data_dir, as_of).createOrReplaceTempView(name)
+    wanted = inspect.signature(query).parameters
+    return query(spark, data_dir, **{key: value for key, value in {"as_of": as_of, **settings}.items() if key in wanted})

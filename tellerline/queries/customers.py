@@ -10,6 +10,7 @@ from tellerline import schemas
 from tellerline.operators import networks
 from tellerline.operators.customer_dimension import INSERTED, UNKNOWN_KEY, enrich_customers, rebuild_history
 from tellerline.plans.marts import import_customer_versions, merge_customer_dimension
+from tellerline.plans.repairs import REPAIRED, repair_customer_dimension
 from tellerline.plans.staging import build_staging, merge_into_staging
 from tellerline.queries.snapshot import SNAPSHOT_TIME, Snapshot
 
@@ -57,6 +58,22 @@ def customer_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read()
 
 
+def dimension_history_repair(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Mend the damaged histories among the delivered versions, and show which keys each remaining version replaced."""
+    bank = Snapshot(spark, data_dir, as_of)
+    import_customer_versions(bank.warehouse, bank.customer_versions)
+    for check in repair_customer_dimension(bank.warehouse, as_of).collect():
+        log.info("%s: %s", check.check_type, check.issue_description)
+    dropped = bank.warehouse.replaced_versions.read().groupBy("replaced_by")
+    replaced = dropped.agg(F.sort_array(F.collect_list("customer_key"))).toDF("customer_key", "replaced_keys")
+    versions = bank.warehouse.customer_dimension.read().join(replaced, "customer_key", "left")
+    return versions.select(
+        *schemas.CUSTOMER_VERSIONS.names,
+        F.coalesce("replaced_keys", F.array()).alias("replaced_keys"),
+        F.col("merge_action").eqNullSafe(REPAIRED).alias("repaired"),
+    )
+
+
 def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of customer records tied together, directly or not, by an insurance number, phone or email."""
     return networks.linked_customer_groups(Snapshot(spark, data_dir).staged)

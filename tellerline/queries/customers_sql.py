@@ -135,6 +135,52 @@ FROM changes
 WINDOW timeline AS (PARTITION BY customer_id ORDER BY day)
 """
 
+DAMAGED_HISTORIES = """
+WITH versions AS (
+    SELECT * REPLACE (coalesce(expiration_date, DATE 'infinity') AS expiration_date) FROM customer_versions
+), days AS (
+    SELECT customer_id, unnest(range(min(effective_date), max(effective_date), INTERVAL 1 DAY))::DATE AS day
+    FROM versions GROUP BY customer_id
+), uncovered AS (
+    FROM days d ANTI JOIN versions v
+        ON d.customer_id = v.customer_id AND effective_date <= day AND day < expiration_date
+), pairs AS (
+    SELECT customer_id FROM versions a JOIN versions b USING (customer_id)
+    WHERE a.customer_key < b.customer_key
+        AND greatest(a.effective_date, b.effective_date) < least(a.expiration_date, b.expiration_date)
+), audited AS (
+    SELECT customer_id, count(*) AS version_count, count(*) - count(DISTINCT effective_date) AS duplicate_versions,
+           count(*) FILTER (is_current) AS current_versions,
+           (SELECT count(*) FROM pairs p WHERE p.customer_id = v.customer_id) AS overlapping_pairs,
+           (SELECT count(*) FROM uncovered u WHERE u.customer_id = v.customer_id) AS uncovered_days
+    FROM versions v GROUP BY customer_id
+)
+FROM audited WHERE current_versions <> 1 OR duplicate_versions > 0 OR overlapping_pairs > 0 OR uncovered_days > 0
+"""
+
+DIMENSION_HISTORY_REPAIR = f"""
+WITH damaged AS ({DAMAGED_HISTORIES}),
+survivors AS (
+    SELECT *, list(customer_key) OVER same_day AS keys_of_the_day
+    FROM customer_versions SEMI JOIN damaged USING (customer_id)
+    WINDOW same_day AS (PARTITION BY customer_id, effective_date)
+    QUALIFY row_number() OVER (same_day ORDER BY coalesce(is_current, false) DESC, customer_key DESC) = 1
+), chained AS (
+    SELECT *, lead(effective_date) OVER (PARTITION BY customer_id ORDER BY effective_date) AS next_start FROM survivors
+), judged AS (
+    SELECT *, coalesce(next_start, DATE '2099-12-31') AS new_end, next_start IS NULL AS is_last,
+           list_sort([other FOR other IN keys_of_the_day IF other <> customer_key]) AS replaced_keys,
+           len(keys_of_the_day) > 1 OR expiration_date IS DISTINCT FROM new_end OR is_current IS DISTINCT FROM is_last
+               AS repaired
+    FROM chained
+)
+SELECT customer_key, customer_id, {_VERSIONED}, effective_date, new_end AS expiration_date, is_last AS is_current,
+       if(repaired, {NOW}, updated_at) AS updated_at, replaced_keys, repaired
+FROM judged
+UNION ALL
+SELECT *, [], false FROM customer_versions ANTI JOIN damaged USING (customer_id)
+"""
+
 LINKED_CUSTOMER_GROUPS = f"""
 WITH RECURSIVE staged AS ({CUSTOMER_STAGING}),
 details AS (

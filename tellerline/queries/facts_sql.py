@@ -1,6 +1,6 @@
 """The results of the fact queries, stated for DuckDB."""
 
-from tellerline.queries.customers_sql import CUSTOMER_ENRICHMENT
+from tellerline.queries.customers_sql import CUSTOMER_DIMENSION_MERGE, CUSTOMER_ENRICHMENT
 from tellerline.queries.dimensions_sql import CHANNEL_LIST, MERCHANT_LIST
 from tellerline.queries.fraud_sql import TRANSACTION_ANOMALIES
 from tellerline.queries.risk_sql import CUSTOMER_RISK_PROFILE
@@ -13,6 +13,11 @@ _DELIVERIES = f"(PARTITION BY transaction_id ORDER BY {least_first(f'loaded_at,
 YESTERDAYS_ROWS = f"FROM bank_transactions WHERE transaction_date::DATE = {TODAY} - 1"
 
 
+def winners_of(raw_rows: str) -> str:
+    """The delivery of each transaction that becomes its fact."""
+    return f"FROM ({raw_rows}) WHERE {_COMPLETE} QUALIFY row_number() OVER {_DELIVERIES} = 1"
+
+
 def facts_of(raw_rows: str) -> str:
     """The facts of the given raw rows, without `transaction_key` and with the winning delivery's `loaded_at`."""
     return f"""
@@ -27,7 +32,7 @@ def facts_of(raw_rows: str) -> str:
            abs(amount) AS abs_transaction_amount, if(amount > 0, amount, 0) AS credit_amount,
            if(amount < 0, -amount, 0) AS debit_amount, amount > 0 AS is_credit, amount < 0 AS is_debit,
            abs(amount) > 10000 AS is_large_transaction, description, loaded_at
-    FROM (FROM ({raw_rows}) WHERE {_COMPLETE} QUALIFY row_number() OVER {_DELIVERIES} = 1) t
+    FROM ({winners_of(raw_rows)}) t
     LEFT JOIN bank_accounts USING (account_id)
     LEFT JOIN ({MERCHANT_LIST}) USING (merchant_category)
     LEFT JOIN ({CHANNEL_LIST}) ON channel = channel_name
@@ -69,6 +74,8 @@ def summaries_of(facts: str) -> str:
     """
 
 
+ACCEPTED_ROWS = winners_of("FROM bank_transactions")
+
 FACTS = facts_of("FROM bank_transactions")
 
 TRANSACTION_FACTS_WITHOUT_KEYS = f"SELECT * EXCLUDE (loaded_at) FROM ({FACTS})"
@@ -141,3 +148,21 @@ SELECT step_name, 'SUCCESS' AS status, records_processed FROM (
     UNION ALL SELECT unnest(['Populate Dimensions', 'Customer Dimension', 'Data Quality Validation']), 0
 )
 """
+
+LATE_CUSTOMER_REKEY = f"""
+WITH merged AS ({CUSTOMER_DIMENSION_MERGE}),
+earlier AS (
+    SELECT customer_id, customer_key AS earlier_key, count(*) AS fact_count,
+           sum(transaction_amount)::DECIMAL(25, 2) AS total_amount, count(DISTINCT transaction_date) AS summary_count
+    FROM ({FACTS}) GROUP BY ALL
+), rekeyed AS (
+    SELECT earlier.*, if(earlier_key = -1, coalesce(current_key, -1), earlier_key) AS new_key
+    FROM earlier
+    LEFT JOIN (SELECT customer_id, max(customer_key) AS current_key FROM merged WHERE is_current GROUP BY ALL)
+        USING (customer_id)
+)
+SELECT rekeyed.customer_id, earlier_key, new_key AS customer_key,
+       CASE WHEN earlier_key <> new_key THEN 'REKEYED' WHEN new_key = -1 THEN 'UNKNOWN' ELSE 'KEPT' END AS rekey_action,
+       effective_date AS version_effective_date, customer_segment, credit_score, fact_count, total_amount, summary_count
+FROM rekeyed LEFT JOIN merged ON merged.customer_key = nullif(new_key, -1)
+"""

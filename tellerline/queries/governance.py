@@ -1,6 +1,5 @@
 """Protecting personal data and accounting for its use."""
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +9,10 @@ from tellerline.functions.masking import ROLES
 from tellerline.functions.statistics import money_sum
 from tellerline.operators import governance
 from tellerline.operators.reshaping import stack
+from tellerline.operators.skew import broadcast_if_few, lookup
 from tellerline.plans import publishing
 from tellerline.queries.snapshot import SNAPSHOT_TIME, Snapshot
 from tellerline.sources.scratch import materialize
-from tellerline.sources.warehouse import Warehouse
 
 
 def masked_customer_views(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -30,25 +29,19 @@ def masked_customer_views(spark: SparkSession, data_dir: str, as_of: datetime =
 def row_level_access(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Publish each reader's customers and transactions, and show per reader and customer what is visible.
 
-    Compliance sees everything, risk management all known customers, and each region's analysts its active customers.
-    `has_profile` is false for the transactions of a missing or unknown customer.
+    Readers and their regions come from the entitlements in effect. `has_profile` is false for the transactions of a
+    missing or unknown customer, which only readers of every region see.
     """
-    bank = Snapshot(spark, data_dir, as_of)
-    publishing.publish_entitled_rows(bank.warehouse, bank.staged, bank.transactions)
-
-    def all_readers(visible: Callable[[Warehouse, str], DataFrame]) -> DataFrame:
-        readers = (entitlement.reader for entitlement in governance.DEFAULT_ENTITLEMENTS)
-        return stack(*(visible(bank.warehouse, reader).withColumn("reader", F.lit(reader)) for reader in readers))
-
-    key = ["reader", "customer_id"]
-    profiles = all_readers(publishing.visible_customers).select(
+    bank, key = Snapshot(spark, data_dir, as_of), ["reader", "customer_id"]
+    publishing.publish_entitled_rows(bank.warehouse, bank.staged, bank.transactions, bank.entitlements, as_of)
+    published = {table: publishing.entitled_rows(bank.warehouse, table) for table in publishing.ENTITLED_TABLES}
+    profiles = published["customers"].select(
         *key, F.lit(True).alias("has_profile"), "province", "account_status", *governance.RAW_POLICIES
     )
-    activity = (
-        all_readers(publishing.visible_transactions)
-        .groupBy(*key)
-        .agg(F.count("*").alias("transaction_count"), money_sum("amount").alias("net_amount"))
-    )
+    measures = [F.count("*").alias("transaction_count"), money_sum("amount").alias("net_amount")]
+    totals = published["transactions"].groupBy("audience", "customer_id").agg(*measures)
+    readers = broadcast_if_few(published["grants"].select("audience", "reader"))
+    activity = lookup(totals, readers, ["audience"], "inner").drop("audience")
     return profiles.join(activity, key, "full").fillna({"has_profile": False, "transaction_count": 0, "net_amount": 0})
 
 
@@ -58,6 +51,6 @@ def personal_data_access_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compliance_report(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Monthly findings of eleven controls on customer records, transactions and access to personal data."""
+    """Monthly findings of fourteen controls on customers, transactions, their deliveries and access to personal data."""
     bank = Snapshot(spark, data_dir, as_of)
     return governance.compliance_report(bank.staged, bank.transactions, bank.query_history, as_of)

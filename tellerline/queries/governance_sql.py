@@ -1,13 +1,14 @@
 """The results of the governance queries, stated for DuckDB."""
 
 from tellerline.queries.customers_sql import CUSTOMER_STAGING, MASKED_EMAIL, REGION
+from tellerline.queries.facts_sql import ACCEPTED_ROWS, FACT_REJECTS
 from tellerline.queries.snapshot_sql import NOW, rounded
 
 _MASKED = f"""
 if(role_name = 'COMPLIANCE_OFFICER', sin, 'XXX-XXX-' || right(sin, 3)) AS sin,
 if(role_name = 'COMPLIANCE_OFFICER', email, {MASKED_EMAIL}) AS email,
-if(role_name = 'DATA_ANALYST', 'XXX-XXX-XXXX', if(role_name = 'RISK_MANAGER', 'XXX-XXX-' || right(phone, 4), phone))
-    AS phone
+CASE WHEN role_name IN ('COMPLIANCE_OFFICER', 'DATA_ENGINEER', 'SYSADMIN') THEN phone
+     WHEN role_name = 'RISK_MANAGER' THEN 'XXX-XXX-' || right(phone, 4) ELSE 'XXX-XXX-XXXX' END AS phone
 """
 
 MASKED_CUSTOMER_VIEWS = f"""
@@ -19,22 +20,29 @@ FROM (
 """
 
 ROW_LEVEL_ACCESS = f"""
-WITH staged AS ({CUSTOMER_STAGING}),
-grants AS (
-    SELECT 'compliance' AS reader, 'COMPLIANCE_OFFICER' AS role_name, * FROM staged
-    UNION ALL SELECT 'risk', 'RISK_MANAGER', * FROM staged
-    UNION ALL SELECT 'analyst_' || lower({REGION}), 'DATA_ANALYST', * FROM staged
-    WHERE account_status = 'Active' AND ({REGION} <> 'Northern' OR province IN ('YT', 'NT', 'NU'))
+WITH staged AS (
+    SELECT *, if({REGION} <> 'Northern' OR province IN ('YT', 'NT', 'NU'), {REGION}, NULL) AS region
+    FROM ({CUSTOMER_STAGING})
+), decisions AS (
+    FROM reader_entitlements WHERE valid_from <= {NOW} AND reader_name <> ''
+    QUALIFY valid_from = max(valid_from) OVER (PARTITION BY reader_name)
+), granted AS (
+    SELECT reader_name AS reader, region,
+           if(count(DISTINCT coalesce(role_name, '')) = 1, any_value(role_name), NULL) AS role_name
+    FROM (SELECT *, unnest(['Central', 'Western', 'Atlantic', 'Northern']) AS region FROM decisions)
+    GROUP BY reader, region HAVING count(*) = count(*) FILTER (list_contains(regions, region))
+), grants AS (
+    FROM granted UNION ALL SELECT reader, NULL, role_name FROM granted GROUP BY reader, role_name HAVING count(*) = 4
 ), activity AS (
     SELECT customer_id, count(*) AS n, coalesce(sum(amount), 0)::DECIMAL(25, 2) AS net
     FROM bank_transactions GROUP BY ALL
 )
 SELECT reader, customer_id, true AS has_profile, province, account_status, {_MASKED},
        coalesce(n, 0) AS transaction_count, coalesce(net, 0) AS net_amount
-FROM grants LEFT JOIN activity USING (customer_id)
+FROM staged JOIN grants ON staged.region IS NOT DISTINCT FROM grants.region LEFT JOIN activity USING (customer_id)
 UNION ALL
-SELECT 'compliance', customer_id, false, NULL, NULL, NULL, NULL, NULL, n, net
-FROM activity ANTI JOIN staged USING (customer_id)
+SELECT reader, customer_id, false, NULL, NULL, NULL, NULL, NULL, n, net
+FROM activity ANTI JOIN staged USING (customer_id) JOIN grants ON grants.region IS NULL
 """
 
 _NAMED_COLUMNS = """
@@ -66,7 +74,13 @@ checked(moment, area, money, verdicts) AS (
         'High-risk merchant': merchant_category IN ('Cash Advance', 'Gaming', 'Crypto'),
         'Customer missing or unknown': processed_at IS NULL,
         'Customer not active': processed_at IS NOT NULL AND account_status IS DISTINCT FROM 'Active'
-    }} FROM bank_transactions LEFT JOIN staged USING (customer_id)
+    }} FROM ({ACCEPTED_ROWS}) LEFT JOIN staged USING (customer_id)
+    UNION ALL
+    SELECT loaded_at, 'Deliveries', NULL, MAP {{
+        'Required column missing': reject_reason LIKE 'NULL%',
+        'Repeats a transaction': reject_reason = 'REPEAT',
+        'Contradicts a transaction': reject_reason = 'CONFLICT'
+    }} FROM (FROM ({ACCEPTED_ROWS}) UNION ALL BY NAME FROM ({FACT_REJECTS}))
     UNION ALL
     SELECT start_time, 'Data access', NULL, MAP {{
         'Names personal data': named <> [],

@@ -1,10 +1,10 @@
 """Running the platform: health, speed and cost."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tellerline.operators import monitoring
+from tellerline.operators import monitoring, utilization
 from tellerline.operators.staging import inserted_rows, merge_customer_changes
 from tellerline.queries.snapshot import SNAPSHOT_TIME, Snapshot
 
@@ -41,7 +41,15 @@ def warehouse_cost_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.cost_by_user(bank.query_history, bank.metering)
 
 
-def credit_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_utilization(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, suspend_seconds: int = 300
+) -> DataFrame:
+    """Hour by hour, each warehouse's overlapping queries and its busy and idle time, beside its metered credits."""
+    bank, delay = Snapshot(spark, data_dir), timedelta(seconds=suspend_seconds)
+    return utilization.warehouse_utilization(bank.query_history, bank.metering, as_of, delay)
+
+
+def credit_quota_usage(spark: SparkSession, data_dir: str, quota: int = monitoring.MONTHLY_CREDIT_QUOTA) -> DataFrame:
     """The running use of the monthly credit quota, the days on which to warn or suspend, and their queries."""
     bank = Snapshot(spark, data_dir)
-    return monitoring.credit_quota_usage(bank.query_history, bank.metering)
+    return monitoring.credit_quota_usage(bank.query_history, bank.metering, quota)

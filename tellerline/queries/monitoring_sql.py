@@ -100,3 +100,40 @@ SELECT usage_date, coalesce(n, 0) AS query_count, coalesce(used, 0)::DECIMAL(28,
             WHEN month_to_date_credits >= 75 THEN 'NOTIFY' ELSE 'NONE' END AS quota_action
 FROM metered FULL JOIN asked USING (usage_date)
 """
+
+WAREHOUSE_UTILIZATION = f"""
+WITH runs AS (
+    SELECT warehouse_name, start_time, start_time + to_milliseconds(execution_time) AS end_time,
+           end_time + INTERVAL 300 SECOND AS sleep_time
+    FROM query_history WHERE warehouse_name IS NOT NULL AND execution_time > 0
+), by_hour AS (
+    SELECT *, unnest(range(date_trunc('hour', start_time), least(sleep_time, {NOW}), INTERVAL 1 HOUR)) AS hour_start
+    FROM runs
+), clipped AS (
+    SELECT warehouse_name, hour_start, epoch_us(greatest(start_time, hour_start)) AS begins,
+           greatest(begins, epoch_us(least(end_time, hour_start + INTERVAL 1 HOUR))) AS ends,
+           epoch_us(least(sleep_time, hour_start + INTERVAL 1 HOUR)) AS sleeps
+    FROM by_hour
+), ordered AS (
+    SELECT *, greatest(ends - greatest(begins, max(ends) OVER earlier), 0) AS newly_busy,
+           greatest(sleeps - greatest(begins, max(sleeps) OVER earlier), 0) AS newly_awake,
+           (SELECT count(*) FROM clipped other
+            WHERE (other.warehouse_name, other.hour_start) = (own.warehouse_name, own.hour_start)
+                AND other.begins <= own.begins AND own.begins < other.ends) AS at_once
+    FROM clipped own
+    WINDOW earlier AS (
+        PARTITION BY warehouse_name, hour_start ORDER BY begins ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )
+), hours AS (
+    SELECT warehouse_name, hour_start, count(*) FILTER (begins < ends) AS n, max(at_once) AS peak,
+           sum(ends - begins) / 1e6 AS total, sum(newly_busy) / 1e6 AS busy, sum(newly_awake) / 1e6 AS awake
+    FROM ordered GROUP BY ALL
+), metered AS (
+    SELECT warehouse_name, date_trunc('hour', start_time) AS hour_start, sum(credits_used)::DECIMAL(28, 6) AS credits
+    FROM warehouse_metering WHERE start_time < {NOW} GROUP BY ALL
+)
+SELECT warehouse_name, hour_start, coalesce(n, 0) AS running_queries, coalesce(peak, 0) AS peak_concurrency,
+       coalesce(total, 0) AS query_seconds, coalesce(busy, 0) AS busy_seconds, coalesce(awake, 0) AS awake_seconds,
+       100 * busy / awake AS utilization_pct, credits
+FROM hours FULL JOIN metered USING (warehouse_name, hour_start)
+"""

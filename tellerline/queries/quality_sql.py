@@ -1,7 +1,7 @@
 """The results of the data quality queries, stated for DuckDB."""
 
 from tellerline import schemas
-from tellerline.queries.customers_sql import CUSTOMER_STAGING
+from tellerline.queries.customers_sql import CUSTOMER_STAGING, DAMAGED_HISTORIES
 from tellerline.queries.facts_sql import FACTS
 from tellerline.queries.snapshot_sql import rounded
 
@@ -55,28 +55,7 @@ SELECT table_name, check_type, if(record_count > 0, 'FAIL', 'PASS') AS check_res
 FROM checks
 """
 
-DIMENSION_HISTORY_AUDIT = """
-WITH versions AS (
-    SELECT * REPLACE (coalesce(expiration_date, DATE 'infinity') AS expiration_date) FROM customer_versions
-), days AS (
-    SELECT customer_id, unnest(range(min(effective_date), max(effective_date), INTERVAL 1 DAY))::DATE AS day
-    FROM versions GROUP BY customer_id
-), uncovered AS (
-    FROM days d ANTI JOIN versions v
-        ON d.customer_id = v.customer_id AND effective_date <= day AND day < expiration_date
-), pairs AS (
-    SELECT customer_id FROM versions a JOIN versions b USING (customer_id)
-    WHERE a.customer_key < b.customer_key
-        AND greatest(a.effective_date, b.effective_date) < least(a.expiration_date, b.expiration_date)
-), audited AS (
-    SELECT customer_id, count(*) AS version_count, count(*) - count(DISTINCT effective_date) AS duplicate_versions,
-           count(*) FILTER (is_current) AS current_versions,
-           (SELECT count(*) FROM pairs p WHERE p.customer_id = v.customer_id) AS overlapping_pairs,
-           (SELECT count(*) FROM uncovered u WHERE u.customer_id = v.customer_id) AS uncovered_days
-    FROM versions v GROUP BY customer_id
-)
-FROM audited WHERE current_versions <> 1 OR duplicate_versions > 0 OR overlapping_pairs > 0 OR uncovered_days > 0
-"""
+DIMENSION_HISTORY_AUDIT = DAMAGED_HISTORIES
 
 TRANSACTION_RECONCILIATION = f"""
 WITH days AS (

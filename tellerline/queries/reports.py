@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tellerline.functions.clock import on_days
 from tellerline.operators import reports, trends
-from tellerline.operators.facts import Dimensions, accepted_transactions, keyed_facts
+from tellerline.operators.facts import Dimensions, transaction_measures, triage_transactions
 from tellerline.operators.fixed_dimensions import date_dimension
 from tellerline.queries.snapshot import SNAPSHOT_TIME, Snapshot
 
@@ -30,9 +30,9 @@ def summary_report(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHO
 def fiscal_star_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volumes by fiscal period, region, merchant group and channel type, with subtotals."""
     bank = Snapshot(spark, data_dir)
+    accepted, _ = triage_transactions(bank.transactions)
     dimensions = Dimensions.around(bank.customer_versions)
-    facts = keyed_facts(accepted_transactions(bank.transactions), dimensions)
-    return reports.fiscal_rollup(facts, dimensions, date_dimension(spark))
+    return reports.fiscal_rollup(transaction_measures(accepted), dimensions, date_dimension(spark))
 
 
 def high_risk_merchant_exposure(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -60,5 +60,6 @@ def active_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _complete_days(bank: Snapshot) -> DataFrame:
-    """The transactions that an up-to-date archive holds: all until the end of yesterday."""
-    return trends.with_archive_period(bank.transactions.where(on_days("transaction_date", date.min, bank.yesterday)))
+    """What an up-to-date archive holds of the trend years: all until the end of yesterday."""
+    first = date(bank.as_of.year - trends.TREND_YEARS, 1, 1)
+    return trends.with_archive_period(bank.transactions.where(on_days("transaction_date", first, bank.yesterday)))

@@ -1,6 +1,7 @@
 """Declared columns of the bank's tables. Nothing in the library infers a schema."""
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DataType,
     DateType,
@@ -94,6 +95,9 @@ QUERY_HISTORY = columns(
     start_time=TIME,
 )
 WAREHOUSE_METERING = columns(warehouse_name=TEXT, credits_used=DecimalType(18, 6), start_time=TIME)
+READER_ENTITLEMENTS = columns(
+    entitlement_id=LONG, reader_name=TEXT, role_name=TEXT, regions=ArrayType(TEXT), valid_from=TIME
+)
 
 ACCOUNTS = columns(
     account_id=TEXT,
@@ -189,6 +193,7 @@ TRANSACTION_FACTS = columns(
     location_city=TEXT,
     location_country=TEXT,
     loaded_at=TIME,
+    delivery_digest=LONG,
     created_at=TIME,
     updated_at=TIME,
     transaction_month=DAY,

@@ -34,3 +34,4 @@ class BankInputs:
     landed_lines = _table("landed_lines", schemas.LANDED_LINES)
     query_history = _table("query_history", schemas.QUERY_HISTORY)
     metering = _table("warehouse_metering", schemas.WAREHOUSE_METERING)
+    entitlements = _table("reader_entitlements", schemas.READER_ENTITLEMENTS)

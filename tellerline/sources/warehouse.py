@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tellerline import schemas
-from tellerline.schemas import DAY, TEXT, columns
+from tellerline.schemas import DAY, LONG, TEXT, columns
 from tellerline.sources.stored_table import StoredTable
 
 
@@ -17,7 +17,13 @@ class Warehouse:
         table = self.table
 
         self.raw_customers = table("raw/customers", columns(*schemas.RAW_CUSTOMERS, file_name=TEXT))
-        self.raw_transactions = table("raw/transactions", columns(*schemas.RAW_TRANSACTIONS, file_name=TEXT))
+        self.raw_transactions = table(
+            "raw/transactions",
+            columns(*schemas.RAW_TRANSACTIONS, file_name=TEXT, transaction_month=DAY),
+            partition_by=["transaction_month"],
+            sort_by=["transaction_date"],
+        )
+        self.accounts = table("raw/accounts", schemas.ACCOUNTS)
         self.raw_scores = table("raw/credit_scores", columns(*schemas.CREDIT_SCORES, file_name=TEXT))
         self.transaction_replica = table(
             "raw/transaction_replica",
@@ -40,6 +46,9 @@ class Warehouse:
             sort_by=["customer_id", "effective_date"],
             key="customer_key",
         )
+        self.replaced_versions = table(
+            "quarantine/customer_versions", columns(*schemas.CUSTOMER_DIMENSION, replaced_by=LONG)
+        )
         self.customer_history = table("marts/customer_history")
         self.facts = table(
             "marts/transaction_facts",
@@ -48,6 +57,9 @@ class Warehouse:
             sort_by=["transaction_date", "customer_id"],
             key="transaction_key",
         )
+        self.fact_ids = table(
+            "marts/transaction_ids", columns(transaction_id=TEXT, delivery_digest=LONG), sort_by=["transaction_id"]
+        )
         self.rejected_transactions = table("quarantine/transaction_facts", schemas.REJECTED_TRANSACTIONS)
         self.daily_summaries = table(
             "marts/daily_summaries", schemas.DAILY_SUMMARIES, partition_by=["summary_date"], sort_by=["customer_id"]
@@ -61,6 +73,7 @@ class Warehouse:
             sort_by=["transaction_day", "customer_id"],
         )
         self.live_risk = table("analytics/live_risk")
+        self.baseline_subtotals = table("analytics/baseline_subtotals", sort_by=["customer_id"])
         self.fraud_alerts = table("analytics/fraud_alerts")
         self.velocity_alerts = table("analytics/velocity_alerts", schemas.VELOCITY_ALERTS, partition_by=["day"])
         self.live_daily_totals = table(
@@ -77,8 +90,11 @@ class Warehouse:
             sort_by=["transaction_date"],
         )
 
-        self.entitled_transactions = table("published/transactions", partition_by=["audience"])
-
+        self.fact_subtotals = table(
+            "monitoring/fact_subtotals",
+            columns(customer_key=LONG, facts=LONG, doubtful_amounts=LONG, transaction_month=DAY),
+            partition_by=["transaction_month"],
+        )
         self.check_results = table("monitoring/check_results")
         self.reconciliations = table("monitoring/reconciliations", partition_by=["check_date"])
         self.step_reports = table("monitoring/step_reports")
@@ -89,6 +105,10 @@ class Warehouse:
         """The table at a path below the root."""
         return StoredTable(self.spark, self.path(name), schema, **layout)
 
+    def written_tables(self) -> dict[str, StoredTable]:
+        """The tables above that have been written, by name."""
+        return {name: table for name, table in vars(self).items() if isinstance(table, StoredTable) and table.version()}
+
     def unreadable_records(self, feed: str) -> StoredTable:
         """The lines of a CSV feed that could not be loaded."""
         return self.table(f"quarantine/{feed}_files", schemas.UNREADABLE_RECORDS)

@@ -13,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tellerline import schemas
 from tellerline.functions.clock import hour_start
 from tellerline.operators.alerts import BURST_IDENTITY, burst_window, transaction_bursts
-from tellerline.operators.facts import accepted_transactions, delivered_again, transaction_measures
+from tellerline.operators.facts import accepted_transactions, transaction_measures
 from tellerline.operators.monitoring import hourly_customer_quality, hourly_query_health
+from tellerline.operators.probing import probe
 from tellerline.operators.reshaping import filled
 from tellerline.operators.skew import lookup
 from tellerline.operators.staging import inserted_rows
@@ -43,7 +44,7 @@ def stream_daily_totals(transactions: DataFrame, warehouse: Warehouse, trigger:
 
     def add(rows: DataFrame, batch: Batch) -> None:
         if not counted.is_empty():
-            rows = lookup(rows, delivered_again(counted.read(), rows), ["transaction_id"], "left_anti")
+            rows = lookup(rows, probe(counted.read(), rows, "transaction_id"), ["transaction_id"], "left_anti")
         accepted = materialize(accepted_transactions(rows, ["customer_id", "transaction_date", "amount"]), "new-rows")
         day = F.col("transaction_date")
         facts = transaction_measures(accepted).withColumns({"summary_date": day, "week": F.trunc(day, "week")})
@@ -56,6 +57,7 @@ def stream_daily_totals(transactions: DataFrame, warehouse: Warehouse, trigger:
         # In this order, a batch that is replayed after a stop in between still finds its transactions uncounted.
         totals.replace_partitions(updated, weeks, batch)
         counted.append(accepted, batch)
+        counted.compact_recent()
 
     deciding = transactions.drop("merchant_category", "description", "channel")
     return start_stream(deciding, add, warehouse, "daily_totals", trigger)
@@ -69,6 +71,7 @@ def stream_velocity_alerts(changes: DataFrame, warehouse: Warehouse, trigger: st
 
     def recount(rows: DataFrame, batch: Batch) -> None:
         seen.append(rows.withColumn("day", F.to_date("transaction_date")), batch)
+        seen.compact_recent()
         windows = rows.select("customer_id", burst_window()).withColumn("window_start", F.col("window.start"))
         spanned_hours = F.explode(F.array(hour_start("window.start"), hour_start("window.end")))
         hours = windows.select("customer_id", spanned_hours.alias("hour"))

@@ -1,6 +1,7 @@
 """What all streams have in common: sources, triggers, clocks and exactly-once batches."""
 
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -14,6 +15,8 @@ from tellerline.sources.scratch import scratch_scope
 from tellerline.sources.stored_table import Batch, StoredTable
 from tellerline.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # A trigger is an interval such as "5 minutes", or this: process what has arrived, then stop.
 UNTIL_DRAINED = "until drained"
 
@@ -32,7 +35,15 @@ def latest_arrival(not_after: Clock = wall_clock) -> Clock:
 
     It is capped, because one row with an arrival time far in the future would otherwise age out everything else.
     """
-    return lambda rows: min(rows.agg(F.max("loaded_at")).first()[0], not_after(rows))
+
+    def clock(rows: DataFrame) -> datetime:
+        limit = not_after(rows)
+        latest = rows.agg(F.max("loaded_at")).first()[0] or limit
+        if latest > limit:
+            log.warning("A row claims to have arrived at %s; the clock is held at %s", latest, limit)
+        return min(latest, limit)
+
+    return clock
 
 
 def stopped_at(moment: datetime) -> Clock:

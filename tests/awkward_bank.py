@@ -29,6 +29,7 @@ SCHEMAS = {
     "landed_lines": schemas.LANDED_LINES,
     "query_history": schemas.QUERY_HISTORY,
     "warehouse_metering": schemas.WAREHOUSE_METERING,
+    "reader_entitlements": schemas.READER_ENTITLEMENTS,
 }
 
 CUSTOMERS = [f"CUST_{number:07d}" for number in range(40)] + ["", "cust_0000001", "Ünïcode", "😀", "Ａ"]
@@ -177,6 +178,16 @@ class AwkwardBank(random.Random):
             "start_time": NOW - timedelta(hours=self.choice([0, 1, 2, 24, 25]), minutes=self.choice([0, 0, 30])),
         }
 
+    def entitlement(self, number):
+        regions = ["Central", "Western", "Atlantic", "Northern"]
+        return {
+            "entitlement_id": number,
+            "reader_name": self.any_of("", "ANA", "ana", "a/b=c%", "007", *(f"R{reader}" for reader in range(9))),
+            "role_name": self.any_of("COMPLIANCE_OFFICER", "compliance_officer", "RISK_MANAGER", "SYSADMIN"),
+            "regions": self.any_of(regions, regions, self.choices([*regions, "central", None], k=3), []),
+            "valid_from": NOW + self.choice([-HOUR, -HOUR, 0 * HOUR, MICROSECOND]),
+        }
+
     def lines(self, file_name, feed, count):
         schema = FEEDS.get(feed, schemas.FRAUD_REVIEWS)
         header = ",".join(schema.names)
@@ -189,6 +200,9 @@ class AwkwardBank(random.Random):
             return self.choice([line] * 12 + [line + ",", ",".join(fields[:-1]), "", " ", header])
 
         texts = [header, *(record() for _ in range(count))]
+        if count:
+            commas = "," * (len(schema) - 1)
+            texts += ["\t", f"{commas}x\x1c\x1d\x1e\x1f,extra", f"\0x{commas}", f'{commas}"ATM"\r', f"{commas}ATM\r"]
         described = {"file_name": file_name, "feed": feed, "landed_at": self.arrival()}
         return [{"line_number": number, "line_text": text, **described} for number, text in enumerate(texts, 1)]
 
@@ -216,6 +230,7 @@ class AwkwardBank(random.Random):
             "landed_lines": [line for file in [*files, ("other.csv", "other", 3)] for line in self.lines(*file)],
             "query_history": [self.query(number) for number in range(300)],
             "warehouse_metering": self.with_copies(self.metering, 40),
+            "reader_entitlements": [self.entitlement(number) for number in range(40)],
         }
 
 

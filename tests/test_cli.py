@@ -1,8 +1,13 @@
+from unittest.mock import Mock
+
 import pytest
 
 from tellerline import schemas
-from tellerline.cli import main
+from tellerline.cli import FEED_FOLDERS, main
+from tellerline.plans import marts
+from tellerline.plans.publishing import visible_customers
 from tellerline.queries.catalog import QUERIES
+from tellerline.streaming.whole_run import control_totals
 from tests.awkward_bank import write_tables
 from tests.builders import NOW, at, customer, table, transaction, values
 
@@ -65,3 +70,55 @@ def test_landed_files_reach_the_marts(warehouse, tmp_path_factory):
         main([*command, *CLOCK, "--warehouse", warehouse.root])
     assert values(warehouse.facts.read(), "customer_key", "merchant_key", "risk_score") == [(1, 2, 14)]
     assert values(warehouse.check_results.read(), "check_result") == ["PASS"] * 4
+
+
+def test_one_warehouse_lasts_from_files_to_published_copies_and_views(spark, warehouse, tmp_path_factory):
+    def run(*command):
+        main([*map(str, command), *CLOCK, "--warehouse", warehouse.root])
+
+    def answer(*command):
+        run(*command, "--output", output := tmp_path_factory.mktemp("answers") / "rows")
+        return spark.read.parquet(str(output))
+
+    # The records are made up for this test.
+    tables = {
+        "customer_profiles": [customer()],
+        "bank_accounts": [{"account_id": "A1", "account_key": 11, "customer_id": "C1"}],
+        "reader_entitlements": [{"reader_name": "ana", "regions": ["Central"], "valid_from": NOW}],
+    }
+    bank = write_tables(tmp_path_factory.mktemp("bank"), tables)
+    landing, feed = tmp_path_factory.mktemp("landing"), tmp_path_factory.mktemp("feeds") / "changes"
+    history = (f"H{n},C1,A1,2025-05-{n:02d} 14:00:00,Debit,10.00,Gas,Pump,ATM" for n in range(1, 21))
+    (landing / "may.csv").write_text("\n".join(["header", *history]))
+    table(spark, schemas.TRANSACTION_CHANGES, [transaction("splurge", NOW, -900)]).write.parquet(str(feed))
+
+    run("import", bank)
+    run("load-files", "transactions", landing)
+    for command in (["stage"], ["cluster"], ["bootstrap", "--high-risk-above", "16"], ["repair"]):
+        run(*command)
+    for stream in ("facts", "fraud-alerts", "live-risk"):
+        run("stream", stream, feed, "--trigger", "until drained")
+    run("publish", "--entitlements", f"{bank}/reader_entitlements.parquet")
+
+    alerted = answer("sql", "SELECT transaction_id, account_key FROM fraud_alerts JOIN facts USING (transaction_id)")
+    assert alerted.collect() == [("splurge", 11)]
+    assert values(answer("query", "customer_insights"), "total_transactions") == [21]
+    assert values(warehouse.facts.read(), "account_key") == [11] * 21
+    assert values(warehouse.daily_summaries.read(), "high_risk_transactions") == [1] * 20
+    assert values(warehouse.live_risk.read(), "last_transaction_date") == [NOW]
+    assert values(visible_customers(warehouse, "ana"), "sin") == ["XXX-XXX-222"]
+
+
+def test_a_whole_run_that_stops_and_is_repeated_loses_and_doubles_nothing(spark, warehouse, inputs, tmp_path, monkeypatch):
+    arrivals = {"customer_changes": customer("C2"), "transaction_changes": transaction("T3")}
+    for name, row in {**arrivals, "transactions": transaction("T3")}.items():
+        table(spark, FEED_FOLDERS[name], [row]).write.parquet(str(tmp_path / "feeds" / name))
+    main(["import", inputs[1], "--warehouse", warehouse.root])
+    command = ["run-all", str(tmp_path / "landing"), str(tmp_path / "feeds"), *CLOCK, "--warehouse", warehouse.root]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(marts, "archive_days", Mock(side_effect=InterruptedError))
+        main(command)
+    main(command)
+    counts = dict(values(control_totals(warehouse, NOW), "job_name", "row_count"))
+    expected = {"customer_change_stream": 2, "transaction_clustering": 3, "transaction_fact_stream": 3}
+    assert counts == counts | expected | {"marts_bootstrap": 2, "transaction_archive": 2, "masked_customer_views": 5}

@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tellerline import schemas
 from tellerline.functions.clock import midnight
@@ -13,6 +14,7 @@ from tellerline.operators.summaries import account_daily_balances, daily_custome
 from tellerline.plans import marts
 from tellerline.plans.daily import run_daily_etl, run_nightly_chain
 from tellerline.plans.staging import merge_into_staging
+from tellerline.plans.storage import append_raw_transactions
 from tellerline.sources.warehouse import Warehouse
 from tests.builders import (
     NOW,
@@ -115,6 +117,50 @@ def test_a_rerun_adds_late_rows_but_no_id_that_is_stored_under_another_date(spar
     assert first[1:] == ("T1", 20250531) and {row[1] for row in later} == {"T0", "T2"}
 
 
+def test_facts_and_rejects_account_for_every_row_over_ranged_runs(spark, warehouse, dimensions):
+    first = transaction("T1", at("05-10"), loaded_at=at("05-11"))
+    deliveries = [
+        ([first, first, transaction("undated", None, loaded_at=at("05-20"))], "05-01", "05-31"),
+        ([first | {"customer_id": "C2", "account_id": "A2"}, transaction("T2", at("06-01"))], "05-01", "06-15"),
+        ([transaction("T1", None)], "06-16", "06-30"),
+    ]
+    for rows, start, end in deliveries:
+        append_raw_transactions(warehouse, transactions(spark, rows))
+        marts.load_transaction_facts(warehouse, warehouse.raw_transactions.read(), dimensions, NOW, day(start), day(end))
+    assert warehouse.raw_transactions.partitions() == {None, "2025-05-01", "2025-06-01"}
+    assert values(warehouse.facts.read(), "transaction_id", "customer_id") == [("T1", "C1"), ("T2", "C1")]
+    reasons = values(warehouse.rejected_transactions.read(), "reject_reason")
+    assert reasons == ["ALREADY_LOADED", "NULL_DATE", "NULL_DATE", "REPEAT"]
+
+
+def test_ids_of_a_load_that_stopped_before_listing_them_are_not_loaded_again(spark, warehouse, dimensions):
+    warehouse.facts.append(facts_of(spark, [transaction("T1")], dimensions))
+    rows = transactions(spark, [transaction("T1"), transaction("T2")])
+    assert marts.load_transaction_facts(warehouse, rows, dimensions, NOW) == 1
+    assert values(warehouse.fact_ids.read(), "transaction_id") == ["T1", "T2"]
+    assert warehouse.rejected_transactions.is_empty()
+
+
+def test_the_checks_cover_every_fact_but_scan_only_changed_months(spark, warehouse, dimensions):
+    def findings():
+        counts = dict(values(marts.validate_stored_marts(warehouse), "check_type", "record_count"))
+        return counts["Amount Validation"], counts["Orphan Records"]
+
+    warehouse.facts.append(facts_of(spark, [transaction("T1", at("05-01"), 1_000_000.01), transaction("T2")], dimensions))
+    assert findings() == (1, 2)
+    may = warehouse.fact_subtotals.read([day("05-01")]).inputFiles()
+    warehouse.facts.append(facts_of(spark, [transaction("T3", amount=-2_000_000)], dimensions))
+    marts.import_customer_versions(warehouse, dimensions.customers)
+    assert findings() == (2, 0)
+    assert warehouse.fact_subtotals.read([day("05-01")]).inputFiles() == may
+
+
+def test_summaries_count_dimension_keys_of_any_size(spark, dimensions):
+    facts = facts_of(spark, [transaction(f"T{key}", amount=key) for key in (-1, 0, 64, 10**12)], dimensions)
+    keyed = facts.withColumn("merchant_key", F.col("transaction_amount").cast("long"))
+    assert values(daily_customer_summary(keyed, NOW), "merchant_categories_used") == [3]
+
+
 def test_summaries_keep_unknown_customers_apart_and_skip_unknown_channels(spark, dimensions):
     rows = [
         transaction("T1", amount=7, channel="Online", merchant_category="Crypto"),

@@ -9,6 +9,7 @@ from tellerline import schemas
 from tellerline.operators.alerts import current_fraud_alerts
 from tellerline.operators.facts import Dimensions
 from tellerline.operators.live_risk import score_live_risk
+from tellerline.plans import alerts
 from tellerline.plans.staging import build_staging
 from tellerline.plans.storage import cluster_transactions
 from tellerline.sources.stored_table import StoredTable
@@ -20,6 +21,7 @@ from tests.builders import (
     customer,
     customers,
     day,
+    score,
     table,
     transaction,
     transactions,
@@ -140,6 +142,65 @@ def test_live_risk_follows_the_clock_and_ages_activity_out(spark, warehouse, fee
     assert values(warehouse.live_risk.read(), "last_transaction_date") == [None, None]
 
 
+def test_a_clock_that_is_held_back_says_so(spark, caplog):
+    clock = latest_arrival(not_after=stopped_at(NOW))
+    assert clock(transactions(spark, [transaction(loaded_at=at("06-01"))])) == at("06-01") and not caplog.text
+    assert clock(transactions(spark, [transaction(loaded_at=at("12-31"))])) == NOW and "is held at" in caplog.text
+
+
+def test_new_customers_and_scores_reach_live_risk_without_a_restart_or_a_transaction(spark, warehouse, tmp_path):
+    warehouse.raw_customers.append(table(spark, warehouse.raw_customers.schema, [customer("C1")]))
+    kinds = {"changes": schemas.CUSTOMER_CHANGES, "scores": schemas.CREDIT_SCORES, "rows": schemas.RAW_TRANSACTIONS}
+    for kind in kinds:
+        (tmp_path / kind).mkdir()
+    feeds = [watch_feed(spark, str(tmp_path / kind), schema) for kind, schema in kinds.items()]
+    running = scoring.stream_live_risk_sources(*feeds, warehouse, "0 seconds", stopped_at(NOW))
+
+    def live():
+        return values(warehouse.live_risk.read(), "customer_id", "is_new_customer", "credit_score", "risk_score")
+
+    def deliver(kind, rows):
+        table(spark, kinds[kind], rows).coalesce(1).write.mode("append").parquet(str(tmp_path / kind))
+        running.processAllAvailable()
+        return live()
+
+    large = transaction(amount=6000, customer_id="C2")
+    try:
+        assert deliver("rows", [large] * 2) == [("C1", False, None, 0)]
+        assert deliver("changes", [customer("C2")])[1] == ("C2", True, None, 15)
+        assert deliver("scores", [score("C2", 599), score("C2", 800, day("01-01"))])[1] == ("C2", True, 599, 55)
+        final = deliver("rows", [large])
+    finally:
+        running.stop()
+    forget_last_commit(warehouse)
+    scoring.stream_live_risk_sources(*feeds, warehouse, UNTIL_DRAINED, stopped_at(NOW)).awaitTermination()
+    assert live() == final == [("C1", False, None, 0), ("C2", True, 599, 55)]
+
+
+def test_closed_days_are_read_once_and_then_corrected_by_late_rows(spark, warehouse, feed, monkeypatch):
+    history = [transaction(f"H{n}", at("05-01 12:00"), 10 + n) for n in range(60)]
+    cluster_transactions(warehouse, transactions(spark, history), NOW)
+    deliver = feed(schemas.RAW_TRANSACTIONS, scoring.stream_fraud_alerts)
+    suspect = [transaction("suspect", NOW, 140)]
+    deliver(suspect)
+    assert values(warehouse.fraud_alerts.read(), "alert_details.risk_factors") == [["AMOUNT_OUTLIER", "LARGE_TRANSACTION"]]
+
+    monkeypatch.setattr(alerts, "_closed_rows", lambda *_: pytest.fail("The closed days were read again"))
+    late = [transaction("late", at("04-15 12:00"), 75)] * 4
+    deliver(late, replay=True)
+    assert values(warehouse.fraud_alerts.read(), "alert_details.risk_factors") == [["AMOUNT_OUTLIER"]]
+    assert_same_rows(warehouse.fraud_alerts.read(), current_fraud_alerts(transactions(spark, history + suspect + late), NOW))
+    assert warehouse.baseline_subtotals.read().count() < len(history) / 3
+
+
+def test_a_percentile_that_sinks_among_the_folded_amounts_comes_from_the_rows(spark, warehouse):
+    rows = [transaction(f"H{n}", at("05-01 12:00"), 10 + n) for n in range(60)]
+    rows += [transaction("flood", at("06-29 12:00"), 1)] * 900 + [transaction("suspect", NOW, 50)]
+    cluster_transactions(warehouse, transactions(spark, rows), NOW)
+    alerts.refresh_fraud_alerts(warehouse, NOW)
+    assert values(warehouse.fraud_alerts.read(), "alert_details.risk_factors") == [["AMOUNT_OUTLIER", "LARGE_TRANSACTION"]]
+
+
 def test_alerts_are_rescored_by_late_rows_and_age_out(spark, warehouse, feed):
     history = [transaction(f"H{n}", at(f"05-0{n + 1} 12:00"), 10) for n in range(9)]
     cluster_transactions(warehouse, transactions(spark, history), NOW)
@@ -153,13 +214,13 @@ def test_alerts_are_rescored_by_late_rows_and_age_out(spark, warehouse, feed):
     assert values(warehouse.fraud_alerts.read(), "transaction_id") == ["T3"]
     everything = transactions(spark, history + burst + late)
     assert_same_rows(warehouse.fraud_alerts.read(), current_fraud_alerts(everything, NOW))
-    assert scoring.refresh_fraud_alerts(warehouse, at("06-30 15:14")) == 0
+    assert alerts.refresh_fraud_alerts(warehouse, at("06-30 15:14")) == 0
 
 
 def test_refreshed_alerts_use_the_first_day_of_the_baseline(spark, warehouse):
     rows = [transaction("oldest", at("04-01 00:00"))] * 4 + [transaction("night", at("06-30 03:00"))]
     cluster_transactions(warehouse, transactions(spark, rows), NOW)
-    assert scoring.refresh_fraud_alerts(warehouse, at("06-30 03:30")) == 1
+    assert alerts.refresh_fraud_alerts(warehouse, at("06-30 03:30")) == 1
 
 
 def test_daily_totals_take_late_rows_and_survive_a_crash_between_their_two_writes(warehouse, feed, monkeypatch):
@@ -184,8 +245,8 @@ def test_velocity_windows_span_batches_and_midnight(warehouse, feed):
     assert warehouse.velocity_alerts.is_empty()
     for rows in ([transaction("T1", at("06-29 23:45"))], first):
         deliver(rows, replay=True)
-        alerts = values(warehouse.velocity_alerts.read(), "window_start", "transaction_count", "velocity_score")
-        assert alerts == [(at("06-29 23:30"), 3, 2), (at("06-29 23:45"), 3, 2)]
+        bursts = values(warehouse.velocity_alerts.read(), "window_start", "transaction_count", "velocity_score")
+        assert bursts == [(at("06-29 23:30"), 3, 2), (at("06-29 23:45"), 3, 2)]
 
 
 def test_held_up_customer_records_correct_their_own_hour(warehouse, feed):
