@@ -12,6 +12,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -21,8 +22,8 @@ ID_TYPE = np.dtype("<u4")
 # A slice of documents: their ids, all their token ids, and the offsets of those by document.
 Encoded = tuple[pa.Array, np.ndarray, np.ndarray]
 
-# Tokenizer front ends for which the cuts of `split_chunks` are known to fall between words, as the types and patterns of
-# their normalizer's and pre-tokenizer's steps.
+# Tokenizer front ends for which the cuts of `split_chunks` are known to fall between words, as the types and patterns
+# of their normalizer's and pre-tokenizer's steps.
 _CUTTABLE_FRONT_ENDS = [
     [("ByteLevel", True)],
     [
@@ -118,12 +119,15 @@ def map_encoded(
     slice_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Give `work` each partition of `texts` in order, as encoded slices of about `slice_bytes` of text."""
-    # A worker keeps a broadcast value from task to task, and with it the cache. Its size is that of the tokenizer file.
-    shared = texts.sparkSession.sparkContext.broadcast(encoder)
+    # A worker keeps a broadcast value from task to task, and with it the encoder's cache. Its size follows that of the
+    # tokenizer file. A broadcast carries no code by itself, so the encoder is pickled along with its class.
+    shared = texts.sparkSession.sparkContext.broadcast({"pickled": cloudpickle.dumps(encoder)})
 
     def each_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = cloudpickle.loads(shared.value["pickled"])
         slices = arrays.text_slices(batches, slice_bytes)
-        return work((batch["doc_id"], *shared.value.encode(batch["text"])) for batch in slices)
+        return work((batch["doc_id"], *shared.value["encoder"].encode(batch["text"])) for batch in slices)
 
     return texts.mapInArrow(each_partition, schema)
 
