@@ -35,9 +35,9 @@ _DECODED_BYTES = 1 << 20
 def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Each row's `doc_id` and `token_ids` (little-endian unsigned 32-bit) under a byte-level BPE tokenizer file.
 
-    No special token is added; one that is spelled out in a text gets its id. A null or empty text has no ids, and a long
-    one is encoded whole. Equal pairs merge from the left. Every row is returned, whether its id is null or repeated.
-    Other columns are ignored. No rows give no rows.
+    No special token is added; one that is spelled out in a text gets its id. A null or empty text has no ids, and a
+    long one is encoded whole. Equal pairs merge from the left. Every row is returned, whether its id is null or
+    repeated. Other columns are ignored. No rows give no rows.
     """
 
     def rows(slices: Iterator[Encoded]) -> Iterator[pa.RecordBatch]:
@@ -64,13 +64,14 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     }
     tokens |= {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
     table = encoded.sparkSession.sparkContext.broadcast(pa.array(map(tokens.get, range(max(tokens) + 2)), pa.binary()))
+    separator = b"" if byte_level else b" "
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = pc.binary_length(batch["token_ids"]).fill_null(0).to_numpy()
             for first, last in arrays.even_cuts(sizes, _DECODED_BYTES):
                 part = batch[first:last]
-                yield part.append_column("text", _join_tokens(part["token_ids"], table.value, b"" if byte_level else b" "))
+                yield part.append_column("text", _join_tokens(part["token_ids"], table.value, separator))
 
     rows = encoded.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("token_ids").alias("token_ids"))
     return rows.mapInArrow(decode, "doc_id long, token_ids binary, text string")

@@ -41,9 +41,10 @@ def first_matching_rule(rules: Sequence[Rule], statistics: Mapping[str, Column])
 def learn_rules(statistics: Mapping[str, np.ndarray], positive: np.ndarray, min_support: float = 0.001) -> list[Rule]:
     """Rules that pick out the `positive` examples, which must come in random order.
 
-    Each rule is grown on two thirds of the examples that no earlier rule covers, and cut back to the shortest start that
-    errs least on the other third. Learning ends with the first rule that is wrong more often than right on that third, or
-    gains too little: its positives must exceed its negatives by two, and by the share `min_support` of all examples.
+    Each rule is grown on two thirds of the examples that no earlier rule covers, and cut back to the shortest start
+    that errs least on the other third. Learning ends with the first rule that is wrong more often than right on that
+    third, or gains too little: its positives must exceed its negatives by two, and by the share `min_support` of all
+    examples.
     """
     rules, uncovered = [], np.ones(len(positive), bool)
     for_pruning = np.arange(len(positive)) % 3 == 2
@@ -79,7 +80,7 @@ def _grow(statistics: Mapping[str, np.ndarray], positive: np.ndarray, covered: n
 def _best_threshold(
     name: str, above: bool, values: np.ndarray, positive: np.ndarray
 ) -> tuple[tuple[float, float], Threshold | None]:
-    """The test with the greatest information gain, with that gain and, to settle ties, the clearance around its limit."""
+    """The greatest information gain with, to settle ties, the clearance around its limit; and that test."""
     order = np.argsort(-values if above else values)
     values, found = values[order], np.cumsum(positive[order])
     cuts = np.flatnonzero((values[1:] != values[:-1]) & (found[:-1] > 0))

@@ -31,7 +31,9 @@ _BUCKETS_PER_ORDER = 64
 # Most counts are tiny, so they travel as single bytes. The greatest byte says that the count is in a second list.
 _COUNTS = "struct<small binary, large binary>"
 _LARGE = 255
-_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_SCORES = (
+    "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+)
 
 
 @dataclass(frozen=True)
@@ -59,13 +61,13 @@ class _Totals:
 def score_documents(docs: DataFrame, training: Column, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """Learn from the rows for which `training` is true, and score every row.
 
-    The tokens are a text's words with A to Z in lower case, and one end token. Returns `doc_id`, `held_out` (not learned
-    from), `n_tokens`, `n_known` (tokens seen in training), `train_tokens`, and the text's log10 probability under an
-    additively smoothed unigram model (`base_score`) and under the interpolated one (`score`).
+    The tokens are a text's words with A to Z in lower case, and one end token. Returns `doc_id`, `held_out` (not
+    learned from), `n_tokens`, `n_known` (tokens seen in training), `train_tokens`, and the text's log10 probability
+    under an additively smoothed unigram model (`base_score`) and under the interpolated one (`score`).
 
     A null or empty text is the end token alone, and a long one is scored whole. Every row counts and is returned,
-    whether its id is null, tied or repeated. A null in `training` is false. With nothing to learn from, all tokens are the
-    one unknown token and score zero. Other columns are ignored. No rows give no rows.
+    whether its id is null, tied or repeated. A null in `training` is false. With nothing to learn from, all tokens are
+    the one unknown token and score zero. Other columns are ignored. No rows give no rows.
     """
     deleted = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(settings.deleted_one_in)) == 0
     role = F.when(training & deleted, _DELETED).when(training, _RETAINED).otherwise(_UNSEEN)
@@ -107,7 +109,8 @@ def _learn_and_score(texts: DataFrame, settings: ModelSettings) -> DataFrame:
     blocks = texts.mapInArrow(partial(_blocks, block_bytes=settings.block_bytes), schema)
     blocks = store(blocks.withColumn("block", F.monotonically_increasing_id()), "token-blocks")
     documents, tokens = [0, 0, 0], [0, 0, 0]
-    for role, *sizes in blocks.select(F.inline("documents")).groupBy("role").agg(F.count("*"), F.sum("length")).collect():
+    by_role = blocks.select(F.inline("documents")).groupBy("role").agg(F.count("*"), F.sum("length"))
+    for role, *sizes in by_role.collect():
         documents[role], tokens[role] = sizes
 
     # One order at a time and the largest first, which needs the least disk.
@@ -134,7 +137,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
         words = Words(pc.ascii_lower(batch["text"]))
         vocabulary, indices = words.vocabulary()
         tokens = np.insert(indices, words.offsets[1:], len(vocabulary))
-        documents = pa.record_batch({"doc_id": batch["doc_id"], "role": batch["role"], "length": np.diff(words.offsets) + 1})
+        documents = batch.select(["doc_id", "role"]).append_column("length", pa.array(np.diff(words.offsets) + 1))
         columns = {
             "documents": arrays.as_lists(documents.to_struct_array(), [0, len(batch)]),
             "vocabulary": [np.append(vocabulary, _END).tobytes()],
@@ -174,7 +177,10 @@ class _Block:
         return counts
 
     def estimates(self, counts: list[np.ndarray], totals: _Totals) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Each token's bucket, by its longest context that was seen at all, and its estimates from order zero up."""
+        """Each token's bucket, by its longest context that was seen at all, and its estimates from order zero up.
+
+        An unseen context has no estimate of its own, so the next shorter one stands in.
+        """
         size = len(self._tokens)
         contexts = [np.full(size, totals.tokens), *(self._previous(lower, totals.documents) for lower in counts[:-1])]
         buckets, estimates = np.zeros(size, np.int32), [np.full(size, 1 / (totals.vocabulary + 1))]
@@ -210,6 +216,7 @@ def _requests(batches: Iterator[pa.RecordBatch], order: int, tallies: int) -> It
 
 
 def _tally(requests: pa.Table) -> pa.Table:
+    """Answer all requests to one tally. The first reply also says how many of its n-grams occur in training."""
     ngrams, parcels = arrays.unpack(requests["ngrams"], np.uint64)
     indices = np.unique(ngrams, return_inverse=True)[1]
     totals = {
@@ -219,7 +226,8 @@ def _tally(requests: pa.Table) -> pa.Table:
     trained_ngrams = np.zeros(len(requests), np.int64)
     trained_ngrams[0] = np.count_nonzero(totals["trained"])
     counts = {name: _pack_counts(values[indices], parcels) for name, values in totals.items()}
-    return pa.table({"block": requests["block"], "tally": requests["tally"], **counts, "trained_ngrams": trained_ngrams})
+    address = {name: requests[name] for name in ("block", "tally")}
+    return pa.table({**address, **counts, "trained_ngrams": trained_ngrams})
 
 
 def _pack_counts(counts: np.ndarray, parcels: np.ndarray) -> pa.StructArray:

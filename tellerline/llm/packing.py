@@ -24,8 +24,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
     """Tokenise every row, append `end_id`, and cut what exceeds `capacity` into full pieces after a shorter first one.
 
     Returns `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length` and `token_ids` (little-endian
-    unsigned 32-bit). A null or empty text is one piece with the end id, and a long one loses nothing. Every row gives its
-    own pieces, whether its id is null or repeated. Other columns are ignored. No rows give no rows.
+    unsigned 32-bit). A null or empty text is one piece with the end id, and a long one loses nothing. Every row gives
+    its own pieces, whether its id is null or repeated. Other columns are ignored. No rows give no rows.
     """
 
     def pieces(slices: Iterator[Encoded]) -> Iterator[pa.RecordBatch]:

@@ -4,9 +4,9 @@ A vector is described by its nearest pivots in order, and is posted with that po
 A query reads only the files of its own nearest pivots, ranks the vectors by Spearman's footrule distance between the
 two orders, and reranks the best by their exact inner products.
 
-Pivots see only a vector's direction, so the index is cut into shards of similar norm. Queries visit the shards in blocks.
-How deep the reranking has to go depends on the data, so it is measured: in each block, a few queries are also answered
-by brute force, and the depth is the one that finds the wanted share of their true neighbours.
+Pivots see only a vector's direction, so the index is cut into shards of similar norm. Queries visit the shards in
+blocks. How deep the reranking has to go depends on the data, so it is measured: in each block, a few queries are also
+answered by brute force, and the depth is the one that finds the wanted share of their true neighbours.
 """
 
 from collections.abc import Iterator
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerline.llm import arrays
-from tellerline.llm.corpus import store, store_result
+from tellerline.llm.corpus import store_result
 from tellerline.operators.numbering import number_rows
 
 
@@ -48,10 +48,10 @@ class PermutationIndex:
     settings: IndexSettings
 
     def search(self, queries: DataFrame, neighbours: int) -> DataFrame:
-        """Each query's nearest vectors found, other than the one with its own id, as `query_id`, `rank`, `vec_id`, `score`.
+        """For each `query_id`, the `rank`, `vec_id` and `score` of the nearest vectors found with another id.
 
-        The score is the inner product in double precision. Rank 1 is the largest, and ties go to the smaller id. Queries
-        are read like the rows of `build_index` and must have the index's dimension.
+        The score is the inner product in double precision. Rank 1 is the largest, and ties go to the smaller id.
+        Queries are read like the rows of `build_index` and must have the index's dimension.
         """
         settings = self.settings
         usable = _usable_vectors(queries).where(F.size("vector") == self.pivots.shape[1])
@@ -76,9 +76,9 @@ class PermutationIndex:
 def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()) -> PermutationIndex:
     """Index every row (`vec_id`, `embedding`).
 
-    A row takes no part if its id is null, or its vector is null, zero, has a null or non-finite component, or has another
-    dimension than most. Of rows with the same id, the least vector counts, once. Other columns are ignored. An index of no
-    rows finds nothing.
+    A row takes no part if its id is null, or its vector is null, zero, has a null or non-finite component, or has
+    another dimension than most. Of rows with the same id, the least vector counts, once. Other columns are ignored. An
+    index of no rows finds nothing.
     """
     usable = _usable_vectors(embeddings)
     dimension = usable.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 1
@@ -96,7 +96,7 @@ def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()
 
 
 def _usable_vectors(rows: DataFrame) -> DataFrame:
-    vectors = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).toDF("vec_id", "vector")
+    vectors = rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS vector")
     finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
     usable = vectors.where(F.isnotnull("vec_id") & finite & F.exists("vector", lambda value: value != 0))
     return usable.groupBy("vec_id").agg(F.min("vector").alias("vector"))
@@ -144,14 +144,14 @@ class _Shard:
         self._closeness = np.split(arrays.unpack(row["closeness"], np.int16)[0], files)
 
     def by_footrule(self, nearest: np.ndarray) -> np.ndarray:
-        """All members by their distance from a query's `nearest` pivots. A missing pivot stands just past the prefix."""
+        """All members by distance from a query's `nearest` pivots. A missing pivot stands just past the prefix."""
         prefix = len(nearest)
         members = np.concatenate([self._members[pivot] for pivot in nearest])
         shared = np.concatenate([np.minimum(self._closeness[pivot], prefix - at) for at, pivot in enumerate(nearest)])
         distances = prefix * (prefix + 1) - 2 * np.bincount(members, shared, len(self.ids))
         return np.argsort(distances.astype(np.min_scalar_type(prefix * (prefix + 1))), kind="stable")
 
-    def rerank(self, members: np.ndarray, query_id: int, query: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    def rerank(self, members: np.ndarray, query_id: int, query: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
         """The best `count` of the members and their exact scores."""
         members = members[self.ids[members] != query_id]
         # Summed row by row, so that equal vectors get equal scores wherever they lie.
@@ -166,7 +166,8 @@ def _search_visits(
 ) -> Iterator[pa.RecordBatch]:
     for visit in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
         shard, block = _Shard(visit), visit["queries"].flatten()
-        ids, vectors = block.field("vec_id").to_numpy(), block.field("vector").flatten().to_numpy().reshape(len(block), -1)
+        ids = block.field("vec_id").to_numpy()
+        vectors = block.field("vector").flatten().to_numpy().reshape(len(ids), -1)
         queries = list(zip(ids, vectors, _nearest_pivots(vectors, pivots, settings.prefix)))
 
         everyone, depths_needed = np.arange(len(shard.ids)), [0]

@@ -26,8 +26,9 @@ CHARACTER_CLASSES = {
 def text_counts(text: Column) -> Column:
     """The counts on which quality is judged, as a struct. A null text has no words.
 
-    `word_chars` are the code points in words, `n_lines` the lines with a word and `n_dup_lines` those of them that equal
-    an earlier line. `n_repeat_words` are the words that lie in a five-word window which the text has more than once.
+    `word_chars` are the code points in words, `n_lines` the lines with a word and `n_dup_lines` those of them that
+    equal an earlier line. `n_repeat_words` are the words that lie in a five-word window which the text has more than
+    once.
     """
     text = F.coalesce(text, F.lit(""))
 
@@ -71,8 +72,8 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int =
     """Rules that recognise documents whose `quality` in `labels` is 0.
 
     They are fitted on at most `max_examples` labelled documents, chosen by a hash of the id. Labels with a null id or
-    quality are ignored, and so are documents with conflicting labels. Repeated rows count once. Without both good and bad
-    examples there are no rules.
+    quality are ignored, and so are documents with conflicting labels. Repeated rows count once. Without both good and
+    bad examples there are no rules.
     """
     luck = F.xxhash64("doc_id")
     verdicts = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
@@ -82,7 +83,8 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int =
     statistics = quality_statistics(F.col("counts"))
     with scratch_scope(docs.sparkSession):
         chosen = store(usable.orderBy(luck).limit(max_examples), "chosen-labels")
-        counted = with_computed(ids_and_texts(docs).join(F.broadcast(chosen), "doc_id"), "counts", text_counts(F.col("text")))
+        labelled = ids_and_texts(docs).join(F.broadcast(chosen), "doc_id")
+        counted = with_computed(labelled, "counts", text_counts(F.col("text")))
         examples = counted.select("doc_id", "bad", F.array(*statistics.values()).alias("statistics")).distinct()
         rows = examples.orderBy(luck, "statistics").limit(max_examples).collect()
     values = np.array([row.statistics for row in rows]).reshape(len(rows), len(statistics))
@@ -90,11 +92,11 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int =
 
 
 def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Each input row with its `text_counts`, `base_failed`, the first learned rule that `rejected_by` names, and `kept`.
+    """Each input row with its `text_counts`, `base_failed`, the first rule it is `rejected_by`, if any, and `kept`.
 
-    The base rules fail a text with fewer than 10 words, such as a null or empty one, or with more than a fifth of its words
-    in repeated windows; exactly a fifth passes. A long text is counted whole. Each row is judged alone, so ids may be null
-    or repeated. Other columns pass through unless an output has their name. No rows give no rows.
+    The base rules fail a text with fewer than 10 words, such as a null or empty one, or with more than a fifth of its
+    words in repeated windows; exactly a fifth passes. A long text is counted whole. Each row is judged alone, so ids
+    may be null or repeated. Other columns pass through unless an output has their name. No rows give no rows.
     """
     corpus, counts = Corpus(docs), F.col("counts")
     rows = with_computed(corpus.rows, "counts", text_counts(F.col("text")))

@@ -16,6 +16,7 @@ from tellerline.llm.suffix_dedup import remove_repeated_bytes
 from tellerline.llm.token_files import read_token_files, write_token_files
 from tellerline.llm.tokens import ID_TYPE, tokenizer_file
 from tellerline.llm.words import WHITE_SPACE
+from tellerline.sources.files import Folder
 from tellerline.sources.scratch import scratch_path
 
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -24,10 +25,20 @@ SEQUENCE_LENGTH = 1024
 PASSAGE_WORDS = 13
 NEAR_DUPLICATES = SimHashSettings(shingle_words=3, max_distance=2)
 
+_BYTES_PER_SMALL_TASK = 2 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet file or folder of that name."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """The Parquet file or folder of that name.
+
+    A small file is read by one task, but text takes much work per byte, so its rows are shared out among the cores.
+    """
+    rows = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    files, cores = len(rows.inputFiles()), spark.sparkContext.defaultParallelism
+    if files >= cores:
+        return rows
+    tasks = Folder(spark, folder).size(f"{name}.parquet") // _BYTES_PER_SMALL_TASK
+    return rows.repartition(tasks) if files < tasks <= 4 * cores else rows
 
 
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Each identifier that the patterns find is a protected entity c. Knowing that a text holds c is worth -log p(c) of
 information, and a term t discloses log(p(c, t) / (p(c) p(t))) of that. Here p(c) and p(t) are the shares of texts that
-hold them and p(c, t) is the share in which t stands near c. A term that discloses too large a part is generalised to its
-first letters if those are harmless by the same measure, and is removed otherwise.
+hold them and p(c, t) is the share in which t stands near c. A term that discloses too large a part is generalised to
+its first letters if those are harmless by the same measure, and is removed otherwise.
 """
 
 from dataclasses import dataclass
@@ -41,15 +41,15 @@ def sanitise(docs: DataFrame, rules: DisclosureRules = DisclosureRules()) -> Dat
     """Each input row with its sanitised `text` and the `spans` that were hidden.
 
     A span has a `kind` from `SPAN_KINDS` and a `start` and `end` in code points of the input; spans are ordered by kind
-    and start. An identifier or removed term becomes a label such as [EMAIL], and a generalised term its stem and a star.
-    A term is hidden throughout the texts in which it stands near an entity that it discloses.
+    and start. An identifier or removed term becomes a label such as [EMAIL], and a generalised term its stem and a
+    star. A term is hidden throughout the texts in which it stands near an entity that it discloses.
 
-    A text without identifiers, null and empty ones included, stays as it is, and a long one is read whole. Ids play no part,
-    so they may be null or tied. Rows with the same text count as one text and get the same result. Other columns pass
-    through unless an output has their name. No rows give no rows.
+    A text without identifiers, null and empty ones included, stays as it is, and a long one is read whole. Ids play no
+    part, so they may be null or tied. Rows with the same text count as one text and get the same result. Other columns
+    pass through unless an output has their name. No rows give no rows.
     """
     corpus, text = Corpus(docs), F.col("text")
-    revealing = store_result(docs.sparkSession, lambda: _revealing_terms(corpus.rows.select("text"), rules), "disclosures")
+    revealing = store_result(docs.sparkSession, lambda: _revealing_terms(corpus.rows.select(text), rules), "disclosure")
     rows = with_computed(corpus.rows, "entities", find_identifiers(text))
 
     # Only the texts with an entity take part in the join.
@@ -62,7 +62,7 @@ def sanitise(docs: DataFrame, rules: DisclosureRules = DisclosureRules()) -> Dat
 
 
 def _revealing_terms(texts: DataFrame, rules: DisclosureRules) -> DataFrame:
-    """By the `content` digest of a text, the occurrences of `terms` to hide. A generalised one has its stem as `value`."""
+    """The `terms` to hide in each text, by its `content` digest. A generalised one has its stem as `value`."""
     found = with_computed(texts.where(F.isnotnull("text")), "entities", find_identifiers(F.col("text")))
     carriers = store(found.where(F.size("entities") > 0).distinct().withColumn("content", _content()), "carriers")
     neighbours = store(_neighbours(carriers, rules), "neighbours")
@@ -85,7 +85,7 @@ def _neighbours(carriers: DataFrame, rules: DisclosureRules) -> DataFrame:
     def surroundings(items: Column) -> Column:
         def around(item: Column, index: Column) -> Column:
             places = F.sequence(index - rules.context_terms, index + rules.context_terms)
-            near = F.filter(F.transform(places, lambda place: F.get(items, place)), lambda other: other["kind"] == "term")
+            near = F.filter(F.transform(places, lambda at: F.get(items, at)), lambda other: other["kind"] == "term")
             entity = F.concat_ws(":", item["kind"], item["value"])
             return F.when(item["kind"] != "term", F.struct(entity.alias("entity"), near["value"].alias("terms")))
 
@@ -109,7 +109,8 @@ def _disclosing_forms(neighbours: DataFrame, form_counts: DataFrame, rules: Disc
     texts = float(form_counts.where(is_total).agg(F.sum("form_texts")).first()[0] or 0)
     together = neighbours.groupBy("entity", "form").count().where(F.col("count") >= rules.min_texts)
     entity_counts = together.where(is_total).select("entity", F.col("count").alias("entity_texts"))
-    pairs = lookup(lookup(together.where(~is_total), entity_counts, ["entity"], "inner"), form_counts, ["form"], "inner")
+    pairs = lookup(together.where(~is_total), entity_counts, ["entity"], "inner")
+    pairs = lookup(pairs, form_counts, ["form"], "inner")
     rarity = texts / F.col("entity_texts")
     disclosed = F.try_divide(F.log(F.col("count") / F.col("form_texts") * rarity), F.log(rarity))
     return pairs.where(disclosed >= rules.threshold).select("entity", "form")

@@ -1,8 +1,8 @@
 """Near-duplicate documents by SimHash fingerprints and covering locality-sensitive hashing (Pagh, 2016).
 
 A covering family of bit masks has, for any set of at most r bits, a mask that avoids them all. So two fingerprints
-within distance r agree under some mask and meet in that mask's bucket; no link is missed. The members of a bucket that is
-too large to compare can only differ outside its mask, so those bits are covered again, until every bucket is small.
+within distance r agree under some mask and meet in that mask's bucket; no link is missed. The members of a bucket that
+is too large to compare can only differ outside its mask, so those bits are covered again, until every bucket is small.
 """
 
 from collections.abc import Iterator
@@ -44,10 +44,11 @@ class SimHashSettings:
 def near_duplicate_classes(docs: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
     """Each row's `doc_id`, 64-bit `fingerprint` and `component_id`, the least id that links lead to from it.
 
-    A fingerprint has the bits that are set in over half of the XXH64 hashes of the text's word shingles, taken with A to Z
-    in lower case. A text with fewer words than a shingle is one shingle, and a long one is read whole. A null or wordless
-    text has fingerprint zero and links like any other. Every row is returned, repeated or not. A row with a null id links
-    others, and a class of only such rows has a null `component_id`. Other columns are ignored. No rows give no rows.
+    A fingerprint has the bits that are set in over half of the XXH64 hashes of the text's word shingles, taken with A
+    to Z in lower case. A text with fewer words than a shingle is one shingle, and a long one is read whole. A null or
+    wordless text has fingerprint zero and links like any other. Every row is returned, repeated or not. A row with a
+    null id links others, and a class of only such rows has a null `component_id`. Other columns are ignored. No rows
+    give no rows.
     """
     classes = _classes(Corpus(docs), settings)
     return classes.select("doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
@@ -68,9 +69,9 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSet
 def covering_masks(fixed: int, radius: int) -> list[int]:
     """Masks that contain `fixed`, such that any `radius` other bits lie outside at least one of them.
 
-    Each free bit is labelled with a nonzero vector of `radius + 1` bits, and each such vector v gives the mask of the bits
-    whose label has an odd inner product with v. Any `radius` labels have a v that is orthogonal to them all. The unit
-    vectors are used first, so that every mask gains a bit while more than `radius` are free.
+    Each free bit is labelled with a nonzero vector of `radius + 1` bits, and each such vector v gives the mask of the
+    bits whose label has an odd inner product with v. Any `radius` labels have a v that is orthogonal to them all. The
+    unit vectors are used first, so that every mask gains a bit while more than `radius` are free.
     """
     vectors = sorted(range(1, 2 << radius), key=int.bit_count)
     free = [bit for bit in range(64) if not fixed >> bit & 1]

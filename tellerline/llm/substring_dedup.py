@@ -1,10 +1,11 @@
 """Removing passages that an earlier document already holds, by compacting a De Bruijn graph.
 
 Every window of k words is an edge, from the node of its first k - 1 words to the node of its last k - 1 words, and a
-stretch of text is a walk. A node is a junction if walks pass it by more than one pair of edges. Joining the walks to the
-junctions cuts them into the graph's longest nonbranching paths, in a fixed number of steps however long a path is
-(Minkin, Pham and Medvedev, 2017). Whoever uses one edge of such a path uses all of it, so a path of any length is judged
-as one row. The graph is made of hashes, but two uses of a path match only if the words at their source coordinates do.
+stretch of text is a walk. A node is a junction if walks pass it by more than one pair of edges. Joining the walks to
+the junctions cuts them into the graph's longest nonbranching paths, in a fixed number of steps however long a path is
+(Minkin, Pham and Medvedev, 2017). Whoever uses one edge of such a path uses all of it, so a path of any length is
+judged as one row. The graph is made of hashes, but two uses of a path match only if the words at their source
+coordinates do.
 """
 
 from collections.abc import Iterator
@@ -32,9 +33,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     Returns each input row with its shortened `text`, `n_words` and `n_removed`, and the `removed_spans` as word
     positions in the input. A word goes together with the white space after it; all else stays as it was.
 
-    A null or empty text is unchanged and has no words, and a long one is processed whole. Rows with the same id, repeated
-    or not, take nothing from each other. A row with a null id is neither earlier nor later than any other, so it loses
-    and takes nothing. Other columns pass through unless an output has their name. No rows give no rows.
+    A null or empty text is unchanged and has no words, and a long one is processed whole. Rows with the same id,
+    repeated or not, take nothing from each other. A row with a null id is neither earlier nor later than any other, so
+    it loses and takes nothing. Other columns pass through unless an output has their name. No rows give no rows.
     """
     if window < 2:
         raise ValueError("A window needs at least two words")

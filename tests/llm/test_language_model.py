@@ -44,7 +44,12 @@ def brute_force(rows: list[tuple], training: list[bool], weights: np.ndarray) ->
 
 def test_scores_match_brute_force_on_odd_rows(spark, monkeypatch):
     learned = []
-    monkeypatch.setattr(language_model, "learn_weights", lambda *given: learned.append(learn_weights(*given)) or learned[0])
+
+    def learn_and_remember(*arguments):
+        learned.append(learn_weights(*arguments))
+        return learned[0]
+
+    monkeypatch.setattr(language_model, "learn_weights", learn_and_remember)
     rows = [(seed, prose(seed, seed % 50, 12).title()) for seed in range(150)] + odd_rows()
     result = score_documents(documents(spark, rows), F.col("doc_id") % 5 != 0, SMALL_TASKS).collect()
     expected = brute_force(rows, [doc_id is not None and doc_id % 5 != 0 for doc_id, _ in rows], learned[0])
@@ -65,7 +70,8 @@ def test_held_out_text_in_order_beats_the_base_model_and_shuffled_text(spark):
 
 def test_expectation_maximisation_finds_the_weights_that_made_the_events(spark):
     # Two symbols: 0.3 of the uniform distribution and 0.7 of (0.9, 0.1) give (0.78, 0.22).
-    events = table(spark, "bucket int, count long, p0 double, p1 double", [(5, 78_000, 0.5, 0.9), (5, 22_000, 0.5, 0.1)])
+    rows = [(5, 78_000, 0.5, 0.9), (5, 22_000, 0.5, 0.1)]
+    events = table(spark, "bucket int, count long, p0 double, p1 double", rows)
     weights = learn_weights(events, ModelSettings(order=1, max_iterations=25, tolerance=0))
     assert weights[5] == pytest.approx([0.3, 0.7], abs=0.01) and (weights[6] == weights[5]).all()
 

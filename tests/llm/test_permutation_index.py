@@ -2,7 +2,6 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tellerline.llm.permutation_index import IndexSettings, build_index
 from tests.builders import table
@@ -39,7 +38,7 @@ def test_recall_against_brute_force_over_several_shards_and_blocks(spark, norm_s
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1, 0]), (5, [2, 1]), (3, [2, -1]), (3, [2, -1]), (4, [-1, 0]), (4, [9, 9]), (6, [3, 0])]
     odd = [(20, None), (21, []), (22, [0, 0]), (23, [9, None]), (24, [9, np.nan]), (25, [np.inf, 0]), (26, [9, 9, 9])]
-    rows = table(spark, EMBEDDINGS, [*usable, *odd, (None, [9, 0])]).withColumns({"vector": F.lit(1), "shard": F.lit(2)})
+    rows = table(spark, EMBEDDINGS, [*usable, *odd, (None, [9, 0])]).selectExpr("*", "1 AS vector", "2 AS shard")
     found = build_index(rows).search(rows.where("vec_id = 0 OR vec_id >= 20"), 20).orderBy("rank").collect()
     assert found == [(0, 1, 6, 3.0), (0, 2, 3, 2.0), (0, 3, 5, 2.0), (0, 4, 4, -1.0)]
 

@@ -38,7 +38,8 @@ def test_stages_keep_the_columns_of_odd_rows(spark, folder):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = store(stage(spark, docs, folder), name)
         rows = docs.collect()
-        assert docs.dtypes == columns and all((row.n_chars, row.kept, row.spans) == (len(row.text), 7, 8) for row in rows)
+        assert docs.dtypes == columns
+        assert all((row.n_chars, row.kept, row.spans) == (len(row.text), 7, 8) for row in rows)
         assert set(CLEAN) <= {(row.doc_id, row.text) for row in rows}
         assert_carries_extra_columns(rows)
     assert corpus_pipeline.pack_sequences(spark, docs, folder).where("piece = 0").count() == docs.count()

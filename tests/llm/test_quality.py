@@ -42,7 +42,8 @@ def test_base_counts_match_brute_force(spark):
 
 
 def test_the_first_rule_that_holds_is_named(spark):
-    rules = [(Threshold("capital_share", True, 0.5), Threshold("n_words", False, 20)), (Threshold("n_words", False, 30),)]
+    short_and_loud = (Threshold("capital_share", True, 0.5), Threshold("n_words", False, 20))
+    rules = [short_and_loud, (Threshold("n_words", False, 30),)]
     rows = [(1, prose(1, 20).upper()), (2, prose(1, 21).upper()), (3, prose(1, 31).upper())]
     judged = judge_quality(documents(spark, rows), rules).orderBy("doc_id").select("rejected_by", "kept").collect()
     assert judged == [("capital_share > 0.5 AND n_words <= 20", False), ("n_words <= 30", False), (None, True)]

@@ -63,7 +63,8 @@ def test_sequence_packing(report, rows):
 
 def test_quality_rules(report, rows):
     counts = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-    found = report(queries.quality_rules, f"doc_id long, {counts}, base_failed boolean, kept boolean, rejected_by string")
+    verdict = "base_failed boolean, kept boolean, rejected_by string"
+    found = report(queries.quality_rules, f"doc_id long, {counts}, {verdict}")
     assert ordered(row[:7] for row in found) == ordered(base_counts(*row) for row in rows)
     kept = {row.doc_id: row.kept for row in found}
     assert np.mean([kept[doc_id] == quality for doc_id, quality in read("labels", "doc_id", "quality")]) > 0.93
@@ -82,7 +83,8 @@ def test_language_model_scores(report, rows):
 
 def test_suffix_array_dedup(report, rows):
     columns = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-    expected = [(i, *sizes, len(spans), digest(kept)) for i, kept, *sizes, spans in test_suffix_dedup.brute_force(rows, 200)]
+    plain = test_suffix_dedup.brute_force(rows, 200)
+    expected = [(doc_id, *sizes, len(spans), digest(kept)) for doc_id, kept, *sizes, spans in plain]
     assert ordered(report(queries.suffix_array_dedup, columns)) == ordered(expected)
 
 
@@ -102,7 +104,8 @@ def test_personal_data_spans(report, rows):
 
 def test_simhash_classes(report, rows):
     found = report(queries.simhash_classes, "doc_id long, fingerprint string, component_id long")
-    assert sorted(found) == [(doc_id, f"{value:016x}", least) for doc_id, value, least in test_simhash.brute_force(rows)]
+    expected = test_simhash.brute_force(rows)
+    assert sorted(found) == [(doc_id, f"{value:016x}", least) for doc_id, value, least in expected]
 
 
 def test_bpe_round_trip(report, rows):

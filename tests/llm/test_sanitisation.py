@@ -33,7 +33,8 @@ def base_spans(text: str | None) -> list[tuple]:
 
 
 def test_identifiers_match_the_plain_patterns(spark):
-    fragments = [*"ab_@@..-+ (09😀é\n", "a@b.c", "255", "256", "0007", "1.2.3.4", "4111 1111 1111 1111", "+1 (555) 010-9999"]
+    fragments = [*"ab_@@..-+ (09😀é\n", "a@b.c", "255", "256", "0007", "1.2.3.4"]
+    fragments += ["4111 1111 1111 1111", "+1 (555) 010-9999"]
     luck = random.Random(1)
     rows = [(doc_id, "".join(luck.choices(fragments, k=14))) for doc_id in range(600)] + odd_rows()
     result = sanitise(documents(spark, rows), DisclosureRules(threshold=2))

@@ -53,7 +53,8 @@ def test_boundaries_self_overlaps_floods_and_odd_rows_match_brute_force(spark):
     first, second, third, passage = (prose(seed, 80).replace("é", "i") for seed in range(4))
     rows = [(1, f"<{first[:200]}>"), (2, f"({first[:200]})"), (3, f"<{second[:199]}>"), (4, f"({second[:199]})")]
     rows += [(5, "y" * 200), (6, "z" * 201), (7, "\x00é" * 90), (8, third[:150]), (9, third[150:300]), (10, third)]
-    rows += [(11, prose(11, 20) * 3), *((seed, f"{prose(seed, 9)}{passage}{seed}") for seed in range(20, 90)), *odd_rows()]
+    rows += [(11, prose(11, 20) * 3), *odd_rows()]
+    rows += [(seed, f"{prose(seed, 9)}{passage}{seed}") for seed in range(20, 90)]
     result = remove_repeated_bytes(documents(spark, rows), shard_bytes=4000).collect()
     assert outcome(result) == brute_force(rows, 200)
     assert_carries_extra_columns(result)

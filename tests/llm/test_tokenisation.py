@@ -16,10 +16,11 @@ from tests.builders import table
 from tests.llm.texts import documents, odd_rows, ordered
 
 FRAGMENTS = [
-    *("a", "aa", "The", "é", "é", "́", "Σ", "İ", "ß", "漢", "😀", "1", "42", "'s", "'ll", "'", ".", ",", "!?"),
-    *(" ", "  ", "\n", "\r\n", "\t", "\x00", "\x1c", "\x85", "\xa0", " ", "　", "<|endoftext|>", "<|startoftext|>"),
+    *("a", "aa", "The", "é", "e\u0301", "\u0301", "Σ", "İ", "ß", "漢", "😀", "1", "42", "'s", "'ll", "'", ".", ",", "!?"),
+    *(" ", "  ", "\n", "\r\n", "\t", "\x00", "\x1c", "\x85", "\xa0", "\u2028", "\u3000"),
+    *("<|endoftext|>", "<|startoftext|>"),
 ]
-TRICKY_TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=25).map("".join), max_size=6)
+TRICKY_TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=25).map("".join)
 
 
 @cache
@@ -46,7 +47,7 @@ def test_encoders_agree_with_the_library(kind, name):
     encoder = kind(tokenizer_file(name))
 
     @settings(max_examples=300, deadline=None, database=None)
-    @given(TRICKY_TEXTS)
+    @given(st.lists(TRICKY_TEXT, max_size=6))
     def agrees(texts):
         assert encoded_by(encoder, texts) == [library_ids(name, text) for text in texts]
 
@@ -81,7 +82,8 @@ def test_odd_rows_encode_and_decode_as_in_the_library(spark, name):
     path, rows = tokenizer_file(name), [*odd_rows(), (1, "It's OVER<|endoftext|> now")]
     encoded = [(doc_id, library_ids(name, text)) for doc_id, text in rows]
     expected = [(doc_id, packed(ids), library(name).decode(ids, skip_special_tokens=False)) for doc_id, ids in encoded]
-    assert ordered(decode_documents(encode_documents(documents(spark, rows), path), path).collect()) == ordered(expected)
+    decoded = decode_documents(encode_documents(documents(spark, rows), path), path)
+    assert ordered(decoded.collect()) == ordered(expected)
     assert decode_documents(encode_documents(documents(spark, []), path), path).collect() == []
 
 

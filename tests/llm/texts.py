@@ -23,7 +23,8 @@ def words_of(text: str | None) -> list[str]:
 def prose(seed: int, length: int, vocabulary: int = 5000) -> str:
     """Random words of lower-case letters, drawn evenly from a vocabulary of the given size."""
     choices = random.Random(seed).choices(range(vocabulary), k=length)
-    return " ".join(str(choice * 7919 % 100_003).translate(str.maketrans("0123456789", "aeéourstln")) for choice in choices)
+    numbers = " ".join(str(choice * 7919 % 100_003) for choice in choices)
+    return numbers.translate(str.maketrans("0123456789", "aeéourstln"))
 
 
 def odd_rows() -> list[tuple]:
@@ -33,7 +34,7 @@ def odd_rows() -> list[tuple]:
         (900, None),
         (901, ""),
         (902, " \t\r\n\x0b\x0c "),
-        (903, "no break em \x00nul\x1c 😀 İ ΟΔΟΣ é 漢字\n\n"),
+        (903, "no\u00a0break\u2003em \x00nul\x1c 😀 İ ΟΔΟΣ e\u0301 漢字\n\n"),
         (904, f"{prose(901, 30_000)}\n{shared} "),
         (905, "x" * 20_000),
         (906, prose(902, 50)),
