@@ -155,10 +155,11 @@ def publish(spark: SparkSession, options: Namespace) -> None:
     """Publish the masked customer tables for each role and, given entitlements, each reader's own rows."""
     warehouse = Warehouse(spark, options.warehouse)
     sources = marts.MartSources.from_warehouse(warehouse, options.as_of)
-    publishing.publish_masked_customers(warehouse, warehouse.raw_customers.read(), sources.staged_customers)
+    staged = sources.staged_customers
+    publishing.publish_masked_customers(warehouse, warehouse.raw_customers.read(), staged)
     if options.entitlements:
         readers = spark.read.schema(schemas.READER_ENTITLEMENTS).parquet(options.entitlements)
-        publishing.publish_entitled_rows(warehouse, sources.staged_customers, sources.transactions, readers, options.as_of)
+        publishing.publish_entitled_rows(warehouse, staged, sources.transactions, readers, options.as_of)
 
 
 def repair(spark: SparkSession, options: Namespace) -> None:
@@ -171,7 +172,8 @@ def repair(spark: SparkSession, options: Namespace) -> None:
 
 def _readable(spark: SparkSession, options: Namespace) -> dict[str, Callable[[], DataFrame]]:
     if options.data:
-        return {name: partial(run_query, name, spark, options.data, options.as_of, quota=options.quota) for name in QUERIES}
+        settings = {"as_of": options.as_of, "quota": options.quota}
+        return {name: partial(run_query, name, spark, options.data, **settings) for name in QUERIES}
     warehouse = Warehouse(spark, options.warehouse)
     views = {name: partial(view, warehouse, options.as_of) for name, view in VIEWS.items()}
     return {name: table.read for name, table in warehouse.written_tables().items()} | views
@@ -200,7 +202,7 @@ def _parser() -> ArgumentParser:
     source = reading.add_mutually_exclusive_group(required=True)
     source.add_argument("--data", help="folder of input tables")
     source.add_argument("--warehouse", help="root folder of the stored tables")
-    reading.add_argument("--quota", type=int, default=MONTHLY_CREDIT_QUOTA, help="monthly credits (default: %(default)s)")
+    reading.add_argument("--quota", type=int, default=MONTHLY_CREDIT_QUOTA, help="the warehouses' credits a month")
     reading.add_argument("--output", help="new folder for the whole result as Parquet (default: show the first rows)")
     storing.add_argument("--warehouse", required=True, help="root folder of the stored tables")
     loading.add_argument("--data", help="folder of input tables (default: the warehouse's own)")

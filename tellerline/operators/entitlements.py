@@ -20,9 +20,10 @@ UNPLACED = "Unplaced"
 def current_grants(entitlements: DataFrame, as_of: datetime) -> DataFrame:
     """One row per `reader` and `region` that it may see now, with its `role_name` and the region's `audience`.
 
-    A reader's latest decision in effect replaces the earlier ones. Where simultaneous decisions disagree, the reader gets
-    only the regions that all of them name, and no role. Names must match exactly. Unplaced rows could belong anywhere, so
-    they go only to readers of every region. An audience is named after its region and a digest of its readers.
+    A reader's latest decision in effect replaces the earlier ones. Where simultaneous decisions disagree, the reader
+    gets only the regions that all of them name, and no role. Names must match exactly. Unplaced rows could belong
+    anywhere, so they go only to readers of every region. An audience is named after its region and a digest of its
+    readers.
     """
     in_effect = entitlements.where((F.col("valid_from") <= timestamp(as_of)) & (F.col("reader_name") != ""))
     role = F.coalesce("role_name", F.lit(""))
@@ -46,7 +47,7 @@ def with_region(staged: DataFrame) -> DataFrame:
 
 
 def entitled_customers(customers: DataFrame, grants: DataFrame) -> DataFrame:
-    """A copy of each customer `with_region` for every `reader` who may see it. An unknown role gets the strongest masks."""
+    """A copy of each customer `with_region` for every `reader` of it. An unknown role gets the strongest masks."""
 
     def by_role(value: Column, mask: Policy) -> Column:
         return relabel(F.col("role_name"), {role: mask(value, role) for role in ROLES}, mask(value, DATA_ANALYST))

@@ -67,7 +67,7 @@ def score_live_risk(
     rules: LiveRiskRules = LiveRiskRules(),
     shown: Sequence[str] = (),
 ) -> DataFrame:
-    """The live score of `live_risk_customers` from their bureau score and last 24 hours, after their `shown` columns."""
+    """The live score of `live_risk_customers` from bureau score and last 24 hours, after their `shown` columns."""
     credit_score, count = F.col("credit_score"), F.col("transaction_count_24h")
     large, volatility = F.col("large_transactions"), F.col("amount_volatility")
     points = (

@@ -22,8 +22,8 @@ def warehouse_utilization(
 ) -> DataFrame:
     """For each warehouse and clock hour before `as_of` in which it was awake or metered: its load and its credits.
 
-    A warehouse is busy while any query runs, and awake until `suspend_delay` after the last one has ended. A query costs
-    three rows, however long it runs.
+    A warehouse is busy while any query runs, and awake until `suspend_delay` after the last one has ended. A query
+    costs three rows, however long it runs.
     """
     now, slot = (as_of - EPOCH) // MICROSECOND, ["warehouse_name", "hour_start"]
     changes = materialize(_changes(query_log, now, suspend_delay // MICROSECOND), "load-changes")
@@ -70,7 +70,8 @@ def _changes(query_log: DataFrame, now: int, delay: int) -> DataFrame:
 def _hour_marks(changes: DataFrame, now: int) -> DataFrame:
     """The first `moment` of every hour that has a change or that a warehouse enters awake."""
     hour, timeline = F.col("hour"), Window.partitionBy("warehouse_name").orderBy("hour")
-    hours = changes.groupBy("warehouse_name", _floor(F.col("moment"), _HOUR).alias("hour")).agg(F.sum("waking").alias("net"))
+    filed = changes.withColumn("hour", _floor(F.col("moment"), _HOUR))
+    hours = filed.groupBy("warehouse_name", hour).agg(F.sum("waking").alias("net"))
     awake_until = F.when(F.sum("net").over(timeline) > 0, F.lead(hour, 1, now).over(timeline) - 1).otherwise(hour)
     stretches = hours.withColumn("awake_until", awake_until)
     return stretches.select("warehouse_name", F.explode(F.sequence(hour, "awake_until", F.lit(_HOUR))).alias("moment"))
@@ -89,7 +90,8 @@ def _with_levels(changes: DataFrame) -> DataFrame:
     minutes = filed.groupBy(*minute).agg(*net(*_LEVELS)).withColumns(carried).drop(*_LEVELS)
     moments = lookup(filed.groupBy(*minute, "moment").agg(*net("started", *_LEVELS)), minutes, minute, "inner")
     so_far = Window.partitionBy(*minute).orderBy("moment")
-    return moments.withColumns({f"{name}_level": F.col(f"{name}_carried") + F.sum(name).over(so_far) for name in _LEVELS})
+    levels = {f"{name}_level": F.col(f"{name}_carried") + F.sum(name).over(so_far) for name in _LEVELS}
+    return moments.withColumns(levels)
 
 
 def _floor(moment: Column, span: int) -> Column:

@@ -119,9 +119,9 @@ def load_transaction_facts(
 ) -> int:
     """Append a fact for every transaction dated `start` to `end` (by default, any) whose id is not stored yet.
 
-    Stored facts never change, so a rerun over old days adds only what arrived late. Returns the number added. Every other
-    row is quarantined, and one without a date belongs to the day of its arrival. `scores`, such as `MartSources.scores`,
-    is called only if there is something to add.
+    Stored facts never change, so a rerun over old days adds only what arrived late. Returns the number added. Every
+    other row is quarantined, and one without a date belongs to the day of its arrival. `scores`, such as
+    `MartSources.scores`, is called only if there is something to add.
     """
     facts = warehouse.facts
     if start or end:

@@ -2,7 +2,6 @@
 
 import inspect
 from collections.abc import Callable
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,8 +30,8 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def run_query(name: str, spark: SparkSession, data_dir: str, as_of: datetime, **settings: object) -> DataFrame:
-    """The named query's result. It is given the clock and those of the `settings` that it has a use for."""
+def run_query(name: str, spark: SparkSession, data_dir: str, **settings: object) -> DataFrame:
+    """The named query's result. It is given those of the `settings`, such as `as_of`, that it has a use for."""
     query = QUERIES[name]
     wanted = inspect.signature(query).parameters
-    return query(spark, data_dir, **{key: value for key, value in {"as_of": as_of, **settings}.items() if key in wanted})
+    return query(spark, data_dir, **{key: value for key, value in settings.items() if key in wanted})

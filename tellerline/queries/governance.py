@@ -51,6 +51,6 @@ def personal_data_access_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compliance_report(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Monthly findings of fourteen controls on customers, transactions, their deliveries and access to personal data."""
+    """Monthly findings of fourteen controls on customers, transactions, deliveries and access to personal data."""
     bank = Snapshot(spark, data_dir, as_of)
     return governance.compliance_report(bank.staged, bank.transactions, bank.query_history, as_of)

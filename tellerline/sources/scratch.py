@@ -31,7 +31,7 @@ def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ())
 def materialize_result(
     spark: SparkSession, steps: Callable[[], DataFrame], purpose: str, partition_by: Sequence[str] = (), **options: str
 ) -> DataFrame:
-    """`materialize` what `steps` returns, with any Parquet `options`, then remove whatever it materialized on the way."""
+    """`materialize` what `steps` returns, with any Parquet `options`, then remove what it materialized itself."""
     path = scratch_path(spark, purpose)
     with scratch_scope(spark):
         rows = steps()

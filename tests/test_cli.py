@@ -109,7 +109,7 @@ def test_one_warehouse_lasts_from_files_to_published_copies_and_views(spark, war
     assert values(visible_customers(warehouse, "ana"), "sin") == ["XXX-XXX-222"]
 
 
-def test_a_whole_run_that_stops_and_is_repeated_loses_and_doubles_nothing(spark, warehouse, inputs, tmp_path, monkeypatch):
+def test_a_whole_run_repeated_after_a_stop_loses_and_doubles_nothing(spark, warehouse, inputs, tmp_path, monkeypatch):
     arrivals = {"customer_changes": customer("C2"), "transaction_changes": transaction("T3")}
     for name, row in {**arrivals, "transactions": transaction("T3")}.items():
         table(spark, FEED_FOLDERS[name], [row]).write.parquet(str(tmp_path / "feeds" / name))

@@ -126,7 +126,8 @@ def test_facts_and_rejects_account_for_every_row_over_ranged_runs(spark, warehou
     ]
     for rows, start, end in deliveries:
         append_raw_transactions(warehouse, transactions(spark, rows))
-        marts.load_transaction_facts(warehouse, warehouse.raw_transactions.read(), dimensions, NOW, day(start), day(end))
+        raw = warehouse.raw_transactions.read()
+        marts.load_transaction_facts(warehouse, raw, dimensions, NOW, day(start), day(end))
     assert warehouse.raw_transactions.partitions() == {None, "2025-05-01", "2025-06-01"}
     assert values(warehouse.facts.read(), "transaction_id", "customer_id") == [("T1", "C1"), ("T2", "C1")]
     reasons = values(warehouse.rejected_transactions.read(), "reject_reason")
@@ -146,7 +147,8 @@ def test_the_checks_cover_every_fact_but_scan_only_changed_months(spark, warehou
         counts = dict(values(marts.validate_stored_marts(warehouse), "check_type", "record_count"))
         return counts["Amount Validation"], counts["Orphan Records"]
 
-    warehouse.facts.append(facts_of(spark, [transaction("T1", at("05-01"), 1_000_000.01), transaction("T2")], dimensions))
+    rows = [transaction("T1", at("05-01"), 1_000_000.01), transaction("T2")]
+    warehouse.facts.append(facts_of(spark, rows, dimensions))
     assert findings() == (1, 2)
     may = warehouse.fact_subtotals.read([day("05-01")]).inputFiles()
     warehouse.facts.append(facts_of(spark, [transaction("T3", amount=-2_000_000)], dimensions))

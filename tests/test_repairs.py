@@ -23,7 +23,8 @@ def test_a_repair_leaves_one_unbroken_history_and_facts_follow(spark, warehouse)
     load_marts(spark, warehouse, [version(4)], [transaction()])
     marts.import_customer_versions(warehouse, versions(spark, stored))
     assert values(repairs.repair_customer_dimension(warehouse, NOW), "check_result") == ["PASS"] * 3
-    assert values(warehouse.customer_dimension.read(), "customer_key", "expiration_date", "is_current", "updated_at") == [
+    shown = ("customer_key", "expiration_date", "is_current", "updated_at")
+    assert values(warehouse.customer_dimension.read(), *shown) == [
         (1, day("02-01"), False, NOW),
         (2, day("03-01"), False, NOW),
         (3, OPEN, True, NOW),
@@ -32,7 +33,8 @@ def test_a_repair_leaves_one_unbroken_history_and_facts_follow(spark, warehouse)
     ]
     assert values(warehouse.replaced_versions.read(), "customer_key", "replaced_by") == [(4, 3)]
     assert [repairs.follow_replaced_versions(warehouse) for _ in range(2)] == [1, 0]
-    assert values(warehouse.facts.read(), "customer_key") == values(warehouse.daily_summaries.read(), "customer_key") == [3]
+    for table in (warehouse.facts, warehouse.daily_summaries):
+        assert values(table.read(), "customer_key") == [3]
 
     written = warehouse.customer_dimension.version()
     repairs.repair_customer_dimension(warehouse, at("07-01"))
@@ -40,7 +42,8 @@ def test_a_repair_leaves_one_unbroken_history_and_facts_follow(spark, warehouse)
 
 
 def test_only_unknown_keys_of_customers_who_have_arrived_change(spark, warehouse):
-    rows = [transaction(name, customer_id=name) for name in ("C1", "late")] + [transaction("old", at("01-01"), 1, "never")]
+    rows = [transaction(name, customer_id=name) for name in ("C1", "late")]
+    rows.append(transaction("old", at("01-01"), customer_id="never"))
     load_marts(spark, warehouse, [version(1)], rows)
     keys = values(warehouse.facts.read(), "transaction_id", "transaction_key")
     january = warehouse.facts.read([day("01-01")]).inputFiles()

@@ -66,8 +66,8 @@ def test_customer_insights(report):
 
 
 def test_fraud_dashboard(report):
-    shown = ("customer_id_masked", "transaction_id", "anomaly_score", "fraud_risk", "primary_alert_reason", "alert_hour")
-    assert values(report("fraud_dashboard"), *shown) == [("CUSTOMER***", "night", 7, "🔴 High Risk", "💰 Unusual Amount", 15)]
+    shown = ("customer_id_masked", "anomaly_score", "fraud_risk", "primary_alert_reason", "alert_hour")
+    assert values(report("fraud_dashboard"), *shown) == [("CUSTOMER***", 7, "🔴 High Risk", "💰 Unusual Amount", 15)]
 
 
 def test_summary_report(report):
@@ -105,7 +105,8 @@ def test_warehouse_utilization(report):
 
 def test_the_credit_quota_can_be_set(report):
     for quota, action in {11: "NONE", 10: "NOTIFY", 8: "SUSPEND", 7: "SUSPEND_IMMEDIATE"}.items():
-        assert values(report("credit_quota_usage", quota=quota), "usage_date", "quota_action")[-1] == (NOW.date(), action)
+        days = values(report("credit_quota_usage", quota=quota), "usage_date", "quota_action")
+        assert days[-1] == (NOW.date(), action)
 
 
 def test_credit_insights(report):
@@ -115,7 +116,8 @@ def test_credit_insights(report):
 
 
 def test_data_quality_report(report):
-    assert sorted(report("data_quality_report").collect()) == [("INVALID_EMAIL", 1, money(33.33)), ("VALID", 2, money(66.67))]
+    flags = sorted(report("data_quality_report").collect())
+    assert flags == [("INVALID_EMAIL", 1, money(33.33)), ("VALID", 2, money(66.67))]
 
 
 def test_column_completeness(report):

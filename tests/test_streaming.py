@@ -65,6 +65,10 @@ def forget_last_commit(warehouse):
         (commits / name).unlink(missing_ok=True)
 
 
+def alert_reasons(warehouse):
+    return values(warehouse.fraud_alerts.read(), "alert_details.risk_factors")
+
+
 def test_a_running_stream_hands_over_only_batches_with_rows(spark, warehouse, tmp_path):
     folder, sizes = str(tmp_path / "feed"), []
     spark.range(0).write.parquet(folder)
@@ -183,13 +187,14 @@ def test_closed_days_are_read_once_and_then_corrected_by_late_rows(spark, wareho
     deliver = feed(schemas.RAW_TRANSACTIONS, scoring.stream_fraud_alerts)
     suspect = [transaction("suspect", NOW, 140)]
     deliver(suspect)
-    assert values(warehouse.fraud_alerts.read(), "alert_details.risk_factors") == [["AMOUNT_OUTLIER", "LARGE_TRANSACTION"]]
+    assert alert_reasons(warehouse) == [["AMOUNT_OUTLIER", "LARGE_TRANSACTION"]]
 
     monkeypatch.setattr(alerts, "_closed_rows", lambda *_: pytest.fail("The closed days were read again"))
     late = [transaction("late", at("04-15 12:00"), 75)] * 4
     deliver(late, replay=True)
-    assert values(warehouse.fraud_alerts.read(), "alert_details.risk_factors") == [["AMOUNT_OUTLIER"]]
-    assert_same_rows(warehouse.fraud_alerts.read(), current_fraud_alerts(transactions(spark, history + suspect + late), NOW))
+    assert alert_reasons(warehouse) == [["AMOUNT_OUTLIER"]]
+    everything = transactions(spark, history + suspect + late)
+    assert_same_rows(warehouse.fraud_alerts.read(), current_fraud_alerts(everything, NOW))
     assert warehouse.baseline_subtotals.read().count() < len(history) / 3
 
 
@@ -198,7 +203,7 @@ def test_a_percentile_that_sinks_among_the_folded_amounts_comes_from_the_rows(sp
     rows += [transaction("flood", at("06-29 12:00"), 1)] * 900 + [transaction("suspect", NOW, 50)]
     cluster_transactions(warehouse, transactions(spark, rows), NOW)
     alerts.refresh_fraud_alerts(warehouse, NOW)
-    assert values(warehouse.fraud_alerts.read(), "alert_details.risk_factors") == [["AMOUNT_OUTLIER", "LARGE_TRANSACTION"]]
+    assert alert_reasons(warehouse) == [["AMOUNT_OUTLIER", "LARGE_TRANSACTION"]]
 
 
 def test_alerts_are_rescored_by_late_rows_and_age_out(spark, warehouse, feed):
