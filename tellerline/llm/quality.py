@@ -19,7 +19,7 @@ REPEAT_WINDOW = 5
 CHARACTER_CLASSES = {
     "n_symbols": r"[#*$%&|<>]",
     "n_capitals": r"\p{Lu}",
-    "n_non_letters": r"[^\p{L}\x20\x09-\x0D]",
+    "n_punctuation": r"[\p{P}\p{S}]",
 }
 
 
@@ -58,10 +58,11 @@ def quality_statistics(counts: Column) -> dict[str, Column]:
     return {
         "symbol_share": ratio("n_symbols", "word_chars"),
         "capital_share": ratio("n_capitals", "word_chars"),
-        "non_letter_share": ratio("n_non_letters", "word_chars"),
+        "punctuation_share": ratio("n_punctuation", "word_chars"),
         "repeated_word_share": ratio("n_repeat_words", "n_words"),
         "duplicate_line_share": ratio("n_dup_lines", "n_lines"),
-        "distinct_word_share": ratio("n_distinct_words", "n_words"),
+        # A ratio of logarithms (Herdan's C), because the plain share of distinct words falls as any text gets longer.
+        "word_variety": F.log1p(counts["n_distinct_words"]) / F.log1p(F.greatest(counts["n_words"], F.lit(1))),
         "mean_word_length": ratio("word_chars", "n_words"),
         "words_per_line": ratio("n_words", "n_lines"),
         "n_words": counts["n_words"].cast("double"),

@@ -5,7 +5,7 @@ import numpy as np
 
 from tellerline.llm.decision_list import Threshold, learn_rules
 from tellerline.llm.quality import judge_quality, learn_quality_rules
-from tests.builders import table
+from tests.builders import table, values
 from tests.llm.texts import (
     assert_carries_extra_columns,
     assert_no_python,
@@ -72,6 +72,13 @@ def test_learned_rules_reject_unlabelled_junk_and_keep_the_rest(spark):
     assert len(held_out) == 200 and all(row.kept == (row.doc_id % 4 > 0) for row in held_out)
 
 
+def test_a_rule_against_monotonous_texts_spares_a_very_long_one(spark):
+    rows = [(seed, prose(seed, 60, vocabulary=12 if seed % 4 == 0 else 5000)) for seed in range(80)]
+    docs = documents(spark, [*rows, (80, prose(80, 30_000)), (81, prose(81, 60, vocabulary=12))])
+    rules = learn_quality_rules(docs, table(spark, LABELS, [(seed, int(seed % 4 > 0)) for seed in range(80)]))
+    assert values(judge_quality(docs, rules).where("doc_id >= 80"), "doc_id", "kept") == [(80, True), (81, False)]
+
+
 def test_nothing_is_learned_without_both_kinds_of_example(spark):
     docs = documents(spark, [(seed, prose(seed, 20 + seed)) for seed in range(9)])
     for labels in ([], [(seed, 0) for seed in range(9)], [(seed, 1) for seed in range(9)]):
