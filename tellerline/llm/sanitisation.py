@@ -29,8 +29,8 @@ class DisclosureRules:
 
     # The part of an entity's information from which on a term is hidden.
     threshold: float = 0.9
-    # In how many different texts the term must stand near the entity. One text is no evidence of an association.
-    min_texts: int = 2
+    # In how many different texts the term must stand near the entity. A rare name singles a person out in just one.
+    min_texts: int = 1
     # How many terms on either side of an entity count as near.
     context_terms: int = 20
     # The letters that a generalised term keeps.

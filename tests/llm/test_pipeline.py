@@ -23,11 +23,12 @@ def folder(spark, tmp_path):
 
 def test_every_stage_takes_effect(spark, folder):
     first, second, third = prose(2, 90), prose(3, 90), prose(4, 700)
-    rows = [(1, f"{first} {PASSAGE}"), (2, f"{PASSAGE} {second}"), (3, f"{third} jo@example.com"), (4, "too short")]
-    rows += [(5, PASSAGE), (50, CLEAN[0][1]), (51, CLEAN[1][1].replace(" ", "  ")), *CLEAN, *JUNK]
+    third = " ".join([third, *reversed(first.split())])
+    rows = [(1, f"{first} {PASSAGE}"), (2, f"{PASSAGE} {second}"), (3, f"{third} Zyzzex jo@x.example")]
+    rows += [(4, "too short"), (5, PASSAGE), (50, CLEAN[0][1]), (51, CLEAN[1][1].replace(" ", "  ")), *CLEAN, *JUNK]
     documents(spark, rows, clashing=False).write.parquet(f"{folder}/documents.parquet")
     placed = corpus_pipeline.run(spark, folder).collect()
-    left = [rows[0], (2, second), (3, f"{third} [EMAIL]"), *CLEAN]
+    left = [rows[0], (2, second), (3, f"{third} [REMOVED] [EMAIL]"), *CLEAN]
     assert ordered(row[:5] for row in placed) == ordered(expected_pieces(left, 1024))
     assert_gapless(placed, 1024)
 

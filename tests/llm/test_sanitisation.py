@@ -6,6 +6,8 @@ import re
 from tellerline.llm.sanitisation import DisclosureRules, sanitise
 from tests.llm.texts import assert_carries_extra_columns, assert_no_python, documents, odd_rows, ordered, prose
 
+ONLY_IDENTIFIERS = DisclosureRules(threshold=2)
+
 
 def digits(value: str) -> list[int]:
     return [int(character) for character in value if character.isdigit()]
@@ -37,7 +39,7 @@ def test_identifiers_match_the_plain_patterns(spark):
     fragments += ["4111 1111 1111 1111", "+1 (555) 010-9999"]
     luck = random.Random(1)
     rows = [(doc_id, "".join(luck.choices(fragments, k=14))) for doc_id in range(600)] + odd_rows()
-    result = sanitise(documents(spark, rows), DisclosureRules(threshold=2))
+    result = sanitise(documents(spark, rows), ONLY_IDENTIFIERS)
     found = result.collect()
     expected = [(doc_id, base_spans(text)) for doc_id, text in rows]
     assert ordered((row.doc_id, list(map(tuple, row.spans))) for row in found) == ordered(expected)
@@ -57,7 +59,7 @@ def test_overlaps_and_very_long_runs_are_rewritten(spark):
         "a@b" + ".c" * 50_000: "[EMAIL]",
         "7" * 300_000 + ".1 @ +": "7" * 300_000 + ".1 @ +",
     }
-    result = sanitise(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
+    result = sanitise(documents(spark, list(enumerate(texts))), ONLY_IDENTIFIERS).orderBy("doc_id").collect()
     assert [row.text for row in result] == list(texts.values())
 
 
@@ -66,10 +68,10 @@ def test_terms_that_disclose_an_entity_are_generalised_or_removed(spark):
     rows += [
         (1, "write to Marlowe of Zyzzex: jo@example.com once"),
         (2, f"JO@example.com is the Zyzzex Marlowe qq {prose(2, 30)} Marlowe"),
-        # Copies are one text, and one text is no evidence.
+        # Copies are one text, and here two are asked for.
         *((doc_id, "Quibble has 10.0.0.1") for doc_id in (3, 4, 4, None)),
     ]
-    result = {row.doc_id: row for row in sanitise(documents(spark, rows)).collect()}
+    result = {row.doc_id: row for row in sanitise(documents(spark, rows), DisclosureRules(min_texts=2)).collect()}
     assert result[1].text == "write to mar* of [REMOVED]: [EMAIL] once"
     assert result[1].spans == [("email", 28, 42), ("generalised", 9, 16), ("removed", 20, 26)]
     assert result[2].text == f"[EMAIL] is the [REMOVED] mar* qq {prose(2, 30)} mar*"
@@ -77,5 +79,11 @@ def test_terms_that_disclose_an_entity_are_generalised_or_removed(spark):
     assert all(result[doc_id].text == text for doc_id, text in rows[:50])
 
 
+def test_a_name_that_only_one_text_has_is_hidden_only_near_an_entity(spark):
+    rows = [(1, "Solitary write to the market Marlowe jo@example.com"), (2, "write to the market"), (3, "Hermit")]
+    result = sanitise(documents(spark, rows), DisclosureRules(context_terms=3)).orderBy("doc_id").collect()
+    assert [row.text for row in result] == ["Solitary write to the market mar* [EMAIL]", rows[1][1], "Hermit"]
+
+
 def test_no_rows_give_no_rows(spark):
     assert sanitise(documents(spark, [])).collect() == []
