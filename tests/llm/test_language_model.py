@@ -1,6 +1,4 @@
-import math
 import random
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -9,39 +7,12 @@ from pyspark.sql import functions as F
 from tellerline.llm import language_model
 from tellerline.llm.language_model import ModelSettings, learn_weights, score_documents
 from tests.builders import table
+from tests.llm.plain import trigram_scores
 from tests.llm.texts import documents, odd_rows, prose
 
 SMALL_TASKS = ModelSettings(block_bytes=2000, tokens_per_tally=5000)
 
 
-def tokens_of(text: str | None) -> list:
-    return [*(text or "").encode().lower().split(), "end"]
-
-
-def brute_force(rows: list[tuple], training: list[bool], weights: np.ndarray) -> list[tuple]:
-    def events(text):
-        padded = ["start", "start", *tokens_of(text)]
-        return [[tuple(padded[at - size : at + 1]) for size in range(3)] for at in range(2, len(padded))]
-
-    seen = [gram for (_, text), used in zip(rows, training) if used for event in events(text) for gram in event]
-    counts, contexts = Counter(seen), Counter(gram[:-1] for gram in seen)
-    total, choices = contexts[()], sum(len(gram) == 1 for gram in counts) + 1
-    results = []
-    for (doc_id, text), used in zip(rows, training):
-        known = base = score = 0
-        for event in events(text):
-            bucket, estimates = 0, [1 / choices]
-            for gram in event:
-                context = contexts[gram[:-1]]
-                bucket = 64 * (len(gram) - 1) + context.bit_length() if context else bucket
-                estimates.append(counts[gram] / context if context else estimates[-1])
-            known += counts[event[0]] > 0
-            base += math.log10((counts[event[0]] + 0.1) / (total + 0.1 * choices))
-            score += math.log10(weights[bucket] @ estimates)
-        results.append((doc_id, not used, len(tokens_of(text)), known, total, base, score))
-    return results
-
-
 def test_scores_match_brute_force_on_odd_rows(spark, monkeypatch):
     learned = []
 
@@ -52,7 +23,7 @@ def test_scores_match_brute_force_on_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(language_model, "learn_weights", learn_and_remember)
     rows = [(seed, prose(seed, seed % 50, 12).title()) for seed in range(150)] + odd_rows()
     result = score_documents(documents(spark, rows), F.col("doc_id") % 5 != 0, SMALL_TASKS).collect()
-    expected = brute_force(rows, [doc_id is not None and doc_id % 5 != 0 for doc_id, _ in rows], learned[0])
+    expected = trigram_scores(rows, [doc_id is not None and doc_id % 5 != 0 for doc_id, _ in rows], learned[0])
     assert np.allclose(learned[0].sum(axis=1), 1) and len(result) == len(expected)
     for got, wanted in zip(*(sorted(map(tuple, side), key=lambda row: repr(row[:5])) for side in (result, expected))):
         assert got[:5] == wanted[:5] and got[5:] == pytest.approx(wanted[5:])

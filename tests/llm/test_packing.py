@@ -1,5 +1,5 @@
 from collections import Counter
-from itertools import accumulate, combinations, groupby
+from itertools import combinations
 
 import pytest
 from hypothesis import given, settings
@@ -10,7 +10,7 @@ from tellerline.llm.packing import assemble_sequences, best_two_fit, cut_into_pi
 from tellerline.llm.queries import BYTE_TOKENIZER
 from tellerline.llm.tokens import tokenizer_file
 from tests.builders import table
-from tests.llm.test_tokenisation import library_ids, packed
+from tests.llm.plain import assert_gapless, expected_pieces
 from tests.llm.texts import documents, odd_rows, ordered, prose
 
 PIECES = "doc_id long, piece int, length long"
@@ -34,26 +34,6 @@ def one_bin_at_a_time(items: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def expected_pieces(rows: list[tuple], capacity: int) -> list[tuple]:
-    pieces = []
-    for doc_id, text in rows:
-        ids = [*library_ids(BYTE_TOKENIZER, text), 2]
-        for number, end in enumerate(reversed(range(len(ids), 0, -capacity))):
-            start = max(end - capacity, 0)
-            pieces.append((doc_id, number, start, end - start, packed(ids[start:end])))
-    return pieces
-
-
-def assert_gapless(placed: list, capacity: int) -> int:
-    """Returns the number of sequences."""
-    in_order = sorted(placed, key=lambda row: (row.sequence_id, row.offset))
-    sequences = [list(rows) for _, rows in groupby(in_order, lambda row: row.sequence_id)]
-    for rows in sequences:
-        *starts, end = accumulate((row.length for row in rows), initial=0)
-        assert [row.offset for row in rows] == starts and end <= capacity
-    return len(sequences)
-
-
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.dictionaries(st.integers(1, 24), st.integers(1, 9), max_size=9))
 def test_the_plan_equals_packing_one_bin_at_a_time(counts):

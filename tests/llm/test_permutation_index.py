@@ -1,30 +1,13 @@
-from collections import defaultdict
-
 import numpy as np
 import pytest
 
 from tellerline.llm.permutation_index import IndexSettings, build_index
 from tests.builders import table
+from tests.llm.plain import recall
 
 EMBEDDINGS = "vec_id long, embedding array<float>"
 
 
-def recall(found: list, vectors: np.ndarray, neighbours: int) -> float:
-    """The share of true neighbours found, after checking ranks and scores. A vector's id is its row number."""
-    vectors, answers, hits = vectors.astype(float), defaultdict(list), 0
-    for row in sorted(found, key=lambda row: row.rank):
-        answers[row.query_id].append(row)
-    assert sorted(answers) == list(range(0, len(vectors), 20))
-    for query_id, rows in answers.items():
-        scores = vectors @ vectors[query_id]
-        scores[query_id] = -np.inf
-        assert [row.rank for row in rows] == list(range(1, neighbours + 1))
-        assert rows == sorted(rows, key=lambda row: (-row.score, row.vec_id))
-        assert [row.score for row in rows] == pytest.approx(scores[[row.vec_id for row in rows]], rel=1e-12)
-        hits += len({row.vec_id for row in rows} & set(np.argsort(-scores)[:neighbours]))
-    return hits / len(found)
-
-
 @pytest.mark.parametrize("norm_spread", [0, 1])
 def test_recall_against_brute_force_over_several_shards_and_blocks(spark, norm_spread):
     luck = np.random.default_rng(1)

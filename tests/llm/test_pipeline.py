@@ -5,9 +5,8 @@ import pytest
 import corpus_pipeline
 from tellerline.llm.corpus import store
 from tests.builders import table
-from tests.llm.test_packing import assert_gapless, expected_pieces
-from tests.llm.test_quality import LABELS
-from tests.llm.texts import assert_carries_extra_columns, documents, odd_rows, ordered, prose
+from tests.llm.plain import assert_gapless, expected_pieces
+from tests.llm.texts import LABELS, assert_carries_extra_columns, documents, odd_rows, ordered, prose
 
 PASSAGE = prose(1, 60)
 CLEAN = [(doc_id, prose(doc_id, 40 + doc_id)) for doc_id in range(10, 30)]

@@ -1,34 +1,14 @@
-import re
-from collections import Counter
-
 import numpy as np
 
 from tellerline.llm.decision_list import Threshold, learn_rules
 from tellerline.llm.quality import judge_quality, learn_quality_rules
 from tests.builders import table, values
-from tests.llm.texts import (
-    assert_carries_extra_columns,
-    assert_no_python,
-    documents,
-    odd_rows,
-    ordered,
-    prose,
-    words_of,
-)
+from tests.llm.plain import base_counts
+from tests.llm.texts import LABELS, assert_carries_extra_columns, assert_no_python, documents, odd_rows, ordered, prose
 
-LABELS = "doc_id long, quality int"
 BASE_COLUMNS = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
 
-def base_counts(doc_id: int | None, text: str | None) -> tuple:
-    words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
-    windows = list(zip(*(words[shift:] for shift in range(5))))
-    counts = Counter(windows)
-    repeated = len({at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(5)})
-    symbols, failed = len(re.findall("[#*$%&|<>]", text or "")), len(words) < 10 or 100 * repeated > 20 * len(words)
-    return doc_id, len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
-
-
 def test_base_counts_match_brute_force(spark):
     twice = "a b c d e 1 a b c d e"
     rows = [(seed, prose(seed, seed * 3, vocabulary=3)) for seed in range(30)] + odd_rows()

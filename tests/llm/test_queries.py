@@ -1,4 +1,4 @@
-"""The ready-made reports on a realistic corpus, against the brute-force versions of the other test modules."""
+"""The ready-made reports on a realistic corpus, against the plain versions."""
 
 from hashlib import sha256
 from itertools import accumulate
@@ -10,12 +10,7 @@ import pytest
 
 from tellerline.llm import queries
 from tests.comparison import data_folder
-from tests.llm import test_language_model, test_simhash, test_substring_dedup, test_suffix_dedup
-from tests.llm.test_packing import assert_gapless, expected_pieces
-from tests.llm.test_permutation_index import recall
-from tests.llm.test_quality import base_counts
-from tests.llm.test_sanitisation import PLAIN_RULES, base_spans
-from tests.llm.test_tokenisation import library, library_ids, packed
+from tests.llm import plain
 from tests.llm.texts import ordered
 
 
@@ -45,27 +40,29 @@ def report(spark):
 
 def test_nearest_neighbours(report):
     found = report(queries.nearest_neighbours, "query_id long, rank int, vec_id long, score double")
-    assert recall(found, np.array([vector for _, vector in read("embeddings", "vec_id", "embedding")]), 20) >= 0.95
+    vectors = np.array([vector for _, vector in read("embeddings", "vec_id", "embedding")])
+    assert plain.recall(found, vectors, 20) >= 0.95
 
 
 def test_substring_dedup(report, rows):
     found = report(queries.substring_dedup, "doc_id long, n_words long, n_removed long, kept_sha256 string")
-    expected = test_substring_dedup.brute_force(rows, 13)
+    expected = plain.cut_passages(rows, 13)
     assert ordered(found) == ordered((*counts, digest(" ".join(words))) for *counts, words in expected)
 
 
 def test_sequence_packing(report, rows):
     columns = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
     found = report(queries.sequence_packing, columns)
-    assert ordered(row[:5] for row in found) == ordered((*at, crc32(ids)) for *at, ids in expected_pieces(rows, 1024))
-    assert assert_gapless(found, 1024) <= 1.03 * sum(row.length for row in found) / 1024
+    expected = [(*place, crc32(ids)) for *place, ids in plain.expected_pieces(rows, 1024)]
+    assert ordered(row[:5] for row in found) == ordered(expected)
+    assert plain.assert_gapless(found, 1024) <= 1.03 * sum(row.length for row in found) / 1024
 
 
 def test_quality_rules(report, rows):
     counts = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
     verdict = "base_failed boolean, kept boolean, rejected_by string"
     found = report(queries.quality_rules, f"doc_id long, {counts}, {verdict}")
-    assert ordered(row[:7] for row in found) == ordered(base_counts(*row) for row in rows)
+    assert ordered(row[:7] for row in found) == ordered(plain.base_counts(*row) for row in rows)
     kept = {row.doc_id: row.kept for row in found}
     assert np.mean([kept[doc_id] == quality for doc_id, quality in read("labels", "doc_id", "quality")]) > 0.93
 
@@ -75,7 +72,7 @@ def test_language_model_scores(report, rows):
     columns = f"doc_id long, held_out boolean, {counts}, base_score double, score double"
     found = sorted(report(queries.language_model_scores, columns))
     training = [crc32(str(doc_id).encode()) % 10 != 0 for doc_id, _ in rows]
-    expected = test_language_model.brute_force(rows, training, weights=np.full((192, 4), 0.25))
+    expected = plain.trigram_scores(rows, training, weights=np.full((192, 4), 0.25))
     assert [row[:5] for row in found] == [row[:5] for row in expected]
     assert [row.base_score for row in found] == pytest.approx([row[5] for row in expected])
     assert sum(row.score - row.base_score for row in found if row.held_out) > 0
@@ -83,34 +80,36 @@ def test_language_model_scores(report, rows):
 
 def test_suffix_array_dedup(report, rows):
     columns = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-    plain = test_suffix_dedup.brute_force(rows, 200)
-    expected = [(doc_id, *sizes, len(spans), digest(kept)) for doc_id, kept, *sizes, spans in plain]
+    cut = plain.cut_bytes(rows, 200)
+    expected = [(doc_id, *sizes, len(spans), digest(kept)) for doc_id, kept, *sizes, spans in cut]
     assert ordered(report(queries.suffix_array_dedup, columns)) == ordered(expected)
 
 
 def test_token_file_round_trip(report, rows):
     found = report(queries.token_file_round_trip, "doc_id long, start long, n_tokens long, ids_crc32 long")
-    encoded = [[*library_ids(queries.BYTE_TOKENIZER, text), 2] for _, text in rows]
+    encoded = [[*plain.library_ids(queries.BYTE_TOKENIZER, text), 2] for _, text in rows]
     starts = accumulate(map(len, encoded), initial=0)
-    assert sorted(found) == [(row[0], at, len(ids), crc32(packed(ids))) for row, at, ids in zip(rows, starts, encoded)]
+    expected = [(row[0], at, len(ids), crc32(plain.packed(ids))) for row, at, ids in zip(rows, starts, encoded)]
+    assert sorted(found) == expected
 
 
 def test_personal_data_spans(report, rows):
     columns = "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string"
     for found, (doc_id, text) in zip(sorted(report(queries.personal_data_spans, columns)), rows, strict=True):
-        listed = ",".join(":".join(map(str, span)) for span in base_spans(text))
-        assert found[:6] == (doc_id, *map(listed.count, PLAIN_RULES), digest(listed)) and found.spans.startswith(listed)
+        listed = ",".join(":".join(map(str, span)) for span in plain.base_spans(text))
+        assert found[:6] == (doc_id, *map(listed.count, plain.IDENTIFIER_RULES), digest(listed))
+        assert found.spans.startswith(listed)
 
 
 def test_simhash_classes(report, rows):
     found = report(queries.simhash_classes, "doc_id long, fingerprint string, component_id long")
-    expected = test_simhash.brute_force(rows)
+    expected = plain.simhash_components(rows)
     assert sorted(found) == [(doc_id, f"{value:016x}", least) for doc_id, value, least in expected]
 
 
 def test_bpe_round_trip(report, rows):
     found = report(queries.bpe_round_trip, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
     for row, (doc_id, text) in zip(sorted(found), rows, strict=True):
-        ids = library_ids(queries.WORD_TOKENIZER, text)
-        decoded = library(queries.WORD_TOKENIZER).decode(ids, skip_special_tokens=False)
-        assert row == (doc_id, len(ids), digest(packed(ids)), digest(decoded))
+        ids = plain.library_ids(queries.WORD_TOKENIZER, text)
+        decoded = plain.library(queries.WORD_TOKENIZER).decode(ids, skip_special_tokens=False)
+        assert row == (doc_id, len(ids), digest(plain.packed(ids)), digest(decoded))

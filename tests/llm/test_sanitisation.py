@@ -1,39 +1,14 @@
 """Every address and number here is made up."""
 
 import random
-import re
 
 from tellerline.llm.sanitisation import DisclosureRules, sanitise
+from tests.llm.plain import IDENTIFIER_RULES, base_spans
 from tests.llm.texts import assert_carries_extra_columns, assert_no_python, documents, odd_rows, ordered, prose
 
 ONLY_IDENTIFIERS = DisclosureRules(threshold=2)
 
 
-def digits(value: str) -> list[int]:
-    return [int(character) for character in value if character.isdigit()]
-
-
-def passes_luhn(value: str) -> bool:
-    return sum(sum(divmod(digit * (place % 2 + 1), 10)) for place, digit in enumerate(digits(value)[::-1])) % 10 == 0
-
-
-PLAIN_RULES = {
-    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value: True),
-    "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda value: max(map(int, value.split("."))) <= 255),
-    "card": (r"[0-9]([\x20-]?[0-9])+", lambda value: 13 <= len(digits(value)) <= 19 and passes_luhn(value)),
-    "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
-}
-
-
-def base_spans(text: str | None) -> list[tuple]:
-    return [
-        (kind, *match.span())
-        for kind, (pattern, is_valid) in PLAIN_RULES.items()
-        for match in re.finditer(pattern, text or "")
-        if is_valid(match[0])
-    ]
-
-
 def test_identifiers_match_the_plain_patterns(spark):
     fragments = [*"ab_@@..-+ (09😀é\n", "a@b.c", "255", "256", "0007", "1.2.3.4"]
     fragments += ["4111 1111 1111 1111", "+1 (555) 010-9999"]
@@ -43,7 +18,7 @@ def test_identifiers_match_the_plain_patterns(spark):
     found = result.collect()
     expected = [(doc_id, base_spans(text)) for doc_id, text in rows]
     assert ordered((row.doc_id, list(map(tuple, row.spans))) for row in found) == ordered(expected)
-    assert {span.kind for row in found for span in row.spans} == PLAIN_RULES.keys()
+    assert {span.kind for row in found for span in row.spans} == IDENTIFIER_RULES.keys()
     assert all((row.doc_id, row.text) in rows for row in found if not row.spans)
     assert_carries_extra_columns(found)
     assert_no_python(result)

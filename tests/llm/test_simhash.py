@@ -3,7 +3,6 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
-from xxhash import xxh64_intdigest
 
 from tellerline.llm.simhash import (
     SimHashSettings,
@@ -13,6 +12,7 @@ from tellerline.llm.simhash import (
     near_duplicate_classes,
 )
 from tests.builders import table
+from tests.llm.plain import fingerprint, linked_classes, simhash_components
 from tests.llm.texts import assert_carries_extra_columns, documents, odd_rows, ordered, prose
 
 
@@ -20,30 +20,6 @@ def signed(value: int) -> int:
     return value - (value >> 63 << 64)
 
 
-def fingerprint(text: str | None) -> int:
-    words = (text or "").encode().lower().split()
-    hashes = [xxh64_intdigest(b" ".join(words[at : at + 3]), 42) for at in range(max(len(words) - 2, bool(words)))]
-    return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
-
-
-def classes(fingerprints: set[int], radius: int) -> dict[int, frozenset]:
-    class_of = {value: frozenset([value]) for value in fingerprints}
-    for left, right in combinations(fingerprints, 2):
-        if (left ^ right).bit_count() <= radius and right not in class_of[left]:
-            joined = class_of[left] | class_of[right]
-            class_of.update(dict.fromkeys(joined, joined))
-    return class_of
-
-
-def brute_force(rows: list[tuple]) -> list[tuple]:
-    """Each row's id, unsigned fingerprint and least reachable id."""
-    marked = [(doc_id, fingerprint(text)) for doc_id, text in rows]
-    class_of, ids = classes({value for _, value in marked}, 2), defaultdict(set)
-    for doc_id, value in marked:
-        ids[class_of[value]] |= {doc_id} - {None}
-    return [(doc_id, value, min(ids[class_of[value]], default=None)) for doc_id, value in marked]
-
-
 def near_copies() -> list[tuple]:
     original = prose(1, 700)
     edits = [(doc_id, f"{original} {prose(doc_id, doc_id % 12)}") for doc_id in range(10, 60)]
@@ -68,19 +44,20 @@ def test_crowded_buckets_lose_no_link(spark, bucket_limit):
     found = defaultdict(set)
     for row in linked_fingerprints(rows, SimHashSettings(bucket_limit=bucket_limit)).collect():
         found[row.component].add(row.fingerprint % 2**64)
-    assert set(map(frozenset, found.values())) == {group for group in classes(values, 2).values() if len(group) > 1}
+    expected = {group for group in linked_classes(values, 2).values() if len(group) > 1}
+    assert set(map(frozenset, found.values())) == expected
 
 
 def test_classes_match_brute_force_on_near_copies_and_odd_rows(spark):
-    expected = [(doc_id, signed(value), least) for doc_id, value, least in brute_force(near_copies())]
+    expected = [(doc_id, signed(value), least) for doc_id, value, least in simhash_components(near_copies())]
     assert max(Counter(least for _, least in {row[1:] for row in expected}).values()) > 3
     assert ordered(near_duplicate_classes(documents(spark, near_copies())).collect()) == ordered(expected)
 
 
 def test_exactly_one_row_of_each_class_stays(spark):
     kept = drop_near_duplicates(documents(spark, near_copies())).collect()
-    marked = brute_force(near_copies())
-    class_of = classes({value for _, value, _ in marked}, 2)
+    marked = simhash_components(near_copies())
+    class_of = linked_classes({value for _, value, _ in marked}, 2)
     leaders = {class_of[value]: least for _, value, least in marked}
     assert len(kept) == len(leaders) and {class_of[fingerprint(row.text)]: row.doc_id for row in kept} == leaders
     assert_carries_extra_columns(kept)

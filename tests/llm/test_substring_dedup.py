@@ -5,27 +5,10 @@ from pyspark.sql import functions as F
 
 from tellerline.llm.substring_dedup import compact_paths, remove_repeated_passages
 from tests.builders import table
+from tests.llm.plain import cut_passages
 from tests.llm.texts import assert_carries_extra_columns, documents, odd_rows, ordered, prose, words_of
 
 
-def brute_force(rows: list[tuple], window: int) -> list[tuple]:
-    """Each row's id, number of words, number of removed words and kept words."""
-
-    def windows(words):
-        return enumerate(zip(*(words[shift:] for shift in range(window))))
-
-    owners, results = {}, []
-    for doc_id, text in sorted((row for row in rows if row[0] is not None), key=lambda row: row[0]):
-        for _, words in windows(words_of(text)):
-            owners.setdefault(words, doc_id)
-    for doc_id, text in rows:
-        words = words_of(text)
-        starts = [] if doc_id is None else [start for start, found in windows(words) if owners[found] < doc_id]
-        removed = {start + step for start in starts for step in range(window)}
-        results.append((doc_id, len(words), len(removed), [w for at, w in enumerate(words) if at not in removed]))
-    return ordered(results)
-
-
 def outcome(rows: list) -> list[tuple]:
     return ordered((row.doc_id, row.n_words, row.n_removed, words_of(row.text)) for row in rows)
 
@@ -34,7 +17,7 @@ def outcome(rows: list) -> list[tuple]:
 def test_a_densely_branching_graph_matches_brute_force(spark, window, vocabulary):
     rows = [(seed, prose(seed, random.Random(seed).randrange(120), vocabulary)) for seed in range(60)]
     rows += [(60, "loop " * 200), (61, "loop " * 30), (62, "to fro " * 50), (63, "fro to " * 9)]
-    assert outcome(remove_repeated_passages(documents(spark, rows), window).collect()) == brute_force(rows, window)
+    assert outcome(remove_repeated_passages(documents(spark, rows), window).collect()) == cut_passages(rows, window)
 
 
 def test_copies_shared_passages_and_odd_rows_match_brute_force(spark):
@@ -44,7 +27,7 @@ def test_copies_shared_passages_and_odd_rows_match_brute_force(spark):
     rows = [(doc_id, original) for doc_id in range(40)] + [(40, "\n".join(edited))] + odd_rows()
     rows += [(doc_id, f"{prose(doc_id, 30)} {passage} {prose(-doc_id - 500, 9)}") for doc_id in range(50, 90)]
     result = remove_repeated_passages(documents(spark, rows)).collect()
-    assert outcome(result) == brute_force(rows, 13)
+    assert outcome(result) == cut_passages(rows, 13)
     assert all((row.doc_id, row.text) in rows for row in result if not row.n_removed)
     assert_carries_extra_columns(result)
 

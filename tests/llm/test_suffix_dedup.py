@@ -1,6 +1,4 @@
 import os
-import re
-from collections import Counter
 from itertools import pairwise
 
 import numpy as np
@@ -10,24 +8,10 @@ from hypothesis import strategies as st
 
 from tellerline.llm.suffix_array import common_prefixes, suffix_array
 from tellerline.llm.suffix_dedup import remove_repeated_bytes
+from tests.llm.plain import cut_bytes
 from tests.llm.texts import assert_carries_extra_columns, documents, odd_rows, ordered, prose
 
 
-def brute_force(rows: list[tuple], window: int) -> list[tuple]:
-    """Each row's id, kept bytes, number of bytes, number of removed bytes and removed spans."""
-    texts = [(text or "").encode() for _, text in rows]
-    counts = Counter(text[at : at + window] for text in texts for at in range(len(text) - window + 1))
-    results = []
-    for (doc_id, _), text in zip(rows, texts):
-        marks = bytearray(len(text))
-        for at in range(len(text) - window + 1):
-            if counts[text[at : at + window]] > 1:
-                marks[at : at + window] = b"\x01" * window
-        kept = bytes(byte for byte, mark in zip(text, marks) if not mark)
-        results.append((doc_id, kept, len(text), sum(marks), [run.span() for run in re.finditer(b"\x01+", marks)]))
-    return ordered(results)
-
-
 def outcome(rows: list) -> list[tuple]:
     return ordered((r.doc_id, bytes(r.kept), r.n_bytes, r.n_removed, list(map(tuple, r.removed_spans))) for r in rows)
 
@@ -46,7 +30,7 @@ def test_suffix_array_and_common_prefixes_match_plain_sorting(values, repeats, l
 def test_the_result_is_exact_whether_repeats_lie_within_or_between_shards(spark, window, shard_bytes):
     rows = [(seed, prose(seed, seed, vocabulary=5)) for seed in range(45)]
     result = remove_repeated_bytes(documents(spark, rows), window, shard_bytes).collect()
-    assert outcome(result) == brute_force(rows, window)
+    assert outcome(result) == cut_bytes(rows, window)
 
 
 def test_boundaries_self_overlaps_floods_and_odd_rows_match_brute_force(spark):
@@ -56,7 +40,7 @@ def test_boundaries_self_overlaps_floods_and_odd_rows_match_brute_force(spark):
     rows += [(11, prose(11, 20) * 3), *odd_rows()]
     rows += [(seed, f"{prose(seed, 9)}{passage}{seed}") for seed in range(20, 90)]
     result = remove_repeated_bytes(documents(spark, rows), shard_bytes=4000).collect()
-    assert outcome(result) == brute_force(rows, 200)
+    assert outcome(result) == cut_bytes(rows, 200)
     assert_carries_extra_columns(result)
 
 

@@ -7,7 +7,7 @@ from tellerline.llm.queries import BYTE_TOKENIZER
 from tellerline.llm.range_coder import MAX_ID, CorruptBlock, decode_block, encode_block
 from tellerline.llm.token_files import read_token_files, write_token_files
 from tellerline.llm.tokens import tokenizer_file
-from tests.llm.test_tokenisation import library_ids, packed
+from tests.llm.plain import library_ids, packed
 from tests.llm.texts import documents, odd_rows, ordered, prose
 
 

@@ -1,4 +1,3 @@
-from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -13,6 +12,7 @@ from tellerline.llm.bpe import Merges, PairIndex, PairIndexEncoder, decode_docum
 from tellerline.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from tellerline.llm.tokens import TextEncoder, tokenizer_file
 from tests.builders import table
+from tests.llm.plain import library, library_ids, packed
 from tests.llm.texts import documents, odd_rows, ordered
 
 FRAGMENTS = [
@@ -23,19 +23,6 @@ FRAGMENTS = [
 TRICKY_TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=25).map("".join)
 
 
-@cache
-def library(name: str) -> Tokenizer:
-    return Tokenizer.from_file(tokenizer_file(name))
-
-
-def library_ids(name: str, text: str | None) -> list[int]:
-    return library(name).encode(text or "", add_special_tokens=False).ids
-
-
-def packed(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
-
-
 def encoded_by(encoder: TextEncoder, texts: list[str]) -> list[list[int]]:
     ids, offsets = encoder.encode(pa.array(texts, pa.string()))
     return [ids[first:last].tolist() for first, last in pairwise(offsets)]
