@@ -64,19 +64,25 @@ def conduct_features(day: date) -> dict[str, Column]:
 
 
 def forecast_missed_payments(
-    warehouse: Warehouse, staged: DataFrame, scores: DataFrame, events: DataFrame, transactions: DataFrame, start: date
+    warehouse: Warehouse,
+    staged: DataFrame,
+    scores: DataFrame,
+    events: DataFrame,
+    transactions: DataFrame,
+    start: date,
+    look_back_months: int = LOOK_BACK_MONTHS,
 ) -> DataFrame:
     """Each valid customer's `miss_probability` for the six months from `start`, and whether it did miss.
 
     The model learns from the six months before, and nothing dated from `start` on enters the forecast. The model and
     its quality on the forecast period are stored.
     """
-    profiles = materialize(valid_profiles(staged), "profiles")
-    examples, features = _cases_from(add_months(start, -HORIZON_MONTHS), profiles, scores, events, transactions)
+    tables = materialize(valid_profiles(staged), "profiles"), scores, events, transactions
+    examples, features = _cases_from(add_months(start, -HORIZON_MONTHS), look_back_months, *tables)
     model = LinearModel.fit(examples, features, "missed_payment", PENALTY, PRIOR_MISS_SHARE)
     model.save(warehouse.model(MISSED_PAYMENT_MODEL))
 
-    cases, _ = _cases_from(start, profiles, scores, events, transactions)
+    cases, _ = _cases_from(start, look_back_months, *tables)
     forecasts = cases.select("customer_id", "missed_payment", model.probability().alias("miss_probability"))
     forecasts = materialize(forecasts, "forecasts")
     report_quality(warehouse.model_quality(MISSED_PAYMENT_MODEL), forecasts, "miss_probability", "missed_payment")
@@ -84,10 +90,10 @@ def forecast_missed_payments(
 
 
 def _cases_from(
-    start: date, profiles: DataFrame, scores: DataFrame, events: DataFrame, transactions: DataFrame
+    start: date, months_back: int, profiles: DataFrame, scores: DataFrame, events: DataFrame, transactions: DataFrame
 ) -> tuple[DataFrame, list[str]]:
     """Features from before `start` and the outcome of the six months from it, with the names of the features."""
-    look_back = add_months(start, -LOOK_BACK_MONTHS), start - DAY
+    look_back = add_months(start, -months_back), start - DAY
     recent_scores = on_scale(scores).where(F.col("score_date").between(*look_back))
     bureau = recent_scores.groupBy("customer_id").agg(F.avg("credit_score").alias("mean_score"))
     outcomes = _missed_payments(events, start, add_months(start, HORIZON_MONTHS) - DAY)
@@ -106,14 +112,19 @@ def _cases_from(
 
 
 def estimate_credit_scores(
-    staged: DataFrame, scores: DataFrame, events: DataFrame, transactions: DataFrame, as_of: datetime
+    staged: DataFrame,
+    scores: DataFrame,
+    events: DataFrame,
+    transactions: DataFrame,
+    as_of: datetime,
+    look_back_months: int = BUREAU_MEMORY_MONTHS,
 ) -> DataFrame:
     """Each valid customer's `bureau_score`, if any, and an `estimated_score` from the bank's other data.
 
     Customers are split into folds by id, and each fold is estimated by a model of the other folds, so nobody's own
     score has a say in their estimate.
     """
-    features, on_file = conduct_features(as_of), (add_months(as_of, -BUREAU_MEMORY_MONTHS), as_of.date())
+    features, on_file = conduct_features(as_of), (add_months(as_of, -look_back_months), as_of.date())
     known = on_scale(current_scores(scores)).select("customer_id", F.col("credit_score").alias("bureau_score"))
     customers = (
         with_conduct(valid_profiles(staged), events, transactions, *on_file)
