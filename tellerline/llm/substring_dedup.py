@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tellerline.llm import arrays
 from tellerline.llm.anchors import with_candidate_runs
 from tellerline.llm.corpus import KEY, KEY_SCHEMA, SPANS, Corpus, store, store_result
+from tellerline.llm.expressions import with_computed
 from tellerline.llm.words import Words
 from tellerline.operators.skew import lookup
 
@@ -42,7 +43,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     corpus = Corpus(docs)
     spans = store_result(docs.sparkSession, lambda: _repeated_spans(corpus.texts, window), "repeated-passages")
     cut_words = F.arrow_udf(_cut_words, f"text string, n_words long, n_removed long, removed_spans {SPANS}")
-    rows = lookup(corpus.rows, spans, KEY).withColumn("cut", cut_words("text", "spans"))
+    rows = with_computed(lookup(corpus.rows, spans, KEY), "cut", cut_words("text", "spans"))
     return corpus.result(rows, **{name: F.col("cut")[name] for name in cut_words.returnType.names})
 
 

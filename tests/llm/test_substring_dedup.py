@@ -38,6 +38,11 @@ def test_the_layout_of_kept_words_stays_and_outputs_replace_namesakes(spark):
     assert tuple(row) == (2, " x\ty\nz\n\nw a b", 9, 3, [(2, 5)])
 
 
+def test_a_filter_on_the_result_does_not_cut_the_texts_twice(spark, capsys):
+    remove_repeated_passages(documents(spark, [(1, "a b c")])).where("n_removed = 0").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_walks_are_cut_only_where_the_graph_branches(spark):
     walks = table(spark, "walk long, first_doc long, text binary", [(1, 1, b"a b c d e f"), (2, 2, b"x c d e y")])
     paths = {(row.walk, row.start, row.end): row.digest for row in compact_paths(walks, window=3).collect()}
