@@ -120,19 +120,24 @@ def _learn_and_score(texts: DataFrame, settings: ModelSettings) -> DataFrame:
     retained = _Totals(documents[_RETAINED], tokens[_RETAINED], vocabulary)
     trained = _Totals(retained.documents + documents[_DELETED], retained.tokens + tokens[_DELETED], vocabulary)
 
-    def each_block(work: Callable[[_Block, pa.Table], pa.Table], schema: str) -> DataFrame:
-        both = blocks.groupBy("block").cogroup(stack(*replies).drop("trained_ngrams").groupBy("block"))
-        return both.applyInArrow(lambda block, counts: work(_Block(block), counts), schema)
+    def each_block(work: Callable[[_Block, pa.Table], pa.Table], counted: str, schema: str) -> DataFrame:
+        counts = stack(*replies).select("block", "order", "tally", F.col(counted).alias("counts"))
+        both = blocks.groupBy("block").cogroup(counts.groupBy("block"))
+        return both.applyInArrow(lambda block, its_replies: work(_Block(block), its_replies), schema)
 
     estimates = [f"p{k}" for k in range(settings.order + 1)]
     schema = f"bucket int, {', '.join(f'{name} double' for name in estimates)}"
-    events = each_block(partial(_deleted_events, totals=retained), schema).groupBy("bucket", *estimates).count()
-    weights = learn_weights(store(events, "deleted-events"), settings)
-    return each_block(partial(_scores, totals=trained, weights=weights, smoothing=settings.base_smoothing), _SCORES)
+    events = each_block(partial(_deleted_events, totals=retained), "retained", schema)
+    weights = learn_weights(store(events.groupBy("bucket", *estimates).count(), "deleted-events"), settings)
+    score = partial(_scores, totals=trained, weights=weights, smoothing=settings.base_smoothing)
+    return each_block(score, "trained", _SCORES)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """One row per block: its documents, its distinct tokens, and all its tokens as indices into those."""
+    """One row per block: its documents, its distinct tokens, and all its tokens as indices into those.
+
+    The indices are stored byte plane by byte plane, so that their nearly constant upper bytes compress away.
+    """
     for batch in arrays.text_slices(batches, block_bytes):
         words = Words(pc.ascii_lower(batch["text"]))
         vocabulary, indices = words.vocabulary()
@@ -141,7 +146,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
         columns = {
             "documents": arrays.as_lists(documents.to_struct_array(), [0, len(batch)]),
             "vocabulary": [np.append(vocabulary, _END).tobytes()],
-            "tokens": [tokens.tobytes()],
+            "tokens": [tokens.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()],
         }
         yield pa.record_batch(columns)
 
@@ -154,7 +159,7 @@ class _Block:
         self.roles, self.offsets = roles.to_numpy(), arrays.offsets_of(lengths.to_numpy())
         self.token_roles = np.repeat(self.roles, lengths.to_numpy())
         self._vocabulary = arrays.unpack(row["vocabulary"], np.uint64)[0]
-        self._tokens = arrays.unpack(row["tokens"], np.int32)[0]
+        self._tokens = np.column_stack(arrays.unpack(row["tokens"])[0].reshape(4, -1)).view("<i4").ravel()
 
     def ngrams(self, order: int) -> tuple[np.ndarray, np.ndarray]:
         """The distinct n-grams in ascending order, and for each token the index of the one that ends with it."""
@@ -166,13 +171,13 @@ class _Block:
             keys = arrays.scramble(self._previous(keys, _START)) + tokens
         return np.unique(keys, return_inverse=True)
 
-    def counts(self, replies: pa.Table, column: str) -> list[np.ndarray]:
+    def counts(self, replies: pa.Table) -> list[np.ndarray]:
         """For each order from one, the corpus-wide count of the n-gram that ends with each token."""
         orders, tallies = replies["order"].to_numpy(), replies["tally"].to_numpy()
         counts = []
         for order in range(1, orders.max() + 1):
             rows = np.flatnonzero(orders == order)
-            values = _unpack_counts(replies[column].take(rows[np.argsort(tallies[rows])]))
+            values = _unpack_counts(replies["counts"].take(rows[np.argsort(tallies[rows])]))
             counts.append(values[self.ngrams(order)[1]])
         return counts
 
@@ -197,9 +202,12 @@ class _Block:
 
 def _count_ngrams(blocks: DataFrame, order: int, tallies: int) -> DataFrame:
     """For each block and tally, how often the block's n-grams occur in all training rows and in the retained ones."""
-    parcel = f"block long, tally long, trained {_COUNTS}, retained {_COUNTS}"
+    parcel = f"block long, tally int, trained {_COUNTS}, retained {_COUNTS}"
     requests = blocks.mapInArrow(partial(_requests, order=order, tallies=tallies), f"{parcel}, ngrams binary")
-    replies = requests.groupBy("tally").applyInArrow(_tally, f"{parcel}, trained_ngrams long")
+    # Tallies are equally large, so dealing them out in turn fills the tasks more evenly than hashing would.
+    tasks = min(tallies, int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = requests.repartitionById(tasks, "tally")
+    replies = dealt.groupBy("tally").applyInArrow(_tally, f"{parcel}, trained_ngrams long")
     return store(replies.withColumn("order", F.lit(order)), "ngram-counts")
 
 
@@ -207,7 +215,7 @@ def _requests(batches: Iterator[pa.RecordBatch], order: int, tallies: int) -> It
     for row in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
         block = _Block(row)
         ngrams, indices = block.ngrams(order)
-        owners = ((ngrams >> 32) * np.uint64(tallies) >> 32).view(np.int64)
+        owners = ((ngrams >> 32) * np.uint64(tallies) >> 32).astype(np.int32)
         parcels = arrays.run_offsets(owners)
         columns = {"block": pa.repeat(row["block"][0], len(parcels) - 1), "tally": owners[parcels[:-1]]}
         for name, counted in (("trained", block.token_roles != _UNSEEN), ("retained", block.token_roles == _RETAINED)):
@@ -245,13 +253,13 @@ def _unpack_counts(column: pa.ChunkedArray) -> np.ndarray:
 
 
 def _deleted_events(block: _Block, replies: pa.Table, totals: _Totals) -> pa.Table:
-    buckets, estimates = block.estimates(block.counts(replies, "retained"), totals)
+    buckets, estimates = block.estimates(block.counts(replies), totals)
     deleted = block.token_roles == _DELETED
     return pa.table({"bucket": buckets[deleted], **{f"p{k}": values[deleted] for k, values in enumerate(estimates)}})
 
 
 def _scores(block: _Block, replies: pa.Table, totals: _Totals, weights: np.ndarray, smoothing: float) -> pa.Table:
-    counts = block.counts(replies, "trained")
+    counts = block.counts(replies)
     buckets, estimates = block.estimates(counts, totals)
     mixture = sum(weight[buckets] * estimate for weight, estimate in zip(weights.T, estimates))
     base = (counts[0] + smoothing) / (totals.tokens + smoothing * (totals.vocabulary + 1))
