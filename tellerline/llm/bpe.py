@@ -11,6 +11,7 @@ import json
 import re
 from collections.abc import Iterator
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ _BYTE_OF = {**{byte: byte for byte in _PRINTED_BYTES}, **dict(enumerate(_OTHER_B
 _FIRST_STAND_IN = max(_BYTE_OF) + 1
 _NONE = -1
 _DECODED_BYTES = 1 << 20
+_DECODED = "doc_id long, token_ids binary, text string"
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -39,12 +41,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     long one is encoded whole. Equal pairs merge from the left. Every row is returned, whether its id is null or
     repeated. Other columns are ignored. No rows give no rows.
     """
-
-    def rows(slices: Iterator[Encoded]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, ids, offsets in slices:
-            yield pa.record_batch({"doc_id": doc_ids, "token_ids": arrays.pack(ids, offsets)})
-
-    return map_encoded(ids_and_texts(docs), PairIndexEncoder(tokenizer_path), rows, "doc_id long, token_ids binary")
+    return map_encoded(ids_and_texts(docs), PairIndexEncoder(tokenizer_path), _rows, "doc_id long, token_ids binary")
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -53,38 +50,52 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     A tokenizer without a decoder joins its tokens with spaces. Null or no ids give an empty text, unknown ids are left
     out, and bytes that are not UTF-8 become U+FFFD. Rows are treated as in `encode_documents`.
     """
-    with open(tokenizer_path, encoding="utf-8") as file:
-        definition = json.load(file)
-    byte_level = definition["decoder"] is not None
-    if byte_level and definition["decoder"]["type"] != "ByteLevel":
-        raise ValueError("Only a byte-level decoder, or none, is supported")
-    tokens = {
-        number: token.translate(_BYTE_OF).encode("latin-1") if byte_level else token.encode()
-        for token, number in definition["model"]["vocab"].items()
-    }
-    tokens |= {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
-    table = encoded.sparkSession.sparkContext.broadcast(pa.array(map(tokens.get, range(max(tokens) + 2)), pa.binary()))
-    separator = b"" if byte_level else b" "
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = pc.binary_length(batch["token_ids"]).fill_null(0).to_numpy()
-            for first, last in arrays.even_cuts(sizes, _DECODED_BYTES):
-                part = batch[first:last]
-                yield part.append_column("text", _join_tokens(part["token_ids"], table.value, separator))
-
     rows = encoded.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("token_ids").alias("token_ids"))
-    return rows.mapInArrow(decode, "doc_id long, token_ids binary, text string")
+    return rows.mapInArrow(Decoder(tokenizer_path).with_texts, _DECODED)
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """`decode_documents` of `encode_documents` in one pass, which shows what of each text the tokenizer preserves."""
+    encoder, decoder = PairIndexEncoder(tokenizer_path), Decoder(tokenizer_path)
+    return map_encoded(ids_and_texts(docs), encoder, lambda slices: decoder.with_texts(_rows(slices)), _DECODED)
 
 
-def _join_tokens(token_ids: pa.Array, table: pa.BinaryArray, separator: bytes) -> pa.StringArray:
-    """`table` holds each id's token or null, and ends with a null that serves all greater ids."""
-    ids, offsets = arrays.unpack(token_ids, ID_TYPE)
-    tokens = table.take(np.minimum(ids, len(table) - 1))
-    if tokens.null_count:
-        tokens, offsets = tokens.drop_null(), arrays.offsets_of(tokens.is_valid().to_numpy(False))[offsets]
-    joined = pc.binary_join(arrays.as_lists(tokens, offsets), separator)
-    return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+def _rows(slices: Iterator[Encoded]) -> Iterator[pa.RecordBatch]:
+    for doc_ids, ids, offsets in slices:
+        yield pa.record_batch({"doc_id": doc_ids, "token_ids": arrays.pack(ids, offsets)})
+
+
+class Decoder:
+    """Turns packed ids back into text."""
+
+    def __init__(self, path: str):
+        definition = json.loads(Path(path).read_text(encoding="utf-8"))
+        byte_level = definition["decoder"] is not None
+        if byte_level and definition["decoder"]["type"] != "ByteLevel":
+            raise ValueError("Only a byte-level decoder, or none, is supported")
+        tokens = {
+            number: token.translate(_BYTE_OF).encode("latin-1") if byte_level else token.encode()
+            for token, number in definition["model"]["vocab"].items()
+        }
+        tokens |= {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
+        # An unknown id has a null, and one last null serves all greater ids.
+        self._tokens = pa.array(map(tokens.get, range(max(tokens) + 2)), pa.binary())
+        self._separator = b"" if byte_level else b" "
+
+    def with_texts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The same rows with the `text` of their `token_ids`."""
+        for batch in batches:
+            sizes = pc.binary_length(batch["token_ids"]).fill_null(0).to_numpy()
+            for first, last in arrays.even_cuts(sizes, _DECODED_BYTES):
+                yield batch[first:last].append_column("text", self._decode(batch["token_ids"][first:last]))
+
+    def _decode(self, token_ids: pa.Array) -> pa.StringArray:
+        ids, offsets = arrays.unpack(token_ids, ID_TYPE)
+        tokens = self._tokens.take(np.minimum(ids, len(self._tokens) - 1))
+        if tokens.null_count:
+            tokens, offsets = tokens.drop_null(), arrays.offsets_of(tokens.is_valid().to_numpy(False))[offsets]
+        joined = pc.binary_join(arrays.as_lists(tokens, offsets), self._separator)
+        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
 
 
 class Merges:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerline.llm.bpe import decode_documents, encode_documents
+from tellerline.llm.bpe import encode_and_decode
 from tellerline.llm.identifiers import IDENTIFIERS
 from tellerline.llm.language_model import score_documents
 from tellerline.llm.packing import cut_into_pieces, pack_pieces
@@ -115,8 +115,7 @@ def simhash_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
-    tokenizer = tokenizer_file(WORD_TOKENIZER)
-    decoded = decode_documents(encode_documents(read_table(spark, folder, "documents"), tokenizer), tokenizer)
+    decoded = encode_and_decode(read_table(spark, folder, "documents"), tokenizer_file(WORD_TOKENIZER))
     return decoded.select(
         "doc_id",
         (F.length("token_ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),

@@ -81,6 +81,8 @@ class TextEncoder:
         chunks, offsets = split_chunks(texts) if self._cuttable else _whole_texts(texts)
         encoded = chunks.dictionary_encode()
         ids, id_offsets = arrays.unpack(self._look_up(encoded.dictionary).take(encoded.indices), ID_TYPE)
+        # Arrow would otherwise hold on to the memory of the hash tables.
+        pa.default_memory_pool().release_unused()
         return ids, id_offsets[offsets]
 
     def encode_chunks(self, chunks: pa.StringArray) -> pa.BinaryArray:
@@ -116,7 +118,7 @@ def map_encoded(
     encoder: TextEncoder,
     work: Callable[[Iterator[Encoded]], Iterator[pa.RecordBatch]],
     schema: str,
-    slice_bytes: int = 8 << 20,
+    slice_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Give `work` each partition of `texts` in order, as encoded slices of about `slice_bytes` of text."""
     # A worker keeps a broadcast value from task to task, and with it the encoder's cache. Its size follows that of the
