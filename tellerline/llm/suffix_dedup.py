@@ -8,6 +8,7 @@ binary search to find the repeats between shards. Hashes only decide where bytes
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ _SLICE_BYTES = 1 << 19
 _SPAN_SCHEMA = f"{KEY_SCHEMA}, start int, end int"
 # In a sorted run, the start of a window whose repeats have been reported already.
 _REPORTED = -1
+# Merging takes far less memory per byte than suffix sorting, so a merge's part may be this much larger than a shard.
+_SHARDS_PER_PART = 16
 
 
 def remove_repeated_bytes(docs: DataFrame, window: int = 200, shard_bytes: int = 1 << 19) -> DataFrame:
@@ -54,20 +57,27 @@ def _repeated_spans(texts: DataFrame, window: int, shard_bytes: int) -> DataFram
     segments = candidates.mapInArrow(partial(_segments, window=window), schema)
 
     # A segment is shorter than two windows, so each of an anchor's groups fits into a shard.
-    segments = segments.withColumn("groups", F.ceil(F.col("uses") * (2 * window) / shard_bytes))
-    group = F.xxhash64("anchor", F.pmod(F.xxhash64(*KEY, "start"), "groups"))
-    dealt = segments.withColumn("group", group).drop("uses").repartition("group").sortWithinPartitions("group")
+    groups = F.ceil(F.col("uses") * (2 * window) / shard_bytes)
+    group = F.xxhash64("anchor", F.pmod(F.xxhash64(*KEY, "start"), groups))
+    grouped = segments.select(*KEY, "start", "text", group.alias("group"), (groups > 1).alias("is_spread"))
+    shards = grouped.repartition("group").sortWithinPartitions("group")
     search = partial(_search_shards, window=window, shard_bytes=shard_bytes)
-    found = store(dealt.mapInArrow(search, f"span struct<{_SPAN_SCHEMA}>, part long, run binary"), "shard-findings")
+    found = store(shards.mapInArrow(search, f"spans array<struct<{_SPAN_SCHEMA}>>, run binary"), "shard-findings")
 
-    within = found.where(F.isnull("part")).select("span.*")
-    runs = found.where(F.isnotnull("part")).select("part", "run")
+    spans = found.select(F.inline("spans")).unionByName(_between_shards(found.select("run"), window, shard_bytes))
+    return spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+
+
+def _between_shards(runs: DataFrame, window: int, shard_bytes: int) -> DataFrame:
+    """The spans of the windows that are in several runs. The merge is cut into equal parts by a hash of the window."""
+    size = runs.agg(F.sum(F.length("run"))).first()[0] or 0
+    parts = size // (_SHARDS_PER_PART * shard_bytes) + int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = runs.mapInArrow(partial(_split_runs, window=window, parts=parts), "part long, run binary")
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _merge_runs(batches, window)
 
-    between = runs.groupBy("part").applyInArrow(merge, _SPAN_SCHEMA)
-    return within.unionByName(between).groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    return pieces.groupBy("part").applyInArrow(merge, _SPAN_SCHEMA)
 
 
 def _byte_symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -109,13 +119,8 @@ def _shards(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.
 def _search_shards(batches: Iterator[pa.RecordBatch], window: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:
     for segments in _shards(batches, shard_bytes):
         shard = _Shard(segments, window)
-        spans, (parts, runs) = shard.repeated_spans().to_struct_array(), shard.sorted_runs()
-        columns = {
-            "span": pa.concat_arrays([spans, pa.nulls(len(runs), spans.type)]),
-            "part": pa.concat_arrays([pa.nulls(len(spans), parts.type), parts]),
-            "run": pa.concat_arrays([pa.nulls(len(spans), runs.type), runs]),
-        }
-        yield pa.record_batch(columns)
+        spans = shard.repeated_spans().to_struct_array()
+        yield pa.record_batch({"spans": arrays.as_lists(spans, [0, len(spans)]), "run": [shard.sorted_run().tobytes()]})
 
 
 class _Shard:
@@ -124,8 +129,8 @@ class _Shard:
     def __init__(self, segments: pa.RecordBatch, window: int):
         self._segments, self._window = segments, window
         encoded = segments["text"].dictionary_encode()
-        self._distinct, self._laid_at = encoded.dictionary, encoded.indices.to_numpy()
-        self._text, self._offsets = arrays.unpack(self._distinct)
+        self._laid_at = encoded.indices.to_numpy()
+        self._text, self._offsets = arrays.unpack(encoded.dictionary)
 
         # Only a window that ends within its segment counts.
         counts = np.diff(self._offsets) - window + 1
@@ -149,26 +154,19 @@ class _Shard:
         origins = self._origins(np.repeat(np.arange(len(counts)), counts), starts[found])
         return _spans(origins, (ends - starts)[found] + self._window - 1)
 
-    def sorted_runs(self) -> tuple[pa.Array, pa.Array]:
-        """The distinct windows whose anchor other shards have too, as one sorted run per part of the merge."""
-        groups, anchors = self._segments["groups"].to_numpy(), self._segments["anchor"].to_numpy()
-        if groups.max() == 1:
-            return pa.array([], pa.int64()), pa.array([], pa.binary())
-        laid_at = np.repeat(np.arange(len(self._distinct)), np.diff(self._offsets))[self._distinct_windows]
-        rows = np.unique(self._laid_at, return_index=True)[1][laid_at]
-        hashes = arrays.window_hashes(_byte_symbols(self._distinct)[0], self._window)[self._distinct_windows]
-        parts = anchors[rows] + (hashes >> 32).view(np.int64) % groups[rows]
-        shared = np.flatnonzero(groups[rows] > 1)
-        shared = shared[np.argsort(parts[shared], kind="stable")]
-        starts = self._distinct_windows[shared]
+    def sorted_run(self) -> np.ndarray:
+        """The distinct windows whose anchor is spread over other shards too, in order and with their origins."""
+        is_spread = self._segments["is_spread"].to_numpy(zero_copy_only=False)
+        first_rows = np.unique(self._laid_at, return_index=True)[1]
+        rows = np.repeat(first_rows, np.diff(self._offsets))[self._distinct_windows]
+        rows, starts = rows[is_spread[rows]], self._distinct_windows[is_spread[rows]]
 
         entries = np.empty(len(starts), _entry_type(self._window))
         entries["window"] = sliding_window_view(self._text, self._window)[starts].view(f"S{self._window}")[:, 0]
-        for name, values in self._origins(rows[shared], starts - self._offsets[laid_at[shared]]).items():
+        for name, values in self._origins(rows, starts - self._offsets[self._laid_at[rows]]).items():
             entries[name] = values
         entries["start"][self._repeated[starts]] = _REPORTED
-        bounds = arrays.run_offsets(parts[shared])
-        return pa.array(parts[shared][bounds[:-1]]), arrays.pack(entries, bounds)
+        return entries
 
     def _origins(self, rows: np.ndarray, shifts: np.ndarray) -> dict[str, np.ndarray]:
         origins = {name: self._segments[name].to_numpy()[rows] for name in [*KEY, "start"]}
@@ -185,6 +183,15 @@ def _spans(origins: np.ndarray | dict[str, np.ndarray], lengths: np.ndarray | in
     return pa.record_batch({**keys, "start": starts, "end": (starts + lengths).astype(np.int32)})
 
 
+def _split_runs(batches: Iterator[pa.RecordBatch], window: int, parts: int) -> Iterator[pa.RecordBatch]:
+    for run in (run for batch in batches for run in batch["run"]):
+        entries = np.frombuffer(run.as_buffer(), _entry_type(window))
+        part_of = np.fromiter(map(crc32, entries["window"].tolist()), np.int64) % parts
+        order = np.argsort(part_of, kind="stable")
+        bounds = arrays.run_offsets(part_of[order])
+        yield pa.record_batch({"part": part_of[order][bounds[:-1]], "run": arrays.pack(entries[order], bounds)})
+
+
 def _merge_runs(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Merge the runs of one part as they arrive, those of like size first, and report the windows that meet."""
     stack: list[np.ndarray] = []
@@ -199,10 +206,12 @@ def _merge_runs(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.R
         return met[met["start"] != _REPORTED]
 
     for batch in batches:
+        met = [np.empty(0, _entry_type(window))]
         for run in batch["run"]:
             stack.append(np.frombuffer(run.as_buffer(), _entry_type(window)).copy())
             while len(stack) > 1 and 2 * len(stack[-1]) > len(stack[-2]):
-                yield _spans(merge_last_two(), window)
+                met.append(merge_last_two())
+        yield _spans(np.concatenate(met), window)
     while len(stack) > 1:
         yield _spans(merge_last_two(), window)
 
