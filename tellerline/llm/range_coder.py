@@ -61,26 +61,28 @@ class _Mixture:
     def symbols_at(self, targets: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold the targets, found by taking the two predictions' masses out again."""
         (first, second), (first_mass, second_mass) = self._guesses, self._masses
-        starts = self._starts.take(self._guesses) * self._base_weights
+        starts = _entries(self._starts, self._guesses) * self._base_weights
         starts[0] += second_mass * (second < first)
         starts[1] += first_mass * (first <= second)
         passed = np.minimum(np.maximum(targets, starts) - starts, self._masses)
-        return self._symbol_of.take((targets - passed[0] - passed[1]) // self._base_weights)
+        if self._symbol_of is None:
+            self._symbol_of = np.repeat(np.arange(len(self._counts), dtype=np.int32), self._shares)
+        return _entries(self._symbol_of, (targets - passed[0] - passed[1]) // self._base_weights)
 
     def advance(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of each symbol's interval, out of 2 ** `bits`. The model then learns the symbols."""
-        hits = self._guesses == symbols
+        places, hits = symbols.astype(np.intp), (self._guesses == symbols).astype(np.int32)
         before, within = self._masses * (self._guesses < symbols), self._masses * hits
-        starts = self._starts.take(symbols) * self._base_weights + before[0] + before[1]
-        sizes = self._shares.take(symbols) * self._base_weights + within[0] + within[1]
+        starts = _entries(self._starts, places) * self._base_weights + before[0] + before[1]
+        sizes = _entries(self._shares, places) * self._base_weights + within[0] + within[1]
 
         # A hit adds a vote and a miss takes one. A prediction that has none left gives way to the new symbol.
-        votes = np.minimum(self._confidences + hits + hits - 1, _MOST_CONFIDENT)
-        ousted = votes < 0
-        guesses = self._guesses + ousted * (symbols - self._guesses)
-        self._votes.put(self._slots, (guesses << _CONFIDENCE_BITS) + votes + ousted)
-        self._slots[1] = ((self._slots[0] * 40503 + symbols) & (_ORDER_2_SLOTS - 1)) + len(self._counts)
-        self._slots[0] = symbols
+        votes = self._confidences + 2 * hits - 1
+        guesses = self._guesses + (votes < 0) * (symbols - self._guesses)
+        out_of_range = votes >> _CONFIDENCE_BITS
+        self._votes.put(self._slots, (guesses << _CONFIDENCE_BITS) + votes - out_of_range, mode="wrap")
+        self._slots[1] = ((self._slots[0] * 40503 + places) & (_ORDER_2_SLOTS - 1)) + len(self._counts)
+        self._slots[0] = places
 
         self._recent.append((symbols, (self._states * 2 + hits[1]) * 2 + hits[0]))
         self._steps += 1
@@ -90,11 +92,11 @@ class _Mixture:
         return starts.astype(np.uint64), sizes.astype(np.uint64)
 
     def _predict(self) -> None:
-        votes = self._votes.take(self._slots)
+        votes = _entries(self._votes, self._slots)
         self._guesses, self._confidences = votes >> _CONFIDENCE_BITS, votes & _MOST_CONFIDENT
         agreed = self._guesses[0] == self._guesses[1]
         self._states = ((self._confidences[0] << _CONFIDENCE_BITS) + self._confidences[1]) * 2 + agreed
-        packed = self._weights.take(self._states)
+        packed = _entries(self._weights, self._states)
         weights = np.stack((packed >> _WEIGHT_BITS, packed & ((1 << _WEIGHT_BITS) - 1)))
         self._base_weights, self._masses = (1 << _WEIGHT_BITS) - weights[0] - weights[1], weights << self._share_bits
 
@@ -106,7 +108,7 @@ class _Mixture:
         spare = (1 << self._share_bits) - len(self._counts)
         self._shares = (self._counts * spare // self._counts.sum() + 1).astype(np.int32)
         self._starts = offsets_of(self._shares).astype(np.int32)
-        self._symbol_of = np.repeat(np.arange(len(self._counts), dtype=np.int32), self._shares)
+        self._symbol_of = None
         _, only_first, only_second, both = self._outcomes.T
         first, second = np.array([only_first, only_second + both]) * ((1 << _WEIGHT_BITS) - 1) // self._outcomes.sum(1)
         self._weights = (first << _WEIGHT_BITS | second).astype(np.int32)
@@ -144,6 +146,11 @@ def decode_block(block: bytes) -> np.ndarray:
     return ids
 
 
+def _entries(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    # The places are always in range, and this mode is a third faster than the one that would report them.
+    return table.take(places, mode="wrap")
+
+
 def _encode_lanes(steps: np.ndarray, alphabet: int) -> list[np.ndarray]:
     """Each lane's number of code words, and the words lane after lane."""
     lanes = np.arange(steps.shape[1])

@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tellerline.llm import arrays
 
@@ -24,8 +25,9 @@ Encoded = tuple[pa.Array, np.ndarray, np.ndarray]
 
 # Tokenizer front ends for which the cuts of `split_chunks` are known to fall between words, as the types and patterns
 # of their normalizer's and pre-tokenizer's steps.
+_UNCHANGED_BYTES = [("ByteLevel", True)]
 _CUTTABLE_FRONT_ENDS = [
-    [("ByteLevel", True)],
+    _UNCHANGED_BYTES,
     [
         ("NFC", None),
         ("Replace", r"\s+"),
@@ -34,8 +36,13 @@ _CUTTABLE_FRONT_ENDS = [
         ("ByteLevel", False),
     ],
 ]
+# Chunks from white space to a visible character. Strung together in any order, they would be cut at the same places.
+_JOINABLE = r"(?s)^[ \n].*[!-~\x{C0}-\x{7FF}]$"
 _CACHE_BYTES = 32 << 20
-_NEW_CHUNK_BYTES = 1 << 16
+# The masks over this much text fit in the processor's cache.
+_SCAN_BYTES = 1 << 16
+# The library is fastest on texts of about this size.
+_CALL_BYTES = 1 << 10
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -50,6 +57,15 @@ def split_chunks(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     characters, and between an ASCII letter and a full stop or comma.
     """
     data, offsets = arrays.unpack(texts)
+    starts = [
+        offsets[first] + _chunk_starts(data[offsets[first] : offsets[last]], offsets[first:last] - offsets[first])
+        for first, last in arrays.even_cuts(np.diff(offsets), _SCAN_BYTES)
+    ]
+    bounds = np.concatenate([*starts, offsets[-1:]])
+    return arrays.pack(data, bounds), np.searchsorted(bounds, offsets)
+
+
+def _chunk_starts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     printable, letters = (data > 0x20) & (data < 0x7F), (data | 0x20) - np.uint8(ord("a")) < 26
     # No character from U+00C0 to U+07FF is white space.
     lead_bytes = (data >= 0xC3) & (data <= 0xDF)
@@ -59,9 +75,8 @@ def split_chunks(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     cuts[1:-1] = ends_visible[:-1] & (line_feeds | (data == 0x20))[1:]
     cuts[2:-1] |= ends_visible[:-2] & line_feeds[1:-1] & starts_visible[2:]
     cuts[1:-1] |= letters[:-1] & ((data == ord(".")) | (data == ord(",")))[1:]
-    cuts[offsets] = True
-    bounds = np.flatnonzero(cuts)
-    return arrays.pack(data, bounds), np.searchsorted(bounds, offsets)
+    cuts[text_starts] = True
+    return np.flatnonzero(cuts[:-1])
 
 
 class TextEncoder:
@@ -73,7 +88,9 @@ class TextEncoder:
 
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._cuttable = _is_cuttable(json.loads(self._definition))
+        definition = json.loads(self._definition)
+        self._cuttable = _is_cuttable(definition)
+        self._token_bytes = _token_bytes(definition) if self._cuttable else None
         self._chunks, self._ids = pa.array([], pa.binary()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -87,13 +104,12 @@ class TextEncoder:
 
     def encode_chunks(self, chunks: pa.StringArray) -> pa.BinaryArray:
         """The packed ids of each chunk."""
-        packed = [pa.array([], pa.binary())]
-        for first, last in arrays.even_cuts(pc.binary_length(chunks).to_numpy(), _NEW_CHUNK_BYTES):
-            words = chunks[first:last].to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(words) + 1))
-            packed.append(arrays.pack(np.array(encoding.ids, ID_TYPE), offsets))
-        return pa.concat_arrays(packed)
+        if self._token_bytes is None:
+            return self._encode_apart(chunks)
+        joinable = pc.match_substring_regex(chunks, _JOINABLE).to_numpy(zero_copy_only=False)
+        joined, apart = np.flatnonzero(joinable), np.flatnonzero(~joinable)
+        packed = pa.concat_arrays([self._encode_joined(chunks.take(joined)), self._encode_apart(chunks.take(apart))])
+        return packed.take(np.argsort(np.concatenate([joined, apart]), kind="stable"))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -102,8 +118,29 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    def _encode_apart(self, chunks: pa.StringArray) -> pa.BinaryArray:
+        words, ids, owners = chunks.to_numpy(zero_copy_only=False).tolist(), [], []
+        for first, last in arrays.even_cuts(pc.binary_length(chunks).to_numpy(), _CALL_BYTES):
+            encoding = self._tokenizer.encode(words[first:last], is_pretokenized=True, add_special_tokens=False)
+            ids += encoding.ids
+            owners += [first + word for word in encoding.word_ids]
+        return arrays.pack(np.array(ids, ID_TYPE), np.searchsorted(owners, np.arange(len(words) + 1)))
+
+    def _encode_joined(self, chunks: pa.StringArray) -> pa.BinaryArray:
+        """Running text without positions takes the library less than half the time. Token lengths part it again."""
+        data, offsets = arrays.unpack(chunks)
+        ids = []
+        for first, last in arrays.even_cuts(np.diff(offsets), _CALL_BYTES):
+            text = data[offsets[first] : offsets[last]].tobytes().decode()
+            ids += self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        ids = np.array(ids, ID_TYPE)
+        return arrays.pack(ids, np.searchsorted(arrays.offsets_of(self._token_bytes[ids]), offsets))
+
     def _look_up(self, chunks: pa.BinaryArray) -> pa.BinaryArray:
-        places = pc.index_in(chunks, self._chunks).fill_null(-1).to_numpy().copy()
+        # Arrow builds a hash table in every call, so it is given the smaller side: the distinct chunks at hand.
+        wanted = pc.index_in(self._chunks, chunks).fill_null(-1).to_numpy()
+        places, cached = np.full(len(chunks), -1), np.flatnonzero(wanted >= 0)
+        places[wanted[cached]] = cached
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self._chunks) + np.arange(len(unknown))
         new = chunks.take(unknown)
@@ -143,13 +180,35 @@ def _whole_texts(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     return arrays.pack(*arrays.unpack(texts)), np.arange(len(texts) + 1)
 
 
-def _is_cuttable(definition: dict) -> bool:
+def _steps(definition: dict) -> list[dict]:
     parts = ((definition["normalizer"], "normalizers"), (definition["pre_tokenizer"], "pretokenizers"))
-    steps = [step for part, inner in parts if part for step in part.get(inner, [part])]
-    front_end = [(step["type"], step.get("pattern", {}).get("Regex", step.get("use_regex"))) for step in steps]
-    added = definition["added_tokens"]
+    return [step for part, inner in parts if part for step in part.get(inner, [part])]
+
+
+def _front_end(steps: list[dict]) -> list[tuple]:
+    return [(step["type"], step.get("pattern", {}).get("Regex", step.get("use_regex"))) for step in steps]
+
+
+def _token_bytes(definition: dict) -> np.ndarray | None:
+    """How many bytes of text each id stands for, or None unless the tokens always spell out the text exactly."""
+    model = definition["model"]
+    marked = model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
+    if _front_end(_steps(definition)) != _UNCHANGED_BYTES or model.get("type") != "BPE" or marked:
+        return None
+    if not model["vocab"].keys() >= set(ByteLevel.alphabet()):
+        return None
+    if not all(token["content"].isascii() for token in definition["added_tokens"]):
+        return None
+    tokens = [*model["vocab"].items(), *((token["content"], token["id"]) for token in definition["added_tokens"])]
+    sizes = np.zeros(max(token_id for _, token_id in tokens) + 1, np.int32)
+    sizes[[token_id for _, token_id in tokens]] = [len(token) for token, _ in tokens]
+    return sizes
+
+
+def _is_cuttable(definition: dict) -> bool:
+    steps, added = _steps(definition), definition["added_tokens"]
     return (
-        front_end in _CUTTABLE_FRONT_ENDS
+        _front_end(steps) in _CUTTABLE_FRONT_ENDS
         and not any(step.get("add_prefix_space") or step.get("content", " ") != " " for step in steps)
         and not any(token[rule] for token in added for rule in ("single_word", "lstrip", "rstrip", "normalized"))
         and not any(cut in token["content"] for token in added for cut in " \n.,")

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tellerline.llm import tokens
 from tellerline.llm.bpe import Merges, PairIndex, PairIndexEncoder, decode_documents, encode_documents
@@ -55,6 +55,20 @@ def test_an_unfamiliar_tokenizer_sees_whole_texts(tmp_path):
     assert encoded_by(TextEncoder(path), ["one,\ntwo."]) == [tokenizer.encode("one,\ntwo.").ids]
 
 
+def test_new_chunks_keep_their_ids_whatever_they_are_joined_to():
+    texts = ["a it' a 's", "a \n\nb \n c  d", "a <|endoftext|> <|end oftext|>", "a b\xa0 c\n d\n", "a 漢 é 😀! 1 2"]
+    encoder = TextEncoder(tokenizer_file(BYTE_TOKENIZER))
+    assert encoded_by(encoder, texts) == [library_ids(BYTE_TOKENIZER, text) for text in texts]
+
+
+def test_a_tokenizer_that_skips_unknown_bytes_is_followed(tmp_path):
+    tokenizer = Tokenizer(models.BPE({"a": 0, "b": 1}, []))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    tokenizer.save(path := str(tmp_path / "partial.json"))
+    texts = ["a ab xb", "b xa ab"]
+    assert encoded_by(TextEncoder(path), texts) == [tokenizer.encode(text).ids for text in texts]
+
+
 def test_ranks_apply_in_order_from_the_left_and_never_across_words():
     a, b, aa, ab, aab = range(5)
     merges = Merges([(a, a, aa), (a, b, ab), (aa, b, aab)])
