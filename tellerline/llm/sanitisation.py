@@ -2,8 +2,8 @@
 
 Each identifier that the patterns find is a protected entity c. Knowing that a text holds c is worth -log p(c) of
 information, and a term t discloses log(p(c, t) / (p(c) p(t))) of that. Here p(c) and p(t) are the shares of texts that
-hold them and p(c, t) is the share in which t stands near c. A term that discloses too large a part is generalised to
-its first letters if those are harmless by the same measure, and is removed otherwise.
+hold them and p(c, t) is the share that holds both, however far apart. A term that discloses too large a part is
+generalised to its first letters if those are harmless by the same measure, and is removed otherwise.
 """
 
 from dataclasses import dataclass
@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from tellerline.llm.corpus import Corpus, store, store_result
 from tellerline.llm.expressions import bind, matches, replace_spans, with_computed
 from tellerline.llm.identifiers import IDENTIFIERS, find_identifiers
-from tellerline.operators.skew import lookup
+from tellerline.operators.skew import MAX_BROADCAST_ROWS, broadcast_if_few, lookup
 
 SPAN_KINDS = (*(identifier.kind for identifier in IDENTIFIERS), "generalised", "removed")
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
-# A form that every text has and that stands near every entity, so that its counts are the totals.
+# A form that every text has, so that its count is the total.
 _ANY = ""
+# An entity is known by the number of its texts and a 128-bit digest of them.
+_ENTITY = ["entity_texts", "digest_low", "digest_high"]
 
 
 @dataclass(frozen=True)
@@ -29,10 +31,8 @@ class DisclosureRules:
 
     # The part of an entity's information from which on a term is hidden.
     threshold: float = 0.9
-    # In how many different texts the term must stand near the entity. A rare name singles a person out in just one.
+    # In how many different texts the term must occur with the entity. A rare name singles a person out in just one.
     min_texts: int = 1
-    # How many terms on either side of an entity count as near.
-    context_terms: int = 20
     # The letters that a generalised term keeps.
     stem_length: int = 3
 
@@ -42,7 +42,7 @@ def sanitise(docs: DataFrame, rules: DisclosureRules = DisclosureRules()) -> Dat
 
     A span has a `kind` from `SPAN_KINDS` and a `start` and `end` in code points of the input; spans are ordered by kind
     and start. An identifier or removed term becomes a label such as [EMAIL], and a generalised term its stem and a
-    star. A term is hidden throughout the texts in which it stands near an entity that it discloses.
+    star. A term is hidden throughout every text that also holds an entity that it discloses.
 
     A text without identifiers, null and empty ones included, stays as it is, and a long one is read whole. Ids play no
     part, so they may be null or tied. Rows with the same text count as one text and get the same result. Other columns
@@ -65,9 +65,7 @@ def _revealing_terms(texts: DataFrame, rules: DisclosureRules) -> DataFrame:
     """The `terms` to hide in each text, by its `content` digest. A generalised one has its stem as `value`."""
     found = with_computed(texts.where(F.isnotnull("text")), "entities", find_identifiers(F.col("text")))
     carriers = store(found.where(F.size("entities") > 0).distinct().withColumn("content", _content()), "carriers")
-    neighbours = store(_neighbours(carriers, rules), "neighbours")
-    risky = _disclosing_forms(neighbours, _form_counts(found.distinct(), rules), rules)
-    hidden = store(lookup(neighbours, risky, ["entity", "form"], "left_semi").drop("entity").distinct(), "hidden-forms")
+    hidden = store(_disclosing_forms(carriers, _form_counts(found.distinct(), rules), rules), "hidden-forms")
 
     affected = carriers.join(hidden, "content", "left_semi")
     terms = affected.select("content", F.explode(_terms()).alias("term")).withColumn("form", F.col("term.value"))
@@ -79,41 +77,61 @@ def _revealing_terms(texts: DataFrame, rules: DisclosureRules) -> DataFrame:
     return judged.groupBy("content").agg(F.collect_list(span).alias("terms"))
 
 
-def _neighbours(carriers: DataFrame, rules: DisclosureRules) -> DataFrame:
-    """Once per text, each `entity` with each `form` (a term or a stem) that stands near it."""
-
-    def surroundings(items: Column) -> Column:
-        def around(item: Column, index: Column) -> Column:
-            places = F.sequence(index - rules.context_terms, index + rules.context_terms)
-            near = F.filter(F.transform(places, lambda at: F.get(items, at)), lambda other: other["kind"] == "term")
-            entity = F.concat_ws(":", item["kind"], item["value"])
-            return F.when(item["kind"] != "term", F.struct(entity.alias("entity"), near["value"].alias("terms")))
-
-        return F.array_compact(F.transform(items, around))
-
-    mentions = carriers.select("content", F.inline(bind(F.sort_array(F.concat("entities", _terms())), surroundings)))
-    return mentions.select("content", "entity", F.explode(_forms(F.col("terms"), rules)).alias("form")).distinct()
-
-
 def _form_counts(found: DataFrame, rules: DisclosureRules) -> DataFrame:
-    """In how many texts each form occurs, for the forms that occur often enough to disclose anything."""
-    terms = F.transform(F.array_distinct(F.regexp_extract_all(_blanked(), F.lit(_TERM), 0)), lambda term: F.lower(term))
-    forms = found.select(F.explode(_forms(terms, rules)).alias("form"))
+    """In how many texts each form (a term or a stem) occurs, for those that occur often enough to disclose anything."""
+    forms = found.select(F.explode(_forms(rules)).alias("form"))
     counts = forms.groupBy("form").agg(F.count("*").alias("form_texts"))
     return store(counts.where(F.col("form_texts") >= rules.min_texts), "form-counts")
 
 
-def _disclosing_forms(neighbours: DataFrame, form_counts: DataFrame, rules: DisclosureRules) -> DataFrame:
-    """The pairs of `entity` and `form` that reach the threshold. An entity that every text has holds no information."""
-    is_total = F.col("form") == _ANY
-    texts = float(form_counts.where(is_total).agg(F.sum("form_texts")).first()[0] or 0)
-    together = neighbours.groupBy("entity", "form").count().where(F.col("count") >= rules.min_texts)
-    entity_counts = together.where(is_total).select("entity", F.col("count").alias("entity_texts"))
-    pairs = lookup(together.where(~is_total), entity_counts, ["entity"], "inner")
-    pairs = lookup(pairs, form_counts, ["form"], "inner")
-    rarity = texts / F.col("entity_texts")
-    disclosed = F.try_divide(F.log(F.col("count") / F.col("form_texts") * rarity), F.log(rarity))
-    return pairs.where(disclosed >= rules.threshold).select("entity", "form")
+def _disclosing_forms(carriers: DataFrame, form_counts: DataFrame, rules: DisclosureRules) -> DataFrame:
+    """Each text's `content` with each `form` in it that discloses one of its entities.
+
+    A form and an entity that meet share at least one text, and at most all texts of the rarer one. Where both extremes
+    give the same verdict it stands, so only the pairs in between are formed and counted.
+    """
+    form_texts, entity_texts, is_total = F.col("form_texts"), F.col("entity_texts"), F.col("form") == _ANY
+    totals = form_counts.agg(F.sum(F.when(is_total, form_texts)), F.sum(form_texts)).first()
+    texts, occurrences = (float(total or 0) for total in totals)
+    rarity = texts / entity_texts
+
+    def discloses(shared: Column) -> Column:
+        disclosed = F.try_divide(F.log(shared / form_texts * rarity), F.log(rarity))
+        return (shared >= rules.min_texts) & (disclosed >= rules.threshold)
+
+    # An entity that every text has holds no information.
+    entities = store(_entities(carriers).where(entity_texts < texts), "entities")
+    # No form in more texts than this reaches the threshold. The added one allows for rounding.
+    reach = entity_texts * F.pow(rarity, 1 - rules.threshold) + 1
+    bounds = entities.groupBy("content").agg(F.max(reach).alias("reach"), F.min(entity_texts).alias("entity_texts"))
+    forms = carriers.join(bounds, "content").select(*bounds.columns, F.explode(_forms(rules)).alias("form"))
+    # The frequent forms are few and make up most rows, so they are ruled out before the shuffle.
+    frequent = broadcast_if_few(form_counts.where(form_texts > occurrences / MAX_BROADCAST_ROWS))
+    in_reach = F.zeroifnull(form_texts) <= F.col("reach")
+    forms = lookup(forms.where(~is_total), frequent, ["form"]).where(in_reach).drop("form_texts")
+    candidates = store(lookup(forms, form_counts, ["form"], "inner").where(in_reach).drop("reach"), "candidates")
+
+    # If one shared text is enough for any entity of a text, it is enough for the rarest.
+    certain = candidates.where(discloses(F.lit(1)))
+    repeated = candidates.where(form_texts > 1).drop("entity_texts")
+    pairs = lookup(repeated, entities.where(entity_texts > 1), ["content"], "inner")
+    pairs = pairs.where(discloses(F.least(form_texts, entity_texts)) & ~discloses(F.lit(1)))
+    together = pairs.groupBy(*_ENTITY, "form", "form_texts").count()
+    risky = store(together.where(discloses(F.col("count"))).select(*_ENTITY, "form"), "risky-pairs")
+    counted = lookup(pairs, risky, risky.columns, "left_semi")
+    return certain.select("content", "form").union(counted.select("content", "form")).distinct()
+
+
+def _entities(carriers: DataFrame) -> DataFrame:
+    """Each text's `content` with its entities.
+
+    Entities in exactly the same texts, as in the editions of an address list, get the same verdicts and count as one.
+    """
+    names = F.transform("entities", lambda entity: F.concat_ws(":", entity["kind"], entity["value"]))
+    mentions = carriers.select("content", F.explode(F.array_distinct(names)).alias("entity"))
+    digest = (F.bit_xor(F.xxhash64(F.lit(half), "content")).alias(half) for half in _ENTITY[1:])
+    described = mentions.groupBy("entity").agg(F.count("*").alias("entity_texts"), *digest)
+    return lookup(mentions, described, ["entity"], "inner").drop("entity").distinct()
 
 
 def _content() -> Column:
@@ -138,11 +156,12 @@ def _stem(term: Column, rules: DisclosureRules) -> Column:
     return F.when(F.length(term) > rules.stem_length, F.concat(F.substring(term, 1, rules.stem_length), F.lit("*")))
 
 
-def _forms(terms: Column, rules: DisclosureRules) -> Column:
+def _forms(rules: DisclosureRules) -> Column:
     def with_stems(bound: Column) -> Column:
         stems = F.array_compact(F.transform(bound, lambda term: _stem(term, rules)))
         return F.array_distinct(F.concat(bound, stems, F.array(F.lit(_ANY))))
 
+    terms = F.transform(F.array_distinct(F.regexp_extract_all(_blanked(), F.lit(_TERM), 0)), lambda term: F.lower(term))
     return bind(terms, with_stems)
 
 

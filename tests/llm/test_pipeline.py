@@ -1,5 +1,7 @@
 """The address in these texts is made up."""
 
+import re
+
 import pytest
 
 import corpus_pipeline
@@ -27,7 +29,18 @@ def test_every_stage_takes_effect(spark, folder):
     rows += [(4, "too short"), (5, PASSAGE), (50, CLEAN[0][1]), (51, CLEAN[1][1].replace(" ", "  ")), *CLEAN, *JUNK]
     documents(spark, rows, clashing=False).write.parquet(f"{folder}/documents.parquet")
     placed = corpus_pipeline.run(spark, folder).collect()
-    left = [rows[0], (2, second), (3, f"{third} [REMOVED] [EMAIL]"), *CLEAN]
+    others = [rows[0], (2, second), *CLEAN]
+    known = {word for _, text in others for word in re.findall(r"\w+", text.lower())}
+    stems = {word[:3]: f"{word[:3]}*" for word in known if len(word) > 3}
+
+    def shown(match):
+        # Among so few texts, exactly the words and stems that no other text has give the address away.
+        word = match[0].lower()
+        if word in known:
+            return match[0]
+        return stems.get(word[:3], "[REMOVED]") if len(word) > 3 else "[REMOVED]"
+
+    left = [*others, (3, re.sub(r"\w+", shown, third) + " [REMOVED] [EMAIL]")]
     assert ordered(row[:5] for row in placed) == ordered(expected_pieces(left, 1024))
     assert_gapless(placed, 1024)
 

@@ -1,6 +1,10 @@
 """Every address and number here is made up."""
 
 import random
+from collections import defaultdict
+from math import log
+
+import pytest
 
 from tellerline.llm.sanitisation import DisclosureRules, sanitise
 from tests.llm.plain import IDENTIFIER_RULES, base_spans
@@ -9,6 +13,10 @@ from tests.llm.texts import assert_carries_extra_columns, assert_no_python, docu
 ONLY_IDENTIFIERS = DisclosureRules(threshold=2)
 
 
+def sanitised(spark, texts, rules=DisclosureRules()):
+    return [row.text for row in sanitise(documents(spark, list(enumerate(texts))), rules).orderBy("doc_id").collect()]
+
+
 def test_identifiers_match_the_plain_patterns(spark):
     fragments = [*"ab_@@..-+ (09😀é\n", "a@b.c", "255", "256", "0007", "1.2.3.4"]
     fragments += ["4111 1111 1111 1111", "+1 (555) 010-9999"]
@@ -54,10 +62,59 @@ def test_terms_that_disclose_an_entity_are_generalised_or_removed(spark):
     assert all(result[doc_id].text == text for doc_id, text in rows[:50])
 
 
-def test_a_name_that_only_one_text_has_is_hidden_only_near_an_entity(spark):
-    rows = [(1, "Solitary write to the market Marlowe jo@example.com"), (2, "write to the market"), (3, "Hermit")]
-    result = sanitise(documents(spark, rows), DisclosureRules(context_terms=3)).orderBy("doc_id").collect()
-    assert [row.text for row in result] == ["Solitary write to the market mar* [EMAIL]", rows[1][1], "Hermit"]
+def test_a_name_that_only_one_text_has_is_hidden_however_far_it_is_from_an_entity(spark):
+    body = "write to the market " * 30
+    texts = [f"Solitary {body}Marlowe jo@example.com", "write to the market", "Hermit"]
+    assert sanitised(spark, texts) == [f"[REMOVED] {body}mar* [EMAIL]", *texts[1:]]
+
+
+def test_distant_mentions_count_as_evidence_and_are_hidden_too(spark):
+    gaps = ["and " * length for length in (1, 2, 3, *range(50, 57))]
+    others = [f"and {number}" for number in range(90)]
+    texts = [f"Zyzzex {gap}jo@example.com" for gap in gaps]
+    assert sanitised(spark, texts + others) == [f"[REMOVED] {gap}[EMAIL]" for gap in gaps] + others
+
+
+def test_an_entity_that_every_text_has_hides_no_term(spark):
+    texts = ["Zyzzex jo@example.com", "Quibble jo@example.com 10.0.0.1"]
+    assert sanitised(spark, texts) == ["Zyzzex [EMAIL]", "[REMOVED] [EMAIL] [IP]"]
+
+
+def test_every_name_in_the_editions_of_a_long_address_list_is_hidden(spark):
+    listed = "".join(f"name{n} " for n in range(5000)) + "".join(f"u{n}@example.com " for n in range(5000))
+    hidden = "[REMOVED] " * 5000 + "[EMAIL] " * 5000
+    assert sanitised(spark, [listed + end for end in ".!?"] + ["other"]) == [hidden + end for end in ".!?"] + ["other"]
+
+
+@pytest.mark.parametrize("rules", [DisclosureRules(), DisclosureRules(0.6), DisclosureRules(0.5, min_texts=2)])
+def test_hidden_terms_match_a_count_of_all_pairs(spark, rules):
+    luck, texts = random.Random(2), []
+    for _ in range(300):
+        people = [int(luck.paretovariate(0.6)) for _ in range(luck.randrange(4))]
+        words = [f"w{int(luck.paretovariate(0.5))}" for _ in range(60)]
+        words += [f"{person}name" for person in people if luck.random() < 0.8]
+        words += [f"u{person}@example.com" for person in people if luck.random() < 0.9]
+        texts.append(luck.sample(words, len(words)))
+
+    def stem(word):
+        return word[:3] + "*" if len(word) > 3 and "@" not in word else word
+
+    holders = defaultdict(set)
+    for index, words in enumerate(texts):
+        for form in (*words, *map(stem, words)):
+            holders[form].add(index)
+
+    def discloses(form, entity):
+        both, rarity = len(holders[form] & holders[entity]), len(texts) / len(holders[entity])
+        return both >= rules.min_texts and log(both / len(holders[form]) * rarity) / log(rarity) >= rules.threshold
+
+    def shown(word, words):
+        entities = [other for other in words if "@" in other]
+        harmless = (form for form in (word, stem(word)) if not any(discloses(form, entity) for entity in entities))
+        return "[EMAIL]" if word in entities else next(harmless, "[REMOVED]")
+
+    expected = [" ".join(shown(word, words) for word in words) for words in texts]
+    assert sanitised(spark, list(map(" ".join, texts)), rules) == expected
 
 
 def test_no_rows_give_no_rows(spark):
