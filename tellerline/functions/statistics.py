@@ -61,3 +61,8 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int = 2) -> Co
 def percentage(part: Column, whole: Column) -> Column:
     """`part` in percent of `whole` to two places, null if `whole` is 0."""
     return rounded_ratio(part * 100, whole).cast("decimal(5,2)")
+
+
+def single_bit(place: Column) -> Column:
+    """A long in which only the bit at `place`, 0 to 63, is set. Null for a null place."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)

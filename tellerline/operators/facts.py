@@ -14,6 +14,7 @@ from tellerline.operators.conform import conform
 from tellerline.operators.customer_dimension import UNKNOWN_KEY, current_keys
 from tellerline.operators.fixed_dimensions import channel_dimension, merchant_dimension
 from tellerline.operators.fraud import is_suspicious
+from tellerline.operators.probing import flag_candidates
 from tellerline.operators.reshaping import filled, stack
 from tellerline.operators.risk import LARGE_AMOUNT
 from tellerline.operators.skew import hash_joined, is_few, least_row, lookup, salted_lookup, weighed
@@ -92,26 +93,25 @@ def triage_transactions(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the raw rows into those of `accepted_transactions` and all others, which get a `reject_reason`.
 
     A losing delivery is a REPEAT if it says the same as the winner and a CONFLICT if it does not. Counting digests of
-    the ids first singles out the few doubtful rows, and only those are compared. A digest that two ids happen to share
-    merely makes both doubtful. One pass sets the two kinds apart, and both results read what it stored.
+    the ids first singles out the few doubtful rows, and only those are stored and compared. A row that is doubted in
+    vain simply wins. The other rows are neither shuffled nor copied, so each use of the first result reads `raw` again.
     """
     names, missing = schemas.RAW_TRANSACTIONS.names, missing_column()
-    hashed = raw.withColumn("digest", F.xxhash64("transaction_id"))
+    hashed = raw.select(*names, F.xxhash64("transaction_id").alias("digest"))
     repeated = hashed.groupBy("digest").count().where(F.col("count") > 1)
-    counted = salted_lookup(hashed, repeated, ["digest"], size="count")
-    is_doubtful = missing.isNotNull() | F.col("count").isNotNull()
+    flagged = flag_candidates(hashed, repeated, "digest", "may_repeat")
+    is_doubtful = missing.isNotNull() | F.col("may_repeat")
 
     # Identical copies differ only in this number, and storing it keeps it the same for all uses below.
-    copy = F.when(is_doubtful, F.monotonically_increasing_id()).alias("copy")
-    sorted_out = materialize(counted.select(*names, copy, is_doubtful.alias("doubtful")), "deliveries", ["doubtful"])
-    doubtful = sorted_out.where("doubtful")
+    copy = F.monotonically_increasing_id().alias("copy")
+    doubtful = materialize(flagged.where(is_doubtful).select(*names, copy), "doubtful-deliveries")
     winner = F.min(F.when(missing.isNull(), F.struct("loaded_at", F.struct(*DETAILS).alias("details"), "copy")))
     winners = doubtful.groupBy("transaction_id").agg(winner.alias("winner"), F.count("*").alias("count"))
     reason = F.when(F.struct(*DETAILS) == F.col("winner.details"), "REPEAT").otherwise("CONFLICT")
     reason = F.coalesce(missing, F.when(F.col("copy") != F.col("winner.copy"), reason)).alias("reject_reason")
     compared = salted_lookup(doubtful, winners, ["transaction_id"], size="count")
     judged, has_won = materialize(compared.select(*names, reason), "judged-rows"), F.isnull("reject_reason")
-    return stack(sorted_out.where(~F.col("doubtful")), judged.where(has_won)).select(*names), judged.where(~has_won)
+    return stack(flagged.where(~is_doubtful), judged.where(has_won)).select(*names), judged.where(~has_won)
 
 
 def transaction_measures(transactions: DataFrame) -> DataFrame:

@@ -1,14 +1,20 @@
 """Looking a batch's keys up in a far larger table that is sorted by them, without reading all of it."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerline.functions.rules import any_of
+from tellerline.functions.statistics import single_bit
 from tellerline.operators.reshaping import filled
 from tellerline.operators.skew import broadcast_if_few, weighed
+from tellerline.sources.scratch import materialize, materialize_counted
 
 # The most key ranges that a scan is given as its filter.
 MAX_RANGES = 64
+# The most 64-bit words in a Bloom filter, which every executor gets.
+MAX_FILTER_WORDS = 2**20
 
 
 def probe(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -22,6 +28,21 @@ def probe(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return stored.where(any_of([F.lit(False), *ranges])).join(broadcast_if_few(keys, size), key, "left_semi")
 
 
+def flag_candidates(rows: DataFrame, wanted: DataFrame, digest: str, flag: str) -> DataFrame:
+    """Add a `flag` that is true for every row whose 64-bit `digest` is in `wanted`, and for some others.
+
+    The rows are not shuffled: they meet a Bloom filter of bounded size, in which a digest sets four bits of one word.
+    Beyond a few digests per word it flags ever more other rows, but it never misses one. It is computed at once.
+    """
+    wanted, count = materialize_counted(wanted.select(digest), "wanted-digests")
+    word = F.pmod(F.shiftright(digest, 24), F.lit(min(count // 2 + 1, MAX_FILTER_WORDS)))
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in range(0, 24, 6))
+    bits = reduce(lambda mask, bit: mask.bitwiseOR(bit), map(single_bit, places))
+    words = materialize(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")), "bloom-filter")
+    met = rows.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+    return met.withColumn(flag, F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)).drop("_word", "_bits")
+
+
 def _ranges(keys: DataFrame, key: str, ignored: int = 4) -> list[tuple[str, str]]:
     """The extremes of each group of keys that agree but for their last characters. Groups grow until they are few."""
     prefix = F.left(key, F.length(key) - ignored).alias("prefix")
