@@ -14,7 +14,8 @@ from tellerline.operators.customer_dimension import UNKNOWN_KEY, UNTOUCHED, curr
 from tellerline.operators.history_repair import repair_history
 from tellerline.operators.quality import check_duplicates, check_histories, check_version_integrity
 from tellerline.operators.reshaping import filled, stack
-from tellerline.operators.skew import broadcast_if_few, lookup
+from tellerline.operators.skew import hash_joined, is_few, lookup, weighed
+from tellerline.session import small_tasks
 from tellerline.sources.scratch import materialize_counted, scratch_scope
 from tellerline.sources.stored_table import StoredTable
 from tellerline.sources.warehouse import Warehouse
@@ -72,7 +73,14 @@ def _repoint(table: StoredTable, keys: DataFrame, on: Sequence[str], eligible: C
     if not any_due:
         return 0
     partitions = table.partitions_of(due)
-    matched = lookup(table.read(partitions), broadcast_if_few(due.select(*on, "new_key").distinct()), on)
+    new_keys, size = weighed(due.select(*on, "new_key").distinct())
     key = F.coalesce(F.when(eligible, F.col("new_key")), "customer_key")
-    table.replace_partitions(matched.withColumn("customer_key", key), partitions)
+    rekeyed = lookup(table.read(partitions), hash_joined(new_keys, size), on).withColumn("customer_key", key)
+    if is_few(size):
+        # A broadcast leaves each file's rows together, and the key has no part in their order.
+        in_place = rekeyed.sortWithinPartitions(*table.partition_by, *table.sort_by)
+        with small_tasks(table.spark):
+            table.replace_partitions(in_place, partitions, arranged=True)
+    else:
+        table.replace_partitions(rekeyed, partitions)
     return due.agg(F.sum("count")).first()[0]

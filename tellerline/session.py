@@ -18,6 +18,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# What `small_tasks` aims to give one task: compressed bytes of files or of a shuffle, and rows of a shuffle.
+SMALL_TASK_BYTES = 16 << 20
+SMALL_TASK_ROWS = 1_000_000
+
 _changing_settings = RLock()
 
 
@@ -41,3 +45,19 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
         finally:
             for name, value in before.items():
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def small_tasks(spark: SparkSession, shuffled_rows: int = 0) -> Iterator[None]:
+    """Give the jobs run within the block more tasks as their input grows, rather than larger ones.
+
+    This is for tasks that hold all their rows, which take many times their compressed size in a sort or a hash table.
+    """
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    sizes = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    partitions = "spark.sql.shuffle.partitions"
+    with _changing_settings:
+        settings = {name: str(min(in_bytes(spark.conf.get(name)), SMALL_TASK_BYTES)) for name in sizes}
+        settings[partitions] = str(max(int(spark.conf.get(partitions)), shuffled_rows // SMALL_TASK_ROWS + 1))
+        with temporary_settings(spark, settings):
+            yield

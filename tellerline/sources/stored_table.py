@@ -55,6 +55,7 @@ class StoredTable:
     `partition_by` names columns of dates, integers or plain words that get a folder per value. `sort_by` orders rows
     across and within files, so that scans skip by their statistics. Where `key` is null, it is filled with distinct
     numbers above all that were ever stored. A table with a declared `schema` reads as empty until it is first written.
+    Rows that a write is told are `arranged` in this layout already are stored as they come, without a shuffle.
     """
 
     spark: SparkSession
@@ -83,12 +84,18 @@ class StoredTable:
         return self._write(rows, self._listing(), [], batch, notes)
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Collection, batch: Batch | None = None, notes: Mapping | None = None
+        self,
+        rows: DataFrame,
+        partitions: Collection,
+        batch: Batch | None = None,
+        notes: Mapping | None = None,
+        arranged: bool = False,
     ) -> int:
         """In one step, drop the rows with these values in the first partition column and add `rows`."""
         listing = self._listing()
         dropped = set(self._folders_of(partitions, listing))
-        return self._write(rows, listing, [name for name in listing.folders if name not in dropped], batch, notes)
+        kept = [name for name in listing.folders if name not in dropped]
+        return self._write(rows, listing, kept, batch, notes, arranged)
 
     def compact(self, partitions: Collection | None = None) -> int:
         """Rewrite some partitions, or the whole table, to restore the layout after many small appends."""
@@ -154,13 +161,20 @@ class StoredTable:
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*schema.names)
 
     def _write(
-        self, rows: DataFrame, before: _Listing, kept: list[str], batch: Batch | None, notes: Mapping | None = None
+        self,
+        rows: DataFrame,
+        before: _Listing,
+        kept: list[str],
+        batch: Batch | None,
+        notes: Mapping | None = None,
+        arranged: bool = False,
     ) -> int:
         if before.has(batch):
             return 0
         if self.schema is not None:
             rows = rows.select(*self.schema.names).to(self.schema)
-        rows = self._laid_out(rows)
+        if not arranged:
+            rows = self._laid_out(rows)
         if self.key:
             # Assigned by the writing task, whose retry replaces all its rows, so no number is used twice.
             unused = F.monotonically_increasing_id() + (before.notes.get(HIGHEST_KEY, 0) + 1)
