@@ -1,6 +1,6 @@
 """From raw deliveries to the transaction facts: exactly one fact per transaction, or a reason why not."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -74,9 +74,10 @@ def missing_column() -> Column:
     return first_label({reason: F.isnull(name) for name, reason in REQUIRED.items()})
 
 
-def delivery_digest() -> Column:
+def delivery_digest(moment: str = "transaction_date") -> Column:
     """A hash of a whole raw row, which tells the delivery that became a fact from others of the same id."""
-    return F.xxhash64(*(part for name in PRECEDENCE for part in (F.isnull(name), F.col(name))))
+    names = (moment if name == "transaction_date" else name for name in PRECEDENCE)
+    return F.xxhash64(*(part for name in names for part in (F.isnull(name), F.col(name))))
 
 
 def accepted_transactions(raw: DataFrame, columns: Collection[str] = PRECEDENCE) -> DataFrame:
@@ -116,13 +117,20 @@ def triage_transactions(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def transaction_measures(transactions: DataFrame) -> DataFrame:
     """Derive a fact's calendar keys and signed measures. `transaction_date` becomes the day."""
-    moment, amount = F.col("transaction_date"), F.col("amount")
+    return _measured(_dated(transactions))
+
+
+def _dated(transactions: DataFrame) -> DataFrame:
+    moment = F.col("transaction_date")
+    periods = {"transaction_date": F.to_date(moment), "transaction_month": F.trunc(moment, "month")}
+    return transactions.withColumns({"transaction_timestamp": moment, **periods})
+
+
+def _measured(transactions: DataFrame) -> DataFrame:
+    moment, amount = F.col("transaction_timestamp"), F.col("amount")
     nothing = F.lit(0).cast(schemas.MONEY)
     derived = {
-        "transaction_timestamp": moment,
-        "transaction_date": F.to_date(moment),
-        "transaction_month": F.trunc(moment, "month"),
-        "date_key": date_key(moment),
+        "date_key": date_key("transaction_date"),
         "time_key": quarter_hour(moment),
         "transaction_amount": amount,
         "abs_transaction_amount": F.abs(amount),
@@ -190,19 +198,23 @@ def with_fraud_scores(accepted: DataFrame, scores: Scores) -> DataFrame:
     return scored.fillna({"fraud_score": 0, "is_flagged_transaction": False})
 
 
-def keyed_facts(accepted: DataFrame, dimensions: Dimensions, scores: Scores | None = None) -> DataFrame:
-    """The transactions with their dimension keys (-1 where nothing matches exactly), measures and any scores."""
-    scored = with_fraud_scores(accepted, scores) if scores else accepted
-    keyed = with_customer_key(scored, dimensions.customers, scores and scores.risk_profile, dimensions.accounts)
-    # Rows are widened only after the joins that may shuffle.
-    return with_fixed_keys(transaction_measures(keyed), dimensions)
-
-
 def transaction_facts(
-    accepted: DataFrame, dimensions: Dimensions, as_of: datetime, scores: Scores | None = None
+    accepted: DataFrame,
+    dimensions: Dimensions,
+    as_of: datetime,
+    scores: Scores | None = None,
+    lay_out: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Rows for the fact table, which fills in their `transaction_key`. Without `scores`, both scores are null."""
-    facts = keyed_facts(accepted.withColumn("delivery_digest", delivery_digest()), dimensions, scores)
+    """Rows for the fact table, which fills in their `transaction_key`. Without `scores`, both scores are null.
+
+    A dimension key is -1 where nothing matches exactly. Rows are widened only after the steps that may shuffle them.
+    The last of those is `lay_out`, which sees their month, day and customer, and whose order they keep.
+    """
+    scored = with_fraud_scores(accepted, scores) if scores else accepted
+    keyed = with_customer_key(scored, dimensions.customers, scores and scores.risk_profile, dimensions.accounts)
+    # No join may follow, since the optimizer drops a sort that lies below one.
+    placed = lay_out(with_fixed_keys(_dated(keyed), dimensions))
+    facts = _measured(placed.withColumn("delivery_digest", delivery_digest("transaction_timestamp")))
     now = timestamp(as_of)
     stamped = facts.withColumns({"merchant_name": F.col("description"), "created_at": now, "updated_at": now})
     return conform(stamped, schemas.TRANSACTION_FACTS, FACT_DEFAULTS, NOT_NULL)

@@ -135,7 +135,8 @@ def load_transaction_facts(
         quarantine_transactions(warehouse, stack(rejected, redelivered))
         added = 0
         if not accepted.isEmpty():
-            added = facts.append(transaction_facts(accepted, dimensions, as_of, scores(as_of) if scores else None))
+            rows = transaction_facts(accepted, dimensions, as_of, scores(as_of) if scores else None, facts.laid_out)
+            added = facts.append(rows, arranged=True)
             ids = accepted.withColumn("delivery_digest", delivery_digest())
             warehouse.fact_ids.append(ids, notes={COVERED_KEY: facts.highest_key()})
     for table in (facts, warehouse.fact_ids, warehouse.rejected_transactions):

@@ -74,10 +74,12 @@ class StoredTable:
         folders = listing.folders if partitions is None else self._folders_of(partitions, listing)
         return self._read_folders(folders, schema)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, notes: Mapping | None = None) -> int:
+    def append(
+        self, rows: DataFrame, batch: Batch | None = None, notes: Mapping | None = None, arranged: bool = False
+    ) -> int:
         """Add rows. `notes` are small JSON values that become visible together with them."""
         listing = self._listing()
-        return self._write(rows, listing, listing.folders, batch, notes)
+        return self._write(rows, listing, listing.folders, batch, notes, arranged)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None, notes: Mapping | None = None) -> int:
         """Replace all rows. They may be computed from the table itself."""
@@ -97,6 +99,16 @@ class StoredTable:
         kept = [name for name in listing.folders if name not in dropped]
         return self._write(rows, listing, kept, batch, notes, arranged)
 
+    def laid_out(self, rows: DataFrame) -> DataFrame:
+        """The rows, dealt to tasks and ordered as a write does. They need only the layout's columns."""
+        if not self.sort_by:
+            # Without this, every task would write a file into every partition. Large partitions are still split.
+            return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        order = [*self.partition_by, *self.sort_by]
+        # The task that a row comes from breaks ties, so even a flood of equal rows is cut into several ranges.
+        ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
+        return ranges.drop("_origin").sortWithinPartitions(*order)
+
     def compact(self, partitions: Collection | None = None) -> int:
         """Rewrite some partitions, or the whole table, to restore the layout after many small appends."""
         rows = self.read(partitions)
@@ -174,7 +186,7 @@ class StoredTable:
         if self.schema is not None:
             rows = rows.select(*self.schema.names).to(self.schema)
         if not arranged:
-            rows = self._laid_out(rows)
+            rows = self.laid_out(rows)
         if self.key:
             # Assigned by the writing task, whose retry replaces all its rows, so no number is used twice.
             unused = F.monotonically_increasing_id() + (before.notes.get(HIGHEST_KEY, 0) + 1)
@@ -194,15 +206,6 @@ class StoredTable:
         self._folder().publish_text(f"_current/{thousands:07d}/{units:03d}.json", json.dumps(asdict(after)))
         return count
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        if not self.sort_by:
-            # Without this, every task would write a file into every partition. Large partitions are still split.
-            return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-        order = [*self.partition_by, *self.sort_by]
-        # The task that a row comes from breaks ties, so even a flood of equal rows is cut into several ranges.
-        ranges = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
-        return ranges.drop("_origin").sortWithinPartitions(*order)
-
     def _folders_of(self, partitions: Collection, listing: _Listing) -> list[str]:
         names = {f"{self.partition_by[0]}={NULL_PARTITION if value is None else value}" for value in partitions}
         return [folder for folder in listing.folders if folder.split("/")[1] in names]
