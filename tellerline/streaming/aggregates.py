@@ -111,4 +111,4 @@ def _maintain_hours(
     filed = hours.withColumn("month", F.trunc("hour_start", "month"))
     # A stream keeps the settings that it starts with, and commits a state store per partition in every batch.
     with temporary_settings(hours.sparkSession, {"spark.sql.shuffle.partitions": str(HOURLY_STATE_PARTITIONS)}):
-        return start_stream(filed, store, warehouse, name, trigger, output_mode="update")
+        return start_stream(filed, store, warehouse, name, trigger, output_mode="update", keep_partitions=True)

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tellerline import schemas
 from tellerline.operators.alerts import current_fraud_alerts
@@ -274,3 +275,17 @@ def test_late_queries_correct_their_own_hour(warehouse, feed):
     hours = warehouse.hourly_query_health.read().drop("warehouse_name", "month")
     expected = [(at("06-30 09:00"), 2, 30.0, 50.0, "HEALTHY"), (at("06-30 10:00"), 1, None, None, "SLOW")]
     assert values(hours, *hours.columns) == expected
+
+
+def test_a_large_delivery_in_one_file_is_shared_among_tasks(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    delivery, folder, tasks = spark.range(180_000, numPartitions=1), str(tmp_path / "delivery"), []
+    delivery.write.parquet(folder)
+
+    def measure(rows, batch):
+        tasks.extend(rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("id")).collect())
+
+    stream = watch_feed(spark, folder, delivery.schema)
+    start_stream(stream, measure, warehouse, "shared", UNTIL_DRAINED).awaitTermination()
+    _, sizes, totals = zip(*tasks)
+    assert max(sizes) <= 50_000 and (sum(sizes), sum(totals)) == (180_000, sum(range(180_000)))
