@@ -27,7 +27,7 @@ from tellerline.operators.probing import probe
 from tellerline.operators.quality import fact_subtotals, marts_summary, validate_subtotals
 from tellerline.operators.reshaping import stack
 from tellerline.operators.risk import behavior_period, customer_risk_profile
-from tellerline.operators.skew import lookup
+from tellerline.operators.skew import hash_joined, lookup
 from tellerline.operators.staging import stage_customers
 from tellerline.operators.summaries import HIGH_RISK_ABOVE, account_daily_balances, daily_customer_summary
 from tellerline.operators.trends import archive_attributes
@@ -137,8 +137,7 @@ def load_transaction_facts(
         if not accepted.isEmpty():
             rows = transaction_facts(accepted, dimensions, as_of, scores(as_of) if scores else None, facts.laid_out)
             added = facts.append(rows, arranged=True)
-            ids = accepted.withColumn("delivery_digest", delivery_digest())
-            warehouse.fact_ids.append(ids, notes={COVERED_KEY: facts.highest_key()})
+            warehouse.fact_ids.append(facts.read_latest(), notes={COVERED_KEY: facts.highest_key()})
     for table in (facts, warehouse.fact_ids, warehouse.rejected_transactions):
         table.compact_recent()
     return added
@@ -148,7 +147,7 @@ def _split_by_stored_ids(raw: DataFrame, warehouse: Warehouse) -> tuple[DataFram
     """The rows with a new id and, as rejects, the rows with a stored id other than the one that became its fact."""
     if warehouse.facts.is_empty():
         return raw, raw.limit(0)
-    matched = lookup(raw, probe(_stored_ids(warehouse), raw, "transaction_id"), ["transaction_id"])
+    matched = lookup(raw, hash_joined(probe(_stored_ids(warehouse), raw, "transaction_id")), ["transaction_id"])
     others = materialize(matched.where(~delivery_digest().eqNullSafe(F.col("delivery_digest"))), "unloaded-rows")
     is_new, reason = F.isnull("delivery_digest"), F.coalesce(missing_column(), F.lit("ALREADY_LOADED"))
     return others.where(is_new), others.where(~is_new).withColumn("reject_reason", reason)

@@ -74,6 +74,12 @@ class StoredTable:
         folders = listing.folders if partitions is None else self._folders_of(partitions, listing)
         return self._read_folders(folders, schema)
 
+    def read_latest(self) -> DataFrame:
+        """The current rows of the latest write that has any. The files of earlier writes are not opened."""
+        listing = self._listing()
+        latest = [name for name in listing.folders if name.split("/")[0] == listing.folders[-1].split("/")[0]]
+        return self._read_folders(latest, StructType.fromJson(listing.schema)) if latest else self.read()
+
     def append(
         self, rows: DataFrame, batch: Batch | None = None, notes: Mapping | None = None, arranged: bool = False
     ) -> int:
