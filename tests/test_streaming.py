@@ -1,5 +1,6 @@
 """Each stream is stopped and resumed between batches, and is made to process its last batch a second time."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -13,6 +14,7 @@ from tellerline.operators.live_risk import score_live_risk
 from tellerline.plans import alerts
 from tellerline.plans.staging import build_staging
 from tellerline.plans.storage import cluster_transactions
+from tellerline.session import temporary_settings
 from tellerline.sources.stored_table import StoredTable
 from tellerline.streaming import aggregates, changes, scoring
 from tellerline.streaming.runner import UNTIL_DRAINED, latest_arrival, start_stream, stopped_at, watch_feed
@@ -147,6 +149,21 @@ def test_live_risk_follows_the_clock_and_ages_activity_out(spark, warehouse, fee
     assert values(warehouse.live_risk.read(), "last_transaction_date") == [None, None]
 
 
+@pytest.mark.parametrize("spenders", [1, 200])
+def test_live_risk_shares_one_days_activity_among_the_writing_tasks(spark, warehouse, feed, spenders):
+    people = table(spark, "customer_id string, credit_score int", [(f"C{n}", 550 + n) for n in range(200)])
+    rows = [transaction(f"T{n}", NOW - timedelta(seconds=n), 7 * n, f"C{n % spenders}") for n in range(1000)]
+    deliver = feed(schemas.RAW_TRANSACTIONS, scoring.stream_live_risk, customers=people, clock=stopped_at(NOW))
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        deliver(rows, replay=True)
+
+    stored = warehouse.table("progress/recent_activity").read()
+    sizes = values(stored.groupBy(F.input_file_name()).count(), "count")
+    assert sum(sizes) == len(rows) and max(sizes) <= len(rows) / 4
+    everything = table(spark, schemas.RAW_TRANSACTIONS, rows)
+    assert_same_rows(warehouse.live_risk.read(), score_live_risk(people, everything, NOW))
+
+
 def test_a_clock_that_is_held_back_says_so(spark, caplog):
     clock = latest_arrival(not_after=stopped_at(NOW))
     assert clock(transactions(spark, [transaction(loaded_at=at("06-01"))])) == at("06-01") and not caplog.text
