@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from tellerline import schemas
 from tellerline.functions.clock import midnight
 from tellerline.operators.facts import Dimensions, accepted_transactions, transaction_facts, transaction_measures
-from tellerline.operators.fixed_dimensions import date_dimension, time_of_day_dimension
+from tellerline.operators.fixed_dimensions import MERCHANTS, date_dimension, time_of_day_dimension
 from tellerline.operators.summaries import account_daily_balances, daily_customer_summary, late_arrivals
 from tellerline.plans import marts
 from tellerline.plans.daily import run_daily_etl, run_nightly_chain
 from tellerline.plans.staging import merge_into_staging
 from tellerline.plans.storage import append_raw_transactions
+from tellerline.session import temporary_settings
 from tellerline.sources.warehouse import Warehouse
 from tests.builders import (
     NOW,
@@ -163,6 +164,42 @@ def test_summaries_count_dimension_keys_of_any_size(spark, dimensions):
     assert values(daily_customer_summary(keyed, NOW), "merchant_categories_used") == [3]
 
 
+def test_summaries_read_no_stored_fact_to_learn_the_fixed_keys(spark, warehouse, dimensions, monkeypatch):
+    categories = [None, "Unlisted", *(merchant.merchant_category for merchant in MERCHANTS)]
+    rows = [transaction(f"T-{name}", merchant_category=name) for name in categories]
+    warehouse.facts.append(facts_of(spark, rows, dimensions))
+    facts, rows_read = warehouse.facts.read(), []
+    collect = type(facts).collect
+
+    def counting(frame):
+        found = collect(frame)
+        scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+        rows_read.append(scan.metrics().apply("numOutputRows").value())
+        return found
+
+    with monkeypatch.context() as patch, temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        patch.setattr(type(facts), "collect", counting)
+        summaries = daily_customer_summary(facts, NOW)
+    assert rows_read == [0]
+    assert values(summaries, "merchant_categories_used", "channels_used") == [(len(MERCHANTS), 1)]
+
+
+def test_summaries_count_stored_keys_beside_the_fixed_ones(spark, warehouse):
+    last = len(MERCHANTS)
+    keys = {"above": [(last, None), (last + 1, None)] * 2, "below": [(None, -2), (0, 0)], "none": [(None, -1)]}
+    warehouse.facts.append(
+        table(
+            spark,
+            schemas.TRANSACTION_FACTS,
+            ({"customer_id": name, "merchant_key": m, "channel_key": c} for name in keys for m, c in keys[name]),
+        )
+    )
+    summaries = daily_customer_summary(warehouse.facts.read(), NOW)
+    used = values(summaries, "customer_id", "merchant_categories_used", "channels_used")
+    assert used == [("above", 2, 0), ("below", 1, 2), ("none", 0, 0)]
+    assert daily_customer_summary(warehouse.facts.read([]), NOW).isEmpty()
+
+
 def test_summaries_keep_unknown_customers_apart_and_skip_unknown_channels(spark, dimensions):
     rows = [
         transaction("T1", amount=7, channel="Online", merchant_category="Crypto"),
