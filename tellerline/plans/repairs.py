@@ -16,7 +16,7 @@ from tellerline.operators.quality import check_duplicates, check_histories, chec
 from tellerline.operators.reshaping import filled, stack
 from tellerline.operators.skew import hash_joined, is_few, lookup, weighed
 from tellerline.session import small_tasks
-from tellerline.sources.scratch import materialize_counted, scratch_scope
+from tellerline.sources.scratch import materialize, materialize_counted, scratch_scope
 from tellerline.sources.stored_table import StoredTable
 from tellerline.sources.warehouse import Warehouse
 
@@ -52,26 +52,52 @@ def follow_replaced_versions(warehouse: Warehouse) -> int:
     return _repoint_marts(warehouse, keys, ["customer_key"], F.lit(True))
 
 
-def rekey_late_customers(warehouse: Warehouse) -> Rekeyed:
-    """Give the facts and summaries of customers who were unknown when they were loaded their current version's key."""
+def count_fact_keys(facts: DataFrame) -> DataFrame:
+    """Each customer's `count` of facts under each key, and by month where that is unknown. It is computed at once."""
+    month = F.when(F.col("customer_key") == UNKNOWN_KEY, F.col("transaction_month")).alias("transaction_month")
+    return materialize(facts.groupBy("customer_id", "customer_key", month).count(), "fact-keys")
+
+
+def rekey_late_customers(warehouse: Warehouse, fact_keys: DataFrame | None = None) -> Rekeyed:
+    """Give the facts and summaries of customers who were unknown when they were loaded their current version's key.
+
+    A caller that has `count_fact_keys` of the facts as they are stored now saves a scan by giving it as `fact_keys`.
+    """
     is_unknown = F.col("customer_key") == UNKNOWN_KEY
     known = current_keys(warehouse.customer_dimension.read()).where(~is_unknown)
-    rekeyed = _repoint_marts(warehouse, known.withColumnRenamed("customer_key", "new_key"), ["customer_id"], is_unknown)
-    return Rekeyed(rekeyed, warehouse.facts.read().where(is_unknown).count())
+    keys = known.withColumnRenamed("customer_key", "new_key")
+    with scratch_scope(warehouse.spark):
+        if fact_keys is None:
+            fact_keys = count_fact_keys(warehouse.facts.read().where(is_unknown))
+        waiting = fact_keys.where(is_unknown)
+        rekeyed = _repoint_marts(warehouse, keys, ["customer_id"], is_unknown, waiting)
+        return Rekeyed(rekeyed, _total(waiting) - rekeyed)
 
 
-def _repoint_marts(warehouse: Warehouse, keys: DataFrame, on: Sequence[str], eligible: Column) -> int:
+def _total(counts: DataFrame) -> int:
+    return counts.agg(F.zeroifnull(F.sum("count"))).first()[0]
+
+
+def _repoint_marts(
+    warehouse: Warehouse, keys: DataFrame, on: Sequence[str], eligible: Column, waiting_facts: DataFrame | None = None
+) -> int:
     with scratch_scope(warehouse.spark):
         _repoint(warehouse.daily_summaries, keys, on, eligible)
-        return _repoint(warehouse.facts, keys, on, eligible)
+        return _total(_repoint(warehouse.facts, keys, on, eligible, waiting_facts))
 
 
-def _repoint(table: StoredTable, keys: DataFrame, on: Sequence[str], eligible: Column) -> int:
-    """Give the eligible rows the `new_key` that they match. Only partitions with such a row are rewritten."""
-    waiting = table.read().where(eligible).groupBy(*on, *table.partition_by).count()
+def _repoint(
+    table: StoredTable, keys: DataFrame, on: Sequence[str], eligible: Column, waiting: DataFrame | None = None
+) -> DataFrame:
+    """Give the eligible rows the `new_key` that they match. Only partitions with such a row are rewritten.
+
+    `waiting` is their `count` by partition and `on`, if that is known. Returns the counts of those that were changed.
+    """
+    if waiting is None:
+        waiting = table.read().where(eligible).groupBy(*on, *table.partition_by).count()
     due, any_due = materialize_counted(lookup(waiting, keys, on, "inner"), "due-for-new-keys")
     if not any_due:
-        return 0
+        return due
     partitions = table.partitions_of(due)
     new_keys, size = weighed(due.select(*on, "new_key").distinct())
     key = F.coalesce(F.when(eligible, F.col("new_key")), "customer_key")
@@ -83,4 +109,4 @@ def _repoint(table: StoredTable, keys: DataFrame, on: Sequence[str], eligible: C
             table.replace_partitions(in_place, partitions, arranged=True)
     else:
         table.replace_partitions(rekeyed, partitions)
-    return due.agg(F.sum("count")).first()[0]
+    return due

@@ -1,7 +1,12 @@
 """Mending version histories and the keys that point to them, on cases worked out by hand."""
 
+import pytest
+
+from tellerline import schemas
 from tellerline.operators.summaries import daily_customer_summary
 from tellerline.plans import marts, repairs
+from tellerline.sources.stored_table import StoredTable
+from tests import builders
 from tests.builders import NOW, OPEN, at, day, transaction, transactions, values, version, versions
 
 
@@ -54,3 +59,29 @@ def test_only_unknown_keys_of_customers_who_have_arrived_change(spark, warehouse
         assert values(stored.read(), "customer_id", "customer_key") == [("C1", 1), ("late", 3), ("never", -1)]
     assert values(warehouse.facts.read(), "transaction_id", "transaction_key") == keys
     assert warehouse.facts.read([day("01-01")]).inputFiles() == january
+
+
+@pytest.mark.parametrize("counted_before", [False, True])
+def test_rekeying_reads_all_facts_once_and_then_only_the_months_it_rewrites(
+    spark, warehouse, monkeypatch, counted_before
+):
+    january, june = day("01-01"), day("06-01")
+    rows = [("late", -1, june), ("late", -1, june), ("late", 9, june), ("late", None, june), ("late", -1, None)]
+    rows += [("", -1, june), (None, -1, june), ("never", -1, january), ("C1", 1, january)]
+    names = ("customer_id", "customer_key", "transaction_month")
+    assert repairs.rekey_late_customers(warehouse) == (0, 0)
+    warehouse.facts.append(builders.table(spark, schemas.TRANSACTION_FACTS, (dict(zip(names, row)) for row in rows)))
+    marts.import_customer_versions(warehouse, versions(spark, [version(2), version(3, "late")]))
+    opened, read = [], StoredTable.read
+
+    def recording(stored, partitions=None):
+        if stored is warehouse.facts:
+            opened.append("all" if partitions is None else set(partitions))
+        return read(stored, partitions)
+
+    monkeypatch.setattr(StoredTable, "read", recording)
+    counts = [repairs.count_fact_keys(warehouse.facts.read())] if counted_before else []
+    assert repairs.rekey_late_customers(warehouse, *counts) == (3, 3)
+    assert opened == ["all", {str(june), None}]
+    assert values(warehouse.facts.read().where("customer_id = 'late'"), "customer_key") == [None, 3, 3, 3, 9]
+    assert values(warehouse.facts.read().where("customer_key = -1"), "customer_id") == [None, "", "never"]
